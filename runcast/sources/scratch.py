@@ -5,6 +5,8 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runcast.sources.filesystem import hadoop_path
 
-_OWN_FOLDER = f"runcast-{uuid4().hex}"
+# This process's own folder, followed by one subfolder for each open `scratch_scope`.
+_own_folders = [f"runcast-{uuid4().hex}"]
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -36,13 +39,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path in this process's part of the shared folder."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{name}-{uuid4().hex[:12]}"
+    return f"{_own_folder(spark)}/{name}-{uuid4().hex[:12]}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove what this process wrote under `new_folder` paths. DataFrames that read it become invalid."""
-    filesystem, own_folder = hadoop_path(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    filesystem.delete(own_folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that any thread staged meanwhile. DataFrames that read them become invalid."""
+    _own_folders.append(f"scope-{uuid4().hex[:12]}")
+    try:
+        filesystem, folder = hadoop_path(spark, _own_folder(spark))
+        try:
+            yield
+        finally:
+            filesystem.delete(folder, True)
+    finally:
+        _own_folders.pop()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return "/".join([_shared_folder(spark), *_own_folders])
 
 
 def _shared_folder(spark: SparkSession) -> str:
