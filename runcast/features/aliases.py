@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runcast.features.runs import RUN_DETAILS, distinct_runs, project_prefix
 from runcast.functions.text import lower_case
+from runcast.operators.frames import union_all
 from runcast.operators.lookup import lookup
 
 PROJECT_ID_LENGTH = 6
@@ -34,12 +35,20 @@ def build_routes(alias_map: DataFrame, active: DataFrame) -> DataFrame:
     """One row ``(project_name, project_id)`` for each project that a run typed as an active alias counts under.
 
     These are all owners of the alias's prefix, or null if it has none, and also the prefix itself if it
-    looks like an id. Settling this on the aliases leaves one join for the runs.
+    looks like an id. Settling this on the aliases leaves one join for the runs. The owners come from an
+    inner join because Spark can split a skewed side of that, and one alias may have very many.
     """
-    typed = active.where("alias IS NOT NULL").selectExpr("alias AS project_name").distinct()
-    owned = typed.withColumn("alias", project_prefix()).join(alias_map, "alias", "left")
-    projects = F.when(looks_like_id("alias"), F.array("project_id", "alias")).otherwise(F.array("project_id"))
-    return owned.select("project_name", F.explode(projects).alias("project_id")).distinct()
+    names = active.where("alias IS NOT NULL").selectExpr("alias AS project_name").distinct()
+    typed = names.withColumn("alias", project_prefix())
+    owned = typed.join(alias_map, "alias").select("project_name", "project_id")
+    unowned = typed.join(alias_map.select("alias").distinct(), "alias", "left_anti")
+    return union_all(
+        [
+            owned,
+            unowned.selectExpr("project_name", "string(NULL) AS project_id"),
+            typed.where(looks_like_id("alias")).selectExpr("project_name", "alias AS project_id"),
+        ]
+    ).distinct()
 
 
 def resolve_projects(eligible: DataFrame, routes: DataFrame) -> DataFrame:

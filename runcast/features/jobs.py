@@ -29,14 +29,14 @@ def ranked_run(details: Sequence[str] = ()) -> Column:
     )
 
 
-def collapse_runs(resolved: DataFrame) -> DataFrame:
-    """One row per job: the columns of its longest run, and the count, mean and deviation of its runtimes.
+def collapse_runs(resolved: DataFrame, details: Sequence[str]) -> DataFrame:
+    """One row per job: its longest run with ``details``, and the count, mean and deviation of its runtimes.
 
     It is a single aggregation, so a job with millions of runs is reduced in every partition before the shuffle.
     """
-    details = [name for name in resolved.columns if name not in (*JOB_KEY, *RUN_IDENTITY)]
+    always = (*JOB_KEY, *RUN_IDENTITY)
     jobs = (
-        resolved.withColumn("run", ranked_run(details))
+        resolved.withColumn("run", ranked_run([name for name in details if name not in always]))
         .groupBy(*JOB_KEY)
         .agg(
             F.min("run").alias("longest"),
@@ -45,5 +45,6 @@ def collapse_runs(resolved: DataFrame) -> DataFrame:
             integer_stddev("job_run_time").alias("STDEV_runtime"),
         )
     )
-    carried = [name if name in JOB_KEY else f"longest.{name}" for name in resolved.columns]
+    kept = [name for name in resolved.columns if name in (*always, *details)]
+    carried = [name if name in JOB_KEY else f"longest.{name}" for name in kept]
     return jobs.select(*carried, "n_runs", "target_runtime", "STDEV_runtime")

@@ -9,6 +9,7 @@ from runcast.features.history import USER_DAY
 from runcast.features.projects import MILESTONE_COLUMNS, PROJECT_DAY
 from runcast.features.users import PROFILE_COLUMNS
 from runcast.functions.text import NOT_MENTIONED
+from runcast.operators.frames import shuffle_partitions
 from runcast.operators.lookup import lookup, measured
 from runcast.sources.schemas import PROJECT_ATTRIBUTES
 
@@ -109,8 +110,7 @@ def merge_by_description(featured_jobs: DataFrame, combinations_per_task: int =
     own_shard = F.pmod(F.xxhash64("row_sha2"), "shards").alias("shard")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     # A fixed number keeps Spark from merging partitions that are small before the joins multiply them.
-    partitions = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = jobs.select(*PROJECT_FEATURES, own_shard).repartition(partitions, *sharded_key)
+    merged = jobs.select(*PROJECT_FEATURES, own_shard).repartition(shuffle_partitions(jobs), *sharded_key)
     for columns in (_USER_ONLY, _TOOL_ONLY):
         merged = merged.join(jobs.select("job_description", *columns, every_shard).hint("merge"), sharded_key)
     return merged.select(*ALL_FEATURES)

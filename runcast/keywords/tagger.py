@@ -53,8 +53,8 @@ class KeywordTagger:
 
     def _match_inline(self, rows: DataFrame, text: Column) -> DataFrame:
         owners = F.from_json(F.lit(json.dumps(self._inline)), "map<string, string>")
-        tools = F.transform(F.array_distinct(words(text)), lambda word: F.try_element_at(owners, word))
-        return rows.withColumn("inferred_tools", sorted_distinct(F.array_compact(tools)))
+        keywords = F.array_distinct(F.filter(words(text), lambda word: word.isin(list(self._inline))))
+        return rows.withColumn("inferred_tools", sorted_distinct(F.transform(keywords, lambda word: owners[word])))
 
     def _join_keywords(self, rows: DataFrame, text: Column) -> DataFrame:
         used = rows.select("row_sha2", F.explode(F.array_distinct(words(text))).alias("keyword"))

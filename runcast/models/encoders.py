@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runcast.operators.frames import long_form
 from runcast.operators.lookup import fits_broadcast, lookup
-from runcast.operators.running import BLOCK, in_sorted_blocks, total, with_running
+from runcast.operators.running import BLOCK, in_sorted_blocks, one_task_per_block, total, with_running
 from runcast.sources.filesystem import read_text, write_text
 from runcast.sources.scratch import stage
 
@@ -169,7 +169,7 @@ def _encode_in_order(
     for feature in features:
         window = Window.partitionBy(feature, BLOCK).orderBy("row_sha2")
         codes[code_column(feature)] = _smoothed_mean(_before(window, "_sum"), _before(window, "_count"), prior)
-    encoded = rows.unionByName(openings, allowMissingColumns=True).repartition(BLOCK).withColumns(codes)
+    encoded = one_task_per_block(rows.unionByName(openings, allowMissingColumns=True)).withColumns(codes)
     return encoded.where("row_sha2 IS NOT NULL").drop(BLOCK, "_sum", "_count")
 
 

@@ -26,7 +26,7 @@ LearnerSettings = TreeSettings | BoostingSettings | DropoutSettings
 Member = DecisionTreeRegressionModel | GBTRegressionModel
 
 MEMBER_TYPES = {kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel)}
-TREES_PER_CHECKPOINT = 10
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)

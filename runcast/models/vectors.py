@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +36,9 @@ class VectorLayout:
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
-        values = ", ".join(f"double({sql})" for _, sql in self.inputs)
-        return encoded.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+        inputs = {f"_input_{place}": sql for place, (_, sql) in enumerate(self.inputs)}
+        spread = encoded.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in inputs.items()))
+        return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(spread).drop(*inputs)
 
     def training_set(self, train: DataFrame, encoded: DataFrame, label: str) -> TrainingSet:
         """The ``encoded`` form of the ``train`` rows, laid out for the many passes of a fit.

@@ -17,6 +17,13 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]], sche
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

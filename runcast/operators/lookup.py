@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runcast.operators.frames import shuffle_partitions
 from runcast.sources.scratch import stage
 
 HOT_KEY_SHARE = 0.005
@@ -36,8 +37,7 @@ def lookup(
     key_hash = F.xxhash64(*keys)
     counted = (rows if count_keys_in is None else count_keys_in).select(key_hash.alias("key"))
     hot_hashes = counted.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows)).otherwise(1)
     salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     salted_dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_rows, salted_dimension, [*keys, _SALT], match_nulls=match_nulls).drop(_SALT)

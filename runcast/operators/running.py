@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from runcast.operators.frames import shuffle_partitions
 from runcast.operators.lookup import join_on
 from runcast.sources.scratch import stage
 
@@ -72,6 +73,11 @@ def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Partition by block number. Hashing the numbers would give some tasks several blocks and others none."""
+    return blocks.repartitionById(shuffle_partitions(blocks), BLOCK)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
@@ -82,7 +88,7 @@ def with_running(
     within_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     columns = {name: running.accumulate(running.state, within_block) for name, running in aggregates.items()}
     columns[_ENDS_BLOCK] = F.lead(BLOCK).over(within_block).isNull()
-    blocks = stage(in_sorted_blocks(rows, [*keys, *order]).withColumns(columns), "blocks")
+    blocks = stage(one_task_per_block(in_sorted_blocks(rows, [*keys, *order])).withColumns(columns), "blocks")
 
     across_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = {

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runcast.features import history, local_time, split, table, tools, users
 from runcast.operators.lookup import lookup, measured
-from runcast.plans.study import Study
+from runcast.plans.study import SPLIT_DETAILS, Study
 from runcast.reporting import report
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import stage
 
-_SPLIT_DETAILS = ("queue_name", "start_time_gmt", "finish_time_gmt")
-
 
 def mapped_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published plan items with the stages of their milestone or gate code; unmapped items stay."""
@@ -43,21 +41,21 @@ def current_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runtime_moving_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily mean runtime per project and user, and its average over the last active days."""
-    daily = history.daily_means(Study(spark, data_dir, settings).jobs_with("start_time"))
+    daily = history.daily_means(Study(spark, data_dir, settings, details=["start_time"]).jobs)
     return history.with_moving_average(daily, settings.history_days)
 
 
 def user_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its owner's current profile and skills, and the owner's recent average runtime in the project."""
-    study = Study(spark, data_dir, settings)
-    jobs = stage(study.jobs_with("start_time", "submit_time_gmt", "job_mem_usage"), "jobs")
+    study = Study(spark, data_dir, settings, details=["start_time", "submit_time_gmt", "job_mem_usage"])
+    jobs = stage(study.jobs, "jobs")
     return table.with_day_features(jobs, stage(study.user_days(jobs), "user-days")).select(*table.USER_FEATURES)
 
 
 def prior_moving_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its owner's average runtime over earlier days only, which keeps its own label out."""
-    study = Study(spark, data_dir, settings)
-    jobs = stage(study.jobs_with("start_time").select("row_sha2", *history.USER_DAY, "job_run_time"), "jobs")
+    study = Study(spark, data_dir, settings, details=["start_time"])
+    jobs = stage(study.jobs.select("row_sha2", *history.USER_DAY, "job_run_time"), "jobs")
     averaged = lookup(jobs, measured(study.averages(jobs), "averages"), history.USER_DAY)
     return averaged.select("row_sha2", *history.USER_DAY, "n_days", "prior_average").fillna({"n_days": 0})
 
@@ -69,8 +67,8 @@ def previous_run_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles_at_submission(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its owner's directory row as last known when it was submitted."""
-    study = Study(spark, data_dir, settings)
-    jobs = study.jobs_with("submit_time_gmt").select("row_sha2", "user_name", "submit_time_gmt")
+    study = Study(spark, data_dir, settings, details=["submit_time_gmt"])
+    jobs = study.jobs.select("row_sha2", "user_name", "submit_time_gmt")
     return users.with_profile_at_submission(jobs, study.tables.read("user_snapshots"))
 
 
@@ -81,8 +79,8 @@ def job_tool_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def tool_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with the tools and vendors that were logged for it."""
-    study = Study(spark, data_dir, settings)
-    return tools.with_tools(study.jobs_with("job_cmd"), study.tool_sets).select(*table.TOOL_FEATURES)
+    study = Study(spark, data_dir, settings, details=["job_cmd"])
+    return tools.with_tools(study.jobs, study.tool_sets).select(*table.TOOL_FEATURES)
 
 
 def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,9 +96,9 @@ def feature_table_by_description(spark: SparkSession, data_dir: str, settings: S
 
 def temporal_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The jobs that finished before the latest start date (train) and those that started on it (test)."""
-    study = Study(spark, data_dir, settings)
-    columns = ("job_description", "user_name", *_SPLIT_DETAILS, "target_runtime")
-    jobs = stage(study.clean(study.jobs_with(*_SPLIT_DETAILS)).select("row_sha2", *columns), "jobs")
+    study = Study(spark, data_dir, settings, SPLIT_DETAILS)
+    columns = ("job_description", "user_name", *SPLIT_DETAILS, "target_runtime")
+    jobs = stage(study.clean(study.jobs).select("row_sha2", *columns), "jobs")
     split_date = split.latest_start_date(jobs)
     report("split", split.count_splits(jobs, split_date))
     return split.split_at(jobs, split_date).select("split", "row_sha2", "split_date", "segment", *columns)
@@ -108,15 +106,15 @@ def temporal_split(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def split_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The numbers of train, test and unused jobs, per queue segment and overall."""
-    study = Study(spark, data_dir, settings)
-    jobs = stage(study.clean(study.jobs_with(*_SPLIT_DETAILS)).select(*_SPLIT_DETAILS), "jobs")
+    study = Study(spark, data_dir, settings, SPLIT_DETAILS)
+    jobs = stage(study.clean(study.jobs).select(*SPLIT_DETAILS), "jobs")
     return split.count_splits(jobs, split.latest_start_date(jobs))
 
 
 def recent_submissions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The jobs that users with a known city submitted in the days before ``settings.now``, by half-hour slot."""
-    study = Study(spark, data_dir, settings)
-    sited = local_time.with_site(study.jobs_with("submit_time_gmt"), study.tables.read("user_snapshots"))
+    study = Study(spark, data_dir, settings, details=["submit_time_gmt"])
+    sited = local_time.with_site(study.jobs, study.tables.read("user_snapshots"))
     recent = local_time.select_recent(sited, settings.now, settings.recent_days)
     columns = ("row_sha2", "project_name", "user_name", "job_description", *local_time.SITE, "submit_slot")
     # Ordering by the hash as well lets the sort split a crowded slot.
@@ -125,8 +123,8 @@ def recent_submissions(spark: SparkSession, data_dir: str, settings: Settings =
 
 def local_submit_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's submit time on its owner's local clock, classed by office hours."""
-    study = Study(spark, data_dir, settings)
-    sited = local_time.with_site(study.jobs_with("submit_time_gmt"), study.tables.read("user_snapshots"))
+    study = Study(spark, data_dir, settings, details=["submit_time_gmt"])
+    sited = local_time.with_site(study.jobs, study.tables.read("user_snapshots"))
     return local_time.with_local_time(sited, study.tables.read("city_zones")).select(
         "row_sha2", "user_name", *local_time.SITE, "submit_time_gmt", "timezone", "local_time", "office_hours"
     )

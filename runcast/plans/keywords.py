@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runcast.features.split import held_out_rows, train_rows
 from runcast.functions.text import as_category
 from runcast.keywords import mining, quality, vocabulary
-from runcast.plans.study import Study
+from runcast.plans.study import KEYWORD_DETAILS, Holdout, Study
 from runcast.settings import DEFAULTS, Settings
 
 
@@ -23,44 +23,44 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The training jobs that have logged tools, with those names as one normalised label set."""
-    labelled = train_rows(Study(spark, data_dir, settings).holdout.labelled)
+    labelled = train_rows(_holdout(spark, data_dir, settings).labelled)
     return labelled.select("row_sha2", "job_cmd", "tools", as_category("tools").alias("tool_list"))
 
 
 def frequent_tools(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The tools that enough training jobs used for keywords to be mined."""
-    return Study(spark, data_dir, settings).holdout.miner.frequent_tools
+    return _holdout(spark, data_dir, settings).miner.frequent_tools
 
 
 def candidate_keywords(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The commonest command words of each frequent tool's training jobs."""
-    return Study(spark, data_dir, settings).holdout.miner.candidates
+    return _holdout(spark, data_dir, settings).miner.candidates
 
 
 def keyword_precision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How reliably each candidate word points to its tool, and whether that is enough to accept it."""
-    return Study(spark, data_dir, settings).holdout.miner.precision
+    return _holdout(spark, data_dir, settings).miner.precision
 
 
 def keyword_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each frequent tool's keywords: the accepted candidates and its own name."""
-    return Study(spark, data_dir, settings).holdout.miner.dictionary.select("tool", "keyword", "mined")
+    return _holdout(spark, data_dir, settings).miner.dictionary.select("tool", "keyword", "mined")
 
 
 def member_keyword_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dictionary mined from the jobs that really used each tool, with the precision of each mined keyword."""
-    study = Study(spark, data_dir, settings.changed(keywords={"match": "member"}))
-    return study.holdout.miner.dictionary.select("tool", "keyword", "tool_share")
+    holdout = _holdout(spark, data_dir, settings.changed(keywords={"match": "member"}))
+    return holdout.miner.dictionary.select("tool", "keyword", "tool_share")
 
 
 def keyword_owners(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The one tool that each keyword stands for, and all tools that claim it."""
-    return mining.invert_dictionary(Study(spark, data_dir, settings).holdout.miner.dictionary)
+    return mining.invert_dictionary(_holdout(spark, data_dir, settings).miner.dictionary)
 
 
 def tagged_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every train and test job with the tools inferred from its command by the training dictionary."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = _holdout(spark, data_dir, settings)
     return holdout.tag(holdout.jobs).select("split", "row_sha2", "job_description", "user_name", "tool_extracted")
 
 
@@ -72,11 +72,15 @@ def tags_with_job_name(spark: SparkSession, data_dir: str, settings: Settings =
 
 def tagger_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The precision and recall of the inferred tools on held-out jobs with logged tools, per tool."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = _holdout(spark, data_dir, settings)
     return quality.score_tags(holdout.tag(held_out_rows(holdout.labelled)))
 
 
 def keyword_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the precision threshold trades the number of tagged held-out jobs against exact tags."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = _holdout(spark, data_dir, settings)
     return quality.sweep_thresholds(holdout.miner, held_out_rows(holdout.labelled))
+
+
+def _holdout(spark: SparkSession, data_dir: str, settings: Settings) -> Holdout:
+    return Study(spark, data_dir, settings, KEYWORD_DETAILS).holdout

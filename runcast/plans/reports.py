@@ -9,7 +9,7 @@ from runcast.features.split import train_rows
 from runcast.features.table import drop_outliers
 from runcast.features.users import latest_snapshot
 from runcast.models.inputs import FEATURES
-from runcast.plans.study import Study
+from runcast.plans.study import KEYWORD_DETAILS, Study
 from runcast.reports import aliases, features, inputs, sketches, usage
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.schemas import MODEL_SOURCES
@@ -74,15 +74,15 @@ def manager_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_runtime_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The runtimes of training jobs per inferred tool set and queue segment, with exact quantiles."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data_dir, settings, KEYWORD_DETAILS).holdout
     return usage.runtimes_by_tool(holdout.tag(train_rows(holdout.jobs)))
 
 
 def office_hours_runtimes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Runtimes and queue waits by the local time of submission."""
-    study = Study(spark, data_dir, settings)
-    jobs = study.jobs_with("queue_name", "submit_time_gmt", "start_time_gmt")
-    sited = local_time.with_site(drop_outliers(jobs, settings.max_runtime_seconds), study.tables.read("user_snapshots"))
+    study = Study(spark, data_dir, settings, details=["queue_name", "submit_time_gmt", "start_time_gmt"])
+    jobs = drop_outliers(study.jobs, settings.max_runtime_seconds)
+    sited = local_time.with_site(jobs, study.tables.read("user_snapshots"))
     return usage.runtimes_by_office_hours(local_time.with_local_time(sited, study.tables.read("city_zones")))
 
 

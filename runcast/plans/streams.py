@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from runcast.features.aliases import resolve_projects, route_runs
 from runcast.features.jobs import JOB_KEY, RUN_IDENTITY
-from runcast.features.runs import distinct_runs, is_batch_work, select_eligible
-from runcast.functions.times import log_date
+from runcast.features.runs import distinct_runs, select_eligible
 from runcast.keywords.mining import job_text
 from runcast.keywords.tagger import KeywordTagger
-from runcast.models.submission import SubmissionModel
-from runcast.plans.study import Study
-from runcast.settings import DEFAULTS, RunRules, Settings
+from runcast.plans.study import KEYWORD_DETAILS, Study
+from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import new_folder
 from runcast.sources.tables import Tables
 from runcast.streaming import aggregates, sinks
+from runcast.streaming.estimates import ESTIMATE_COLUMNS, RunEstimator, fit_estimator
 from runcast.streaming.moving_average import MovingAverageTable
 
 
@@ -71,7 +70,7 @@ def stream_tool_tags(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Each arriving run with the tools that a stored dictionary infers from its command."""
-    study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
+    study, folder = Study(spark, data_dir, settings, KEYWORD_DETAILS), store or new_folder(spark, "stream")
     dictionary = sinks.pinned(spark, folder, "keywords", lambda path: study.holdout.tagger.save(path))
     tagger = KeywordTagger.load(spark, dictionary)
     runs = study.tables.stream("job_runs").select("row_sha2", *JOB_KEY, job_text(settings.keywords).alias("text"))
@@ -88,24 +87,13 @@ def stream_runtime_estimates(
 ) -> DataFrame:
     """Each arriving run with the runtime that a stored model predicts from what is known at submission."""
     tables, folder = Tables(spark, data_dir), store or new_folder(spark, "stream")
-    saved = sinks.pinned(spark, folder, "model", lambda path: _fit_submission_model(tables, settings.runs, path))
-    model = SubmissionModel.load(spark, saved)
-    trained_on = spark.read.schema("row_sha2 string").parquet(f"{saved}/training_runs")
-    scored = model.predict(tables.stream("job_runs")).select("row_sha2", "job_run_time", "predicted_runtime")
-    marked = distinct_runs(scored).join(trained_on.withColumn("in_training", F.lit(True)), "row_sha2", "left")
-    estimates = marked.select("row_sha2", "job_run_time", "in_training", "predicted_runtime")
-    return sinks.append_rows(estimates.fillna({"in_training": False}), folder)
+    runs = tables.read("job_runs")
+    saved = sinks.pinned(spark, folder, "model", lambda path: fit_estimator(runs, settings.runs, path))
+    estimator = RunEstimator(spark, saved)
+    estimates = estimator.estimate(tables.stream("job_runs"))
+    return sinks.append_batches(estimates, folder, estimator.mark_training, ESTIMATE_COLUMNS)
 
 
 def _pinned_routes(study: Study, folder: str) -> DataFrame:
     saved = sinks.pinned(study.spark, folder, "routes", lambda path: study.routes.write.parquet(path))
     return study.spark.read.schema("project_name string, project_id string").parquet(saved)
-
-
-def _fit_submission_model(tables: Tables, rules: RunRules, path: str) -> None:
-    """Save a model of the timed batch work before the log's latest day, and the hashes of those runs."""
-    runs = tables.read("job_runs")
-    latest_day = runs.agg(F.max(log_date())).first()[0]
-    usable = runs.where(is_batch_work(rules) & (F.col("job_run_time") >= 0) & (log_date() < F.lit(latest_day)))
-    SubmissionModel.fit(distinct_runs(usable)).save(tables.spark, path)
-    usable.select("row_sha2").distinct().write.parquet(f"{path}/training_runs")

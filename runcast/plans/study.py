@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runcast.concurrency import computed_once, run_concurrently
 from runcast.features import aliases, history, projects, table, tools, users
-from runcast.features.jobs import JOB_KEY, RUN_IDENTITY, collapse_runs
-from runcast.features.runs import select_eligible
+from runcast.features.jobs import collapse_runs
+from runcast.features.runs import RUN_DETAILS, select_eligible
 from runcast.features.split import held_out_rows, latest_start_date, latest_start_dates, split_at, train_rows
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, with_labels
 from runcast.keywords.tagger import KeywordTagger
@@ -18,6 +19,8 @@ from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import stage
 from runcast.sources.tables import Tables
 
+SPLIT_DETAILS = ("queue_name", "start_time_gmt", "finish_time_gmt")
+KEYWORD_DETAILS = (*SPLIT_DETAILS, "job_cmd", "job_name")
 MODEL_INPUT = ("split", "row_sha2", "segment", *FEATURES.names, "target_runtime", "log_target")
 
 
@@ -26,12 +29,18 @@ class Study:
 
     Each is built when first asked for. Those that several later steps read are staged, so the run log is
     collapsed once however many results are taken from the study.
+
+    ``details`` are the columns of its longest run that a job carries. Spark cannot prune those through the
+    aggregation, so a caller that needs only a few saves reading and shuffling the rest by naming them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, details: Sequence[str] = RUN_DETAILS
+    ) -> None:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.settings = settings
+        self.details = details
 
     @computed_once
     def runs(self) -> DataFrame:
@@ -66,12 +75,8 @@ class Study:
 
     @computed_once
     def jobs(self) -> DataFrame:
-        """One row per job, with all columns of its longest run."""
-        return collapse_runs(self.resolved_runs)
-
-    def jobs_with(self, *details: str) -> DataFrame:
-        """Like `jobs`, but only the named details of the longest run are read and shuffled."""
-        return collapse_runs(self.resolved_runs.select(*RUN_IDENTITY, *JOB_KEY, *details))
+        """One row per job, with the chosen details of its longest run."""
+        return collapse_runs(self.resolved_runs, self.details)
 
     @computed_once
     def mapped_milestones(self) -> DataFrame:
