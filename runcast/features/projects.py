@@ -52,17 +52,18 @@ def map_stages(plan: DataFrame, milestone_map: DataFrame) -> DataFrame:
     )
 
 
-def build_timeline(mapped: DataFrame) -> DataFrame:
-    """The stages and design revisions that each project reaches on each forecast date.
-
-    Of the items that share a stage and an actual date, only the one forecast first counts.
-    """
-    items = first_per_group(
-        mapped.where(F.col(STAGE).isNotNull()),
+def dedupe_stages(mapped: DataFrame) -> DataFrame:
+    """Of a project's plan items that share a stage and an actual date, the one that was forecast first."""
+    return first_per_group(
+        mapped.where(F.col(STAGE).isNotNull()).drop("milestone_code", "phase_gate_milestone_code"),
         ["project_id", "actual_date", STAGE],
         [F.asc_nulls_last("forecast_date"), F.asc_nulls_last("design_revision_code")],
     )
-    return items.groupBy("project_id", "forecast_date").agg(
+
+
+def build_timeline(stages: DataFrame) -> DataFrame:
+    """The stages and design revisions that each project reaches on each forecast date."""
+    return stages.groupBy("project_id", "forecast_date").agg(
         F.sort_array(F.collect_list(STAGE)).alias(STAGE),
         sorted_set("design_revision_code").alias("design_revision_code"),
     )

@@ -21,9 +21,13 @@ def parse_packages(usage: DataFrame) -> DataFrame:
     )
 
 
-def build_tool_sets(usage: DataFrame, months: tuple[date, date]) -> DataFrame:
-    """Each job's distinct tools and distinct vendors in the given months."""
-    uses = parse_packages(usage.where(filed_between(*months, parts=("year", "month")) & is_described()))
+def select_uses(usage: DataFrame, months: tuple[date, date]) -> DataFrame:
+    """The parsed usage rows of the given months whose description identifies a job."""
+    return parse_packages(usage.where(filed_between(*months, parts=("year", "month")) & is_described()))
+
+
+def build_tool_sets(uses: DataFrame) -> DataFrame:
+    """Each job's distinct tools and distinct vendors."""
     return uses.groupBy(*JOB_KEY).agg(sorted_set("tool").alias("tool"), sorted_set("vendor").alias("vendor"))
 
 

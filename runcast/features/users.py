@@ -31,6 +31,11 @@ def current_profiles(snapshots: DataFrame, allocations: DataFrame) -> DataFrame:
     return profiles.select("user_name", *PROFILE_COLUMNS)
 
 
+def restrict_to_owners(profiles: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The profiles of the users who have a job. Most of a directory never uses the cluster."""
+    return profiles.join(jobs.select("user_name").distinct(), "user_name", "left_semi")
+
+
 def with_profile_at_submission(jobs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the owner's directory row as it was last ingested up to the job's submit time."""
     versions = snapshots.select("user_name", "ingestion_time", *PROFILE_ATTRIBUTES)

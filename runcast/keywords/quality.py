@@ -12,6 +12,7 @@ from runcast.functions.text import words
 from runcast.keywords.mining import KeywordMiner
 from runcast.operators.frames import with_every_value
 from runcast.operators.lookup import lookup
+from runcast.operators.ranking import top_per_group
 from runcast.sources.scratch import stage
 
 THRESHOLD_PERCENTS = (50, 70, 80, 85, 90, 95)
@@ -35,6 +36,18 @@ def score_tags(tagged: DataFrame) -> DataFrame:
     )
 
 
+def find_missed_words(tagged: DataFrame, per_tool: int = 10) -> DataFrame:
+    """For each tool, the words that most often stand in the ``text`` of jobs that logged it but did not get its tag."""
+    missed = tagged.withColumn("missed", F.array_except("tools", "inferred_tools")).where(F.size("missed") > 0)
+    counts = (
+        missed.select("missed", F.explode(F.array_distinct(words("text"))).alias("word"))
+        .select(F.explode("missed").alias("tool"), "word")
+        .groupBy("tool", "word")
+        .agg(F.count("*").alias("n_missed_jobs"))
+    )
+    return top_per_group(counts, ["tool"], [F.desc("n_missed_jobs"), "word"], per_tool, "word_rank")
+
+
 def sweep_thresholds(
     miner: KeywordMiner, held_out: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS
 ) -> DataFrame:

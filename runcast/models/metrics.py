@@ -52,6 +52,14 @@ def score_by_segment(predicted: DataFrame, key: str, values: Sequence[str]) -> D
     return expected.join(scores, [key, "segment"], "left").fillna({"n_test": 0})
 
 
+def break_down_errors(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: the metrics, the mean signed error, and the share of jobs that ran longer than predicted."""
+    error = F.col("predicted_runtime") - F.col("target_runtime")
+    return predicted.groupBy(*keys).agg(
+        *metric_columns(), F.avg(error).alias("bias"), F.avg((error < 0).cast("double")).alias("overrun_share")
+    )
+
+
 def score_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     """The metrics of three predictors that need no model, per segment and overall."""
     means = (

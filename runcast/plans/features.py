@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runcast.features import history, local_time, split, table, tools, users
+from runcast.features import aliases, history, local_time, projects, split, table, tools, users
 from runcast.operators.lookup import lookup, measured
 from runcast.plans.study import SPLIT_DETAILS, Study
 from runcast.reporting import report
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import stage
+from runcast.sources.tables import Tables
 
 
 def mapped_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,11 @@ def mapped_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).mapped_milestones
 
 
+def dedupe_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one plan item that stands for each project, stage and actual date."""
+    return projects.dedupe_stages(Study(spark, data_dir).mapped_milestones)
+
+
 def milestone_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's stages and design revisions by forecast date."""
     return Study(spark, data_dir).timeline
@@ -34,11 +40,27 @@ def project_features(spark: SparkSession, data_dir: str, settings: Settings = DE
     return table.with_project_features(jobs, study.project_days(jobs)).select(*table.PROJECT_FEATURES)
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest full copy of the staff directory."""
+    return users.latest_snapshot(Tables(spark, data_dir).read("user_snapshots"))
+
+
+def user_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills and job classes of everyone with a staffing entry, whether or not the directory knows them."""
+    return users.skill_sets(Tables(spark, data_dir).read("user_allocations"))
+
+
 def current_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of the staff directory, with each user's skills and job classes."""
     return Study(spark, data_dir).profiles
 
 
+def active_user_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The current profiles of the users who ran a job on the log days."""
+    study = Study(spark, data_dir, settings)
+    return users.restrict_to_owners(study.profiles, aliases.route_runs(study.eligible_runs, study.routes))
+
+
 def runtime_moving_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily mean runtime per project and user, and its average over the last active days."""
     daily = history.daily_means(Study(spark, data_dir, settings, details=["start_time"]).jobs)
@@ -72,6 +94,11 @@ def profiles_at_submission(spark: SparkSession, data_dir: str, settings: Setting
     return users.with_profile_at_submission(jobs, study.tables.read("user_snapshots"))
 
 
+def parse_tool_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each package use of the chosen months as its job, vendor and tool."""
+    return tools.select_uses(Tables(spark, data_dir).read("tool_usage"), settings.usage_months)
+
+
 def job_tool_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's distinct tools and vendors, from the package usage of the chosen months."""
     return Study(spark, data_dir, settings).tool_sets

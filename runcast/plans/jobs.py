@@ -23,6 +23,11 @@ def active_aliases(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return Study(spark, data_dir, settings).active_aliases
 
 
+def alias_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The projects that a run counts under when its project string is an active alias."""
+    return Study(spark, data_dir, settings).routes
+
+
 def resolved_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each eligible run once per project that it names, by id or through an active alias."""
     return Study(spark, data_dir, settings).resolved_runs

@@ -76,6 +76,12 @@ def tagger_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return quality.score_tags(holdout.tag(held_out_rows(holdout.labelled)))
 
 
+def missed_tool_words(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The commonest command words of held-out jobs whose logged tool the tagger missed, as leads for new keywords."""
+    holdout = _holdout(spark, data_dir, settings)
+    return quality.find_missed_words(holdout.tag(held_out_rows(holdout.labelled)))
+
+
 def keyword_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the precision threshold trades the number of tagged held-out jobs against exact tags."""
     holdout = _holdout(spark, data_dir, settings)

@@ -99,6 +99,12 @@ def runtime_limit_model(spark: SparkSession, data_dir: str, settings: Settings =
     return predict_limits(leak_free_spec(settings), holdout.train, holdout.test).select(*_SCORED_JOB, "runtime_limit")
 
 
+def model_errors_by_tool(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The unified tree's held-out errors per inferred tool set and segment, to show where it cannot be trusted."""
+    _, predictions = _fit_and_predict(Study(spark, data_dir, settings), unified_spec(settings), "tool_extracted")
+    return metrics.break_down_errors(predictions, ["tool_extracted", "segment"])
+
+
 def pooled_model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified model against the routed per-queue models on the same held-out jobs, per segment and pooled."""
     study = Study(spark, data_dir, settings)

@@ -1,9 +1,2 @@
-WITH staffing AS (
-    SELECT user_name, list(DISTINCT skills ORDER BY skills NULLS FIRST) AS user_skills,
-        list(DISTINCT job_classification ORDER BY job_classification NULLS FIRST) AS job_class
-    FROM user_allocations
-    GROUP BY user_name
-)
-SELECT * EXCLUDE (ingestion_time)
-FROM user_snapshots LEFT JOIN staffing USING (user_name)
-WHERE ingestion_time = (SELECT max(ingestion_time) FROM user_snapshots)
+-- uses: latest_snapshot, user_skill_sets
+SELECT * EXCLUDE (ingestion_time) FROM latest_snapshot LEFT JOIN user_skill_sets USING (user_name)

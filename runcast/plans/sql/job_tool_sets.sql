@@ -1,5 +1,4 @@
-SELECT job_description, user_name, list_sort(list(DISTINCT split_part(package, '-', 2))) AS tool,
-    list_sort(list(DISTINCT split_part(package, '-', 1))) AS vendor
-FROM tool_usage
-WHERE year = 2024 AND month = 1 AND contains(job_description, '~') AND contains(package, '-')
+-- uses: parse_tool_usage
+SELECT job_description, user_name, list_sort(list(DISTINCT tool)) AS tool, list_sort(list(DISTINCT vendor)) AS vendor
+FROM parse_tool_usage
 GROUP BY ALL

@@ -1,11 +1,5 @@
--- uses: mapped_milestones
-WITH kept AS (
-    SELECT DISTINCT ON (project_id, actual_date, milestone_code_mapping) *
-    FROM mapped_milestones
-    WHERE milestone_code_mapping IS NOT NULL
-    ORDER BY forecast_date NULLS LAST, design_revision_code NULLS LAST
-)
+-- uses: dedupe_milestones
 SELECT project_id, forecast_date, list_sort(list(milestone_code_mapping)) AS milestone_code_mapping,
     list_sort(list_distinct(list(design_revision_code))) AS design_revision_code
-FROM kept
+FROM dedupe_milestones
 GROUP BY ALL

@@ -86,7 +86,7 @@ class Study:
     @computed_once
     def timeline(self) -> DataFrame:
         """Each project's stages by forecast date."""
-        return projects.build_timeline(self.mapped_milestones)
+        return projects.build_timeline(projects.dedupe_stages(self.mapped_milestones))
 
     @computed_once
     def published_projects(self) -> DataFrame:
@@ -101,7 +101,7 @@ class Study:
     @computed_once
     def tool_sets(self) -> DataFrame:
         """The tools and vendors logged per job."""
-        return tools.build_tool_sets(self.tables.read("tool_usage"), self.settings.usage_months)
+        return tools.build_tool_sets(tools.select_uses(self.tables.read("tool_usage"), self.settings.usage_months))
 
     def averages(self, jobs: DataFrame) -> DataFrame:
         """The daily series of the given jobs, with its moving and prior averages."""
@@ -114,7 +114,8 @@ class Study:
 
     def user_days(self, jobs: DataFrame) -> DataFrame:
         """The user features of each project, user and start date among the given jobs."""
-        return table.describe_user_days(self.averages(jobs), stage(self.profiles, "profiles"))
+        owners = stage(users.restrict_to_owners(self.profiles, jobs), "profiles")
+        return table.describe_user_days(self.averages(jobs), owners)
 
     @computed_once
     def tooled_jobs(self) -> DataFrame:

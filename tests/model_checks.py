@@ -108,6 +108,15 @@ def model_report(result, data):
         assert row.mae < (test.target_runtime - train.target_runtime.mean()).abs().mean()
 
 
+def model_errors_by_tool(result, data):
+    _, test = splits(data)
+    keys = ["tool_extracted", "segment"]
+    assert result.set_index(keys).n_test.to_dict() == test.groupby(keys).size().to_dict()
+    assert (result.bias.abs() <= result.mae + 1e-9).all() and (result.mae <= result.rmse + 1e-9).all()
+    assert result.overrun_share.between(0, 1).all()
+    assert 0.3 < np.average(result.overrun_share, weights=result.n_test) < 0.7
+
+
 def pooled_model_comparison(result, data):
     train, test = splits(data)
     assert len(result) == 8
@@ -213,6 +222,7 @@ CHECKS = {
         unified_tree_model,
         prior_history_model,
         runtime_limit_model,
+        model_errors_by_tool,
         rolling_backtest,
         feature_group_ablation,
         tree_tuning,
