@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runcast.features.runs import RUN_DETAILS, distinct_runs, project_prefix
+from runcast.features.runs import distinct_runs, project_prefix
 from runcast.functions.text import lower_case
 from runcast.operators.frames import union_all
 from runcast.operators.lookup import lookup
@@ -61,4 +61,4 @@ def route_runs(eligible: DataFrame, routes: DataFrame, count_keys_in: DataFrame
     routed = lookup(eligible, routes.withColumn("routed", F.lit(True)), ["project_name"], count_keys_in=count_keys_in)
     project = F.when(F.col("routed"), F.col("project_id")).otherwise(F.col("project_prefix"))
     resolved = routed.where(F.col("routed") | looks_like_id("project_prefix"))
-    return resolved.select("row_sha2", project.alias("project_name"), *RUN_DETAILS)
+    return resolved.withColumn("project_name", project).drop("log_date", "project_prefix", "project_id", "routed")

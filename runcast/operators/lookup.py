@@ -27,12 +27,10 @@ def lookup(
 
     A dimension under the session's broadcast threshold is broadcast. A larger one is shuffled, with the
     rows of hot keys spread over all partitions by the column ``spread_by``. Finding those keys reads the
-    key columns of ``rows`` once more, or of ``count_keys_in`` if that is cheaper to compute.
+    key columns of ``rows`` once more, or of ``count_keys_in`` where ``rows`` is a stream or costly to compute.
     """
     if fits_broadcast(dimension):
         return join_on(rows, F.broadcast(dimension), keys, match_nulls=match_nulls)
-    if rows.isStreaming:
-        return join_on(rows, dimension, keys, match_nulls=match_nulls)
 
     key_hash = F.xxhash64(*keys)
     counted = (rows if count_keys_in is None else count_keys_in).select(key_hash.alias("key"))
@@ -46,11 +44,10 @@ def lookup(
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
-    """An equi-join that keeps the left copy of the keys; with ``match_nulls``, null equals null."""
-    if not match_nulls:
-        return left.join(right, list(keys), how)
+    """An equi-join that leaves the left columns as they are; with ``match_nulls``, null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equals = "<=>" if match_nulls else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -29,7 +29,8 @@ def stream_resolved_runs(
     """Eligible runs with their projects, each once, appended to a table as the log arrives."""
     study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
     eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
-    return sinks.append_rows(resolve_projects(eligible, _pinned_routes(study, folder)), folder)
+    resolved = route_runs(distinct_runs(eligible), _pinned_routes(study, folder), count_keys_in=study.eligible_runs)
+    return sinks.append_rows(resolved, folder)
 
 
 def stream_job_runtimes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -60,9 +61,10 @@ def stream_moving_average(
     """The moving-average runtime feature, with earlier days corrected as late runs arrive."""
     study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
     eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
-    runs = route_runs(eligible, _pinned_routes(study, folder)).select(*RUN_IDENTITY, *JOB_KEY, "start_time")
+    runs = eligible.select(*RUN_IDENTITY, *JOB_KEY, "project_prefix", "start_time")
+    routes = _pinned_routes(study, folder)
     averages = MovingAverageTable(spark, folder, settings.history_days)
-    sinks.process_batches(runs, folder, averages.update)
+    sinks.process_batches(runs, folder, lambda batch, name: averages.update(resolve_projects(batch, routes), name))
     return averages.read()
 
 
