@@ -22,7 +22,10 @@ _STORED_COLUMNS = """
 
 
 class JobTable:
-    """Per job, statistics that a day's runs can be merged into without the earlier runs."""
+    """Per job, statistics that a day's runs can be merged into without the earlier runs.
+
+    A day is merged only once, so it must be complete by then.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: RunRules) -> None:
         self.rules = rules
@@ -40,8 +43,20 @@ class JobTable:
 
     def apply_day(self, runs: DataFrame, day: date) -> None:
         """Insert the day's new jobs and update its known ones. A day that is in the table is passed over."""
-        todays = _summarise(distinct_runs(runs.where(filed_between(day, day) & is_batch_work(self.rules))), day)
-        self._table.write(day.isoformat(), _merge(self._table.pair_with_stored(todays)))
+        seconds = F.col("job_run_time")
+        todays = distinct_runs(runs.where(filed_between(day, day) & is_batch_work(self.rules))).select(
+            *JOB_KEY,
+            seconds.alias("seconds"),
+            F.struct(seconds.isNull().alias("untimed"), (-seconds).alias("shortness"), "row_sha2").alias("run"),
+        )
+        summary = F.struct(
+            F.count("run").alias("n_runs"),
+            F.count("seconds").alias("n_timed"),
+            F.zeroifnull(F.avg("seconds")).alias("mean"),
+            F.zeroifnull(F.var_pop("seconds") * F.count("seconds")).alias("squares"),
+            F.min("run").alias("longest"),
+        )
+        self._table.write(day.isoformat(), _merge(self._table.summarise_beside_stored(todays, summary), day))
 
     def read(self) -> DataFrame:
         """Each job with its run count, mean and deviation of runtime, longest run, and first and last day."""
@@ -57,21 +72,7 @@ class JobTable:
         )
 
 
-def _summarise(runs: DataFrame, day: date) -> DataFrame:
-    seconds = F.col("job_run_time")
-    ranked = F.struct(seconds.isNull().alias("untimed"), (-seconds).alias("shortness"), "row_sha2")
-    return runs.groupBy(*JOB_KEY).agg(
-        F.count("*").alias("n_runs"),
-        F.count(seconds).alias("n_timed"),
-        F.zeroifnull(F.avg(seconds)).alias("mean"),
-        F.zeroifnull(F.var_pop(seconds) * F.count(seconds)).alias("squares"),
-        F.min(ranked).alias("longest"),
-        F.lit(day).alias("first_log_date"),
-        F.lit(day).alias("last_log_date"),
-    )
-
-
-def _merge(pairs: DataFrame) -> DataFrame:
+def _merge(pairs: DataFrame, day: date) -> DataFrame:
     """Pool stored and new statistics, by the pairwise update of Chan, Golub and LeVeque."""
     new, stored = F.col("new"), F.col("stored")
     old = {name: F.zeroifnull(stored[name]) for name in ("n_runs", "n_timed", "mean", "squares")}
@@ -85,6 +86,6 @@ def _merge(pairs: DataFrame) -> DataFrame:
         (old["mean"] + shift * new_share).alias("mean"),
         (old["squares"] + new.squares + shift * shift * old["n_timed"] * new_share).alias("squares"),
         F.least(stored.longest, new.longest).alias("longest"),
-        F.least(stored.first_log_date, new.first_log_date).alias("first_log_date"),
-        F.greatest(stored.last_log_date, new.last_log_date).alias("last_log_date"),
+        F.least(stored.first_log_date, F.lit(day)).alias("first_log_date"),
+        F.greatest(stored.last_log_date, F.lit(day)).alias("last_log_date"),
     )

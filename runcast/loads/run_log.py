@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from runcast.features.runs import distinct_runs
 from runcast.functions.aggregates import sum_or_zero
 from runcast.functions.times import log_date
 from runcast.sources.filesystem import is_folder
@@ -15,6 +16,7 @@ from runcast.sources.schemas import SCHEMAS
 from runcast.sources.scratch import stage
 
 DAY = ("year", "month", "day")
+MAX_DAYS_PER_TASK = 8
 RUN_SCHEMA = SCHEMAS["job_runs"]
 QUARANTINE_SCHEMA = StructType([*RUN_SCHEMA, StructField("reason", StringType())])
 
@@ -47,30 +49,34 @@ class RunLog:
 
     def load(self, raw: DataFrame) -> DataFrame:
         """Replace the days that ``raw`` has in both tables, and account for each of those days' rows."""
-        distinct = raw.groupBy(*RUN_SCHEMA.names).agg(F.count("*").alias("copies"))
-        runs = stage(distinct.withColumn("reason", rejection_reason()), "checked-runs")
-        days = runs.groupBy(*DAY).agg(F.count("*").alias("n_runs"), F.count("reason").alias("n_bad")).collect()
-
-        good = runs.where("reason IS NULL").select(*RUN_SCHEMA.names)
-        bad = runs.where("reason IS NOT NULL").select(*QUARANTINE_SCHEMA.names)
+        runs = raw.withColumn("reason", rejection_reason())
+        by_run = runs.groupBy(*DAY, "row_sha2", "reason").count()
+        by_day = by_run.groupBy(*DAY).agg(
+            F.sum("count").alias("n_rows"), F.count("*").alias("n_runs"), F.count("reason").alias("n_bad")
+        )
+        received = stage(by_day, "received-days")
+        days = received.collect()
+
+        good = distinct_runs(runs.where("reason IS NULL")).select(*RUN_SCHEMA.names)
+        bad = distinct_runs(runs.where("reason IS NOT NULL")).select(*QUARANTINE_SCHEMA.names)
+        # Every task writes a file for each day that it holds, so rows are first gathered by day where the
+        # files would be small. Unlike plain repartitioning, rebalancing still splits a large day.
+        if len(days) > MAX_DAYS_PER_TASK:
+            good = good.hint("rebalance", *DAY)
         self._replace_days("run_log", good, emptied=[day for day in days if day.n_bad == day.n_runs])
-        self._replace_days("quarantine", bad, emptied=[day for day in days if day.n_bad == 0])
-        return self._account_for(runs)
+        self._replace_days("quarantine", bad.hint("rebalance", *DAY), emptied=[day for day in days if not day.n_bad])
+        return self._account_for(received)
 
     def _replace_days(self, table: str, rows: DataFrame, emptied: list[Row]) -> None:
-        # Rebalancing splits a large day over several files and keeps a small one in a single file.
-        writer = rows.hint("rebalance", *DAY).write.partitionBy(*DAY)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path(table))
+        writer = rows.write.partitionBy(*DAY).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._path(table))
         # Dynamic overwriting passes over a day that has no rows this time, and would leave its old ones.
         for day in emptied:
             partition = "/".join([self._path(table), *(f"{part}={day[part]}" for part in DAY)])
             if is_folder(self.spark, partition):
                 rows.drop(*DAY).where(F.lit(False)).write.mode("overwrite").parquet(partition)
 
-    def _account_for(self, runs: DataFrame) -> DataFrame:
-        received = runs.groupBy(*DAY).agg(
-            F.sum("copies").alias("n_rows"), F.sum(F.col("copies") - 1).alias("n_repeats")
-        )
+    def _account_for(self, received: DataFrame) -> DataFrame:
         quarantined = self.quarantined().groupBy(*DAY).agg(F.count("*").alias("n_quarantined"))
         stored = (
             self.stored()
@@ -78,7 +84,8 @@ class RunLog:
             .agg(F.count("*").alias("n_stored"), sum_or_zero("job_run_time").alias("run_seconds"))
         )
         counts = received.join(quarantined, list(DAY), "left").join(stored, list(DAY), "left").fillna(0)
-        return counts.select(log_date(), "*").drop(*DAY)
+        repeats = (F.col("n_rows") - F.col("n_runs")).alias("n_repeats")
+        return counts.select(log_date(), "n_rows", repeats, "n_quarantined", "n_stored", "run_seconds")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -9,9 +9,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from runcast.features.runs import project_prefix
 from runcast.functions.text import words
 from runcast.models.inputs import log_seconds
 from runcast.sources.filesystem import read_text, write_text
-from runcast.sources.scratch import stage
+from runcast.sources.scratch import checkpoint
 
 HASH_BUCKETS = 1 << 16
 MAX_ITERATIONS = 40
@@ -29,44 +28,42 @@ PRIOR_RUNS = 10
 
 @dataclass(frozen=True)
 class SubmissionModel:
-    """The fitted stages, and the largest training label, at which predictions are capped. None without runs."""
+    """The regression, and the largest training label, at which predictions are capped. Both None without runs."""
 
-    stages: PipelineModel | None
+    regression: LinearRegressionModel | None
     ceiling: float | None
 
     @classmethod
     def fit(cls, runs: DataFrame) -> SubmissionModel:
         """Fit on runs with a known ``job_run_time``."""
-        examples = stage(runs.select(_tokens(), log_seconds("job_run_time").alias("label")), "submissions")
+        examples = checkpoint(_with_features(runs).select("features", log_seconds("job_run_time").alias("label")))
         size, ceiling = examples.agg(F.count("*"), F.max("label")).first()
         if size == 0:
             return cls(None, None)
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
         ridge = LinearRegression(regParam=PRIOR_RUNS / size, standardization=False, maxIter=MAX_ITERATIONS)
-        return cls(Pipeline(stages=[hashing, ridge]).fit(examples), ceiling)
+        return cls(ridge.fit(examples), ceiling)
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_runtime`` in seconds to runs at rest or in a stream."""
-        if self.stages is None:
+        if self.regression is None:
             return runs.withColumn("predicted_runtime", F.lit(None).cast("double"))
         seconds = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(self.ceiling)))
-        scored = self.stages.transform(runs.select("*", _tokens()))
-        return scored.select(*runs.columns, seconds.alias("predicted_runtime"))
+        return self.regression.transform(_with_features(runs)).select(*runs.columns, seconds.alias("predicted_runtime"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        if self.stages is not None:
-            self.stages.save(f"{path}/stages")
+        if self.regression is not None:
+            self.regression.save(f"{path}/regression")
         write_text(spark, f"{path}/model.json", json.dumps({"ceiling": self.ceiling}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SubmissionModel:
         """The model that `save` wrote."""
         ceiling = json.loads(read_text(spark, f"{path}/model.json"))["ceiling"]
-        return cls(None if ceiling is None else PipelineModel.load(f"{path}/stages"), ceiling)
+        return cls(None if ceiling is None else LinearRegressionModel.load(f"{path}/regression"), ceiling)
 
 
-def _tokens() -> Column:
+def _with_features(runs: DataFrame) -> DataFrame:
     facts = {
         "user": F.col("user_name"),
         "group": F.col("user_group"),
@@ -76,10 +73,10 @@ def _tokens() -> Column:
         "memory": F.rint(F.log2("mem_req")),
         "slots": F.col("num_slots"),
     }
-    stated = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in facts.items()))
-    return F.concat(stated, _word_tokens("job_cmd"), _word_tokens("job_name")).alias("tokens")
+    stated = F.array(*(F.hash(F.lit(name), value) for name, value in facts.items()))
+    tokens = runs.withColumn("tokens", F.concat(stated, _word_tokens("job_cmd"), _word_tokens("job_name")))
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(tokens)
 
 
 def _word_tokens(column: str) -> Column:
-    found = F.array_distinct(words(F.coalesce(column, F.lit(""))))
-    return F.transform(found, lambda word: F.concat(F.lit(f"{column}="), word))
+    return F.transform(words(F.coalesce(column, F.lit(""))), lambda word: F.hash(F.lit(column), word))

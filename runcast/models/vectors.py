@@ -14,7 +14,7 @@ from runcast.models.inputs import Features
 from runcast.models.learners import TrainingSet
 from runcast.sources.scratch import checkpoint
 
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 500_000
 
 # MLlib rejects infinities. To a tree this bound is the same thing.
@@ -44,11 +44,10 @@ class VectorLayout:
         """The ``encoded`` form of the ``train`` rows, laid out for the many passes of a fit.
 
         The rows are dealt out and ordered by their hash. That evens out the tasks, and it makes MLlib's
-        sampling, and so the model, depend on the training rows alone and not on how they were stored.
+        sampling, and so the model, independent of how the rows were stored.
         """
         size, mean = train.agg(F.count("*"), F.avg(label)).first()
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK))
+        tasks = _task_count(size, train.sparkSession.sparkContext.defaultParallelism)
         ordered = encoded.repartition(tasks, "row_sha2").sortWithinPartitions("row_sha2")
         rows = self.assemble(ordered).select("features", F.col(label).alias("label"))
         if self.encoder.gives_binary_inputs and size > 1:
@@ -59,3 +58,9 @@ class VectorLayout:
         """Metadata that marks the digits as binary, which spares MLlib the search for their thresholds."""
         digits = [{"idx": place} for place, (name, _) in enumerate(self.inputs) if name in self.features.categorical]
         return {"ml_attr": {"attrs": {"binary": digits}, "num_attrs": len(self.inputs)}}
+
+
+def _task_count(rows: int, cores: int) -> int:
+    """Whole waves of tasks over all cores, or fewer tasks if there are too few rows to keep the cores busy."""
+    waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
+    return max(2, min(waves * cores, rows // MIN_ROWS_PER_TASK))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -99,19 +99,24 @@ class KeyedTable(BatchTable):
         rows = self._scan(current)
         return (self._latest(rows) if len(current) > 1 else rows).drop(_POSITION)
 
-    def pair_with_stored(self, rows: DataFrame) -> DataFrame:
-        """For each of ``rows``: its key, its other columns as struct ``new``, and the table's as ``stored``.
+    def summarise_beside_stored(self, rows: DataFrame, summary: Column) -> DataFrame:
+        """Per key among ``rows``: the aggregate ``summary`` as ``new``, and the table's row as struct ``stored``.
 
-        ``stored`` is null for an unknown key. Null keys match each other.
+        ``stored`` is null for an unknown key, and null keys match each other. Both come from one
+        aggregation, in which ``summary`` must skip rows that are null in all its columns.
         """
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
         versions = self._scan(self._current_batches()).select(*self.keys, _POSITION, values.alias("stored"))
         return (
-            rows.select(*self.keys, values.alias("new"))
-            .unionByName(versions, allowMissingColumns=True)
+            rows.unionByName(versions, allowMissingColumns=True)
             .groupBy(*self.keys)
-            .agg(F.any_value("new", True).alias("new"), F.max_by("stored", _POSITION).alias("stored"))
-            .where(F.col("new").isNotNull())
+            .agg(
+                summary.alias("new"),
+                F.max_by("stored", _POSITION).alias("stored"),
+                F.bool_or(F.isnull(_POSITION)).alias("_in_rows"),
+            )
+            .where("_in_rows")
+            .drop("_in_rows")
         )
 
     def _current_batches(self) -> list[_Batch]:

@@ -56,7 +56,7 @@ def job_tools(runs: DataFrame, usage: DataFrame, rules: RunRules) -> DataFrame:
     run of a job with each of its usage rows.
     """
     counted = distinct_runs(runs.where(is_batch_work(rules)).select("row_sha2", *JOB_KEY).dropna())
-    events = counted.unionByName(parse_packages(usage).dropna(), allowMissingColumns=True)
+    events = counted.unionByName(parse_packages(usage.where(is_described())).dropna(), allowMissingColumns=True)
     return events.groupBy(*JOB_KEY).agg(
         F.count("row_sha2").alias("n_runs"), sorted_set("tool").alias("tool"), sorted_set("vendor").alias("vendor")
     )

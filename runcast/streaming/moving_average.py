@@ -46,18 +46,18 @@ class MovingAverageTable:
         """
         if batch in self._jobs.applied():
             return
-        contenders = resolved.withColumn("run", ranked_run(["start_time"])).groupBy(*JOB_KEY)
-        pairs = self._jobs.pair_with_stored(contenders.agg(F.min("run").alias("run")))
-        moves = stage(pairs.where("stored IS NULL OR new.run < stored.run"), "longest-run-changes")
+        runs = resolved.select(*JOB_KEY, ranked_run(["start_time"]).alias("run"))
+        pairs = self._jobs.summarise_beside_stored(runs, F.min("run")).selectExpr(*JOB_KEY, "new", "stored.run AS old")
+        moves = stage(pairs.where("old IS NULL OR new < old"), "longest-run-changes")
         self._daily.write(batch, self._changed_series(moves))
-        self._jobs.write(batch, moves.select(*JOB_KEY, "new.run"))
+        self._jobs.write(batch, moves.selectExpr(*JOB_KEY, "new AS run"))
 
     def read(self) -> DataFrame:
         """The current jobs, daily mean and moving average of each project, user and day."""
         return self._daily.read().where("n_jobs > 0").select(*USER_DAY, "n_jobs", "daily_mean", "moving_average")
 
     def _changed_series(self, moves: DataFrame) -> DataFrame:
-        changes = _contribution(moves, "new", 1).unionByName(_contribution(moves, "stored", -1))
+        changes = _contribution(moves, "new", 1).unionByName(_contribution(moves, "old", -1))
         touched = join_on(self._daily.read(), changes.select(*SERIES).distinct(), SERIES, "semi", match_nulls=True)
         daily = (
             changes.unionByName(touched.select(*USER_DAY, *_TOTALS))
@@ -71,7 +71,7 @@ class MovingAverageTable:
 
 def _contribution(moves: DataFrame, side: str, sign: int) -> DataFrame:
     """What the longest runs on one side of the changes add to their days, or take from them."""
-    runs = moves.where(F.col(side).isNotNull()).select("user_name", f"{side}.run.*")
+    runs = moves.where(F.col(side).isNotNull()).select("user_name", f"{side}.*")
     return runs.selectExpr(
         *USER_DAY,
         f"{sign} AS n_jobs",

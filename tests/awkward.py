@@ -67,6 +67,7 @@ def _runs_and_usage(chance):
         tools = chance.sample(sorted(TOOLS), chance.choice([1, 1, 2]))
         noise = chance.choices(["x1y2", "m²x", "cafés", "rules_more", "ruleset", "'a\nb'", "٣ab٣", "Ⅻv"], k=2)
         hot = chance.random() < 0.33
+        descriptions = ["hot~job" if hot else "adhoc", f"shared~{number % 40}"] + [f"~{number}"] * 9
         row = run(
             day,
             seconds,
@@ -76,7 +77,7 @@ def _runs_and_usage(chance):
             user_group=chance.choice(["analog", "digital", "a=b"]),
             cluster_name=chance.choice(["east", "west"] * 10 + ["lab"]),
             queue_name=chance.choice(QUEUES),
-            job_description=chance.choice(["hot~job" if hot else "adhoc", f"shared~{number % 40}"] + [f"~{number}"] * 9),
+            job_description=chance.choice(descriptions),
             job_name=chance.choice(["DCV1", "dcv1"] + [f"{tools[0]}job"] * 20),
             job_cmd=" ".join([*(TOOLS[tool] for tool in tools if chance.random() < 0.9), *noise]),
             job_exit_status=chance.choice(["DONE"] * 30 + ["EXIT", "done"]),

@@ -153,7 +153,7 @@ def rolling_backtest(result, data):
 def feature_group_ablation(result, data):
     train, test = splits(data)
     rows = result.set_index("left_out")
-    assert rows.n_features.to_dict() == {"none": 17, "tool": 16, "user": 14, "history": 15, "request": 13, "project": 10}
+    assert dict(rows.n_features) == {"none": 17, "tool": 16, "user": 14, "history": 15, "request": 13, "project": 10}
     assert set(zip(rows.n_train, rows.n_test)) == {(len(train), len(test))}
     assert np.allclose(rows.baseline_log_rmse, rms(test.log_target - train.log_target.mean()))
     assert rows.log_rmse.idxmax() == "request"

@@ -37,7 +37,8 @@ def test_a_date_range_may_span_months_and_years(spark):
 
 
 def test_aliases_are_lower_cased_by_unicode_rules(spark):
-    assert tuples(frame(spark, [("ÉİIΟΔΟΣ",)], "s string").select(lower_case("s"))) == [("ÉİIΟΔΟΣ".lower(),)]
+    alias = "ÉİIΟΔΟΣ"
+    assert tuples(frame(spark, [(alias,)], "alias string").select(lower_case("alias"))) == [(alias.lower(),)]
 
 
 def test_project_strings_resolve_through_active_aliases_only(either_spark, tmp_path):
@@ -105,7 +106,8 @@ def test_a_job_gets_the_last_milestone_forecast_up_to_its_day(spark, tmp_path):
         project_plan=[item("M1", 2, "A", gate="G1"), item("M1", 3, "B"), item("M2", 4, None, gate="M2")],
         milestone_map=[{"milestone_code": code, "milestone_code_mapping": name} for code, name in stages.items()],
     )
-    assert tuples(features.project_features(spark, data), "row_sha2", "milestone_code_mapping", "design_revision_code") == [
+    result = features.project_features(spark, data)
+    assert tuples(result, "row_sha2", "milestone_code_mapping", "design_revision_code") == [
         ("1", None, None),
         ("2", ["design", "gate"], ["A"]),
         ("3", ["design", "gate"], ["A"]),

@@ -12,7 +12,8 @@ from tests.building import frame, tuples
 
 
 def miner(spark, rows, **rules):
-    return KeywordMiner(frame(spark, rows, "text string, tools array<string>"), KeywordRules(**{"min_jobs": 0, **rules}))
+    labelled = frame(spark, rows, "text string, tools array<string>")
+    return KeywordMiner(labelled, KeywordRules(**{"min_jobs": 0, **rules}))
 
 
 def test_words_are_stretches_of_letters_in_any_script(spark):

@@ -62,7 +62,8 @@ def test_target_statistics_see_only_earlier_rows(either_spark):
     found = [code for _, code in tuples(encoded, "row_sha2", code_column("kind"))]
     assert found == pytest.approx([statistic(row[0], number) for number, row in enumerate(rows)])
     later = encoder.transform(jobs(either_spark, [("a", 0.0, 0.0), ("unseen", 0.0, 0.0)]))
-    assert dict(tuples(later, "kind", code_column("kind"))) == pytest.approx({"a": statistic("a", 200), "unseen": prior})
+    codes = dict(tuples(later, "kind", code_column("kind")))
+    assert codes == pytest.approx({"a": statistic("a", 200), "unseen": prior})
 
 
 @pytest.mark.parametrize(

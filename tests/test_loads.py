@@ -35,8 +35,8 @@ def test_a_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
         expected.update(dict.fromkeys(keys, number))
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
-    pairs = table.pair_with_stored(frame(spark, [(None, 9), ("new", 9)], PAIR))
-    assert tuples(pairs, "key", "new.value", "stored.value") == [("new", 9, None), (None, 9, 4)]
+    pairs = table.summarise_beside_stored(frame(spark, [(None, 8), (None, 1), ("z", 7)], PAIR), F.sum("value"))
+    assert tuples(pairs, "key", "new", "stored.value") == [("z", 7, None), (None, 9, 4)]
 
 
 def test_bad_runs_are_quarantined_with_their_reason(spark, tmp_path):
@@ -60,7 +60,8 @@ def test_loading_a_day_again_replaces_it_in_both_tables_and_spares_the_others(sp
     store = str(tmp_path / "out")
     first = [run(day, seconds, row_sha2=f"old {day} {seconds}") for day in (1, 2, 3) for seconds in (5, None)]
     loads.run_log_load(spark, write_tables(tmp_path / "first", job_runs=first), store=store)
-    corrected = write_tables(tmp_path / "second", job_runs=[run(2, row_sha2="new good"), run(3, -1, row_sha2="new bad")])
+    second = [run(2, row_sha2="new good"), run(3, -1, row_sha2="new bad")]
+    corrected = write_tables(tmp_path / "second", job_runs=second)
     for _ in range(2):
         summary = loads.run_log_load(spark, corrected, store=store)
         assert tuples(summary, "n_rows", "n_quarantined", "n_stored") == [(1, 0, 1), (1, 1, 0)]
@@ -68,6 +69,13 @@ def test_loading_a_day_again_replaces_it_in_both_tables_and_spares_the_others(sp
     assert tuples(RunLog(spark, store).quarantined(), "day", "row_sha2") == [(1, "old 1 None"), (3, "new bad")]
 
 
+def test_a_backfill_of_many_days_writes_one_file_for_each(spread_spark, tmp_path):
+    data = write_tables(tmp_path / "in", job_runs=[run(day) for day in range(1, 13) for _ in range(10)])
+    summary = loads.run_log_load(spread_spark, data, store=str(tmp_path / "out"))
+    assert tuples(summary, "n_stored") == [(10,)] * 12
+    assert len(RunLog(spread_spark, str(tmp_path / "out")).stored().inputFiles()) == 12
+
+
 def test_publishing_stores_the_features_intact_and_replaces_the_earlier_table(spark, small_data, tmp_path):
     features = Study(spark, small_data).feature_table
     publish_features(features.withColumn("start_time_gmt", F.expr("TIMESTAMP_NTZ '2020-01-01'")), str(tmp_path))

@@ -53,7 +53,8 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spread_spark):
 
 def test_top_per_group_numbers_the_leaders(spark):
     rows = frame(spark, [("a", 3), ("a", 1), ("a", 2), (None, 9)], "key string, value int")
-    assert tuples(top_per_group(rows, ["key"], [F.desc("value")], 2, "rank")) == [("a", 2, 2), ("a", 3, 1), (None, 9, 1)]
+    leaders = top_per_group(rows, ["key"], [F.desc("value")], 2, "rank")
+    assert tuples(leaders) == [("a", 2, 2), ("a", 3, 1), (None, 9, 1)]
 
 
 def test_blocks_split_one_group_evenly_and_in_order(spread_spark):

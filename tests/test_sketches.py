@@ -36,11 +36,11 @@ def test_frequent_words_survive_a_vocabulary_far_larger_than_the_sketch(spread_s
     def spelled(number):
         return "".join(chr(ord("a") + int(digit)) for digit in f"{number:06}")
 
-    commands = [
-        [*(spelled(300 * line + place) for place in range(300)), *(f"W{spelled(k)}" for k in range(1, 12) if line % k == 0)]
-        for line in range(1000)
-    ]
-    data = write_tables(tmp_path, job_runs=[run(job_cmd=" ".join(words)) for words in commands])
+    def command(line):
+        rare = [spelled(300 * line + place) for place in range(300)]
+        return " ".join(rare + [f"W{spelled(step)}" for step in range(1, 12) if line % step == 0])
+
+    data = write_tables(tmp_path, job_runs=[run(job_cmd=command(line)) for line in range(1000)])
     assert_frequent_words_within_bounds(spread_spark, data)
 
 
