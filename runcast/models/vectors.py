@@ -14,7 +14,7 @@ from runcast.models.inputs import Features
 from runcast.models.learners import TrainingSet
 from runcast.sources.scratch import checkpoint
 
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 500_000
 
 # MLlib rejects infinities. To a tree this bound is the same thing.

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runcast.functions.aggregates import commonest_values
 from runcast.operators.frames import shuffle_partitions
 from runcast.sources.scratch import stage
 
-HOT_KEY_SHARE = 0.005
+# Any further key has under half a percent of the rows, and is left to Spark's own splitting of skewed joins.
+MAX_SALTED_KEYS = 200
+# Slices are hashed to partitions, and several small ones even out better than one large one.
+SLICES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -25,17 +30,15 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``dimension`` to ``rows`` on ``keys``.
 
-    A dimension under the session's broadcast threshold is broadcast. A larger one is shuffled, with the
-    rows of hot keys spread over all partitions by the column ``spread_by``. Finding those keys reads the
-    key columns of ``rows`` once more, or of ``count_keys_in`` where ``rows`` is a stream or costly to compute.
+    A dimension under the session's broadcast threshold is broadcast. A larger one is shuffled. Then each
+    hot key's rows are spread, by the column ``spread_by``, into slices smaller than a partition, and
+    its dimension rows are copied to each. Finding the hot keys reads the key columns of ``rows`` once
+    more, or of ``count_keys_in`` where ``rows`` is a stream or costly to compute.
     """
     if fits_broadcast(dimension):
         return join_on(rows, F.broadcast(dimension), keys, match_nulls=match_nulls)
 
-    key_hash = F.xxhash64(*keys)
-    counted = (rows if count_keys_in is None else count_keys_in).select(key_hash.alias("key"))
-    hot_hashes = counted.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows)).otherwise(1)
+    salts = _salts_per_key(rows if count_keys_in is None else count_keys_in, F.xxhash64(*keys))
     salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     salted_dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_rows, salted_dimension, [*keys, _SALT], match_nulls=match_nulls).drop(_SALT)
@@ -60,3 +63,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within the broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
+    """The number of slices for a row's key, from counts that a sketch estimates in one pass."""
+    sketch = commonest_values(key_hash, MAX_SALTED_KEYS, counters=5 * MAX_SALTED_KEYS)
+    commonest, size = rows.agg(sketch, F.count("*")).first()
+    slice_size = size / (shuffle_partitions(rows) * SLICES_PER_PARTITION)
+    hot = {value: math.ceil(count / slice_size) for value, count in commonest if count > slice_size}
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<int>"))
+    return F.coalesce(salts[key_hash], F.lit(1))

@@ -60,7 +60,8 @@ def stream_moving_average(
 ) -> DataFrame:
     """The moving-average runtime feature, with earlier days corrected as late runs arrive."""
     study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
-    eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
+    # Every batch reads the stored jobs, so a backlog is cheapest as one batch.
+    eligible = select_eligible(study.tables.stream("job_runs", limit_batches=False), settings.runs)
     runs = eligible.select(*RUN_IDENTITY, *JOB_KEY, "project_prefix", "start_time")
     routes = _pinned_routes(study, folder)
     averages = MovingAverageTable(spark, folder, settings.history_days)

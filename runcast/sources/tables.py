@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runcast.sources.filesystem import is_folder
 from runcast.sources.schemas import SCHEMAS, check_schema
 
-FILES_PER_BATCH = 1000
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,17 @@ class Tables:
         check_schema(name, self.spark.read.parquet(self.path(name)).schema)
         return self.read(name)
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """A table as a stream of its files, with its declared schema."""
+    def stream(self, name: str, limit_batches: bool = True) -> DataFrame:
+        """A table as a stream of its files, with its declared schema.
+
+        A backlog is taken in micro-batches of about one task per core, or at once without ``limit_batches``.
+        """
         path = self.path(name)
         if not is_folder(self.spark, path):
             # The file source takes a folder or a pattern, so a lone file is given as a pattern.
             path = f"{self.data_dir}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        if limit_batches:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        return reader.parquet(path)

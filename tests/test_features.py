@@ -4,7 +4,6 @@ import math
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from runcast import Settings, Study
 from runcast.features import history, table

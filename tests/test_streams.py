@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from runcast import Settings
 from runcast.plans import streams
-from runcast.sources import batch_table
+from runcast.sources import batch_table, tables
 from tests.awkward import write_awkward_tables
 from tests.building import add_file, run, tuples, use, write_tables
 from tests.comparing import assert_as_stated
@@ -73,6 +73,14 @@ def test_resolved_runs_are_appended_once_when_a_batch_is_repeated(spark, awkward
     assert_as_stated(result, "stream_resolved_runs", str(data))
 
 
+def test_a_backlog_is_taken_in_several_batches(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    data, store = tmp_path / "data", tmp_path / "store"
+    files = len(list(deliveries(awkward, data)))
+    assert_as_stated(streams.stream_job_runtimes(spark, str(data), store=str(store)), "stream_job_runtimes", str(data))
+    assert len(list(store.glob("table/*.changes.*"))) == files
+
+
 def test_a_longer_run_moves_its_job_and_corrects_later_averages(spark, tmp_path):
     data = write_tables(tmp_path / "data", job_runs=[run(1, 10, job_description="moves~"), run(2, 30)])
     store = str(tmp_path / "store")
