@@ -83,6 +83,7 @@ def log_seconds(column: str) -> Column:
 
 def prepare_features(tagged: DataFrame) -> DataFrame:
     """Make tagged rows of the feature table fit for a learner: lists become categories, and no feature is null."""
-    filled = tagged.fillna({"project_name": NOT_MENTIONED, "moving_average": NO_HISTORY, "prior_average": NO_HISTORY})
+    averages = {name: NO_HISTORY for name in ("moving_average", "prior_average") if name in tagged.columns}
+    filled = tagged.fillna({"project_name": NOT_MENTIONED, **averages})
     categories = {name: as_category(name) for name in ("user_skills", "milestone_code_mapping")}
     return filled.withColumns({**categories, "log_target": log_seconds("target_runtime")})

@@ -56,7 +56,7 @@ class BoostingSettings:
     trees: int = 100
     learning_rate: float = 0.05
     max_depth: int = 6
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 40
     max_bins: int = 64
     seed: int = 7
 
