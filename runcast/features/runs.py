@@ -89,7 +89,5 @@ def select_eligible(runs: DataFrame, rules: RunRules, days: tuple[date, date] |
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """Each run once, at rest or in a stream. Rows with the same hash are copies, so any of them will do."""
-    if runs.isStreaming:
-        return runs.dropDuplicates(["row_sha2"])
+    """Each run once. Rows with the same hash are copies, so any of them will do."""
     return first_per_group(runs, ["row_sha2"], ["row_sha2"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runcast.features.aliases import resolve_projects, route_runs
 from runcast.features.jobs import JOB_KEY, RUN_IDENTITY
-from runcast.features.runs import distinct_runs, select_eligible
+from runcast.features.runs import select_eligible
 from runcast.keywords.mining import job_text
 from runcast.keywords.tagger import KeywordTagger
 from runcast.plans.study import KEYWORD_DETAILS, Study
@@ -19,6 +19,7 @@ from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import new_folder
 from runcast.sources.tables import Tables
 from runcast.streaming import aggregates, sinks
+from runcast.streaming.copies import first_deliveries
 from runcast.streaming.estimates import ESTIMATE_COLUMNS, RunEstimator, fit_estimator
 from runcast.streaming.moving_average import MovingAverageTable
 
@@ -29,7 +30,7 @@ def stream_resolved_runs(
     """Eligible runs with their projects, each once, appended to a table as the log arrives."""
     study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
     eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
-    resolved = route_runs(distinct_runs(eligible), _pinned_routes(study, folder), count_keys_in=study.eligible_runs)
+    resolved = route_runs(first_deliveries(eligible), _pinned_routes(study, folder), count_keys_in=study.eligible_runs)
     return sinks.append_rows(resolved, folder)
 
 
@@ -78,7 +79,7 @@ def stream_tool_tags(
     tagger = KeywordTagger.load(spark, dictionary)
     runs = study.tables.stream("job_runs").select("row_sha2", *JOB_KEY, job_text(settings.keywords).alias("text"))
     return sinks.append_batches(
-        distinct_runs(runs),
+        first_deliveries(runs),
         folder,
         lambda batch: tagger.tag(batch, F.col("text")),
         "row_sha2 string, job_description string, user_name string, tool_extracted string",

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from runcast.features.jobs import JOB_KEY
 from runcast.features.runs import distinct_runs, is_done
 from runcast.functions.times import log_date
+from runcast.sources.scratch import stage
 
 # 2¹⁴ registers give a standard error of 0.8%.
 HLL_PRECISION = 14
+MERGE_SLICES = 256
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 RUNTIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -38,10 +40,13 @@ def sketch_distinct_counts(runs: DataFrame) -> DataFrame:
     # Values go in as hashes, because the sketch would skip an empty string.
     hashes = {name: F.when(F.isnotnull(column), F.xxhash64(column)) for name, column in counted.items()}
     hashes["n_jobs"] = F.xxhash64(*JOB_KEY, *(F.isnull(column) for column in JOB_KEY))
-    daily = runs.groupBy(log_date()).agg(
+    # Each task makes its own sketches. Merging them in two steps keeps a huge day's from meeting in one task.
+    slices = runs.groupBy(log_date(), F.spark_partition_id() % MERGE_SLICES).agg(
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in hashes.items()),
     )
-    whole = daily.agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in hashes))
+    merged = [F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in hashes)]
+    daily = stage(slices.groupBy("log_date").agg(*merged), "daily-sketches")
+    whole = daily.agg(*merged)
     sketches = daily.unionByName(whole, allowMissingColumns=True)
     return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in hashes}).fillna(0)

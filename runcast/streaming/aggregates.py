@@ -1,4 +1,4 @@
-"""Running totals over the logs. Each works on streams as well as on tables at rest."""
+"""Stateful aggregates over the logs as streams."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runcast.features.jobs import JOB_KEY
-from runcast.features.runs import distinct_runs, is_batch_work, is_described, is_done, slots
+from runcast.features.runs import is_batch_work, is_described, is_done, slots
 from runcast.features.tools import parse_packages
 from runcast.functions.aggregates import sorted_set
 from runcast.functions.times import half_hour_slot
 from runcast.settings import RunRules
+from runcast.streaming.copies import first_deliveries
 
 SLOT_KEY = ("submit_slot", "cluster_name", "queue_name")
 
@@ -20,7 +21,7 @@ def job_runtimes(runs: DataFrame) -> DataFrame:
     outcomes = runs.where(is_described()).select("row_sha2", *JOB_KEY, is_done().alias("done"), "job_run_time")
     seconds = F.when(F.col("done"), F.col("job_run_time"))
     return (
-        distinct_runs(outcomes)
+        first_deliveries(outcomes)
         .groupBy(*JOB_KEY)
         .agg(
             F.count("*").alias("n_runs"),
@@ -43,7 +44,7 @@ def submission_counts(runs: DataFrame) -> DataFrame:
         "mem_req",
     )
     return (
-        distinct_runs(requests.fillna({"mem_req": 0.0}))
+        first_deliveries(requests.fillna({"mem_req": 0.0}))
         .groupBy(*SLOT_KEY)
         .agg(F.count("*").alias("n_runs"), F.sum("slots").alias("n_slots"), F.sum("mem_req").alias("mem_requested"))
     )
@@ -55,7 +56,7 @@ def job_tools(runs: DataFrame, usage: DataFrame, rules: RunRules) -> DataFrame:
     The two logs feed one aggregate. A stream-to-stream join would keep every row of both, and pair each
     run of a job with each of its usage rows.
     """
-    counted = distinct_runs(runs.where(is_batch_work(rules)).select("row_sha2", *JOB_KEY).dropna())
+    counted = first_deliveries(runs.where(is_batch_work(rules)).select("row_sha2", *JOB_KEY).dropna())
     events = counted.unionByName(parse_packages(usage.where(is_described())).dropna(), allowMissingColumns=True)
     return events.groupBy(*JOB_KEY).agg(
         F.count("row_sha2").alias("n_runs"), sorted_set("tool").alias("tool"), sorted_set("vendor").alias("vendor")

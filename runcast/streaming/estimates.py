@@ -9,6 +9,7 @@ from runcast.features.runs import distinct_runs, is_batch_work
 from runcast.functions.times import log_date
 from runcast.models.submission import SubmissionModel
 from runcast.settings import RunRules
+from runcast.streaming.copies import first_deliveries
 
 ESTIMATE_COLUMNS = "row_sha2 string, job_run_time long, in_training boolean, predicted_runtime double"
 
@@ -29,9 +30,9 @@ class RunEstimator:
         self.training_runs = spark.read.schema("row_sha2 string, log_date date").parquet(f"{path}/training_runs")
 
     def estimate(self, runs: DataFrame) -> DataFrame:
-        """Each run once with its ``predicted_runtime``, at rest or in a stream."""
+        """Each run of a stream once, with its ``predicted_runtime``."""
         scored = self.model.predict(runs)
-        return distinct_runs(scored.select("row_sha2", log_date(), "job_run_time", "predicted_runtime"))
+        return first_deliveries(scored.select("row_sha2", log_date(), "job_run_time", "predicted_runtime"))
 
     def mark_training(self, estimates: DataFrame) -> DataFrame:
         """Add ``in_training``. Only the batch's own log days are read, so a batch of new days reads nothing."""

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from runcast import Settings
 from runcast.plans import streams
 from runcast.sources import batch_table, tables
+from runcast.streaming.copies import first_deliveries
 from tests.awkward import write_awkward_tables
 from tests.building import add_file, run, tuples, use, write_tables
 from tests.comparing import assert_as_stated
@@ -81,6 +82,18 @@ def test_a_backlog_is_taken_in_several_batches(spark, awkward, tmp_path, monkeyp
     assert len(list(store.glob("table/*.changes.*"))) == files
 
 
+def test_a_storm_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    storm = [run()] * 3000
+    data = write_tables(tmp_path / "data", job_runs=[*storm, run()])
+    add_file(data, "job_runs", storm)
+    writer = first_deliveries(tables.Tables(spark, data).stream("job_runs")).writeStream.format("noop")
+    query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 2
+    assert state["customMetrics"]["numDroppedDuplicateRows"] <= 1
+
+
 def test_a_longer_run_moves_its_job_and_corrects_later_averages(spark, tmp_path):
     data = write_tables(tmp_path / "data", job_runs=[run(1, 10, job_description="moves~"), run(2, 30)])
     store = str(tmp_path / "store")
