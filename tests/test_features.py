@@ -211,3 +211,24 @@ def test_recent_submissions_are_cut_by_slot_and_come_in_order(spread_spark, tmp_
     )
     slots = [row.submit_slot for row in features.recent_submissions(spread_spark, data).collect()]
     assert slots == [times[3], times[2], times[0]]
+
+
+def test_an_estimate_uses_the_last_two_runs_that_had_finished_before_submission(spread_spark, tmp_path):
+    hours = {"a": (1, 2, 10), "c": (1, 3, 40), "b": (2, 3, 20), "d": (3, 3, 80), "e": (4, 5, 0)}
+    runs = [
+        run(
+            seconds=seconds,
+            row_sha2=name,
+            submit_time_gmt=datetime(2024, 1, 1, submitted),
+            finish_time_gmt=datetime(2024, 1, 1, finished),
+        )
+        for name, (submitted, finished, seconds) in hours.items()
+    ]
+    estimates = features.previous_run_estimates(spread_spark, write_tables(tmp_path, job_runs=runs * 2))
+    assert tuples(estimates, "row_sha2", "n_earlier", "last_runtime", "estimated_runtime") == [
+        ("a", 0, None, None),
+        ("b", 0, None, None),
+        ("c", 0, None, None),
+        ("d", 1, 10, 10.0),
+        ("e", 4, 80, 60.0),
+    ]
