@@ -35,7 +35,7 @@ def commonest_values(value: Column, k: int, counters: int) -> Column:
 def integer_stddev(column: str) -> Column:
     """The sample standard deviation of whole numbers, the same to the last bit in whatever order they come.
 
-    Spark's own rounds differently from one order to the next, so equal deviations may not compare equal.
+    Spark's own varies in the last bits from one order to the next, so equal deviations may not compare equal.
     It is used only where the sums grow too large to be exact.
     """
     value = F.col(column).cast("double")

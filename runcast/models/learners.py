@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.regression import (
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from runcast.concurrency import map_concurrently
 from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
 from runcast.sources.filesystem import read_text, write_text
-from runcast.sources.scratch import checkpoint
+from runcast.sources.scratch import cached, checkpoint
 
 LearnerSettings = TreeSettings | BoostingSettings | DropoutSettings
 Member = DecisionTreeRegressionModel | GBTRegressionModel
@@ -105,31 +105,40 @@ def _fit_boosting(training: TrainingSet, settings: BoostingSettings) -> Ensemble
 
 
 def _fit_with_dropout(training: TrainingSet, settings: DropoutSettings) -> Ensemble:
-    """Boosting in which each tree is fitted as if some earlier ones were missing.
+    """Boosting from the mean in which each tree is fitted as if some earlier ones were missing.
 
-    With k trees dropped, they are scaled by k / (k + 1) and the new tree by 1 / (k + 1) (Rashmi and
-    Gilad-Bachrach, "DART: Dropouts meet Multiple Additive Regression Trees", 2015). Each tree's output
-    stays on the rows as a column, so a residual never needs the old trees again.
+    Each tree's output stays on the rows as a column, so a residual is a sum and needs no old tree again.
     """
     chance = random.Random(settings.seed)
-    rows = training.rows
-    trees: list[DecisionTreeRegressionModel] = []
-    weights: list[float] = []
-    for number in range(settings.trees):
-        if number and number % TREES_PER_CHECKPOINT == 0:
+    ensemble, rows = Ensemble(training.mean), training.rows
+    for done in range(0, settings.trees, TREES_PER_CHECKPOINT):
+        if done:
             rows = checkpoint(rows)
-        drop_rate = 0.0 if chance.random() < settings.skip_rate else settings.drop_rate
-        dropped = [chance.random() < drop_rate for _ in trees]
-        thinned = Ensemble(training.mean, trees, [0.0 if out else weight for weight, out in zip(weights, dropped)])
-        residuals = rows.selectExpr("features", f"label - ({thinned.value_sql()}) AS label")
-        tree = DecisionTreeRegressor(predictionCol=f"tree_{number}", **_tree_options(settings)).fit(residuals)
-
-        k = sum(dropped)
-        weights = [weight * k / (k + 1) if out else weight for weight, out in zip(weights, dropped)]
-        weights.append(settings.learning_rate / (k + 1))
-        trees.append(tree)
-        rows = tree.transform(rows)
-    return Ensemble(training.mean, trees, weights)
+        with cached(rows):
+            for _ in range(min(TREES_PER_CHECKPOINT, settings.trees - done)):
+                ensemble = _add_tree(ensemble, rows, settings, chance)
+                rows = ensemble.members[-1].transform(rows)
+    return ensemble
+
+
+def _add_tree(ensemble: Ensemble, rows: DataFrame, settings: DropoutSettings, chance: random.Random) -> Ensemble:
+    """Drop k trees at random, fit a new one to what is then missing, and let the k + 1 share the weight.
+
+    See Rashmi and Gilad-Bachrach, "DART: Dropouts meet Multiple Additive Regression Trees", 2015.
+    """
+    drop_rate = 0.0 if chance.random() < settings.skip_rate else settings.drop_rate
+    dropped = [chance.random() < drop_rate for _ in ensemble.members]
+
+    def weights(scale_of_dropped: float) -> list[float]:
+        return [weight * scale_of_dropped if out else weight for weight, out in zip(ensemble.weights, dropped)]
+
+    thinned = replace(ensemble, weights=weights(0.0))
+    residuals = rows.selectExpr("features", f"label - ({thinned.value_sql()}) AS label")
+    tree = DecisionTreeRegressor(predictionCol=f"tree_{len(dropped)}", **_tree_options(settings)).fit(residuals)
+    k = sum(dropped)
+    return replace(
+        ensemble, members=[*ensemble.members, tree], weights=[*weights(k / (k + 1)), settings.learning_rate / (k + 1)]
+    )
 
 
 def _tree_options(settings: LearnerSettings) -> dict[str, int]:

@@ -37,6 +37,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors for the time of a block. Their lineage stays, so lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path in this process's part of the shared folder."""
     return f"{_own_folder(spark)}/{name}-{uuid4().hex[:12]}"

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from runcast.sources.batch_table import BatchTable, KeyedTable
 from runcast.sources.filesystem import list_names, write_text
+from runcast.sources.scratch import cached
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +32,8 @@ def append_batches(
     table = BatchTable(stream.sparkSession, f"{folder}/table", StructType.fromDDL(columns))
 
     def append(batch: DataFrame, name: str) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             _store(table, name, transform(batch))
-        finally:
-            batch.unpersist()
 
     process_batches(stream, folder, append)
     return table.read()
