@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from threading import Lock
 from typing import Any, TypeVar, cast
@@ -21,10 +22,10 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     """Apply ``action`` to each item on its own thread, and return the results in order.
 
     Fitting a model is a long chain of short Spark jobs, so one fit alone leaves most of a cluster idle.
-    The threads inherit the caller's job group and tags, so they are cancelled along with it.
+    The threads inherit the caller's scratch folder, job group and tags, so they are cancelled along with it.
     """
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -24,14 +24,6 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def commonest_values(value: Column, k: int, counters: int) -> Column:
-    """Up to ``k`` structs ``(item, count)`` from a frequent-items sketch.
-
-    A count is never too low, and too high by less than ``4 / counters`` of all rows.
-    """
-    return F.call_function("approx_top_k", value, F.lit(k), F.lit(counters))
-
-
 def integer_stddev(column: str) -> Column:
     """The sample standard deviation of whole numbers, the same to the last bit in whatever order they come.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from runcast.functions.aggregates import sorted_set
 from runcast.functions.text import as_category, sorted_distinct, words
-from runcast.operators.lookup import fits_broadcast, lookup
+from runcast.operators.lookup import lookup
+from runcast.operators.sizes import fits_broadcast
 
 UNTAGGED = "None"
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runcast.features.runs import distinct_runs
-from runcast.functions.aggregates import commonest_values
 from runcast.functions.text import words
+from runcast.operators.frequent import commonest_values
 
 
 def count_words(runs: DataFrame) -> DataFrame:
@@ -35,7 +35,6 @@ def sketch_frequent_words(runs: DataFrame, share: float = 0.001) -> DataFrame:
     which lets a cut at three quarters of ``share`` separate the two kinds of words.
     """
     occurrences = distinct_runs(runs).select(F.explode(words("job_cmd")).alias("word"))
-    top = commonest_values(F.col("word"), k=math.ceil(2 / share), counters=math.ceil(16 / share))
-    sketch = occurrences.agg(top.alias("top"), F.count("*").alias("total"))
+    sketch = commonest_values(occurrences, F.col("word"), k=math.ceil(2 / share), counters=math.ceil(16 / share))
     frequent = sketch.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (0.75 * share))
     return frequent.selectExpr("item AS word", "count AS n_occurrences")

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runcast.operators.frames import long_form
-from runcast.operators.lookup import fits_broadcast, lookup
+from runcast.operators.lookup import lookup
 from runcast.operators.running import BLOCK, in_sorted_blocks, one_task_per_block, total, with_running
+from runcast.operators.sizes import fits_broadcast
 from runcast.sources.filesystem import read_text, write_text
 from runcast.sources.scratch import stage
 

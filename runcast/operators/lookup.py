@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runcast.functions.aggregates import commonest_values
 from runcast.operators.frames import shuffle_partitions
+from runcast.operators.frequent import commonest_values
+from runcast.operators.sizes import fits_broadcast, small_on_disk
 from runcast.sources.scratch import stage
 
 # Any further key has under half a percent of the rows, and is left to Spark's own splitting of skewed joins.
@@ -24,11 +25,12 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     *,
+    how: str = "left",
     spread_by: str = "row_sha2",
     match_nulls: bool = False,
     count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``dimension`` to ``rows`` on ``keys``.
+    """Join ``dimension`` to ``rows`` on ``keys``; ``how`` is left, inner, semi or anti.
 
     A dimension under the session's broadcast threshold is broadcast. A larger one is shuffled. Then each
     hot key's rows are spread, by the column ``spread_by``, into slices smaller than a partition, and
@@ -36,12 +38,12 @@ def lookup(
     more, or of ``count_keys_in`` where ``rows`` is a stream or costly to compute.
     """
     if fits_broadcast(dimension):
-        return join_on(rows, F.broadcast(dimension), keys, match_nulls=match_nulls)
+        return join_on(rows, F.broadcast(dimension), keys, how, match_nulls=match_nulls)
 
     salts = _salts_per_key(rows if count_keys_in is None else count_keys_in, F.xxhash64(*keys))
     salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     salted_dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted_rows, salted_dimension, [*keys, _SALT], match_nulls=match_nulls).drop(_SALT)
+    return join_on(salted_rows, salted_dimension, [*keys, _SALT], how, match_nulls=match_nulls).drop(_SALT)
 
 
 def join_on(
@@ -56,20 +58,13 @@ def join_on(
 
 def measured(dimension: DataFrame, name: str) -> DataFrame:
     """A dimension whose size can be trusted: staged, unless the files it comes from are small already."""
-    return dimension if fits_broadcast(dimension) else stage(dimension, name)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within the broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return dimension if small_on_disk(dimension) else stage(dimension, name)
 
 
 def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
     """The number of slices for a row's key, from counts that a sketch estimates in one pass."""
-    sketch = commonest_values(key_hash, MAX_SALTED_KEYS, counters=5 * MAX_SALTED_KEYS)
-    commonest, size = rows.agg(sketch, F.count("*")).first()
-    slice_size = size / (shuffle_partitions(rows) * SLICES_PER_PARTITION)
-    hot = {value: math.ceil(count / slice_size) for value, count in commonest if count > slice_size}
-    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<int>"))
-    return F.coalesce(salts[key_hash], F.lit(1))
+    sketches = commonest_values(rows, key_hash, MAX_SALTED_KEYS, counters=5 * MAX_SALTED_KEYS).collect()
+    commonest, size = sketches[0] if sketches else ([], 0)
+    slice_size = max(1, size / (shuffle_partitions(rows) * SLICES_PER_PARTITION))
+    hot = ", ".join(f"{value}L, {math.ceil(count / slice_size)}" for value, count in commonest if count > slice_size)
+    return F.coalesce(F.expr(f"map({hot})").cast("map<long, int>")[key_hash], F.lit(1))

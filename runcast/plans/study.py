@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import wraps
+from typing import Any, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,19 +18,33 @@ from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, w
 from runcast.keywords.tagger import KeywordTagger
 from runcast.models.inputs import FEATURES, prepare_features
 from runcast.settings import DEFAULTS, Settings
-from runcast.sources.scratch import stage
+from runcast.sources.scratch import Scratch, stage
 from runcast.sources.tables import Tables
 
 SPLIT_DETAILS = ("queue_name", "start_time_gmt", "finish_time_gmt")
 KEYWORD_DETAILS = (*SPLIT_DETAILS, "job_cmd", "job_name")
 MODEL_INPUT = ("split", "row_sha2", "segment", *FEATURES.names, "target_runtime", "log_target")
 
+Result = TypeVar("Result")
+
+
+def _in_own_folder(method: Callable[..., Result]) -> Callable[..., Result]:
+    """Send what a method stages to its object's scratch folder."""
+
+    @wraps(method)
+    def call(owner: Study | Holdout, *arguments: Any) -> Result:
+        with owner.scratch.in_use():
+            return method(owner, *arguments)
+
+    return call
+
 
 class Study:
     """The tables derived from one data folder under one set of settings.
 
     Each is built when first asked for. Those that several later steps read are staged, so the run log is
-    collapsed once however many results are taken from the study.
+    collapsed once however many results are taken from the study. They lie in a folder of the study's own,
+    which `close`, or the end of a ``with`` block, removes.
 
     ``details`` are the columns of its longest run that a job carries. Spark cannot prune those through the
     aggregation, so a caller that needs only a few saves reading and shuffling the rest by naming them.
@@ -41,6 +57,17 @@ class Study:
         self.tables = Tables(spark, data_dir)
         self.settings = settings
         self.details = details
+        self.scratch = Scratch(spark)
+
+    def close(self) -> None:
+        """Remove the staged tables. DataFrames taken from the study become invalid."""
+        self.scratch.close()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
 
     @computed_once
     def runs(self) -> DataFrame:
@@ -64,16 +91,19 @@ class Study:
         return aliases.find_active(self.alias_map, select_eligible(self.runs, rules, rules.discovery_days))
 
     @computed_once
+    @_in_own_folder
     def routes(self) -> DataFrame:
         """The projects behind each active alias. Staged."""
         return stage(aliases.build_routes(self.alias_map, self.active_aliases), "routes")
 
     @computed_once
+    @_in_own_folder
     def resolved_runs(self) -> DataFrame:
         """Each eligible run once per project."""
         return aliases.resolve_projects(self.eligible_runs, self.routes)
 
     @computed_once
+    @_in_own_folder
     def jobs(self) -> DataFrame:
         """One row per job, with the chosen details of its longest run."""
         return collapse_runs(self.resolved_runs, self.details)
@@ -103,26 +133,31 @@ class Study:
         """The tools and vendors logged per job."""
         return tools.build_tool_sets(tools.select_uses(self.tables.read("tool_usage"), self.settings.usage_months))
 
+    @_in_own_folder
     def averages(self, jobs: DataFrame) -> DataFrame:
         """The daily series of the given jobs, with its moving and prior averages."""
         days = self.settings.history_days
         return history.with_prior_average(history.with_moving_average(history.daily_means(jobs), days), days)
 
+    @_in_own_folder
     def project_days(self, jobs: DataFrame) -> DataFrame:
         """The project features of each project and start date among the given jobs. Staged."""
         return stage(projects.describe_project_days(jobs, self.timeline, self.published_projects), "project-days")
 
+    @_in_own_folder
     def user_days(self, jobs: DataFrame) -> DataFrame:
         """The user features of each project, user and start date among the given jobs."""
         owners = stage(users.restrict_to_owners(self.profiles, jobs), "profiles")
         return table.describe_user_days(self.averages(jobs), owners)
 
     @computed_once
+    @_in_own_folder
     def tooled_jobs(self) -> DataFrame:
         """`jobs` with their logged tools. Staged."""
         return stage(tools.with_tools(self.jobs, self.tool_sets), "jobs")
 
     @computed_once
+    @_in_own_folder
     def featured_jobs(self) -> DataFrame:
         """Every job with all its features, before outliers are dropped and defaults filled."""
         jobs = self.tooled_jobs
@@ -157,6 +192,7 @@ class Holdout:
     def __init__(self, study: Study, split_date: date | None) -> None:
         self.study = study
         self.split_date = split_date
+        self.scratch = study.scratch
         self.text = job_text(study.settings.keywords)
 
     @computed_once
@@ -170,20 +206,24 @@ class Holdout:
         return with_labels(self.jobs).withColumn("text", self.text)
 
     @computed_once
+    @_in_own_folder
     def miner(self) -> KeywordMiner:
         """The keyword mining steps over the labelled training jobs."""
         return KeywordMiner(train_rows(self.labelled), self.study.settings.keywords)
 
     @computed_once
+    @_in_own_folder
     def tagger(self) -> KeywordTagger:
         """The tagger with the mined dictionary."""
         return KeywordTagger(stage(invert_dictionary(self.miner.dictionary), "keywords"))
 
+    @_in_own_folder
     def tag(self, jobs: DataFrame) -> DataFrame:
         """Add the inferred tools to the given jobs."""
         return self.tagger.tag(jobs, self.text)
 
     @computed_once
+    @_in_own_folder
     def prepared(self) -> DataFrame:
         """Both sets with every column that a model may read. Features and dictionary are built side by side."""
         study = self.study
@@ -191,6 +231,7 @@ class Holdout:
         return prepare_features(self.tag(split_at(study.clean(featured), self.split_date)))
 
     @computed_once
+    @_in_own_folder
     def model_rows(self) -> DataFrame:
         """`prepared`, cut down to what fitting and scoring need. Staged."""
         extras = ("prior_average", "start_time_gmt", "finish_time_gmt")

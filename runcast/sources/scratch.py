@@ -6,7 +6,8 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,8 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runcast.sources.filesystem import hadoop_path
 
-# This process's own folder, followed by one subfolder for each open `scratch_scope`.
-_own_folders = [f"runcast-{uuid4().hex}"]
+_PROCESS_FOLDER = f"runcast-{uuid4().hex}"
+_folder_in_use: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
+
+class Scratch:
+    """A new folder for intermediate tables, inside the one that is in use when it is made."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path = new_folder(spark, "scope")
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Put here what the calling thread stages during a block."""
+        previous = _folder_in_use.set(self._path)
+        try:
+            yield
+        finally:
+            _folder_in_use.reset(previous)
+
+    def close(self) -> None:
+        """Remove the folder. DataFrames that read its tables become invalid."""
+        filesystem, folder = hadoop_path(self._spark, self._path)
+        filesystem.delete(folder, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that this thread and the steps it ran side by side have staged meanwhile."""
+    with closing(Scratch(spark)) as scratch, scratch.in_use():
+        yield
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -48,38 +78,18 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in this process's part of the shared folder."""
-    return f"{_own_folder(spark)}/{name}-{uuid4().hex[:12]}"
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the tables that any thread staged meanwhile. DataFrames that read them become invalid."""
-    _own_folders.append(f"scope-{uuid4().hex[:12]}")
-    try:
-        filesystem, folder = hadoop_path(spark, _own_folder(spark))
-        try:
-            yield
-        finally:
-            filesystem.delete(folder, True)
-    finally:
-        _own_folders.pop()
-
-
-def _own_folder(spark: SparkSession) -> str:
-    return "/".join([_shared_folder(spark), *_own_folders])
+    """An unused path in the scratch folder in use, or else in this process's part of the shared folder."""
+    parent = _folder_in_use.get() or f"{_shared_folder(spark)}/{_PROCESS_FOLDER}"
+    return f"{parent}/{name}-{uuid4().hex[:12]}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    chosen = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if chosen:
+        return chosen.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return _single_machine_folder()
-    set_by_caller = spark.sparkContext.getCheckpointDir()
-    if set_by_caller is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return set_by_caller
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 @cache

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from runcast.sources.batch_table import BatchTable, KeyedTable
 from runcast.sources.filesystem import list_names, write_text
-from runcast.sources.scratch import cached
+from runcast.sources.scratch import cached, scratch_scope
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +48,12 @@ def upsert_rows(aggregates: DataFrame, keys: Sequence[str], folder: str) -> Data
 
 def process_batches(stream: DataFrame, folder: str, process: Callable[[DataFrame, str], None]) -> None:
     """Call ``process`` with each micro-batch's new or changed rows and its name. It may see a batch twice."""
-    writer = stream.writeStream.outputMode("update")
-    _drain(writer.foreachBatch(lambda batch, number: process(batch, str(number))), folder)
+
+    def process_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            process(batch, str(number))
+
+    _drain(stream.writeStream.outputMode("update").foreachBatch(process_and_tidy), folder)
 
 
 def pinned(spark: SparkSession, folder: str, name: str, save: Callable[[str], None]) -> str:

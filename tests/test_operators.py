@@ -11,10 +11,12 @@ from runcast.operators.asof import asof_join, daily_asof_join
 from runcast.operators.components import connected_components
 from runcast.operators.containment import character_subset_join, substring_join
 from runcast.operators.hierarchy import subtree_totals
-from runcast.operators.lookup import fits_broadcast, lookup
+from runcast.operators.lookup import lookup
 from runcast.operators.quantiles import exact_quantiles
 from runcast.operators.ranking import top_per_group
 from runcast.operators.running import BLOCK, in_sorted_blocks, latest, latest_two, total, with_running
+from runcast.operators.sizes import fits_broadcast, small_on_disk
+from runcast.sources.scratch import stage
 from tests.building import frame, in_order, tuples
 
 
@@ -156,3 +158,12 @@ def test_subtree_totals_count_every_node_once(spark, shape):
             node = parents[node]
     nodes = frame(spark, [(node, up, node + 1) for node, up in parents.items()], "node int, parent int, weight long")
     assert tuples(subtree_totals(nodes, ["weight"])) == sorted(expected.items())
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    narrow = stage(session.range(5000, numPartitions=1), "narrow")
+    wide = stage(narrow.withColumn("padding", F.repeat(F.lit("x"), 500)), "wide")
+    assert fits_broadcast(narrow)
+    assert small_on_disk(wide) and not fits_broadcast(wide)
