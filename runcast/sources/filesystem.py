@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """What to give a file stream for a table. It takes a folder or a pattern, so a lone file becomes a pattern."""
+    parent, separator, name = path.rpartition("/")
+    return path if is_folder(spark, path) else f"{parent}{separator}{{{name}}}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = hadoop_path(spark, folder)

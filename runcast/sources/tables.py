@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runcast.sources.filesystem import is_folder
+from runcast.sources.filesystem import stream_source
 from runcast.sources.schemas import SCHEMAS, check_schema
 
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -37,12 +37,8 @@ class Tables:
 
         A backlog is taken in micro-batches of about one task per core, or at once without ``limit_batches``.
         """
-        path = self.path(name)
-        if not is_folder(self.spark, path):
-            # The file source takes a folder or a pattern, so a lone file is given as a pattern.
-            path = f"{self.data_dir}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if limit_batches:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        return reader.parquet(path)
+        return reader.parquet(stream_source(self.spark, self.path(name)))
