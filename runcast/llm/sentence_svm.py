@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 
-from runcast.llm.arrays import offsets_of, run_starts, sorted_set, text_ranges
+from runcast.llm.arrays import count_up, offsets_of, run_starts, sorted_set, text_ranges
 from runcast.llm.sentences import Sentences, split_sentences
 from runcast.llm.string_kernel import LandmarkIndex, SubsequenceKernel
 
@@ -25,6 +25,13 @@ _SCORED_BYTES_AT_ONCE = 4 << 20
 _REMEMBERED_WORDS = 1 << 19
 _SENTENCES_MAPPED_AT_ONCE = 200
 _MAX_NEWTON_STEPS = 100
+# A word is half suspect if chance would put it in toxic texts only with a probability of e to minus this.
+_DOUBT = 6
+_PLAINLY_TOXIC = 0.6
+_STEM_LENGTHS, _STEM_TRUST = (5, 7), 0.8
+_SENTENCES_PER_WORD = 8
+# Under this power, one suspect word outweighs a whole sentence of ordinary ones.
+_SUSPICION_POWER = 8
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,7 @@ class SvmSettings:
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
     cost: float = 3.0
-    passes: int = 3
+    passes: int = 2
 
 
 @dataclass(frozen=True)
@@ -62,17 +69,19 @@ class SentenceSvm:
             return cls(settings.kernel, [], [], 0.0, 0.0, float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))))
         sentences = split_sentences(texts)
         vocabulary, rng = sentences.vocabulary, np.random.default_rng(0)
-        in_toxic, in_clean = _text_counts(sentences, toxic)
-        word_scores = _suspicion(in_toxic, in_clean)
+        suspicion, in_clean = _suspicion(sentences, toxic)
+        word_scores = suspicion**_SUSPICION_POWER
         landmarks = _choose_landmarks(vocabulary, word_scores, in_clean, settings)
         index = LandmarkIndex(settings.kernel, landmarks)
         projection = _inverse_root(index.matrix(landmarks))
 
         clean = np.empty(0, np.int64)
+        telling = _telling_sentences(sentences, suspicion, toxic)
         for _ in range(settings.passes):
             worst = _worst_sentences(sentences, word_scores)
             clean = np.union1d(clean, worst[~toxic])
-            insults = [own[np.argsort(-word_scores[own], kind="stable")] for own in sentences.words_of(worst[toxic])]
+            insults = sentences.words_of(np.union1d(telling, worst[toxic]))
+            insults = [own[np.argsort(-suspicion[own], kind="stable")] for own in insults]
             examples = [[vocabulary[word] for word in own] for own in (*sentences.words_of(clean), *insults)]
             examples += [[_disguise(first, rng), *rest] for first, *rest in examples[len(clean) :]]
             signs = np.where(np.arange(len(examples)) < len(clean), -1, 1)
@@ -116,16 +125,33 @@ class TextScorer:
         return sentences.peaks(sentences.totals(word_scores)) + self._model.bias
 
 
-def _text_counts(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the numbers of toxic and of clean texts that have it."""
-    pairs = sorted_set(sentences.text[sentences.sentence] << 32 | sentences.word)
-    word, is_toxic, size = pairs.astype(np.int32), toxic[pairs >> 32], len(sentences.vocabulary)
-    return np.bincount(word[is_toxic], minlength=size), np.bincount(word[~is_toxic], minlength=size)
+def _suspicion(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A first guess from 0 to 1 at how toxic each word is, and the number of clean texts that have it.
 
-
-def _suspicion(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """A first guess at how toxic each word is. The high power lets one telling word outweigh a sentence of others."""
-    return (in_toxic / (in_toxic + 2 * in_clean + 3)) ** 8
+    A word that is too rare to judge, and is in no clean text, is judged by all words that begin like it.
+    """
+    text = sentences.text[sentences.sentence]
+
+    def judge(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = sorted_set(text << 32 | group[sentences.word])
+        own, is_toxic = pairs.astype(np.int32), toxic[pairs >> 32]
+        in_toxic, in_clean = (np.bincount(own[chosen], minlength=len(group))[group] for chosen in (is_toxic, ~is_toxic))
+        return in_toxic / (in_toxic + 2 * in_clean + _DOUBT / -np.log(toxic.mean())), in_clean
+
+    suspicion, in_clean = judge(np.arange(len(sentences.vocabulary)))
+    for length in _STEM_LENGTHS:
+        stems = pa.array([word[:length] for word in sentences.vocabulary]).dictionary_encode().indices.to_numpy()
+        suspicion = np.maximum(suspicion, judge(stems)[0] * (in_clean == 0) * _STEM_TRUST)
+    return suspicion, in_clean
+
+
+def _telling_sentences(sentences: Sentences, suspicion: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """A few sentences for each plainly toxic word, so that it is learned even if others always outshine it."""
+    members = np.flatnonzero((suspicion > _PLAINLY_TOXIC)[sentences.word])
+    members = members[toxic[sentences.text[sentences.sentence[members]]]]
+    members = members[np.argsort(sentences.word[members], kind="stable")]
+    _, counts = np.unique(sentences.word[members], return_counts=True)
+    return sentences.sentence[members[count_up(counts) < _SENTENCES_PER_WORD]]
 
 
 def _choose_landmarks(

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 
-from runcast.llm.arrays import GOLDEN, count_up, mix, run_starts
+from runcast.llm.arrays import GOLDEN, count_up, mix, offsets_of, run_starts
 
 # A word's number, a subsequence's hash and its number of gaps are packed into 64 bits.
 _WORD_BITS, _HASH_BITS, _GAP_BITS = 14, 46, 4
-_WORDS_AT_ONCE = 512
-_SCREEN_MASK = (1 << 20) - 1
+_WORDS_AT_ONCE = 192
 
 
 @dataclass(frozen=True)
@@ -71,9 +71,8 @@ class LandmarkIndex:
         landmark, hashes, weights = kernel.features(landmarks)
         order = np.argsort(hashes)
         self._landmark, self._weights = landmark[order], weights[order]
-        self._hashes, self._first, self._count = np.unique(hashes[order], return_index=True, return_counts=True)
-        self._screen = np.zeros(_SCREEN_MASK + 1, bool)
-        self._screen[hashes & _SCREEN_MASK] = True
+        distinct, self._first, self._count = np.unique(hashes[order], return_index=True, return_counts=True)
+        self._subsequences = pd.Index(distinct)
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark."""
@@ -87,10 +86,12 @@ class LandmarkIndex:
         for start in range(0, len(words), _WORDS_AT_ONCE):
             block = words[start : start + _WORDS_AT_ONCE]
             word, hashes, weights = self._kernel.features(block)
-            likely = np.flatnonzero(self._screen[hashes & _SCREEN_MASK])
-            slots = np.minimum(np.searchsorted(self._hashes, hashes[likely]), len(self._hashes) - 1)
-            counts = self._count[slots] * (self._hashes[slots] == hashes[likely])
-            ours, theirs = np.repeat(likely, counts), np.repeat(self._first[slots], counts) + count_up(counts)
-            cells = word[ours] * self.size + self._landmark[theirs]
-            products = np.bincount(cells, weights[ours] * self._weights[theirs], len(block) * self.size)
-            yield products.reshape(len(block), self.size) ** self._kernel.degree
+            slots = self._subsequences.get_indexer(hashes)
+            known = np.flatnonzero(slots >= 0)
+            first, counts = self._first[slots[known]], self._count[slots[known]]
+            ours, offsets = np.repeat(np.arange(len(known)), counts), offsets_of(counts)
+            theirs = (first - offsets[:-1])[ours] + np.arange(offsets[-1])
+            cells = (word[known] * self.size)[ours] + self._landmark[theirs]
+            products = np.bincount(cells, weights[known][ours] * self._weights[theirs], len(block) * self.size)
+            products **= self._kernel.degree
+            yield products.reshape(len(block), self.size)
