@@ -93,15 +93,14 @@ def trace_learning_curve(spec: ModelSpec, train: DataFrame, test: DataFrame) ->
     """The train and test error of a gradient-boosted model of log runtimes after each of its trees."""
     train, test = rows_of(train, spec.segment), rows_of(test, spec.segment)
     encoder, encoded = spec.encoder.fit_transform(train, spec.features.categorical)
-    layout = VectorLayout(encoder, spec.features)
-    training = layout.training_set(train, encoded, "log_target")
+    layout, training = VectorLayout.fit(encoder, spec.features, encoded, "log_target", spec.learner.max_bins)
     ensemble = fit_ensemble(training, spec.learner)
     n_test, baseline = test.agg(F.count("*"), root_mean_square(F.col("log_target") - F.lit(training.mean))).first()
 
     def errors(examples: DataFrame, size: int) -> list[float | None]:
-        if not (ensemble.members and size):
+        if ensemble.model is None or not size:
             return [None] * spec.learner.trees
-        return [math.sqrt(loss) for loss in ensemble.members[0].evaluateEachIteration(examples, "squared")]
+        return [math.sqrt(loss) for loss in ensemble.model.evaluateEachIteration(examples, "squared")]
 
     held_out = layout.assemble(encoder.transform(test)).selectExpr("features", "log_target AS label")
     curves = zip(errors(training.rows, training.size), errors(held_out, n_test))
@@ -138,16 +137,15 @@ def _score_variants(
     encoded_train, encoded_test = map_concurrently(
         spark, lambda rows: stage(rows, "encoded"), [encoded, encoder.transform(test)]
     )
-    layouts = {features: VectorLayout(encoder, features) for features, _ in variants}
+    shapes = list(dict.fromkeys((features, learner.max_bins) for features, learner in variants))
     prepared = map_concurrently(
-        spark, lambda layout: layout.training_set(train, encoded_train, "log_target"), layouts.values()
+        spark, lambda shape: VectorLayout.fit(encoder, shape[0], encoded_train, "log_target", shape[1]), shapes
     )
-    training_sets = dict(zip(layouts, prepared))
 
     def score(variant: tuple[Features, LearnerSettings]) -> dict:
         features, learner = variant
-        training = training_sets[features]
-        scored = fit_ensemble(training, learner).transform(layouts[features].assemble(encoded_test))
+        layout, training = prepared[shapes.index((features, learner.max_bins))]
+        scored = fit_ensemble(training, learner).transform(layout.assemble(encoded_test))
         errors = scored.agg(
             F.count("*").alias("n_test"),
             root_mean_square(F.col("log_target") - F.lit(training.mean)).alias("baseline_log_rmse"),

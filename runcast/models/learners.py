@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.regression import (
@@ -17,16 +17,15 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcast.concurrency import map_concurrently
+from runcast.models.trees import split_gains, weighted_sum
 from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
 from runcast.sources.filesystem import read_text, write_text
 from runcast.sources.scratch import cached, checkpoint
 
 LearnerSettings = TreeSettings | BoostingSettings | DropoutSettings
-Member = DecisionTreeRegressionModel | GBTRegressionModel
 
-MEMBER_TYPES = {kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel)}
-TREES_PER_CHECKPOINT = 5
+MODEL_TYPES = {kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel)}
+TREES_PER_CHECKPOINT = 13
 
 
 @dataclass(frozen=True)
@@ -40,48 +39,51 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A constant plus a weighted sum of fitted MLlib models. Without training rows the constant is None."""
+    """A constant plus a fitted MLlib model. Without training rows the constant is None and there is no model.
+
+    The trees after the first were fitted to ``gradient_scale`` times the residuals.
+    """
 
     intercept: float | None
-    members: Sequence[Member] = ()
-    weights: Sequence[float] = ()
+    model: DecisionTreeRegressionModel | GBTRegressionModel | None = None
+    gradient_scale: float = 1.0
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ensemble's ``value`` for the vector in ``features``."""
-        if self.intercept is None:
-            return rows.withColumn("value", F.lit(None).cast("double"))
-        scored = rows
-        for member in self.members:
-            scored = member.transform(scored)
-        return scored.select(*rows.columns, F.expr(self.value_sql()).alias("value"))
-
-    def value_sql(self) -> str:
-        """The ensemble's value as an expression over its members' prediction columns."""
-        terms = [f"{weight!r}D * {member.getPredictionCol()}" for member, weight in zip(self.members, self.weights)]
-        return " + ".join([f"{self.intercept!r}D", *terms])
+        intercept = F.lit(self.intercept).cast("double")
+        if self.model is None:
+            return rows.withColumn("value", intercept)
+        return self.model.transform(rows).select(*rows.columns, (intercept + F.col("prediction")).alias("value"))
 
     def importances(self, n_inputs: int) -> np.ndarray:
-        """Each input's share of the error that the splits remove; all zero if nothing was split."""
-        gains = np.zeros(n_inputs)
-        for member, weight in zip(self.members, self.weights):
-            gains += weight * member.featureImportances.toArray()
-        return gains / gains.sum() if gains.any() else gains
+        """Each input's share of the squared error that the trees remove; all zero if nothing was split.
+
+        A tree that could remove an error ``e`` removes ``(2s - s²) e`` if a share ``s`` of it is added.
+        """
+        removed = np.zeros(n_inputs)
+        if isinstance(self.model, DecisionTreeRegressionModel):
+            removed = split_gains(self.model, n_inputs)
+        elif self.model is not None:
+            for place, (tree, weight) in enumerate(zip(self.model.trees, self.model.treeWeights)):
+                scale = self.gradient_scale if place else 1.0
+                removed += weight * (2 / scale - weight) * split_gains(tree, n_inputs)
+        return removed / removed.sum() if removed.any() else removed
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the ensemble to a new folder."""
-        map_concurrently(spark, lambda item: item[1].save(f"{path}/member-{item[0]}"), enumerate(self.members))
-        kinds = [type(member).__name__ for member in self.members]
-        manifest = {"intercept": self.intercept, "weights": list(self.weights), "members": kinds}
+        manifest = {"intercept": self.intercept, "gradient_scale": self.gradient_scale}
+        if self.model is not None:
+            self.model.save(f"{path}/trees")
+            manifest["model"] = type(self.model).__name__
         write_text(spark, f"{path}/ensemble.json", json.dumps(manifest))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         """The ensemble that `save` wrote."""
         manifest = json.loads(read_text(spark, f"{path}/ensemble.json"))
-        members = map_concurrently(
-            spark, lambda item: MEMBER_TYPES[item[1]].load(f"{path}/member-{item[0]}"), enumerate(manifest["members"])
-        )
-        return cls(manifest["intercept"], members, manifest["weights"])
+        if "model" in manifest:
+            manifest["model"] = MODEL_TYPES[manifest["model"]].load(f"{path}/trees")
+        return cls(**manifest)
 
 
 def fit_ensemble(training: TrainingSet, settings: LearnerSettings) -> Ensemble:
@@ -90,7 +92,7 @@ def fit_ensemble(training: TrainingSet, settings: LearnerSettings) -> Ensemble:
         return Ensemble(None)
     match settings:
         case TreeSettings():
-            return Ensemble(0.0, [DecisionTreeRegressor(**_tree_options(settings)).fit(training.rows)], [1.0])
+            return Ensemble(0.0, DecisionTreeRegressor(**_tree_options(settings)).fit(training.rows))
         case BoostingSettings():
             return _fit_boosting(training, settings)
         case DropoutSettings():
@@ -98,47 +100,50 @@ def fit_ensemble(training: TrainingSet, settings: LearnerSettings) -> Ensemble:
     raise TypeError(f"no learner takes {type(settings).__name__}")
 
 
+def dropout_plan(settings: DropoutSettings) -> list[np.ndarray]:
+    """For each tree, which of the earlier ones are dropped while it is fitted."""
+    chance = random.Random(settings.seed)
+    rates = [0.0 if chance.random() < settings.skip_rate else settings.drop_rate for _ in range(settings.trees)]
+    return [np.array([chance.random() < rate for _ in range(earlier)], bool) for earlier, rate in enumerate(rates)]
+
+
 def _fit_boosting(training: TrainingSet, settings: BoostingSettings) -> Ensemble:
     # MLlib starts from one whole tree and fits the others to twice the residual, hence half the rate.
     booster = GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **_tree_options(settings))
-    return Ensemble(0.0, [booster.fit(training.rows)], [1.0])
+    return Ensemble(0.0, booster.fit(training.rows), gradient_scale=2.0)
 
 
 def _fit_with_dropout(training: TrainingSet, settings: DropoutSettings) -> Ensemble:
-    """Boosting from the mean in which each tree is fitted as if some earlier ones were missing.
+    """Boosting from the mean: drop k trees at random, fit one to what is then missing, and let the k + 1 share weight.
 
-    Each tree's output stays on the rows as a column, so a residual is a sum and needs no old tree again.
+    See Rashmi and Gilad-Bachrach, "DART: Dropouts meet Multiple Additive Regression Trees", 2015. The rows hold one
+    running residual as their label. Only trees whose weights have changed since it was written are scored again.
     """
-    chance = random.Random(settings.seed)
-    ensemble, rows = Ensemble(training.mean), training.rows
+    learner, plan = DecisionTreeRegressor(**_tree_options(settings)), dropout_plan(settings)
+    rows = training.rows.withColumn("label", F.col("label") - training.mean)
+    trees: list[DecisionTreeRegressionModel] = []
+    weights, subtracted = np.zeros(settings.trees), np.zeros(settings.trees)
     for done in range(0, settings.trees, TREES_PER_CHECKPOINT):
         if done:
-            rows = checkpoint(rows)
+            rows, subtracted = checkpoint(_subtract(rows, trees, weights - subtracted)), weights.copy()
         with cached(rows):
-            for _ in range(min(TREES_PER_CHECKPOINT, settings.trees - done)):
-                ensemble = _add_tree(ensemble, rows, settings, chance)
-                rows = ensemble.members[-1].transform(rows)
-    return ensemble
-
-
-def _add_tree(ensemble: Ensemble, rows: DataFrame, settings: DropoutSettings, chance: random.Random) -> Ensemble:
-    """Drop k trees at random, fit a new one to what is then missing, and let the k + 1 share the weight.
-
-    See Rashmi and Gilad-Bachrach, "DART: Dropouts meet Multiple Additive Regression Trees", 2015.
-    """
-    drop_rate = 0.0 if chance.random() < settings.skip_rate else settings.drop_rate
-    dropped = [chance.random() < drop_rate for _ in ensemble.members]
-
-    def weights(scale_of_dropped: float) -> list[float]:
-        return [weight * scale_of_dropped if out else weight for weight, out in zip(ensemble.weights, dropped)]
-
-    thinned = replace(ensemble, weights=weights(0.0))
-    residuals = rows.selectExpr("features", f"label - ({thinned.value_sql()}) AS label")
-    tree = DecisionTreeRegressor(predictionCol=f"tree_{len(dropped)}", **_tree_options(settings)).fit(residuals)
-    k = sum(dropped)
-    return replace(
-        ensemble, members=[*ensemble.members, tree], weights=[*weights(k / (k + 1)), settings.learning_rate / (k + 1)]
-    )
+            for dropped in map(np.flatnonzero, plan[done : done + TREES_PER_CHECKPOINT]):
+                thinned, k = weights.copy(), len(dropped)
+                thinned[dropped] = 0
+                tree = learner.fit(_subtract(rows, trees, thinned - subtracted))
+                weights[dropped] *= k / (k + 1)
+                weights[len(trees)] = settings.learning_rate / (k + 1)
+                trees.append(tree)
+    return Ensemble(training.mean, weighted_sum(trees, weights) if trees else None)
+
+
+def _subtract(rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], weights: np.ndarray) -> DataFrame:
+    """The rows with a weighted sum of the trees taken off their label."""
+    used = np.flatnonzero(weights)
+    if not len(used):
+        return rows
+    scored = weighted_sum([trees[place] for place in used], weights[used]).transform(rows)
+    return scored.selectExpr("features", "label - prediction AS label")
 
 
 def _tree_options(settings: LearnerSettings) -> dict[str, int]:

@@ -74,12 +74,14 @@ class RuntimeModel:
     n_train: int
 
     @classmethod
-    def fit(cls, spec: ModelSpec, train: DataFrame) -> RuntimeModel:
-        """Fit the encoder and the trees on the training rows of the spec's segment."""
-        own_rows = rows_of(train, spec.segment)
-        encoder, encoded = spec.encoder.fit_transform(own_rows, spec.features.categorical)
-        layout = VectorLayout(encoder, spec.features)
-        training = layout.training_set(own_rows, encoded, spec.target.label)
+    def fit(cls, spec: ModelSpec, train: DataFrame, tasks: int = 0) -> RuntimeModel:
+        """Fit the encoder and the trees on the training rows of the spec's segment.
+
+        ``tasks`` overrides the number of tasks that share the fit. It changes the speed, not the model.
+        """
+        encoder, encoded = spec.encoder.fit_transform(rows_of(train, spec.segment), spec.features.categorical)
+        bins = spec.learner.max_bins
+        layout, training = VectorLayout.fit(encoder, spec.features, encoded, spec.target.label, bins, tasks)
         return cls(spec.segment, layout, fit_ensemble(training, spec.learner), spec.target, training.size)
 
     @property
@@ -109,6 +111,7 @@ class RuntimeModel:
             "segment": self.segment,
             "encoder": type(self.layout.encoder).__name__,
             "features": asdict(self.layout.features),
+            "edges": self.layout.edges,
             "target": self.target.value,
             "n_train": self.n_train,
         }
@@ -119,7 +122,7 @@ class RuntimeModel:
         """The model that `save` wrote."""
         description = json.loads(read_text(spark, f"{path}/model.json"))
         features = Features(**{kind: tuple(names) for kind, names in description["features"].items()})
-        layout = VectorLayout(ENCODERS[description["encoder"]].load(spark, path), features)
+        layout = VectorLayout(ENCODERS[description["encoder"]].load(spark, path), features, description["edges"])
         ensemble = Ensemble.load(spark, path)
         return cls(description["segment"], layout, ensemble, Target(description["target"]), description["n_train"])
 

@@ -17,53 +17,57 @@ from pyspark.sql import functions as F
 from runcast.features.runs import project_prefix
 from runcast.functions.text import words
 from runcast.models.inputs import log_seconds
+from runcast.reporting import LOGGER
+from runcast.settings import SubmissionSettings
 from runcast.sources.filesystem import read_text, write_text
 from runcast.sources.scratch import checkpoint
 
-HASH_BUCKETS = 1 << 16
-MAX_ITERATIONS = 40
-# The ridge penalty, as the number of runs that a token needs to get half of its apparent effect.
-PRIOR_RUNS = 10
+# The exponential of anything larger is no longer a finite double.
+_LARGEST_EXPONENT = 709.0
 
 
 @dataclass(frozen=True)
 class SubmissionModel:
-    """The regression, and the largest training label, at which predictions are capped. Both None without runs."""
+    """The regression; None without training runs."""
 
     regression: LinearRegressionModel | None
-    ceiling: float | None
 
     @classmethod
-    def fit(cls, runs: DataFrame) -> SubmissionModel:
+    def fit(cls, runs: DataFrame, settings: SubmissionSettings = SubmissionSettings()) -> SubmissionModel:
         """Fit on runs with a known ``job_run_time``."""
-        examples = checkpoint(_with_features(runs).select("features", log_seconds("job_run_time").alias("label")))
-        size, ceiling = examples.agg(F.count("*"), F.max("label")).first()
+        hashed = _with_features(runs, settings.hash_buckets)
+        examples = checkpoint(hashed.select("features", log_seconds("job_run_time").alias("label")))
+        size = examples.count()
         if size == 0:
-            return cls(None, None)
-        ridge = LinearRegression(regParam=PRIOR_RUNS / size, standardization=False, maxIter=MAX_ITERATIONS)
-        return cls(ridge.fit(examples), ceiling)
+            return cls(None)
+        solver = {"maxIter": settings.max_iterations, "tol": settings.tolerance}
+        fitted = LinearRegression(regParam=settings.prior_runs / size, standardization=False, **solver).fit(examples)
+        if fitted.summary.totalIterations >= settings.max_iterations:
+            LOGGER.warning("the submission model has not converged in %d iterations", settings.max_iterations)
+        return cls(fitted)
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_runtime`` in seconds to runs at rest or in a stream."""
         if self.regression is None:
             return runs.withColumn("predicted_runtime", F.lit(None).cast("double"))
-        seconds = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(self.ceiling)))
-        return self.regression.transform(_with_features(runs)).select(*runs.columns, seconds.alias("predicted_runtime"))
+        seconds = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_EXPONENT)))
+        scored = self.regression.transform(_with_features(runs, self.regression.numFeatures))
+        return scored.select(*runs.columns, seconds.alias("predicted_runtime"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         if self.regression is not None:
             self.regression.save(f"{path}/regression")
-        write_text(spark, f"{path}/model.json", json.dumps({"ceiling": self.ceiling}))
+        write_text(spark, f"{path}/model.json", json.dumps({"fitted": self.regression is not None}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SubmissionModel:
         """The model that `save` wrote."""
-        ceiling = json.loads(read_text(spark, f"{path}/model.json"))["ceiling"]
-        return cls(None if ceiling is None else LinearRegressionModel.load(f"{path}/regression"), ceiling)
+        fitted = json.loads(read_text(spark, f"{path}/model.json"))["fitted"]
+        return cls(LinearRegressionModel.load(f"{path}/regression") if fitted else None)
 
 
-def _with_features(runs: DataFrame) -> DataFrame:
+def _with_features(runs: DataFrame, buckets: int) -> DataFrame:
     facts = {
         "user": F.col("user_name"),
         "group": F.col("user_group"),
@@ -75,7 +79,7 @@ def _with_features(runs: DataFrame) -> DataFrame:
     }
     stated = F.array(*(F.hash(F.lit(name), value) for name, value in facts.items()))
     tokens = runs.withColumn("tokens", F.concat(stated, _word_tokens("job_cmd"), _word_tokens("job_name")))
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(tokens)
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True).transform(tokens)
 
 
 def _word_tokens(column: str) -> Column:

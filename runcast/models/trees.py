@@ -1,0 +1,40 @@
+"""Two things that MLlib's trees can do in the JVM, but that its Python classes do not offer."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+import numpy as np
+from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+
+
+def weighted_sum(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+    """One model that predicts the weighted sum of some trees, so that they take one column and one folder."""
+    gateway = SparkContext._gateway
+    classes = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(classes.DecisionTreeRegressionModel, len(trees))
+    shares = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights)):
+        members[place], shares[place] = tree._java_obj, float(weight)
+    return GBTRegressionModel(classes.GBTRegressionModel(f"trees_{uuid4().hex[:12]}", members, shares))
+
+
+def split_gains(tree: DecisionTreeRegressionModel, n_inputs: int) -> np.ndarray:
+    """For each input, how much its splits lower the mean squared error on what the tree was fitted to.
+
+    A node predicts the mean of its rows, so the share of rows on each side follows from the three predictions.
+    """
+    gains = np.zeros(n_inputs)
+    pending = [(tree._java_obj.rootNode(), 1.0)]
+    while pending:
+        node, share = pending.pop()
+        if node.getClass().getSimpleName() == "LeafNode":
+            continue
+        gains[node.split().featureIndex()] += share * node.gain()
+        left, right = node.leftChild(), node.rightChild()
+        mean, left_mean, right_mean = (each.prediction() for each in (node, left, right))
+        to_left = np.clip((mean - right_mean) / (left_mean - right_mean), 0, 1) if left_mean != right_mean else 0.5
+        pending += [(left, share * to_left), (right, share * (1 - to_left))]
+    return gains

@@ -1,20 +1,26 @@
-"""Packing encoded rows into the vectors that MLlib reads."""
+"""Packing encoded rows into the vectors that MLlib reads.
+
+MLlib takes its split thresholds from a sample that it draws per partition, so a tree would depend on how the rows
+are dealt out. Here each continuous input is first cut into buckets at exact quantiles of all training rows. Any
+sample then offers the same thresholds: those between the buckets.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runcast.models.encoders import CategoryEncoder
+from runcast.models.encoders import CategoryEncoder, code_column
 from runcast.models.inputs import Features
 from runcast.models.learners import TrainingSet
-from runcast.sources.scratch import checkpoint
+from runcast.operators.quantiles import bucket_edges
+from runcast.sources.scratch import checkpoint, stage
 
-MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 500_000
 
 # MLlib rejects infinities. To a tree this bound is the same thing.
@@ -23,10 +29,32 @@ _LARGEST = "1e100D"
 
 @dataclass(frozen=True)
 class VectorLayout:
-    """Which input stands at which place of the vector."""
+    """Which input stands at which place of the vector, and the bucket ``edges`` of each continuous feature."""
 
     encoder: CategoryEncoder
     features: Features
+    edges: Mapping[str, Sequence[float]]
+
+    @classmethod
+    def fit(
+        cls, encoder: CategoryEncoder, features: Features, encoded: DataFrame, label: str, bins: int, tasks: int = 0
+    ) -> tuple[VectorLayout, TrainingSet]:
+        """The layout for the ``encoded`` training rows, and those rows laid out for the many passes of a fit.
+
+        They are dealt into ``tasks`` partitions, by default a number that follows from theirs alone.
+        """
+        codes = map(code_column, features.categorical)
+        rows = stage(encoded.select("row_sha2", *codes, *features.numeric, F.col(label).alias("label")), "encoded")
+        size, mean = rows.agg(F.count("*"), F.avg("label")).first()
+        layout = cls(encoder, features, {})
+        continuous = rows.selectExpr(*(f"double({sql}) AS {name}" for name, sql in layout._continuous.items()))
+        layout = replace(layout, edges=bucket_edges(continuous, size, bins))
+
+        ordered = rows.repartition(tasks or _task_count(size), "row_sha2").sortWithinPartitions("row_sha2")
+        vectors = layout.assemble(ordered).select("features", "label")
+        if encoder.gives_binary_inputs and size > 1:
+            vectors = vectors.withMetadata("features", layout._binary_attributes())
+        return layout, TrainingSet(checkpoint(vectors), size, mean)
 
     @property
     def inputs(self) -> list[tuple[str, str]]:
@@ -36,23 +64,24 @@ class VectorLayout:
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
-        inputs = {f"_input_{place}": sql for place, (_, sql) in enumerate(self.inputs)}
-        spread = encoded.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in inputs.items()))
-        return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(spread).drop(*inputs)
+        values, splits = {}, {}
+        for place, (name, sql) in enumerate(self.inputs):
+            edges = self.edges.get(name)
+            values[f"_input_{place}"] = sql if edges is None or edges else "0"
+            if edges:
+                splits[f"_input_{place}"] = [-math.inf, *edges, math.inf]
+        spread = encoded.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in values.items()))
+        buckets = {name: f"{name}_bucket" for name in splits}
+        if splits:
+            cut = Bucketizer(splitsArray=[*splits.values()], inputCols=[*buckets], outputCols=[*buckets.values()])
+            spread = cut.transform(spread)
+        assembler = VectorAssembler(inputCols=[buckets.get(name, name) for name in values], outputCol="features")
+        return assembler.transform(spread).drop(*values, *buckets.values())
 
-    def training_set(self, train: DataFrame, encoded: DataFrame, label: str) -> TrainingSet:
-        """The ``encoded`` form of the ``train`` rows, laid out for the many passes of a fit.
-
-        The rows are dealt out and ordered by their hash. That evens out the tasks, and it makes MLlib's
-        sampling, and so the model, independent of how the rows were stored.
-        """
-        size, mean = train.agg(F.count("*"), F.avg(label)).first()
-        tasks = _task_count(size, train.sparkSession.sparkContext.defaultParallelism)
-        ordered = encoded.repartition(tasks, "row_sha2").sortWithinPartitions("row_sha2")
-        rows = self.assemble(ordered).select("features", F.col(label).alias("label"))
-        if self.encoder.gives_binary_inputs and size > 1:
-            rows = rows.withMetadata("features", self._binary_attributes())
-        return TrainingSet(checkpoint(rows), size, mean)
+    @property
+    def _continuous(self) -> dict[str, str]:
+        binary = self.features.categorical if self.encoder.gives_binary_inputs else ()
+        return {name: sql for name, sql in self.inputs if name not in binary}
 
     def _binary_attributes(self) -> dict:
         """Metadata that marks the digits as binary, which spares MLlib the search for their thresholds."""
@@ -60,7 +89,6 @@ class VectorLayout:
         return {"ml_attr": {"attrs": {"binary": digits}, "num_attrs": len(self.inputs)}}
 
 
-def _task_count(rows: int, cores: int) -> int:
-    """Whole waves of tasks over all cores, or fewer tasks if there are too few rows to keep the cores busy."""
-    waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
-    return max(2, min(waves * cores, rows // MIN_ROWS_PER_TASK))
+def _task_count(rows: int) -> int:
+    """Every task adds a histogram to each tree level, so tasks grow as the root of the rows until they are full."""
+    return max(1, math.isqrt(rows // 4000), math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runcast.operators.frames import long_form
 from runcast.operators.lookup import lookup, measured
 from runcast.operators.running import total, with_running
 
@@ -28,6 +30,29 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     )
 
 
+def bucket_edges(rows: DataFrame, size: int, buckets: int) -> dict[str, list[float]]:
+    """For each column of ``size`` rows without nulls, the values at which up to ``buckets`` even buckets begin.
+
+    A value that fills two buckets by itself gets one of its own. No bucket has under a quarter of its share of the
+    rows, so a sample of ten thousand rows misses none.
+    """
+    edges: dict[str, list[float]] = {name: [] for name in rows.columns}
+    if not (edges and size):
+        return edges
+    counts = long_form(rows, [], rows.columns).groupBy("feature", "value").agg(F.count("*").alias("own"))
+    ranked = with_running(counts, ["feature"], ["value"], {"reached": total(F.col("own"))})
+    at_quantile = ranked.where(f"reached * {buckets} div {size} > (reached - own) * {buckets} div {size}")
+
+    fewest, below_last = max(1, size / (4 * buckets)), dict.fromkeys(edges, 0)
+    for name, value, own, reached in sorted(at_quantile.select("feature", "value", "own", "reached").collect()):
+        before = [(value, reached - own)] if own * buckets >= 2 * size else []
+        for edge, below in [*before, (math.nextafter(value, math.inf), reached)]:
+            if min(below - below_last[name], size - below) >= fewest:
+                edges[name].append(edge)
+                below_last[name] = below
+    return edges
+
+
 def _quantile(value: Column, share: float) -> Column:
     position = (F.col("_size") - 1) * share
     below = F.min(F.when(F.col("_reached") > F.floor(position), value))

@@ -61,8 +61,7 @@ def stream_moving_average(
 ) -> DataFrame:
     """The moving-average runtime feature, with earlier days corrected as late runs arrive."""
     study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
-    # Every batch reads the stored jobs, so a backlog is cheapest as one batch.
-    eligible = select_eligible(study.tables.stream("job_runs", limit_batches=False), settings.runs)
+    eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
     runs = eligible.select(*RUN_IDENTITY, *JOB_KEY, "project_prefix", "start_time")
     routes = _pinned_routes(study, folder)
     averages = MovingAverageTable(spark, folder, settings.history_days)
@@ -92,7 +91,7 @@ def stream_runtime_estimates(
     """Each arriving run with the runtime that a stored model predicts from what is known at submission."""
     tables, folder = Tables(spark, data_dir), store or new_folder(spark, "stream")
     runs = tables.read("job_runs")
-    saved = sinks.pinned(spark, folder, "model", lambda path: fit_estimator(runs, settings.runs, path))
+    saved = sinks.pinned(spark, folder, "model", lambda path: fit_estimator(runs, settings, path))
     estimator = RunEstimator(spark, saved)
     estimates = estimator.estimate(tables.stream("job_runs"))
     return sinks.append_batches(estimates, folder, estimator.mark_training, ESTIMATE_COLUMNS)

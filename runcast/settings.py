@@ -68,13 +68,27 @@ class DropoutSettings:
     trees: int = 50
     learning_rate: float = 0.1
     drop_rate: float = 0.1
-    skip_rate: float = 0.5
+    skip_rate: float = 0.0
     max_depth: int = 5
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class SubmissionSettings:
+    """The ridge regression that estimates a run at its submission.
+
+    Users, projects and words share ``hash_buckets`` weights, so raise it where there are many more of them. The solver
+    warns if it has not converged in ``max_iterations``. A token needs ``prior_runs`` to get half its apparent effect.
+    """
+
+    hash_buckets: int = 1 << 16
+    max_iterations: int = 300
+    tolerance: float = 1e-4
+    prior_runs: float = 10
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of one study."""
@@ -96,6 +110,7 @@ class Settings:
     tree: TreeSettings = TreeSettings()
     boosting: BoostingSettings = BoostingSettings()
     dropout: DropoutSettings = DropoutSettings()
+    submission: SubmissionSettings = SubmissionSettings()
 
     def changed(self, **changes: Any) -> Settings:
         """A copy with some values replaced; a group takes a dict, as in ``changed(tree={"max_depth": 5})``."""

@@ -32,13 +32,11 @@ class Tables:
         check_schema(name, self.spark.read.parquet(self.path(name)).schema)
         return self.read(name)
 
-    def stream(self, name: str, limit_batches: bool = True) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, with its declared schema.
 
-        A backlog is taken in micro-batches of about one task per core, or at once without ``limit_batches``.
+        A backlog is taken in micro-batches of about one task per core.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if limit_batches:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        batch_bytes = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(stream_source(self.spark, self.path(name)))

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from runcast.features.runs import distinct_runs, is_batch_work
 from runcast.functions.times import log_date
 from runcast.models.submission import SubmissionModel
-from runcast.settings import RunRules
+from runcast.settings import Settings
 from runcast.streaming.copies import first_deliveries
 
 ESTIMATE_COLUMNS = "row_sha2 string, job_run_time long, in_training boolean, predicted_runtime double"
 
 
-def fit_estimator(runs: DataFrame, rules: RunRules, path: str) -> None:
+def fit_estimator(runs: DataFrame, settings: Settings, path: str) -> None:
     """Store a model of the timed batch work before the log's latest day, and which runs those were."""
     latest_day = runs.agg(F.max(log_date())).first()[0]
-    usable = runs.where(is_batch_work(rules) & (F.col("job_run_time") >= 0) & (log_date() < F.lit(latest_day)))
-    SubmissionModel.fit(distinct_runs(usable)).save(runs.sparkSession, path)
+    usable = runs.where(is_batch_work(settings.runs) & (F.col("job_run_time") >= 0) & (log_date() < F.lit(latest_day)))
+    SubmissionModel.fit(distinct_runs(usable), settings.submission).save(runs.sparkSession, path)
     usable.select("row_sha2", log_date()).distinct().write.partitionBy("log_date").parquet(f"{path}/training_runs")
 
 

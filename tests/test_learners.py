@@ -1,5 +1,6 @@
 """Encoders, learners and metrics on rows small enough to check by hand."""
 
+import logging
 import math
 import random
 from dataclasses import replace
@@ -8,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
+from runcast.models import learners
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder, code_column
 from runcast.models.inputs import Features, Target
 from runcast.models.metrics import metric_columns
 from runcast.models.runtime_model import ModelSpec, RuntimeModel
 from runcast.models.submission import SubmissionModel
-from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
+from runcast.operators.quantiles import bucket_edges
+from runcast.settings import BoostingSettings, DropoutSettings, SubmissionSettings, TreeSettings
 from runcast.sources.tables import Tables
 from tests.building import frame, run, tuples, write_tables
 
@@ -107,7 +110,7 @@ def test_a_boosted_tree_adds_the_learning_rate_times_the_residual(spark):
     ("drop_rate", "trees", "learned"),
     [
         # Nothing dropped: each tree removes a tenth of what is left.
-        (0.0, 12, 1 - 0.9**12),
+        (0.0, 15, 1 - 0.9**15),
         # Everything dropped: each tree sees the whole residual, and together they keep the weight of one.
         (1.0, 4, 0.1),
     ],
@@ -137,6 +140,63 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(spark):
     assert predictions(RuntimeModel.fit(spec, rows), rows) == predictions(RuntimeModel.fit(spec, shuffled), rows)
 
 
+@pytest.mark.parametrize("kind", SPECS)
+def test_a_fit_does_not_depend_on_the_number_of_tasks(spark, kind):
+    rows, others = jobs(spark, noisy_rows(40_000)), jobs(spark, noisy_rows(42_000)[40_000:])
+    spec = replace(SPECS[kind], learner=replace(SPECS[kind].learner, max_depth=6, min_leaf_rows=20))
+    with_two, with_eight = (predictions(RuntimeModel.fit(spec, rows, tasks), others) for tasks in (2, 8))
+    assert len(set(with_two)) > 40
+    assert with_two == pytest.approx(with_eight, rel=1e-9)
+
+
+def test_bucket_edges_lie_at_exact_quantiles_and_around_common_values(spark):
+    rows = spark.range(100).selectExpr("double(id) AS even", "double(if(id < 10, id, greatest(id, 79))) AS lumpy", "1D AS flat")
+    edges = bucket_edges(rows, 100, buckets=4)
+    assert np.searchsorted(edges["even"], np.arange(100), "right").tolist() == [n // 25 for n in range(100)]
+    assert np.searchsorted(edges["lumpy"], [9, 79, 80], "right").tolist() == [0, 1, 2]
+    assert edges["flat"] == []
+
+
+def test_a_tenth_of_the_trees_is_dropped():
+    assert np.concatenate(learners.dropout_plan(DropoutSettings())).mean() == pytest.approx(0.1, abs=0.015)
+
+
+def test_dropout_keeps_two_columns_and_its_checkpoints_change_nothing(spark, monkeypatch):
+    rows, written = jobs(spark, noisy_rows(300)), []
+    spec = replace(SPECS["dropout"], learner=DropoutSettings(trees=7, drop_rate=0.4, max_depth=2))
+    at_once = predictions(RuntimeModel.fit(spec, rows), rows)
+    monkeypatch.setattr(learners, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(learners, "checkpoint", lambda rows: written.append(rows.columns) or rows.checkpoint())
+    assert predictions(RuntimeModel.fit(spec, rows), rows) == pytest.approx(at_once)
+    assert written == [["features", "label"]] * 3
+
+
+@pytest.mark.parametrize(
+    ("learner", "removed"),
+    [
+        # The kinds account for a squared error of 2,500 and the sizes for 100. Half a tree removes three quarters.
+        (BoostingSettings(trees=2, learning_rate=0.5, max_depth=1, min_leaf_rows=1), (2500, 75)),
+        (DropoutSettings(trees=2, learning_rate=0.9, drop_rate=0, max_depth=1, min_leaf_rows=1), (2475, 99)),
+    ],
+)
+def test_a_strong_and_a_weak_tree_count_by_the_error_they_remove(spark, learner, removed):
+    rows = jobs(spark, [("a", 0.0, 0.0), ("a", 1.0, 20.0), ("b", 0.0, 100.0), ("b", 1.0, 120.0)])
+    shares = RuntimeModel.fit(replace(TREE, learner=learner, target=Target.SECONDS), rows).importances()
+    assert (shares["kind"], shares["size"]) == pytest.approx(np.array(removed) / sum(removed))
+
+
+def test_the_submission_model_is_not_capped_and_says_when_it_stops_early(spark, tmp_path, caplog):
+    kinds = [{"seconds": 9}, {"seconds": 99, "queue_name": "slow"}, {"seconds": 99, "user_name": "bob"}]
+    known = [run(**kind) for kind in kinds for _ in range(100)]
+    both = [run(queue_name="slow", user_name="bob")]
+    known, both = (Tables(spark, write_tables(tmp_path / str(len(rows)), job_runs=rows)) for rows in (known, both))
+    assert predictions(SubmissionModel.fit(known.read("job_runs")), both.read("job_runs"))[0] > 300
+    assert not caplog.records
+    with caplog.at_level(logging.WARNING, "runcast"):
+        SubmissionModel.fit(known.read("job_runs"), SubmissionSettings(max_iterations=1))
+    assert "has not converged" in caplog.text
+
+
 def test_importance_goes_to_the_feature_that_decides(spark):
     rows = jobs(spark, [(kind, size, 100.0 * "abc".index(kind)) for kind, size, _ in noisy_rows(100)])
     assert RuntimeModel.fit(TREE, rows).importances() == pytest.approx({"kind": 1.0, "size": 0.0}, abs=1e-9)
