@@ -11,81 +11,100 @@ from pyspark.sql.types import StructType
 from runcast.features.jobs import JOB_KEY
 from runcast.features.runs import distinct_runs, is_batch_work
 from runcast.functions.times import filed_between, log_date
+from runcast.reporting import LOGGER
 from runcast.settings import RunRules
 from runcast.sources.batch_table import KeyedTable
+from runcast.sources.scratch import scratch_scope
 
 # ``squares`` is the sum of squared deviations from ``mean``; both are 0 without a timed run.
 _STORED_COLUMNS = """
-    job_description string, user_name string, n_runs long, n_timed long, mean double, squares double,
-    longest struct<untimed boolean, shortness long, row_sha2 string>, first_log_date date, last_log_date date
+    job_description string, user_name string,
+    days array<struct<
+        log_date date, n_runs long, n_timed long, mean double, squares double,
+        longest struct<untimed boolean, shortness long, row_sha2 string>
+    >>
 """
 
 
 class JobTable:
-    """Per job, statistics that a day's runs can be merged into without the earlier runs.
+    """Per job, the statistics of each day on which it ran, so that a day can be added or replaced by itself.
 
-    A day is merged only once, so it must be complete by then.
+    The table records the number and checksum of the log rows that each day had when it was merged. A day that was
+    still filling, or was corrected later, is therefore merged again. Days that have left the log stay as they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: RunRules) -> None:
         self.rules = rules
-        self._table = KeyedTable(spark, f"{folder}/job_table", StructType.fromDDL(_STORED_COLUMNS), JOB_KEY)
+        self._table = KeyedTable(spark, f"{folder}/job_days", StructType.fromDDL(_STORED_COLUMNS), JOB_KEY)
 
     def applied_days(self) -> list[date]:
-        """The days that are in the table, in the order in which they were merged."""
-        return [date.fromisoformat(name) for name in self._table.applied()]
+        """The days that are in the table, in the order in which they were first merged."""
+        return list(self._applied_states())
 
     def catch_up(self, runs: DataFrame) -> None:
-        """Merge, in date order, every day of the log that is not in the table yet."""
-        logged = runs.select("year", "month", "day").distinct().select(log_date())
-        for day in sorted({row.log_date for row in logged.collect()} - set(self.applied_days())):
-            self.apply_day(runs, day)
+        """Merge, in date order, every day of the log that the table lacks or has in another state."""
+        applied = self._applied_states()
+        for day, state in _states(runs):
+            if applied.get(day) != state:
+                with scratch_scope(runs.sparkSession):
+                    self._merge(runs, day, state, replace=day in applied)
 
     def apply_day(self, runs: DataFrame, day: date) -> None:
-        """Insert the day's new jobs and update its known ones. A day that is in the table is passed over."""
+        """Insert the day's new jobs and update its known ones. If the day is unchanged, so is the table."""
+        self.catch_up(runs.where(filed_between(day, day)))
+
+    def read(self) -> DataFrame:
+        """Each job with its run count, mean and deviation of runtime, longest run, and first and last day."""
+
+        def total(term: str, zero: str) -> str:
+            return f"aggregate(days, {zero}, (so_far, day) -> so_far + {term})"
+
+        stored = self._table.read().where("size(days) > 0")
+        counted = stored.selectExpr("*", f"{total('day.n_timed', '0L')} AS n_timed")
+        pooled = counted.selectExpr("*", f"try_divide({total('day.mean * day.n_timed', '0D')}, n_timed) AS mean")
+        squares = total("day.squares + day.n_timed * pow(day.mean - mean, 2)", "0D")
+        return pooled.selectExpr(
+            *JOB_KEY,
+            f"{total('day.n_runs', '0L')} AS n_runs",
+            "mean AS target_runtime",
+            f"CASE WHEN n_timed > 1 THEN sqrt({squares} / (n_timed - 1)) END AS STDEV_runtime",
+            "array_min(days.longest).row_sha2 AS row_sha2",
+            "-array_min(days.longest).shortness AS job_run_time",
+            "array_min(days.log_date) AS first_log_date",
+            "array_max(days.log_date) AS last_log_date",
+        )
+
+    def _applied_states(self) -> dict[date, str]:
+        marks = (name.split("_") for name in self._table.applied())
+        return {date.fromisoformat(day): state for _, day, state in marks}
+
+    def _merge(self, runs: DataFrame, day: date, state: str, replace: bool) -> None:
         seconds = F.col("job_run_time")
         todays = distinct_runs(runs.where(filed_between(day, day) & is_batch_work(self.rules))).select(
             *JOB_KEY,
             seconds.alias("seconds"),
             F.struct(seconds.isNull().alias("untimed"), (-seconds).alias("shortness"), "row_sha2").alias("run"),
         )
+        if replace:
+            LOGGER.info("log day %s has changed and is merged again", day)
+            # A correction may have taken all of a job's runs off the day.
+            earlier = self._table.versions().where(F.array_contains("days.log_date", F.lit(day))).select(*JOB_KEY)
+            todays = todays.unionByName(earlier, allowMissingColumns=True)
         summary = F.struct(
+            F.lit(day).alias("log_date"),
             F.count("run").alias("n_runs"),
             F.count("seconds").alias("n_timed"),
             F.zeroifnull(F.avg("seconds")).alias("mean"),
             F.zeroifnull(F.var_pop("seconds") * F.count("seconds")).alias("squares"),
             F.min("run").alias("longest"),
         )
-        self._table.write(day.isoformat(), _merge(self._table.summarise_beside_stored(todays, summary), day))
-
-    def read(self) -> DataFrame:
-        """Each job with its run count, mean and deviation of runtime, longest run, and first and last day."""
-        return self._table.read().selectExpr(
-            *JOB_KEY,
-            "n_runs",
-            "CASE WHEN n_timed > 0 THEN mean END AS target_runtime",
-            "CASE WHEN n_timed > 1 THEN sqrt(squares / (n_timed - 1)) END AS STDEV_runtime",
-            "longest.row_sha2",
-            "-longest.shortness AS job_run_time",
-            "first_log_date",
-            "last_log_date",
-        )
+        other_days = "filter(coalesce(stored.days, array()), day -> day.log_date != new.log_date)"
+        days = f"filter(array_append({other_days}, new), day -> day.n_runs > 0) AS days"
+        merged = self._table.summarise_beside_stored(todays, summary).selectExpr(*JOB_KEY, days)
+        self._table.write(f"{len(self._table.applied())}_{day}_{state}", merged)
 
 
-def _merge(pairs: DataFrame, day: date) -> DataFrame:
-    """Pool stored and new statistics, by the pairwise update of Chan, Golub and LeVeque."""
-    new, stored = F.col("new"), F.col("stored")
-    old = {name: F.zeroifnull(stored[name]) for name in ("n_runs", "n_timed", "mean", "squares")}
-    n_timed = old["n_timed"] + new.n_timed
-    new_share = F.zeroifnull(F.try_divide(new.n_timed, n_timed))
-    shift = new.mean - old["mean"]
-    return pairs.select(
-        *JOB_KEY,
-        (old["n_runs"] + new.n_runs).alias("n_runs"),
-        n_timed.alias("n_timed"),
-        (old["mean"] + shift * new_share).alias("mean"),
-        (old["squares"] + new.squares + shift * shift * old["n_timed"] * new_share).alias("squares"),
-        F.least(stored.longest, new.longest).alias("longest"),
-        F.least(stored.first_log_date, F.lit(day)).alias("first_log_date"),
-        F.greatest(stored.last_log_date, F.lit(day)).alias("last_log_date"),
-    )
+def _states(runs: DataFrame) -> list[tuple[date, str]]:
+    """Each log day in order, with the number and a checksum of its rows."""
+    state = F.concat_ws("x", F.count("*"), F.sum(F.hash("row_sha2")))
+    return sorted(map(tuple, runs.groupBy(log_date()).agg(state).collect()))

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from runcast.operators.lookup import join_on
 from runcast.operators.ranking import first_per_group
+from runcast.operators.sieve import Sieve
 from runcast.sources.filesystem import list_names, write_text
+from runcast.sources.scratch import stage
 
 _POSITION = "_position"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -99,25 +102,31 @@ class KeyedTable(BatchTable):
         rows = self._scan(current)
         return (self._latest(rows) if len(current) > 1 else rows).drop(_POSITION)
 
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The latest rows whose ``keys``, some of the table's, occur in the stored table ``wanted``."""
+        latest = self._latest(Sieve(wanted, keys).passed(self.versions())).drop(_POSITION)
+        return join_on(latest, wanted.select(*keys), keys, "semi", match_nulls=True)
+
+    def versions(self) -> DataFrame:
+        """The stored rows since the latest snapshot, replaced ones included. Unlike `read`, this needs no shuffle."""
+        return self._scan(self._current_batches())
+
     def summarise_beside_stored(self, rows: DataFrame, summary: Column) -> DataFrame:
         """Per key among ``rows``: the aggregate ``summary`` as ``new``, and the table's row as struct ``stored``.
 
-        ``stored`` is null for an unknown key, and null keys match each other. Both come from one
-        aggregation, in which ``summary`` must skip rows that are null in all its columns.
+        ``stored`` is null for an unknown key, and null keys match each other. The table is scanned, but is cut
+        down to about the keys of ``rows`` before it is shuffled.
         """
+        new = stage(rows.groupBy(*self.keys).agg(summary.alias("new")), "batch")
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        versions = self._scan(self._current_batches()).select(*self.keys, _POSITION, values.alias("stored"))
-        return (
-            rows.unionByName(versions, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(
-                summary.alias("new"),
-                F.max_by("stored", _POSITION).alias("stored"),
-                F.bool_or(F.isnull(_POSITION)).alias("_in_rows"),
-            )
-            .where("_in_rows")
-            .drop("_in_rows")
-        )
+        stored = self._latest(Sieve(new, self.keys).passed(self.versions())).select(*self.keys, values.alias("stored"))
+        return join_on(new, stored, self.keys, match_nulls=True)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs. They can be deleted once the readers that are running have ended."""
+        present = set(list_names(self.spark, self.path))
+        superseded = sorted(set(self._batches()) - set(self._current_batches()))
+        return [f"{self.path}/{batch.folder}" for batch in superseded if batch.folder in present]
 
     def _current_batches(self) -> list[_Batch]:
         batches = self._batches()

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from runcast.features.history import SERIES, USER_DAY, with_moving_average
 from runcast.features.jobs import JOB_KEY, ranked_run
-from runcast.operators.lookup import join_on
 from runcast.sources.batch_table import KeyedTable
 from runcast.sources.scratch import stage
 
@@ -58,7 +57,7 @@ class MovingAverageTable:
 
     def _changed_series(self, moves: DataFrame) -> DataFrame:
         changes = _contribution(moves, "new", 1).unionByName(_contribution(moves, "old", -1))
-        touched = join_on(self._daily.read(), changes.select(*SERIES).distinct(), SERIES, "semi", match_nulls=True)
+        touched = self._daily.read_matching(stage(changes.select(*SERIES).distinct(), "series"), SERIES)
         daily = (
             changes.unionByName(touched.select(*USER_DAY, *_TOTALS))
             .groupBy(*USER_DAY)

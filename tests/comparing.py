@@ -1,8 +1,10 @@
-"""Comparing a query's result with its SQL statement."""
+"""Comparing a query's result with its SQL statement, and looking at its plan."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -14,6 +16,13 @@ from runcast.plans.sql import standalone_sql
 from runcast.sources.schemas import SCHEMAS
 
 
+def explained(rows: DataFrame) -> str:
+    """The physical plan as text. After an action it includes the sizes of the shuffles."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,5 +1,7 @@
 """Stored tables under reruns, corrections and stops."""
 
+import re
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -15,8 +17,8 @@ from runcast.settings import RunRules
 from runcast.sources import batch_table
 from runcast.sources.batch_table import KeyedTable
 from runcast.sources.tables import Tables
-from tests.building import frame, run, tuples, write_tables
-from tests.comparing import assert_as_stated, assert_same_table
+from tests.building import add_file, frame, run, tuples, write_tables
+from tests.comparing import assert_as_stated, assert_same_table, explained
 
 PAIR = "key string, value int"
 
@@ -38,6 +40,37 @@ def test_a_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
     pairs = table.summarise_beside_stored(frame(spark, [(None, 8), (None, 1), ("z", 7)], PAIR), F.sum("value"))
     assert tuples(pairs, "key", "new", "stored.value") == [("z", 7, None), (None, 9, 4)]
 
+    assert len(table.superseded_folders()) == 4
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert dict(tuples(table.read())) == expected and not table.superseded_folders()
+
+
+def test_a_small_batch_does_not_shuffle_the_whole_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIR), ["key"])
+    table.write("all", spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    batch = spark.range(100).selectExpr("string(id * 7) AS key", "1 AS value")
+    pairs = table.summarise_beside_stored(batch, F.sum("value"))
+    assert sorted(row.stored.value for row in pairs.collect()) == list(range(0, 700, 7))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained(pairs))
+    assert 100 <= sum(map(float, shuffled)) < 2500
+
+
+def test_a_day_that_grew_or_was_corrected_is_merged_again(spark, tmp_path):
+    def own(day, seconds, job="a~"):
+        return run(day, seconds, job_description=job)
+
+    store, first_day = str(tmp_path / "store"), own(1, 10)
+    data = write_tables(tmp_path / "in", job_runs=[first_day, own(2, 30)])
+    loads.job_table_upsert(spark, data, store=store)
+    add_file(data, "job_runs", [own(2, 500), own(2, 7, "new~")])
+    grown = loads.job_table_upsert(spark, data, store=store)
+    assert tuples(grown, "job_description", "n_runs", "target_runtime") == [("a~", 3, 180.0), ("new~", 1, 7.0)]
+    assert_as_stated(grown, "job_table_upsert", data)
+
+    corrected = write_tables(tmp_path / "corrected", job_runs=[first_day, *(own(2, n, "other~") for n in range(3))])
+    assert_as_stated(loads.job_table_upsert(spark, corrected, store=store), "job_table_upsert", corrected)
+
 
 def test_bad_runs_are_quarantined_with_their_reason(spark, tmp_path):
     faults = {
