@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from runcast.features.users import latest_snapshot
 from runcast.functions.times import half_hour_slot, known_zone, office_hours, wall_clock
 from runcast.operators.lookup import lookup, measured
+from runcast.sources.scratch import stage
 
 SITE = ("city", "country")
 
 
 def with_site(jobs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the city and country that the newest directory gives for each job's owner."""
+    """Add the city and country that the newest directory gives for each job's owner.
+
+    The jobs are staged, because finding hot owners reads them a second time.
+    """
     sites = latest_snapshot(snapshots).select("user_name", *SITE)
-    return lookup(jobs, measured(sites, "sites"), ["user_name"])
+    return lookup(stage(jobs, "jobs"), measured(sites, "sites"), ["user_name"])
 
 
 def select_recent(sited_jobs: DataFrame, now: datetime, days: int) -> DataFrame:

@@ -61,7 +61,7 @@ class KeywordMiner:
     def precision(self) -> DataFrame:
         """For each candidate: the jobs whose text contains the word anywhere, and the share that used the tool."""
         hits = substring_join(self.labelled, "text", self.candidates.select("word").distinct(), "word")
-        by_label_set = hits.groupBy("word", "tools").count()
+        by_label_set = stage(hits.groupBy("word", "tools").count(), "word-hits")
         used_tool = F.array_contains("tools", F.col("tool"))
         counts = (
             lookup(by_label_set, self.candidates.select("word", "tool"), ["word"], spread_by="tools")

@@ -2,6 +2,9 @@
 
 A text can contain a pattern only if it contains the pattern's first characters. So each text is joined
 to just the patterns that begin with characters it has, and the full test decides.
+
+Common characters would be hot keys, and a text is repeated for each of its own, so texts are never shuffled.
+The patterns are measured and broadcast instead, in several slices if they are too many for one.
 """
 
 from __future__ import annotations
@@ -9,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runcast.operators.frames import union_all
+from runcast.operators.sizes import unpacked_bytes
+from runcast.sources.scratch import stage
+
+SLICE_BYTES = 32 << 20
 _ANCHOR = "_anchor"
 _ADJACENT_CHARACTERS = r"(?s)(?=(..))."
 
@@ -16,22 +24,22 @@ _ADJACENT_CHARACTERS = r"(?s)(?=(..))."
 def substring_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Each pair of rows whose ``text`` contains ``pattern``, once. Patterns have two characters or more."""
     pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_ADJACENT_CHARACTERS), 1))
-    return (
-        texts.withColumn(_ANCHOR, F.explode(pairs))
-        .join(patterns.withColumn(_ANCHOR, F.substring(pattern, 1, 2)), _ANCHOR)
-        .where(F.contains(text, pattern))
-        .drop(_ANCHOR)
-    )
+    return _join_by_anchor(texts, pairs, patterns, pattern, 2).where(F.contains(text, pattern))
 
 
 def character_subset_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Each pair of rows whose ``text`` has every character of ``pattern``, once. The empty pattern fits all."""
-    return (
-        texts.withColumn(_ANCHOR, F.explode(F.array_append(_characters(text), "")))
-        .join(patterns.withColumn(_ANCHOR, F.substring(pattern, 1, 1)), _ANCHOR)
-        .where(F.forall(_characters(pattern), lambda character: F.contains(text, character)))
-        .drop(_ANCHOR)
-    )
+    joined = _join_by_anchor(texts, F.array_append(_characters(text), ""), patterns, pattern, 1)
+    return joined.where(F.forall(_characters(pattern), lambda character: F.contains(text, character)))
+
+
+def _join_by_anchor(texts: DataFrame, anchors: Column, patterns: DataFrame, pattern: str, length: int) -> DataFrame:
+    """Pair each text with the patterns whose first ``length`` characters are among its ``anchors``."""
+    stored = stage(patterns.withColumn(_ANCHOR, F.substring(pattern, 1, length)), "patterns")
+    n_slices = unpacked_bytes(stored) // SLICE_BYTES + 1
+    slices = (stored.where(F.pmod(F.hash(pattern), F.lit(n_slices)) == number) for number in range(n_slices))
+    anchored = texts.withColumn(_ANCHOR, F.explode(anchors))
+    return union_all(anchored.join(F.broadcast(part), _ANCHOR) for part in slices).drop(_ANCHOR)
 
 
 def _characters(column: str) -> Column:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from runcast.operators import containment
 from runcast.operators.asof import asof_join, daily_asof_join
 from runcast.operators.components import connected_components
 from runcast.operators.containment import character_subset_join, substring_join
@@ -167,3 +168,10 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
     wide = stage(narrow.withColumn("padding", F.repeat(F.lit("x"), 500)), "wide")
     assert fits_broadcast(narrow)
     assert small_on_disk(wide) and not fits_broadcast(wide)
+
+
+def test_patterns_that_are_too_many_for_one_broadcast_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr(containment, "SLICE_BYTES", 30)
+    patterns = frame(spark, zip(["ab", "bc", "abc", "cd", "xy"]), "word string")
+    found = substring_join(frame(spark, [("abcd",)], "text string"), "text", patterns, "word")
+    assert tuples(found, "word") == [("ab",), ("abc",), ("bc",), ("cd",)]

@@ -6,54 +6,70 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from runcast import Study
-from runcast.plans import features, jobs, models
+from runcast.plans import features, jobs, keywords, models, reports
+from tests.comparing import explained
 
 
-def explained(rows, capsys):
-    capsys.readouterr()
-    rows.explain("formatted")
-    return capsys.readouterr().out
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The plans of all tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        plans.append(explained(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
 
 
-def test_the_run_filters_reach_the_scan(spark, small_data, capsys):
-    pushed = re.search("PushedFilters: (.*)", explained(jobs.eligible_runs(spark, small_data), capsys)).group(1)
+def test_the_run_filters_reach_the_scan(spark, small_data):
+    pushed = re.search("PushedFilters: (.*)", explained(jobs.eligible_runs(spark, small_data))).group(1)
     for test in ("year,2024", "StringContains(job_description,~)", "In(cluster_name", "EqualTo(job_exit_status,DONE)"):
         assert test in pushed
 
 
-def test_a_narrow_query_does_not_read_the_commands(spark, small_data, capsys):
-    schemas = re.findall("ReadSchema: (.*)", explained(features.runtime_moving_average(spark, small_data), capsys))
+def test_a_narrow_query_does_not_read_the_commands(spark, small_data):
+    schemas = re.findall("ReadSchema: (.*)", explained(features.runtime_moving_average(spark, small_data)))
     assert schemas and not any("job_cmd" in schema for schema in schemas)
 
 
-def test_copies_and_hot_jobs_are_reduced_before_their_shuffles(spark, small_data, capsys):
-    plan = explained(jobs.canonical_jobs(spark, small_data), capsys)
+def test_copies_and_hot_jobs_are_reduced_before_their_shuffles(spark, small_data):
+    plan = explained(jobs.canonical_jobs(spark, small_data))
     assert plan.count("job_runs.parquet") == 1
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["row_sha2", "job_description"]
     assert "row_number(), 1, Partial" in plan
     assert "partial_min(run" in plan
 
 
-def test_tools_join_jobs_without_another_shuffle(spark, small_data, capsys):
-    plan = explained(features.tool_features(spark, small_data), capsys)
+def test_tools_join_jobs_without_another_shuffle(spark, small_data):
+    plan = explained(features.tool_features(spark, small_data))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["row_sha2", "job_description", "job_description"]
 
 
-def test_jobs_are_shuffled_once_for_all_features_when_nothing_fits_a_broadcast(spread_spark, small_data, capsys):
-    plan = explained(Study(spread_spark, small_data).feature_table, capsys)
+def test_jobs_are_shuffled_once_for_all_features_when_nothing_fits_a_broadcast(spread_spark, small_data):
+    plan = explained(Study(spread_spark, small_data).feature_table)
     assert "Broadcast" not in plan
     assert len(re.findall(r"hashpartitioning\(.*_salt", plan)) == plan.count("hashpartitioning") == 2
 
 
 @pytest.mark.slow
-def test_no_step_up_to_the_encoded_features_needs_python_or_a_nested_loop(spark, small_data, capsys, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+def test_no_step_up_to_the_encoded_features_needs_python_or_a_nested_loop(spark, small_data, staged_plans):
+    staged_plans.append(explained(models.target_encoded_features(spark, small_data)))
+    assert len(staged_plans) > 10
+    assert not re.findall("CartesianProduct|NestedLoop|EvalPython|InPandas|ExistingRDD", "".join(staged_plans))
 
-    def record(writer, *arguments):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    plans.append(explained(models.target_encoded_features(spark, small_data), capsys))
-    assert len(plans) > 10
-    assert not re.findall("CartesianProduct|NestedLoop|EvalPython|InPandas|ExistingRDD", "".join(plans))
+def test_commands_are_searched_once_and_never_shuffled_for_it(spread_spark, small_data, staged_plans):
+    staged_plans.append(explained(keywords.keyword_precision(spread_spark, small_data)))
+    (search,) = [plan for plan in staged_plans if "Contains(text" in plan]
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", search)
+    assert carried and not re.findall("text|job_cmd", "".join(carried))
+
+
+@pytest.mark.parametrize(
+    "query", [features.recent_submissions, features.local_submit_times, reports.office_hours_runtimes]
+)
+def test_the_log_is_collapsed_once_when_the_sites_are_not_broadcast(spread_spark, small_data, staged_plans, query):
+    assert "job_runs.parquet" not in explained(query(spread_spark, small_data))
+    assert sum("partial_min(run" in plan for plan in staged_plans) == 1
