@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles hold every whole number below this.
-_EXACT_BELOW = 2.0**53
-
 
 def sorted_set(value: Column | str) -> Column:
     """A group's distinct non-null values, in code-point order."""
@@ -28,9 +25,9 @@ def integer_stddev(column: str) -> Column:
     """The sample standard deviation of whole numbers, the same to the last bit in whatever order they come.
 
     Spark's own varies in the last bits from one order to the next, so equal deviations may not compare equal.
-    It is used only where the sums grow too large to be exact.
+    The sums here are exact decimals of 38 digits, which is enough while the rows times the largest value stay
+    below 10¹⁹. Beyond that Spark reports an overflow.
     """
-    value = F.col(column).cast("double")
-    n, total, squares = F.count(value).cast("double"), F.sum(value), F.sum(value * value)
-    exact = F.sqrt(F.try_divide(n * squares - total * total, n * (n - 1)))
-    return F.when(n * squares < _EXACT_BELOW, exact).otherwise(F.stddev_samp(value))
+    value = F.col(column).cast("decimal(19, 0)")
+    n, total, squares = F.count(column), F.sum(value), F.sum(value * value)
+    return F.sqrt(F.try_divide((n * squares - total * total).cast("double"), n.cast("double") * (n - 1)))
