@@ -19,14 +19,26 @@ def spark():
     session.stop()
 
 
+def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_set("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data() -> str | None:
+    """The sample with more nulls, repeated rows and repeated keys, where it is supplied."""
+    return _data_set("odd") if os.path.isdir(_data_set("odd")) else None
 
 
 @pytest.fixture(scope="session")

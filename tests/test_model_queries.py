@@ -30,11 +30,12 @@ pytestmark = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_data, tmp_path_factory):
+def results(request, spark, sample_data, odd_data, tmp_path_factory):
     """The results of the selected cases. They are computed several at a time, which saves minutes."""
     one_day = [run(queue_name=queue) for queue in ("shortq", "mediumq", "batchq")]
     inputs = {
         test_held_out_accuracy.__name__: (sample_data, Settings()),
+        test_dropout_is_accurate_on_odd_tables.__name__: (odd_data, Settings()),
         test_nothing_is_predicted_without_training_jobs.__name__: (
             write_tables(tmp_path_factory.mktemp("one-day"), job_runs=one_day),
             FEW_TREES,
@@ -54,6 +55,13 @@ def test_held_out_accuracy(request, results, sample_data, name):
     CHECKS[name](results[request.node.name].result(), sample_data)
 
 
+@pytest.mark.parametrize("name", ["medium_queue_model", "short_queue_model"])
+def test_dropout_is_accurate_on_odd_tables(request, results, odd_data, name):
+    if odd_data is None:
+        pytest.skip("the odd tables are not supplied")
+    CHECKS[name](results[request.node.name].result(), odd_data)
+
+
 @pytest.mark.parametrize("name", CHECKS)
 def test_nothing_is_predicted_without_training_jobs(request, results, name):
     result = results[request.node.name].result()

@@ -1,10 +1,13 @@
 """Reading the inputs, and where intermediate results go."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
+from runcast import Study
 from runcast.plans import jobs, reports, streams
 from runcast.sources.schemas import SchemaMismatch
 from runcast.sources.scratch import checkpoint, new_folder, scratch_scope, stage
@@ -59,3 +62,38 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "jobs")
+
+
+def test_a_folder_set_by_the_caller_wins_on_one_machine_too():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "file:/chosen")
+    assert new_folder(SimpleNamespace(conf={}, sparkContext=context), "jobs").startswith("file:/chosen/")
+
+
+def test_overlapping_scopes_of_two_threads_spare_each_other(spark):
+    entered, staged, left = (Barrier(2, timeout=120) for _ in range(3))
+
+    def leave_first():
+        with scratch_scope(spark):
+            entered.wait()
+            stage(spark.range(1), "first")
+            staged.wait()
+        left.wait()
+
+    def leave_last():
+        with scratch_scope(spark):
+            entered.wait()
+            rows = stage(spark.range(2), "last")
+            staged.wait()
+            left.wait()
+            return tuples(rows)
+
+    with ThreadPoolExecutor(2) as pool:
+        futures = [pool.submit(leave_first), pool.submit(leave_last)]
+    assert [future.result() for future in futures] == [None, [(0,), (1,)]]
+
+
+def test_closing_a_study_removes_its_own_tables_only(spark, small_data):
+    other = Study(spark, small_data)
+    with Study(spark, small_data) as study:
+        files = [Path(own.routes.inputFiles()[0].removeprefix("file://")) for own in (study, other)]
+    assert [file.exists() for file in files] == [False, True]

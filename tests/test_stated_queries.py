@@ -1,4 +1,4 @@
-"""Every exact query against its SQL statement, on sample, awkward and empty tables."""
+"""Every exact query against its SQL statement, on sample, odd, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,10 +16,11 @@ pytestmark = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, spread_spark, sample_data, tmp_path_factory):
+def results(request, spark, spread_spark, sample_data, odd_data, tmp_path_factory):
     """The Spark and SQL results of the selected cases. They are computed several at a time, which saves minutes."""
     data_sets = {
         "sample": (spark, sample_data),
+        "odd": (spark, odd_data),
         "awkward": (spread_spark, write_awkward_tables(tmp_path_factory.mktemp("awkward"))),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
     }
@@ -35,8 +36,10 @@ def results(request, spark, spread_spark, sample_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
-def test_query_returns_what_its_statement_does(results, data_set, name):
+@pytest.mark.parametrize("data_set", ["sample", "odd", "awkward", "empty"])
+def test_query_returns_what_its_statement_does(results, odd_data, data_set, name):
+    if data_set == "odd" and odd_data is None:
+        pytest.skip("the odd tables are not supplied")
     actual, expected = results[data_set, name].result()
     assert expected.num_rows or data_set == "empty"
     assert_same_table(actual, expected)
