@@ -10,7 +10,9 @@ from runcast.plans import catalog
 from runcast.reporting import LOGGER
 from runcast.session import build_session
 from runcast.settings import Settings
+from runcast.sources.schemas import SCHEMAS
 from runcast.sources.scratch import scratch_scope
+from runcast.sources.tables import Tables
 
 SHOWN_ROWS = 100
 
@@ -26,6 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     for option in ("settings", "store"):
         if getattr(arguments, option) and not catalog.accepts(arguments.query, option):
             parser.error(f"{arguments.query} takes no --{option}")
+    if not (arguments.data or arguments.table):
+        parser.error("name the inputs with --data or --table")
+    if unknown := dict(arguments.table or []).keys() - SCHEMAS.keys():
+        parser.error(f"there is no input table {min(unknown)}")
     _run(arguments)
 
 
@@ -35,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe the queries")
     run = commands.add_parser("run", help="run one query")
     run.add_argument("query", choices=catalog.QUERIES, metavar="QUERY", help="a name that 'list' shows")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
+    run.add_argument("--data", help="the folder of the input tables")
+    run.add_argument("--table", action="append", nargs=2, metavar=("NAME", "LOCATION"), help="a catalog name or path")
     run.add_argument("--out", help="a new folder for the result as Parquet; without it the first rows are shown")
     run.add_argument("--store", help="the folder in which a load, stream or saved model keeps its files")
     run.add_argument("--settings", help="a TOML file that overrides default settings")
@@ -53,8 +60,11 @@ def _run(arguments: argparse.Namespace) -> None:
         options["store"] = arguments.store
 
     spark = build_session(arguments.master)
+    data = arguments.data
+    if arguments.table:
+        data = {name: Tables(spark, data).location(name) for name in SCHEMAS if data} | dict(arguments.table)
     with scratch_scope(spark):
-        result = catalog.QUERIES[arguments.query](spark, arguments.data, **options)
+        result = catalog.QUERIES[arguments.query](spark, data, **options)
         if arguments.out:
             result.write.parquet(arguments.out)
         else:

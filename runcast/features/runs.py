@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -71,14 +72,19 @@ def content_rules(rules: RunRules) -> dict[str, Column]:
     }
 
 
-def is_batch_work(rules: RunRules) -> Column:
-    """Whether a run passes all content rules."""
-    return reduce(operator.and_, content_rules(rules).values())
+def is_batch_work(rules: RunRules, waived: Sequence[str] = ()) -> Column:
+    """Whether a run passes all content rules but the ``waived`` ones."""
+    return reduce(operator.and_, (test for name, test in content_rules(rules).items() if name not in waived))
 
 
 def select_eligible(runs: DataFrame, rules: RunRules, days: tuple[date, date] | None = None) -> DataFrame:
-    """The batch work filed on ``days`` (by default the log days), with its project string taken apart."""
-    parsed = runs.where(filed_between(*(days or rules.log_days)) & is_batch_work(rules)).withColumns(
+    """The batch work filed on ``days`` (by default the log days), as `parse_runs` gives it."""
+    return parse_runs(runs.where(filed_between(*(days or rules.log_days)) & is_batch_work(rules)))
+
+
+def parse_runs(runs: DataFrame) -> DataFrame:
+    """Log rows with their project string taken apart, and their start as a date."""
+    parsed = runs.withColumns(
         {
             "project_prefix": project_prefix(),
             "sub_str": F.coalesce(piece("project_name", ".", 2), F.lit("")),

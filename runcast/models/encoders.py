@@ -6,7 +6,6 @@ Categories must not be null.
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import cached_property
@@ -19,7 +18,7 @@ from runcast.operators.frames import long_form
 from runcast.operators.lookup import lookup
 from runcast.operators.running import BLOCK, in_sorted_blocks, one_task_per_block, total, with_running
 from runcast.operators.sizes import fits_broadcast
-from runcast.sources.filesystem import read_text, write_text
+from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import stage
 
 
@@ -69,12 +68,12 @@ class CategoryEncoder(ABC):
     def save(self, path: str) -> None:
         """Write the encoder to a new folder."""
         self.codes.write.parquet(f"{path}/codes")
-        write_text(self.codes.sparkSession, f"{path}/encoder.json", json.dumps(self._arguments()))
+        write_json(self.codes.sparkSession, f"{path}/encoder.json", self._arguments())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The encoder that `save` wrote."""
-        return cls(spark.read.parquet(f"{path}/codes"), **json.loads(read_text(spark, f"{path}/encoder.json")))
+        return cls(spark.read.parquet(f"{path}/codes"), **read_json(spark, f"{path}/encoder.json"))
 
     @cached_property
     def _codes_by_feature(self) -> dict[str, DataFrame]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,7 +15,7 @@ from runcast.models.inputs import prepare_features
 from runcast.models.runtime_model import RuntimeModel
 from runcast.operators.frames import union_all
 from runcast.settings import KeywordRules
-from runcast.sources.filesystem import read_text, write_text
+from runcast.sources.filesystem import read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -38,11 +37,11 @@ class Forecaster:
         self.tagger.save(f"{path}/keywords")
         map_concurrently(spark, lambda model: model.save(spark, f"{path}/{model.name}"), self.models)
         contents = {"rules": asdict(self.rules), "models": [model.name for model in self.models]}
-        write_text(spark, f"{path}/forecaster.json", json.dumps(contents))
+        write_json(spark, f"{path}/forecaster.json", contents)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forecaster:
         """The forecaster that `save` wrote."""
-        contents = json.loads(read_text(spark, f"{path}/forecaster.json"))
+        contents = read_json(spark, f"{path}/forecaster.json")
         models = map_concurrently(spark, lambda name: RuntimeModel.load(spark, f"{path}/{name}"), contents["models"])
         return cls(KeywordTagger.load(spark, f"{path}/keywords"), KeywordRules(**contents["rules"]), models)

@@ -81,9 +81,12 @@ def log_seconds(column: str) -> Column:
     return F.log1p(F.greatest(column, F.lit(0)))
 
 
-def prepare_features(tagged: DataFrame) -> DataFrame:
-    """Make tagged rows of the feature table fit for a learner: lists become categories, and no feature is null."""
-    averages = {name: NO_HISTORY for name in ("moving_average", "prior_average") if name in tagged.columns}
-    filled = tagged.fillna({"project_name": NOT_MENTIONED, **averages})
-    categories = {name: as_category(name) for name in ("user_skills", "milestone_code_mapping")}
-    return filled.withColumns({**categories, "log_target": log_seconds("target_runtime")})
+def prepare_features(rows: DataFrame) -> DataFrame:
+    """Make rows of the feature table fit for a learner: lists become categories, and no feature is null.
+
+    Rows with a label also get ``log_target``.
+    """
+    averages = {name: NO_HISTORY for name in ("moving_average", "prior_average") if name in rows.columns}
+    filled = rows.fillna({"project_name": NOT_MENTIONED, **averages})
+    label = {"log_target": log_seconds("target_runtime")} if "target_runtime" in rows.columns else {}
+    return filled.withColumns({name: as_category(name) for name in ("user_skills", "milestone_code_mapping")} | label)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from runcast.models.trees import split_gains, weighted_sum
 from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
-from runcast.sources.filesystem import read_text, write_text
+from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import cached, checkpoint
 
 LearnerSettings = TreeSettings | BoostingSettings | DropoutSettings
@@ -75,12 +74,12 @@ class Ensemble:
         if self.model is not None:
             self.model.save(f"{path}/trees")
             manifest["model"] = type(self.model).__name__
-        write_text(spark, f"{path}/ensemble.json", json.dumps(manifest))
+        write_json(spark, f"{path}/ensemble.json", manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         """The ensemble that `save` wrote."""
-        manifest = json.loads(read_text(spark, f"{path}/ensemble.json"))
+        manifest = read_json(spark, f"{path}/ensemble.json")
         if "model" in manifest:
             manifest["model"] = MODEL_TYPES[manifest["model"]].load(f"{path}/trees")
         return cls(**manifest)

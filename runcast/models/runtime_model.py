@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,9 @@ from runcast.models.inputs import FEATURES, LEAK_FREE_FEATURES, Features, Target
 from runcast.models.learners import Ensemble, LearnerSettings, fit_ensemble
 from runcast.models.vectors import VectorLayout
 from runcast.settings import Settings
-from runcast.sources.filesystem import read_text, write_text
+from runcast.sources.filesystem import read_json, write_json
 
 UNIFIED = "unified"
-ENCODERS = {kind.__name__: kind for kind in (BinaryEncoder, OrderedTargetEncoder)}
 
 
 @dataclass(frozen=True)
@@ -105,25 +103,16 @@ class RuntimeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. Its description goes last, so only a complete one can be loaded."""
-        self.layout.encoder.save(path)
+        self.layout.save(spark, path)
         self.ensemble.save(spark, path)
-        description = {
-            "segment": self.segment,
-            "encoder": type(self.layout.encoder).__name__,
-            "features": asdict(self.layout.features),
-            "edges": self.layout.edges,
-            "target": self.target.value,
-            "n_train": self.n_train,
-        }
-        write_text(spark, f"{path}/model.json", json.dumps(description))
+        description = {"segment": self.segment, "target": self.target.value, "n_train": self.n_train}
+        write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RuntimeModel:
         """The model that `save` wrote."""
-        description = json.loads(read_text(spark, f"{path}/model.json"))
-        features = Features(**{kind: tuple(names) for kind, names in description["features"].items()})
-        layout = VectorLayout(ENCODERS[description["encoder"]].load(spark, path), features, description["edges"])
-        ensemble = Ensemble.load(spark, path)
+        description = read_json(spark, f"{path}/model.json")
+        layout, ensemble = VectorLayout.load(spark, path), Ensemble.load(spark, path)
         return cls(description["segment"], layout, ensemble, Target(description["target"]), description["n_train"])
 
 

@@ -6,7 +6,6 @@ runtime. Hashing needs no vocabulary, so scoring is a pure function of the row a
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
@@ -19,7 +18,7 @@ from runcast.functions.text import words
 from runcast.models.inputs import log_seconds
 from runcast.reporting import LOGGER
 from runcast.settings import SubmissionSettings
-from runcast.sources.filesystem import read_text, write_text
+from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import checkpoint
 
 # The exponential of anything larger is no longer a finite double.
@@ -58,12 +57,12 @@ class SubmissionModel:
         """Write the model to a new folder."""
         if self.regression is not None:
             self.regression.save(f"{path}/regression")
-        write_text(spark, f"{path}/model.json", json.dumps({"fitted": self.regression is not None}))
+        write_json(spark, f"{path}/model.json", {"fitted": self.regression is not None})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SubmissionModel:
         """The model that `save` wrote."""
-        fitted = json.loads(read_text(spark, f"{path}/model.json"))["fitted"]
+        fitted = read_json(spark, f"{path}/model.json")["fitted"]
         return cls(LinearRegressionModel.load(f"{path}/regression") if fitted else None)
 
 

@@ -10,17 +10,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runcast.models.encoders import CategoryEncoder, code_column
+from runcast.models.encoders import BinaryEncoder, CategoryEncoder, OrderedTargetEncoder, code_column
 from runcast.models.inputs import Features
 from runcast.models.learners import TrainingSet
 from runcast.operators.quantiles import bucket_edges
+from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import checkpoint, stage
 
+ENCODERS = {kind.__name__: kind for kind in (BinaryEncoder, OrderedTargetEncoder)}
 MAX_ROWS_PER_TASK = 500_000
 
 # MLlib rejects infinities. To a tree this bound is the same thing.
@@ -35,26 +38,35 @@ class VectorLayout:
     features: Features
     edges: Mapping[str, Sequence[float]]
 
+    @classmethod
+    def measure(cls, encoder: CategoryEncoder, features: Features, rows: DataFrame, size: int, bins: int) -> Self:
+        """The layout with up to ``bins`` buckets for each continuous input of ``size`` encoded rows."""
+        unbucketed = cls(encoder, features, {})
+        continuous = rows.selectExpr(*(f"double({sql}) AS {name}" for name, sql in unbucketed._continuous.items()))
+        return replace(unbucketed, edges=bucket_edges(continuous, size, bins))
+
     @classmethod
     def fit(
         cls, encoder: CategoryEncoder, features: Features, encoded: DataFrame, label: str, bins: int, tasks: int = 0
-    ) -> tuple[VectorLayout, TrainingSet]:
-        """The layout for the ``encoded`` training rows, and those rows laid out for the many passes of a fit.
-
-        They are dealt into ``tasks`` partitions, by default a number that follows from theirs alone.
-        """
+    ) -> tuple[Self, TrainingSet]:
+        """The layout for the ``encoded`` training rows, and their `training_set`."""
         codes = map(code_column, features.categorical)
         rows = stage(encoded.select("row_sha2", *codes, *features.numeric, F.col(label).alias("label")), "encoded")
-        size, mean = rows.agg(F.count("*"), F.avg("label")).first()
-        layout = cls(encoder, features, {})
-        continuous = rows.selectExpr(*(f"double({sql}) AS {name}" for name, sql in layout._continuous.items()))
-        layout = replace(layout, edges=bucket_edges(continuous, size, bins))
+        layout = cls.measure(encoder, features, rows, rows.count(), bins)
+        return layout, training_set(layout.assemble(rows), tasks)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the layout and its encoder to a new folder."""
+        self.encoder.save(path)
+        description = {"encoder": type(self.encoder).__name__, "features": vars(self.features), "edges": self.edges}
+        write_json(spark, f"{path}/layout.json", description)
 
-        ordered = rows.repartition(tasks or _task_count(size), "row_sha2").sortWithinPartitions("row_sha2")
-        vectors = layout.assemble(ordered).select("features", "label")
-        if encoder.gives_binary_inputs and size > 1:
-            vectors = vectors.withMetadata("features", layout._binary_attributes())
-        return layout, TrainingSet(checkpoint(vectors), size, mean)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The layout that `save` wrote."""
+        description = read_json(spark, f"{path}/layout.json")
+        features = Features(**{kind: tuple(names) for kind, names in description["features"].items()})
+        return cls(ENCODERS[description["encoder"]].load(spark, path), features, description["edges"])
 
     @property
     def inputs(self) -> list[tuple[str, str]]:
@@ -76,7 +88,10 @@ class VectorLayout:
             cut = Bucketizer(splitsArray=[*splits.values()], inputCols=[*buckets], outputCols=[*buckets.values()])
             spread = cut.transform(spread)
         assembler = VectorAssembler(inputCols=[buckets.get(name, name) for name in values], outputCol="features")
-        return assembler.transform(spread).drop(*values, *buckets.values())
+        vectors = assembler.transform(spread).drop(*values, *buckets.values())
+        if self.encoder.gives_binary_inputs:
+            return vectors.withMetadata("features", self._binary_attributes())
+        return vectors
 
     @property
     def _continuous(self) -> dict[str, str]:
@@ -89,6 +104,19 @@ class VectorLayout:
         return {"ml_attr": {"attrs": {"binary": digits}, "num_attrs": len(self.inputs)}}
 
 
+def training_set(vectors: DataFrame, tasks: int = 0) -> TrainingSet:
+    """Rows of ``features`` and ``label``, dealt out and ordered by their hash for the many passes of a fit.
+
+    By default the number of ``tasks`` follows from the number of rows alone.
+    """
+    size, mean = vectors.agg(F.count("*"), F.avg("label")).first()
+    ordered = vectors.repartition(tasks or _task_count(size), "row_sha2").sortWithinPartitions("row_sha2")
+    if size < 2:
+        # MLlib refuses binary inputs if there are fewer rows than values.
+        ordered = ordered.withMetadata("features", {})
+    return TrainingSet(checkpoint(ordered.select("features", "label")), size, mean)
+
+
 def _task_count(rows: int) -> int:
     """Every task adds a histogram to each tree level, so tasks grow as the root of the rows until they are full."""
     return max(1, math.isqrt(rows // 4000), math.ceil(rows / MAX_ROWS_PER_TASK))

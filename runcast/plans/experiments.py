@@ -13,11 +13,12 @@ from runcast.models.runtime_model import all_specs, fit_models, queue_specs, uni
 from runcast.operators.frames import literal_rows
 from runcast.plans.study import Holdout, Study
 from runcast.settings import DEFAULTS, Settings
+from runcast.sources.tables import Inputs
 
 BACKTEST_DAYS = 3
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_backtest(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified tree scored on each of the last three days, with dictionary, codes and tree learned anew."""
 
     def backtest(holdout: Holdout) -> dict:
@@ -26,32 +27,32 @@ def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     return literal_rows(
         spark,
-        map_concurrently(spark, backtest, Study(spark, data_dir, settings).holdouts(BACKTEST_DAYS)),
+        map_concurrently(spark, backtest, Study(spark, data, settings).holdouts(BACKTEST_DAYS)),
         "split_date date, n_train long, n_test long, baseline_mae double, r2 double, rmse double, mae double",
     )
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_group_ablation(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """What the tool, user, history, request and project features each add to the unified tree."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     return experiments.ablate_feature_groups(unified_spec(settings), holdout.train, holdout.test)
 
 
-def tree_tuning(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tree_tuning(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified tree's depth and leaf size, chosen on the last training day so that the test day stays unseen."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     validation_day = holdout.split_date and holdout.split_date - timedelta(days=1)
     inner = split_at(holdout.train, validation_day)
     return experiments.tune_tree(unified_spec(settings), train_rows(inner), held_out_rows(inner))
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def boosting_learning_curve(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The batch-queue model's train and test error after each tree, to see how many are worth their cost."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     return experiments.trace_learning_curve(queue_specs(settings)[BATCH], holdout.train, holdout.test)
 
 
-def model_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_feature_importance(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The features ranked by how much each of the four models relies on them."""
-    models = fit_models(all_specs(settings), Study(spark, data_dir, settings).holdout.train)
+    models = fit_models(all_specs(settings), Study(spark, data, settings).holdout.train)
     return experiments.rank_features(spark, models)

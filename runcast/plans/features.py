@@ -10,120 +10,120 @@ from runcast.plans.study import SPLIT_DETAILS, Study
 from runcast.reporting import report
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import stage
-from runcast.sources.tables import Tables
+from runcast.sources.tables import Inputs, Tables
 
 
-def mapped_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapped_milestones(spark: SparkSession, data: Inputs) -> DataFrame:
     """Published plan items with the stages of their milestone or gate code; unmapped items stay."""
-    return Study(spark, data_dir).mapped_milestones
+    return Study(spark, data).mapped_milestones
 
 
-def dedupe_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_milestones(spark: SparkSession, data: Inputs) -> DataFrame:
     """The one plan item that stands for each project, stage and actual date."""
-    return projects.dedupe_stages(Study(spark, data_dir).mapped_milestones)
+    return projects.dedupe_stages(Study(spark, data).mapped_milestones)
 
 
-def milestone_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_timeline(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each project's stages and design revisions by forecast date."""
-    return Study(spark, data_dir).timeline
+    return Study(spark, data).timeline
 
 
-def published_projects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def published_projects(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The published, real projects with their attributes and planned length in weeks."""
-    return Study(spark, data_dir, settings).published_projects
+    return Study(spark, data, settings).published_projects
 
 
-def project_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def project_features(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its label, the milestone its project had reached when it started, and the project's attributes."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     jobs = stage(study.jobs, "jobs")
     return table.with_project_features(jobs, study.project_days(jobs)).select(*table.PROJECT_FEATURES)
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, data: Inputs) -> DataFrame:
     """The newest full copy of the staff directory."""
-    return users.latest_snapshot(Tables(spark, data_dir).read("user_snapshots"))
+    return users.latest_snapshot(Tables(spark, data).read("user_snapshots"))
 
 
-def user_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_skill_sets(spark: SparkSession, data: Inputs) -> DataFrame:
     """The skills and job classes of everyone with a staffing entry, whether or not the directory knows them."""
-    return users.skill_sets(Tables(spark, data_dir).read("user_allocations"))
+    return users.skill_sets(Tables(spark, data).read("user_allocations"))
 
 
-def current_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_user_profiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """The newest copy of the staff directory, with each user's skills and job classes."""
-    return Study(spark, data_dir).profiles
+    return Study(spark, data).profiles
 
 
-def active_user_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_user_profiles(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The current profiles of the users who ran a job on the log days."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     return users.restrict_to_owners(study.profiles, aliases.route_runs(study.eligible_runs, study.routes))
 
 
-def runtime_moving_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def runtime_moving_average(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily mean runtime per project and user, and its average over the last active days."""
-    daily = history.daily_means(Study(spark, data_dir, settings, details=["start_time"]).jobs)
+    daily = history.daily_means(Study(spark, data, settings, details=["start_time"]).jobs)
     return history.with_moving_average(daily, settings.history_days)
 
 
-def user_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def user_features(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its owner's current profile and skills, and the owner's recent average runtime in the project."""
-    study = Study(spark, data_dir, settings, details=["start_time", "submit_time_gmt", "job_mem_usage"])
+    study = Study(spark, data, settings, details=["start_time", "submit_time_gmt", "job_mem_usage"])
     jobs = stage(study.jobs, "jobs")
     return table.with_day_features(jobs, stage(study.user_days(jobs), "user-days")).select(*table.USER_FEATURES)
 
 
-def prior_moving_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def prior_moving_average(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its owner's average runtime over earlier days only, which keeps its own label out."""
-    study = Study(spark, data_dir, settings, details=["start_time"])
+    study = Study(spark, data, settings, details=["start_time"])
     jobs = stage(study.jobs.select("row_sha2", *history.USER_DAY, "job_run_time"), "jobs")
     averaged = lookup(jobs, measured(study.averages(jobs), "averages"), history.USER_DAY)
     return averaged.select("row_sha2", *history.USER_DAY, "n_days", "prior_average").fillna({"n_days": 0})
 
 
-def previous_run_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_run_estimates(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each finished run with an estimate from its user's last two runs in that queue at the time of submission."""
-    return history.estimate_from_previous_runs(Study(spark, data_dir).runs)
+    return history.estimate_from_previous_runs(Study(spark, data).runs)
 
 
-def profiles_at_submission(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def profiles_at_submission(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with its owner's directory row as last known when it was submitted."""
-    study = Study(spark, data_dir, settings, details=["submit_time_gmt"])
+    study = Study(spark, data, settings, details=["submit_time_gmt"])
     jobs = study.jobs.select("row_sha2", "user_name", "submit_time_gmt")
     return users.with_profile_at_submission(jobs, study.tables.read("user_snapshots"))
 
 
-def parse_tool_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def parse_tool_usage(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each package use of the chosen months as its job, vendor and tool."""
-    return tools.select_uses(Tables(spark, data_dir).read("tool_usage"), settings.usage_months)
+    return tools.select_uses(Tables(spark, data).read("tool_usage"), settings.usage_months)
 
 
-def job_tool_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def job_tool_sets(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's distinct tools and vendors, from the package usage of the chosen months."""
-    return Study(spark, data_dir, settings).tool_sets
+    return Study(spark, data, settings).tool_sets
 
 
-def tool_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tool_features(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with the tools and vendors that were logged for it."""
-    study = Study(spark, data_dir, settings, details=["job_cmd"])
+    study = Study(spark, data, settings, details=["job_cmd"])
     return tools.with_tools(study.jobs, study.tool_sets).select(*table.TOOL_FEATURES)
 
 
-def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_table(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The project, user and tool features of each job, without runtime outliers and with defaults filled."""
-    return Study(spark, data_dir, settings).feature_table
+    return Study(spark, data, settings).feature_table
 
 
-def feature_table_by_description(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_table_by_description(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The feature table merged on the description alone, so that users who share one get all their combinations."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     return study.clean(table.merge_by_description(study.featured_jobs))
 
 
-def temporal_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def temporal_split(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The jobs that finished before the latest start date (train) and those that started on it (test)."""
-    study = Study(spark, data_dir, settings, SPLIT_DETAILS)
+    study = Study(spark, data, settings, SPLIT_DETAILS)
     columns = ("job_description", "user_name", *SPLIT_DETAILS, "target_runtime")
     jobs = stage(study.clean(study.jobs).select("row_sha2", *columns), "jobs")
     split_date = split.latest_start_date(jobs)
@@ -131,16 +131,16 @@ def temporal_split(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return split.split_at(jobs, split_date).select("split", "row_sha2", "split_date", "segment", *columns)
 
 
-def split_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_sizes(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The numbers of train, test and unused jobs, per queue segment and overall."""
-    study = Study(spark, data_dir, settings, SPLIT_DETAILS)
+    study = Study(spark, data, settings, SPLIT_DETAILS)
     jobs = stage(study.clean(study.jobs).select(*SPLIT_DETAILS), "jobs")
     return split.count_splits(jobs, split.latest_start_date(jobs))
 
 
-def recent_submissions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recent_submissions(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The jobs that users with a known city submitted in the days before ``settings.now``, by half-hour slot."""
-    study = Study(spark, data_dir, settings, details=["submit_time_gmt"])
+    study = Study(spark, data, settings, details=["submit_time_gmt"])
     sited = local_time.with_site(study.jobs, study.tables.read("user_snapshots"))
     recent = local_time.select_recent(sited, settings.now, settings.recent_days)
     columns = ("row_sha2", "project_name", "user_name", "job_description", *local_time.SITE, "submit_slot")
@@ -148,9 +148,9 @@ def recent_submissions(spark: SparkSession, data_dir: str, settings: Settings =
     return recent.select(*columns).orderBy("submit_slot", "row_sha2")
 
 
-def local_submit_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def local_submit_times(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's submit time on its owner's local clock, classed by office hours."""
-    study = Study(spark, data_dir, settings, details=["submit_time_gmt"])
+    study = Study(spark, data, settings, details=["submit_time_gmt"])
     sited = local_time.with_site(study.jobs, study.tables.read("user_snapshots"))
     return local_time.with_local_time(sited, study.tables.read("city_zones")).select(
         "row_sha2", "user_name", *local_time.SITE, "submit_time_gmt", "timezone", "local_time", "office_hours"

@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runcast.plans.study import Study
 from runcast.settings import DEFAULTS, Settings
+from runcast.sources.tables import Inputs
 
 
-def eligible_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def eligible_runs(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The log rows of finished batch work on the log days, with their project strings taken apart."""
-    return Study(spark, data_dir, settings).eligible_runs
+    return Study(spark, data, settings).eligible_runs
 
 
-def alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_map(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every hand-kept alias and registered name, in lower case, with its project id."""
-    return Study(spark, data_dir).alias_map
+    return Study(spark, data).alias_map
 
 
-def active_aliases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_aliases(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The aliases of the projects that eligible runs named by id on the discovery days."""
-    return Study(spark, data_dir, settings).active_aliases
+    return Study(spark, data, settings).active_aliases
 
 
-def alias_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alias_routes(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The projects that a run counts under when its project string is an active alias."""
-    return Study(spark, data_dir, settings).routes
+    return Study(spark, data, settings).routes
 
 
-def resolved_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def resolved_runs(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each eligible run once per project that it names, by id or through an active alias."""
-    return Study(spark, data_dir, settings).resolved_runs
+    return Study(spark, data, settings).resolved_runs
 
 
-def canonical_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def canonical_jobs(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per job: its longest run, and the count, mean and deviation of its runtimes."""
-    return Study(spark, data_dir, settings).jobs
+    return Study(spark, data, settings).jobs

@@ -9,84 +9,85 @@ from runcast.functions.text import as_category
 from runcast.keywords import mining, quality, vocabulary
 from runcast.plans.study import KEYWORD_DETAILS, Holdout, Study
 from runcast.settings import DEFAULTS, Settings
+from runcast.sources.tables import Inputs
 
 
-def command_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def command_word_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every word of the log's command lines, with its occurrences and the runs that have it."""
-    return vocabulary.count_words(Study(spark, data_dir).runs)
+    return vocabulary.count_words(Study(spark, data).runs)
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, data: Inputs) -> DataFrame:
     """The words that make up about a thousandth or more of all command words, with estimated counts."""
-    return vocabulary.sketch_frequent_words(Study(spark, data_dir).runs)
+    return vocabulary.sketch_frequent_words(Study(spark, data).runs)
 
 
-def labelled_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def labelled_jobs(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The training jobs that have logged tools, with those names as one normalised label set."""
-    labelled = train_rows(_holdout(spark, data_dir, settings).labelled)
+    labelled = train_rows(_holdout(spark, data, settings).labelled)
     return labelled.select("row_sha2", "job_cmd", "tools", as_category("tools").alias("tool_list"))
 
 
-def frequent_tools(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def frequent_tools(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The tools that enough training jobs used for keywords to be mined."""
-    return _holdout(spark, data_dir, settings).miner.frequent_tools
+    return _holdout(spark, data, settings).miner.frequent_tools
 
 
-def candidate_keywords(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def candidate_keywords(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The commonest command words of each frequent tool's training jobs."""
-    return _holdout(spark, data_dir, settings).miner.candidates
+    return _holdout(spark, data, settings).miner.candidates
 
 
-def keyword_precision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def keyword_precision(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """How reliably each candidate word points to its tool, and whether that is enough to accept it."""
-    return _holdout(spark, data_dir, settings).miner.precision
+    return _holdout(spark, data, settings).miner.precision
 
 
-def keyword_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def keyword_dictionary(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each frequent tool's keywords: the accepted candidates and its own name."""
-    return _holdout(spark, data_dir, settings).miner.dictionary.select("tool", "keyword", "mined")
+    return _holdout(spark, data, settings).miner.dictionary.select("tool", "keyword", "mined")
 
 
-def member_keyword_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def member_keyword_dictionary(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The dictionary mined from the jobs that really used each tool, with the precision of each mined keyword."""
-    holdout = _holdout(spark, data_dir, settings.changed(keywords={"match": "member"}))
+    holdout = _holdout(spark, data, settings.changed(keywords={"match": "member"}))
     return holdout.miner.dictionary.select("tool", "keyword", "tool_share")
 
 
-def keyword_owners(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def keyword_owners(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The one tool that each keyword stands for, and all tools that claim it."""
-    return mining.invert_dictionary(_holdout(spark, data_dir, settings).miner.dictionary)
+    return mining.invert_dictionary(_holdout(spark, data, settings).miner.dictionary)
 
 
-def tagged_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tagged_jobs(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Every train and test job with the tools inferred from its command by the training dictionary."""
-    holdout = _holdout(spark, data_dir, settings)
+    holdout = _holdout(spark, data, settings)
     return holdout.tag(holdout.jobs).select("split", "row_sha2", "job_description", "user_name", "tool_extracted")
 
 
-def tags_with_job_name(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tags_with_job_name(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Tools mined and inferred from command and job name together, which sees through wrapper scripts."""
     with_names = settings.changed(keywords={"use_job_name": True})
-    return tagged_jobs(spark, data_dir, with_names).select("split", "row_sha2", "tool_extracted")
+    return tagged_jobs(spark, data, with_names).select("split", "row_sha2", "tool_extracted")
 
 
-def tagger_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tagger_quality(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The precision and recall of the inferred tools on held-out jobs with logged tools, per tool."""
-    holdout = _holdout(spark, data_dir, settings)
+    holdout = _holdout(spark, data, settings)
     return quality.score_tags(holdout.tag(held_out_rows(holdout.labelled)))
 
 
-def missed_tool_words(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missed_tool_words(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The commonest command words of held-out jobs whose logged tool the tagger missed, as leads for new keywords."""
-    holdout = _holdout(spark, data_dir, settings)
+    holdout = _holdout(spark, data, settings)
     return quality.find_missed_words(holdout.tag(held_out_rows(holdout.labelled)))
 
 
-def keyword_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def keyword_threshold_sweep(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """How the precision threshold trades the number of tagged held-out jobs against exact tags."""
-    holdout = _holdout(spark, data_dir, settings)
+    holdout = _holdout(spark, data, settings)
     return quality.sweep_thresholds(holdout.miner, held_out_rows(holdout.labelled))
 
 
-def _holdout(spark: SparkSession, data_dir: str, settings: Settings) -> Holdout:
-    return Study(spark, data_dir, settings, KEYWORD_DETAILS).holdout
+def _holdout(spark: SparkSession, data: Inputs, settings: Settings) -> Holdout:
+    return Study(spark, data, settings, KEYWORD_DETAILS).holdout

@@ -13,26 +13,26 @@ from runcast.loads.run_log import RunLog
 from runcast.plans.study import Study
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import new_folder
-from runcast.sources.tables import Tables
+from runcast.sources.tables import Inputs, Tables
 
 
-def run_log_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def run_log_load(spark: SparkSession, data: Inputs, store: str | None = None) -> DataFrame:
     """Store each good run once by log day, quarantine those with unusable times, and account for each day's rows."""
-    return RunLog(spark, store or new_folder(spark, "run-log")).load(Tables(spark, data_dir).read_checked("job_runs"))
+    return RunLog(spark, store or new_folder(spark, "run-log")).load(Tables(spark, data).read_checked("job_runs"))
 
 
 def feature_table_publish(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Store the feature table by start date, and summarise each stored day."""
-    features = Study(spark, data_dir, settings).feature_table
+    features = Study(spark, data, settings).feature_table
     return summarise_published(publish_features(features, store or new_folder(spark, "features")))
 
 
 def job_table_upsert(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """The stored table of job runtime labels, after merging in each log day that it does not have yet."""
     jobs = JobTable(spark, store or new_folder(spark, "job-table"), settings.runs)
-    jobs.catch_up(Tables(spark, data_dir).read("job_runs"))
+    jobs.catch_up(Tables(spark, data).read("job_runs"))
     return jobs.read()

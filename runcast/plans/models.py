@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcast.concurrency import map_concurrently
-from runcast.features.split import BATCH, MEDIUM, SHORT, count_splits
+from runcast.features.split import BATCH, MEDIUM, SHORT, count_splits, train_rows
 from runcast.models import metrics
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder, code_column
 from runcast.models.forecaster import Forecaster
@@ -23,104 +25,108 @@ from runcast.models.runtime_model import (
     queue_specs,
     unified_spec,
 )
+from runcast.models.stages import ToolTagging, unified_pipeline
 from runcast.operators.frames import union_all
 from runcast.plans.study import MODEL_INPUT, Study
 from runcast.reporting import LOGGER, report
+from runcast.reports.queues import replay_schedules
 from runcast.settings import DEFAULTS, Settings
+from runcast.sources.databases import named_tables
 from runcast.sources.scratch import new_folder, stage
+from runcast.sources.tables import Inputs
 
 _SCORED_JOB = ("row_sha2", "segment", "target_runtime")
 
 
-def model_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_report(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole job, from raw tables to the held-out R², RMSE and MAE of the unified and the per-queue models."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     report("split", count_splits(study.clean(study.tooled_jobs), study.holdout.split_date))
     predictions = map_concurrently(spark, lambda spec: _fit_and_predict(study, spec), all_specs(settings))
     return report("scores", union_all(metrics.score_model(model, rows) for model, rows in predictions))
 
 
-def model_input(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_input(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed features and the label of every train and test job, ready for a learner."""
-    return Study(spark, data_dir, settings).holdout.prepared.select(*MODEL_INPUT)
+    return Study(spark, data, settings).holdout.prepared.select(*MODEL_INPUT)
 
 
-def binary_encoded_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def binary_encoded_features(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The model input with each category as a short binary code, fitted on training jobs."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     encoder = BinaryEncoder.fit(holdout.train, FEATURES.categorical)
     codes = [encoder.digits(name).alias(name) for name in FEATURES.categorical]
     return encoder.transform(holdout.model_rows).select("split", "row_sha2", *codes, *FEATURES.numeric, "log_target")
 
 
-def target_encoded_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def target_encoded_features(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The model input with each category as an ordered target statistic, which leaves a job's own label out."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     encoder, train = OrderedTargetEncoder.fit_transform(holdout.train, FEATURES.categorical)
     codes = [F.col(code_column(name)).alias(name) for name in FEATURES.categorical]
     encoded = train.unionByName(encoder.transform(holdout.test))
     return encoded.select("split", "row_sha2", *codes, *FEATURES.numeric, "log_target")
 
 
-def baseline_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def baseline_metrics(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The R², RMSE and MAE of three simple predictors, as the yardstick for the models."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     return metrics.score_baselines(holdout.train, holdout.test)
 
 
-def unified_tree_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unified_tree_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out jobs with the runtimes that one regression tree for all queues predicts."""
-    return _reported_predictions(Study(spark, data_dir, settings), unified_spec(settings))
+    return _reported_predictions(Study(spark, data, settings), unified_spec(settings))
 
 
-def batch_queue_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_queue_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out batch jobs with the runtimes that boosted trees on target statistics predict."""
-    return _reported_predictions(Study(spark, data_dir, settings), queue_specs(settings)[BATCH])
+    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[BATCH])
 
 
-def medium_queue_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def medium_queue_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out medium-queue jobs with the runtimes that dropout-boosted trees on log runtimes predict."""
-    return _reported_predictions(Study(spark, data_dir, settings), queue_specs(settings)[MEDIUM])
+    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[MEDIUM])
 
 
-def short_queue_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def short_queue_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out short-queue jobs with the runtimes that dropout-boosted trees on plain seconds predict."""
-    return _reported_predictions(Study(spark, data_dir, settings), queue_specs(settings)[SHORT])
+    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[SHORT])
 
 
-def prior_history_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def prior_history_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified tree's predictions without the two features that leak a job's own runtime."""
-    return _reported_predictions(Study(spark, data_dir, settings), leak_free_spec(settings), "prior_average")
+    return _reported_predictions(Study(spark, data, settings), leak_free_spec(settings), "prior_average")
 
 
-def runtime_limit_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def runtime_limit_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out jobs with a runtime that nine in ten jobs like them stay within, as a scheduler limit."""
-    holdout = Study(spark, data_dir, settings).holdout
+    holdout = Study(spark, data, settings).holdout
     return predict_limits(leak_free_spec(settings), holdout.train, holdout.test).select(*_SCORED_JOB, "runtime_limit")
 
 
-def model_errors_by_tool(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_errors_by_tool(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified tree's held-out errors per inferred tool set and segment, to show where it cannot be trusted."""
-    _, predictions = _fit_and_predict(Study(spark, data_dir, settings), unified_spec(settings), "tool_extracted")
+    _, predictions = _fit_and_predict(Study(spark, data, settings), unified_spec(settings), "tool_extracted")
     return metrics.break_down_errors(predictions, ["tool_extracted", "segment"])
 
 
-def pooled_model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_model_comparison(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified model against the routed per-queue models on the same held-out jobs, per segment and pooled."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     predictions = map_concurrently(spark, lambda spec: _fit_and_predict(study, spec), all_specs(settings))
     return metrics.compare_approaches(predictions)
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Every job scored by its queue's model, after the models and the dictionary were saved and loaded again.
 
     Each call puts ``forecaster`` and ``predictions.parquet`` into a new, time-stamped folder of ``store``.
     """
-    study = Study(spark, data_dir, settings)
-    folder = f"{store or new_folder(spark, 'models')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    study = Study(spark, data, settings)
+    folder = _new_version(spark, store)
     models = fit_models(list(queue_specs(settings).values()), study.holdout.train)
     Forecaster(study.holdout.tagger, settings.keywords, models).save(spark, f"{folder}/forecaster")
     LOGGER.info("saved the forecaster in %s", folder)
@@ -131,6 +137,38 @@ def saved_model_scoring(
     return spark.read.schema(predictions.schema).parquet(f"{folder}/predictions.parquet")
 
 
+def new_run_scoring(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """The runs filed after the log days, with their features and the runtime that a saved pipeline predicts.
+
+    The inputs are read through the catalog. Each call saves its pipeline in a new, time-stamped folder of ``store``.
+    """
+    with named_tables(spark, data) as names:
+        study = Study(spark, names, settings)
+        train, pipeline = stage(train_rows(study.holdout.untagged), "train"), unified_pipeline(settings)
+        new_runs = study.new_runs
+    if train.isEmpty():
+        unknown = SQLTransformer(statement="SELECT *, double(NULL) AS predicted_runtime FROM __THIS__")
+        pipeline.setStages([ToolTagging(settings.keywords), unknown])
+    saved = f"{_new_version(spark, store)}/pipeline"
+    pipeline.fit(train).save(saved)
+    LOGGER.info("saved the pipeline in %s", saved)
+    scored = PipelineModel.load(saved).transform(new_runs)
+    return scored.select("row_sha2", *FEATURES.names, "job_run_time", "predicted_runtime")
+
+
+def schedule_replay(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long held-out jobs would wait if served in order of submission, of predicted runtime or of true runtime."""
+    study = Study(spark, data, settings)
+    _, predictions = _fit_and_predict(study, unified_spec(settings), "cluster_name", "submit_time_gmt")
+    return replay_schedules(predictions)
+
+
+def _new_version(spark: SparkSession, store: str | None) -> str:
+    return f"{store or new_folder(spark, 'models')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def _fit_and_predict(study: Study, spec: ModelSpec, *shown: str) -> tuple[RuntimeModel, DataFrame]:
     model = RuntimeModel.fit(spec, study.holdout.train)
     predicted = model.predict(study.holdout.test).select(*_SCORED_JOB, *shown, "predicted_runtime")

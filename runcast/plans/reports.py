@@ -10,87 +10,92 @@ from runcast.features.table import drop_outliers
 from runcast.features.users import latest_snapshot
 from runcast.models.inputs import FEATURES
 from runcast.plans.study import KEYWORD_DETAILS, Study
-from runcast.reports import aliases, features, inputs, sketches, usage
+from runcast.reports import aliases, features, inputs, queues, sketches, usage
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.schemas import MODEL_SOURCES
-from runcast.sources.tables import Tables
+from runcast.sources.tables import Inputs, Tables
 
 
-def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """Null, blank and distinct values per column of the nine raw tables; fails if one breaks its schema."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data)
     return inputs.profile_columns({name: tables.read_checked(name) for name in MODEL_SOURCES})
 
 
-def run_filter_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_filter_funnel(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Every log row accounted for by the first rule that keeps it from the models."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     return inputs.filter_funnel(study.runs, study.routes, settings.runs)
 
 
-def unresolved_project_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unresolved_project_names(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The project strings whose runs get no project, with the ids that they probably mean."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     return aliases.find_unresolved(study.eligible_runs, study.routes, study.alias_map)
 
 
-def alias_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alias_conflicts(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The aliases that can make runs count twice or lose their project, and how many runs use them."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     return aliases.find_conflicts(study.alias_map, study.eligible_runs)
 
 
-def project_alias_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_alias_families(spark: SparkSession, data: Inputs) -> DataFrame:
     """The groups of projects that shared aliases link, directly or in a chain."""
-    return aliases.group_families(Study(spark, data_dir).alias_map)
+    return aliases.group_families(Study(spark, data).alias_map)
 
 
-def feature_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_coverage(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day and cluster, how many jobs found each kind of feature and how many are outliers."""
-    return features.measure_coverage(Study(spark, data_dir, settings).featured_jobs, settings.max_runtime_seconds)
+    return features.measure_coverage(Study(spark, data, settings).featured_jobs, settings.max_runtime_seconds)
 
 
-def category_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_drift(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Per categorical feature, how the held-out day differs from training and what the encoders never saw."""
-    return features.measure_drift(Study(spark, data_dir, settings).holdout.model_rows, FEATURES.categorical)
+    return features.measure_drift(Study(spark, data, settings).holdout.model_rows, FEATURES.categorical)
 
 
-def feature_signal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_signal(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of the variance in log runtime each feature explains alone."""
-    return features.measure_signal(Study(spark, data_dir, settings).holdout.train, FEATURES)
+    return features.measure_signal(Study(spark, data, settings).holdout.train, FEATURES)
 
 
-def stage_compute_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stage_compute_usage(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The compute that each project used in each stage of its plan."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data, settings)
     return usage.usage_by_stage(study.resolved_runs, study.timeline)
 
 
-def manager_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_usage_rollup(spark: SparkSession, data: Inputs) -> DataFrame:
     """Cluster usage rolled up the management chain, so that each person sees the load of everyone below them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data)
     return usage.usage_by_team(tables.read("job_runs"), latest_snapshot(tables.read("user_snapshots")))
 
 
-def tool_runtime_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tool_runtime_profile(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The runtimes of training jobs per inferred tool set and queue segment, with exact quantiles."""
-    holdout = Study(spark, data_dir, settings, KEYWORD_DETAILS).holdout
+    holdout = Study(spark, data, settings, KEYWORD_DETAILS).holdout
     return usage.runtimes_by_tool(holdout.tag(train_rows(holdout.jobs)))
 
 
-def office_hours_runtimes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def office_hours_runtimes(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Runtimes and queue waits by the local time of submission."""
-    study = Study(spark, data_dir, settings, details=["queue_name", "submit_time_gmt", "start_time_gmt"])
+    study = Study(spark, data, settings, details=["queue_name", "submit_time_gmt", "start_time_gmt"])
     jobs = drop_outliers(study.jobs, settings.max_runtime_seconds)
     sited = local_time.with_site(jobs, study.tables.read("user_snapshots"))
     return usage.runtimes_by_office_hours(local_time.with_local_time(sited, study.tables.read("city_zones")))
 
 
-def approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_occupancy(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The busy slots and waiting runs of each cluster and queue, hour by hour, as means and peaks."""
+    return queues.measure_occupancy(Tables(spark, data).read("job_runs"))
+
+
+def approx_runtime_quantiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimated median and tail runtimes per cluster and queue, for setting queue and outlier limits."""
-    return sketches.sketch_runtime_quantiles(Tables(spark, data_dir).read("job_runs"))
+    return sketches.sketch_runtime_quantiles(Tables(spark, data).read("job_runs"))
 
 
-def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_category_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimated distinct users, project strings, commands and jobs per log day and overall."""
-    return sketches.sketch_distinct_counts(Tables(spark, data_dir).read("job_runs"))
+    return sketches.sketch_distinct_counts(Tables(spark, data).read("job_runs"))

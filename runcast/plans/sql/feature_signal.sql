@@ -5,7 +5,8 @@ signals AS (
     SELECT feature, category, log_target, avg(log_target) OVER (PARTITION BY feature, category) AS signal
     FROM model_categories WHERE split = 'train'
     UNION ALL
-    SELECT feature, number::VARCHAR, log_target, number
+    SELECT feature, if(feature IN ('STDEV_runtime', 'moving_average'), round(number, 6), number)::VARCHAR,
+        log_target, number
     FROM (UNPIVOT train ON mem_req, num_slots, STDEV_runtime, moving_average INTO NAME feature VALUE number)
 ),
 features AS (

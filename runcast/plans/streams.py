@@ -17,7 +17,7 @@ from runcast.keywords.tagger import KeywordTagger
 from runcast.plans.study import KEYWORD_DETAILS, Study
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import new_folder
-from runcast.sources.tables import Tables
+from runcast.sources.tables import Inputs, Tables
 from runcast.streaming import aggregates, sinks
 from runcast.streaming.copies import first_deliveries
 from runcast.streaming.estimates import ESTIMATE_COLUMNS, RunEstimator, fit_estimator
@@ -25,42 +25,42 @@ from runcast.streaming.moving_average import MovingAverageTable
 
 
 def stream_resolved_runs(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Eligible runs with their projects, each once, appended to a table as the log arrives."""
-    study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
+    study, folder = Study(spark, data, settings), store or new_folder(spark, "stream")
     eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
     resolved = route_runs(first_deliveries(eligible), _pinned_routes(study, folder), count_keys_in=study.eligible_runs)
     return sinks.append_rows(resolved, folder)
 
 
-def stream_job_runtimes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_job_runtimes(spark: SparkSession, data: Inputs, store: str | None = None) -> DataFrame:
     """Each job's run count, successes and runtime statistics, kept current as runs arrive."""
-    runtimes = aggregates.job_runtimes(Tables(spark, data_dir).stream("job_runs"))
+    runtimes = aggregates.job_runtimes(Tables(spark, data).stream("job_runs"))
     return sinks.upsert_rows(runtimes, JOB_KEY, store or new_folder(spark, "stream"))
 
 
-def stream_submission_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_submission_counts(spark: SparkSession, data: Inputs, store: str | None = None) -> DataFrame:
     """Submitted runs and the slots and memory they ask for, per half hour, cluster and queue."""
-    counts = aggregates.submission_counts(Tables(spark, data_dir).stream("job_runs"))
+    counts = aggregates.submission_counts(Tables(spark, data).stream("job_runs"))
     return sinks.upsert_rows(counts, aggregates.SLOT_KEY, store or new_folder(spark, "stream"))
 
 
 def stream_job_tools(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """The logged tools of each job that has run, kept current as either log arrives."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data)
     jobs = aggregates.job_tools(tables.stream("job_runs"), tables.stream("tool_usage"), settings.runs)
     stored = sinks.upsert_rows(jobs, JOB_KEY, store or new_folder(spark, "stream"))
     return stored.where("n_runs > 0 AND size(tool) > 0")
 
 
 def stream_moving_average(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """The moving-average runtime feature, with earlier days corrected as late runs arrive."""
-    study, folder = Study(spark, data_dir, settings), store or new_folder(spark, "stream")
+    study, folder = Study(spark, data, settings), store or new_folder(spark, "stream")
     eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
     runs = eligible.select(*RUN_IDENTITY, *JOB_KEY, "project_prefix", "start_time")
     routes = _pinned_routes(study, folder)
@@ -70,10 +70,10 @@ def stream_moving_average(
 
 
 def stream_tool_tags(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Each arriving run with the tools that a stored dictionary infers from its command."""
-    study, folder = Study(spark, data_dir, settings, KEYWORD_DETAILS), store or new_folder(spark, "stream")
+    study, folder = Study(spark, data, settings, KEYWORD_DETAILS), store or new_folder(spark, "stream")
     dictionary = sinks.pinned(spark, folder, "keywords", lambda path: study.holdout.tagger.save(path))
     tagger = KeywordTagger.load(spark, dictionary)
     runs = study.tables.stream("job_runs").select("row_sha2", *JOB_KEY, job_text(settings.keywords).alias("text"))
@@ -86,10 +86,10 @@ def stream_tool_tags(
 
 
 def stream_runtime_estimates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: str | None = None
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Each arriving run with the runtime that a stored model predicts from what is known at submission."""
-    tables, folder = Tables(spark, data_dir), store or new_folder(spark, "stream")
+    tables, folder = Tables(spark, data), store or new_folder(spark, "stream")
     runs = tables.read("job_runs")
     saved = sinks.pinned(spark, folder, "model", lambda path: fit_estimator(runs, settings, path))
     estimator = RunEstimator(spark, saved)

@@ -10,16 +10,17 @@ from typing import Any, Self, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from runcast.concurrency import computed_once, run_concurrently
-from runcast.features import aliases, history, projects, table, tools, users
+from runcast.features import aliases, history, new_runs, projects, table, tools, users
 from runcast.features.jobs import collapse_runs
 from runcast.features.runs import RUN_DETAILS, select_eligible
 from runcast.features.split import held_out_rows, latest_start_date, latest_start_dates, split_at, train_rows
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, with_labels
 from runcast.keywords.tagger import KeywordTagger
 from runcast.models.inputs import FEATURES, prepare_features
+from runcast.operators.lookup import lookup
 from runcast.settings import DEFAULTS, Settings
 from runcast.sources.scratch import Scratch, stage
-from runcast.sources.tables import Tables
+from runcast.sources.tables import Inputs, Tables
 
 SPLIT_DETAILS = ("queue_name", "start_time_gmt", "finish_time_gmt")
 KEYWORD_DETAILS = (*SPLIT_DETAILS, "job_cmd", "job_name")
@@ -51,10 +52,10 @@ class Study:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, details: Sequence[str] = RUN_DETAILS
+        self, spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, details: Sequence[str] = RUN_DETAILS
     ) -> None:
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data)
         self.settings = settings
         self.details = details
         self.scratch = Scratch(spark)
@@ -172,6 +173,16 @@ class Study:
         """The cleaned features of every job."""
         return self.clean(self.featured_jobs).select(*table.ALL_FEATURES)
 
+    @computed_once
+    @_in_own_folder
+    def new_runs(self) -> DataFrame:
+        """The runs filed after the log days, with every feature but their tools, and nothing of their own runtime."""
+        runs = stage(new_runs.select_new_runs(self.runs, self.routes, self.settings.runs), "new-runs")
+        known = new_runs.with_known_history(runs, self.tooled_jobs, self.averages(self.tooled_jobs))
+        skills = stage(users.restrict_to_owners(self.profiles, runs).select("user_name", "user_skills"), "skills")
+        staffed = stage(lookup(known, skills, ["user_name"], count_keys_in=runs), "new-runs")
+        return prepare_features(table.fill_defaults(table.with_project_features(staffed, self.project_days(runs))))
+
     def clean(self, jobs: DataFrame) -> DataFrame:
         """Drop the runtime outliers among the given jobs and fill their defaults."""
         return table.fill_defaults(table.drop_outliers(jobs, self.settings.max_runtime_seconds))
@@ -222,19 +233,23 @@ class Holdout:
         """Add the inferred tools to the given jobs."""
         return self.tagger.tag(jobs, self.text)
 
+    @computed_once
+    def untagged(self) -> DataFrame:
+        """Both sets with every column that a model may read, except the inferred tools."""
+        return prepare_features(split_at(self.study.clean(self.study.featured_jobs), self.split_date))
+
     @computed_once
     @_in_own_folder
     def prepared(self) -> DataFrame:
-        """Both sets with every column that a model may read. Features and dictionary are built side by side."""
-        study = self.study
-        featured, _ = run_concurrently(study.spark, lambda: study.featured_jobs, lambda: self.tagger)
-        return prepare_features(self.tag(split_at(study.clean(featured), self.split_date)))
+        """`untagged` with the inferred tools. Features and dictionary are built side by side."""
+        untagged, _ = run_concurrently(self.study.spark, lambda: self.untagged, lambda: self.tagger)
+        return self.tag(untagged)
 
     @computed_once
     @_in_own_folder
     def model_rows(self) -> DataFrame:
         """`prepared`, cut down to what fitting and scoring need. Staged."""
-        extras = ("prior_average", "start_time_gmt", "finish_time_gmt")
+        extras = ("prior_average", "submit_time_gmt", "start_time_gmt", "finish_time_gmt")
         return stage(self.prepared.select(*MODEL_INPUT, *extras), "model-rows")
 
     @property

@@ -11,6 +11,9 @@ from runcast.features.split import TEST, TRAIN
 from runcast.models.inputs import Features
 from runcast.operators.frames import long_form, with_every_value
 
+# Values of these features count as one if they agree to six decimal places.
+_COMPUTED = ("STDEV_runtime", "moving_average")
+
 
 def measure_coverage(featured_jobs: DataFrame, max_seconds: int) -> DataFrame:
     """Per start date and cluster: the jobs that found each kind of feature, and those that count as outliers."""
@@ -64,13 +67,15 @@ def measure_signal(train: DataFrame, features: Features) -> DataFrame:
     ).first()
 
     def summarise(kind: str, names: Sequence[str], explained_squares: Column) -> DataFrame:
-        share = F.try_divide(F.when(F.count("*") > 1, explained_squares).otherwise(0.0), F.lit(overall.squares))
+        computed = [F.when(F.col("feature") == name, F.round("value", 6)) for name in names if name in _COMPUTED]
+        n_values = F.count_distinct(F.coalesce(*computed, "value"))
+        share = F.try_divide(F.when(n_values > 1, explained_squares).otherwise(0.0), F.lit(overall.squares))
         summary = (
             long_form(train, ["log_target"], names)
             .groupBy("feature", "value")
             .agg(F.count("*").alias("n"), F.sum(label - F.lit(overall.log_target)).alias("excess"))
             .groupBy("feature")
-            .agg(F.count("*").alias("n_values"), _at_most_one(share).alias("explained"))
+            .agg(n_values.alias("n_values"), _at_most_one(share).alias("explained"))
         )
         complete = with_every_value(summary, "feature", names, ["n_values"])
         return complete.select("feature", F.lit(kind).alias("kind"), "n_values", "explained")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +16,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     filesystem, location = hadoop_path(spark, path)
@@ -46,3 +54,13 @@ def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = hadoop_path(spark, path)
     with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file; fails if it exists."""
+    write_text(spark, path, json.dumps(value))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_text(spark, path))

@@ -1,7 +1,8 @@
-"""The input tables of one data folder, at rest or as streams."""
+"""The input tables, from files or from the session's catalog, at rest or as streams."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,31 @@ from runcast.sources.schemas import SCHEMAS, check_schema
 
 BATCH_BYTES_PER_CORE = 128 << 20
 
+# A folder that holds each table as ``<name>.parquet``, or each table's own path or name in the catalog.
+Inputs = str | Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``: one file, or a folder that may be partitioned."""
+    """Reads the tables of some `Inputs`. A location with a slash is a Parquet file or folder, any other a name."""
 
     spark: SparkSession
-    data_dir: str
+    inputs: Inputs
 
-    def path(self, name: str) -> str:
-        """Where a table is stored."""
-        return f"{self.data_dir}/{name}.parquet"
+    def location(self, name: str) -> str:
+        """Where a table is."""
+        return f"{self.inputs}/{name}.parquet" if isinstance(self.inputs, str) else self.inputs[name]
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. No file is opened until it is used."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A table with its declared schema. No file is opened until it is used; a catalog table is checked at once."""
+        if self._in_catalog(name):
+            return self._declared(name, self.spark.table(self.location(name)))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def read_checked(self, name: str) -> DataFrame:
-        """Like `read`, but first compares the stored schema with the declared one."""
-        check_schema(name, self.spark.read.parquet(self.path(name)).schema)
+        """Like `read`, but also compares the schema of files with the declared one."""
+        if not self._in_catalog(name):
+            check_schema(name, self.spark.read.parquet(self.location(name)).schema)
         return self.read(name)
 
     def stream(self, name: str) -> DataFrame:
@@ -38,5 +45,15 @@ class Tables:
         A backlog is taken in micro-batches of about one task per core.
         """
         batch_bytes = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(stream_source(self.spark, self.path(name)))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        if self._in_catalog(name):
+            return self._declared(name, reader.table(self.location(name)))
+        return reader.schema(SCHEMAS[name]).parquet(stream_source(self.spark, self.location(name)))
+
+    def _in_catalog(self, name: str) -> bool:
+        return "/" not in self.location(name)
+
+    @staticmethod
+    def _declared(name: str, table: DataFrame) -> DataFrame:
+        check_schema(name, table.schema)
+        return table.select(*SCHEMAS[name].names)

@@ -208,6 +208,30 @@ def stream_runtime_estimates(result, data):
     assert rms(np.log1p(predicted) - labels[~earlier]) <= 0.6 * rms(labels[earlier].mean() - labels[~earlier])
 
 
+def new_run_scoring(result, data):
+    expected, result = (rows.set_index("row_sha2").sort_index() for rows in (stated("new_run_features", data), result))
+    pd.testing.assert_frame_equal(result.drop(columns="predicted_runtime"), expected.drop(columns="job_exit_status"))
+    assert result.groupby(list(FEATURES.names)).predicted_runtime.nunique().max() == 1
+    done = result[(expected.job_exit_status == "DONE") & (expected.job_run_time >= 0)]
+    labels = np.log1p(done.job_run_time)
+    assert rms(np.log(done.predicted_runtime) - labels) <= 0.45 * rms(splits(data)[0].log_target.mean() - labels)
+
+
+def schedule_replay(result, data):
+    submitted = stated("feature_table", data).set_index("row_sha2").submit_time_gmt
+    jobs = splits(data)[1].assign(submitted=submitted, hour=submitted.dt.floor("h")).reset_index()
+    group = ["cluster_name", "segment"]
+    result = result.set_index(group).sort_index()
+    assert result.n_jobs.equals(jobs.groupby(group).size())
+    assert result.n_batches.equals(jobs.groupby(group).hour.nunique(dropna=False))
+    for column, first_by in (("fifo_wait", []), ("best_wait", ["target_runtime"])):
+        served = jobs.sort_values([*first_by, "submitted", "row_sha2"])
+        served["wait"] = served.groupby([*group, "hour"], dropna=False).target_runtime.cumsum() - served.target_runtime
+        assert np.allclose(result[column], served.groupby(group).wait.mean())
+    totals = result[["predicted_wait", "fifo_wait"]].mul(result.n_jobs, axis=0).groupby("segment").sum()
+    assert (totals.predicted_wait <= 0.9 * totals.fifo_wait).all()
+
+
 CHECKS = {
     check.__name__: check
     for check in (
@@ -226,6 +250,8 @@ CHECKS = {
         rolling_backtest,
         feature_group_ablation,
         tree_tuning,
+        new_run_scoring,
+        schedule_replay,
         stream_runtime_estimates,
     )
 }

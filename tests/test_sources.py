@@ -8,11 +8,13 @@ from types import SimpleNamespace
 import pytest
 
 from runcast import Study
-from runcast.plans import jobs, reports, streams
+from runcast.plans import features, jobs, reports, streams
+from runcast.sources.databases import named_tables
 from runcast.sources.schemas import SchemaMismatch
 from runcast.sources.scratch import checkpoint, new_folder, scratch_scope, stage
 from runcast.sources.tables import Tables
 from tests.building import frame, run, tuples, write_tables
+from tests.comparing import assert_as_stated
 
 
 @pytest.mark.parametrize(
@@ -39,6 +41,29 @@ def test_a_log_partitioned_by_day_is_pruned_and_can_be_streamed(spark, tmp_path)
     assert len(jobs.eligible_runs(spark, str(tmp_path)).collect()) == 2
 
 
+def test_catalog_tables_give_the_same_features_and_their_files_stay(spark, small_data):
+    with named_tables(spark, small_data) as names:
+        assert len({name.split(".")[0] for name in names.values()}) == 3
+        table = features.feature_table(spark, names)
+    assert not spark.catalog.tableExists(names["job_runs"])
+    assert_as_stated(table, "feature_table", small_data)
+
+
+def test_a_catalog_table_is_checked_pruned_and_can_be_streamed(spark, tmp_path):
+    data = write_tables(tmp_path / "split")
+    flat = Tables(spark, write_tables(tmp_path / "flat", job_runs=[run(day) for day in (1, 4, 5)])).read("job_runs")
+    flat.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{data}/job_runs.parquet")
+    with named_tables(spark, data) as names:
+        assert streams.stream_job_runtimes(spark, names).count() == 3
+        # A file made up to be unreadable, in a day that must not be opened.
+        Path(data, "job_runs.parquet/year=2024/month=1/day=5/broken.parquet").write_text("not Parquet")
+        spark.catalog.refreshTable(names["job_runs"])
+        assert len(jobs.eligible_runs(spark, names).collect()) == 2
+        with pytest.raises(SchemaMismatch, match="job_runs.row_sha2 is missing"):
+            jobs.eligible_runs(spark, {"job_runs": names["projects"]})
+    assert len(list(Path(data).rglob("part-*.parquet"))) == 12
+
+
 def test_staged_tables_go_to_the_configured_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
     session = spark.newSession()
     session._jconf.setConfString("spark.checkpoint.dir", str(tmp_path))
