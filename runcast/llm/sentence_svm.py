@@ -27,7 +27,7 @@ _SENTENCES_MAPPED_AT_ONCE = 200
 _MAX_NEWTON_STEPS = 100
 # A word is half suspect if chance would put it in toxic texts only with a probability of e to minus this.
 _DOUBT = 6
-_PLAINLY_TOXIC = 0.6
+_SUSPECT, _PLAINLY_TOXIC = 0.3, 0.6
 _STEM_LENGTHS, _STEM_TRUST = (5, 7), 0.8
 _SENTENCES_PER_WORD = 8
 # Under this power, one suspect word outweighs a whole sentence of ordinary ones.
@@ -52,7 +52,7 @@ class SvmSettings:
 class SentenceSvm:
     """A fitted machine. A sentence's margin is ``bias`` plus the ``weights`` times its kernel with the ``landmarks``.
 
-    A text's log-odds of being toxic are ``slope`` times the largest margin of its sentences, plus ``intercept``.
+    A text's log-odds of being toxic are ``intercept`` plus ``slope`` times the ``tanh`` of its largest margin.
     """
 
     kernel: SubsequenceKernel
@@ -71,7 +71,7 @@ class SentenceSvm:
         vocabulary, rng = sentences.vocabulary, np.random.default_rng(0)
         suspicion, in_clean = _suspicion(sentences, toxic)
         word_scores = suspicion**_SUSPICION_POWER
-        landmarks = _choose_landmarks(vocabulary, word_scores, in_clean, settings)
+        landmarks = _choose_landmarks(vocabulary, suspicion, in_clean, settings)
         index = LandmarkIndex(settings.kernel, landmarks)
         projection = _inverse_root(index.matrix(landmarks))
 
@@ -81,14 +81,14 @@ class SentenceSvm:
             worst = _worst_sentences(sentences, word_scores)
             clean = np.union1d(clean, worst[~toxic])
             insults = sentences.words_of(np.union1d(telling, worst[toxic]))
-            insults = [own[np.argsort(-suspicion[own], kind="stable")] for own in insults]
             examples = [[vocabulary[word] for word in own] for own in (*sentences.words_of(clean), *insults)]
-            examples += [[_disguise(first, rng), *rest] for first, *rest in examples[len(clean) :]]
+            culprits = (own[suspicion[own].argmax()] for own in insults)
+            examples += [[_disguise(vocabulary[word], rng)] for word in culprits if suspicion[word] > _PLAINLY_TOXIC]
             signs = np.where(np.arange(len(examples)) < len(clean), -1, 1)
             solution = _solve_svm(_embed(examples, index, projection), signs, settings.cost)
             weights, bias = projection @ solution[:-1], float(solution[-1])
             word_scores = index.weighted_sums(vocabulary, weights)
-        margins = sentences.peaks(sentences.totals(word_scores)) + bias
+        margins = _squashed_margins(sentences, word_scores, bias)
         return cls(settings.kernel, landmarks, weights.tolist(), bias, *_calibrate(margins, toxic))
 
     def to_json(self) -> str:
@@ -122,7 +122,12 @@ class TextScorer:
         new = [word for word in sentences.vocabulary if word not in known]
         known.update(zip(new, self._index.weighted_sums(new, np.asarray(self._model.weights)).tolist()))
         word_scores = np.fromiter(map(known.__getitem__, sentences.vocabulary), float)
-        return sentences.peaks(sentences.totals(word_scores)) + self._model.bias
+        return _squashed_margins(sentences, word_scores, self._model.bias)
+
+
+def _squashed_margins(sentences: Sentences, word_scores: np.ndarray, bias: float) -> np.ndarray:
+    """The ``tanh`` of each text's largest margin. Unsquashed, blatant texts would raise the bar for disguised ones."""
+    return np.tanh(sentences.peaks(sentences.totals(word_scores)) + bias)
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,11 +164,11 @@ def _choose_landmarks(
 ) -> list[str]:
     """The most suspect words, and for a third of the places the clean words most easily mistaken for them."""
     ranked = np.argsort(-suspicion, kind="stable")
-    suspects, others = np.split(ranked, [settings.landmarks * 2 // 3])
+    suspects, others = np.split(ranked, [min(settings.landmarks * 2 // 3, (suspicion > _SUSPECT).sum())])
     others = others[in_clean[others] > 1]
     index = LandmarkIndex(settings.kernel, [vocabulary[word] for word in suspects])
-    likeness = index.weighted_sums([vocabulary[word] for word in others], suspicion[suspects])
-    lookalikes = others[np.argsort(-likeness * np.sqrt(in_clean[others]), kind="stable")]
+    likeness = index.weighted_sums([vocabulary[word] for word in others], suspicion[suspects] ** _SUSPICION_POWER)
+    lookalikes = others[np.argsort(-likeness * np.sqrt(in_clean[others]), kind="stable")[: np.count_nonzero(likeness)]]
     return [vocabulary[word] for word in np.concatenate([suspects, lookalikes])[: settings.landmarks]]
 
 
