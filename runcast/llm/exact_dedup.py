@@ -80,11 +80,12 @@ def _keeper_and_size() -> list[Column]:
 
 
 def _located(files: DataFrame) -> DataFrame:
+    metadata = files.metadataColumn("_metadata")
     # Listings write the same path as file:/a or file:///a.
-    file = F.regexp_replace(F.col("_metadata.file_path"), "^([^/]*:)///", "$1/")
+    file = F.regexp_replace(metadata["file_path"], "^([^/]*:)///", "$1/")
     return files.select(
         file.alias("file"),
-        F.col("_metadata.row_index").alias("position"),
+        metadata["row_index"].alias("position"),
         F.col("doc_id").cast("long").alias("doc_id"),
         whole_text().alias("text"),
     )

@@ -13,7 +13,7 @@ from tests.building import frame
 
 Rows = list[tuple[int | None, str | None]]
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("doc", "tag", "row", "node", "score", "removed", "shortened", "stays", "n_items", "file", "a.b")
+CLASHING_NAMES = ("doc", "tag", "row", "node", "removed", "shortened", "stays", "n_items", "file", "_metadata", "a.b")
 
 
 def prose(seed: int, n_words: int) -> str:
