@@ -27,7 +27,7 @@ from runcast.sources.scratch import stage
 
 
 def unified_pipeline(settings: Settings) -> Pipeline:
-    """From untagged jobs to ``predicted_runtime``: the keyword dictionary, binary codes, and one tree on log runtimes."""
+    """From untagged jobs to ``predicted_runtime``: the keyword dictionary, binary codes and the unified tree."""
     return Pipeline(
         stages=[
             ToolTagging(settings.keywords),

@@ -22,7 +22,10 @@ def test_stages_combine_and_are_saved_as_one_model(spark, tmp_path, learner):
     kinds = [("run deck", ["sim"], 10.0), ("run rules", ["lint"], 500.0)]
     columns = "row_sha2 string, job_cmd string, tool array<string>, target_runtime double"
     train = frame(spark, [(str(n), *kinds[n % 2]) for n in range(100)], columns)
-    later = {"stock": [BinaryCoding(FEATURES), DecisionTreeRegressor(**STOCK_TREE)], "own": [RuntimeRegressor(OWN_TREE)]}
+    later = {
+        "stock": [BinaryCoding(FEATURES), DecisionTreeRegressor(**STOCK_TREE)],
+        "own": [RuntimeRegressor(OWN_TREE)],
+    }
     Pipeline(stages=[ToolTagging(KeywordRules(min_jobs=1)), *later[learner]]).fit(train).save(str(tmp_path / "model"))
 
     new = frame(spark, [("a", "my deck"), ("b", "rules 2")], "row_sha2 string, job_cmd string")
