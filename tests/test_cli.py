@@ -29,7 +29,7 @@ def test_a_load_keeps_its_table_in_the_store(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", job_runs=[run(job_description="nightly~1")])
     main(["run", "job_table_upsert", "--data", data, "--store", str(tmp_path / "store")])
     assert "nightly~1" in capsys.readouterr().out
-    assert (tmp_path / "store/job_table").is_dir()
+    assert (tmp_path / "store/job_days").is_dir()
 
 
 def test_an_option_that_a_query_does_not_take_is_refused(capsys):
