@@ -16,7 +16,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcast.models.trees import split_gains, weighted_sum
+from runcast.models.trees import predict_sum, split_gains, weighted_sum
 from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
 from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import cached, checkpoint
@@ -141,7 +141,7 @@ def _subtract(rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], wei
     used = np.flatnonzero(weights)
     if not len(used):
         return rows
-    scored = weighted_sum([trees[place] for place in used], weights[used]).transform(rows)
+    scored = predict_sum(rows, [trees[place] for place in used], weights[used])
     return scored.selectExpr("features", "label - prediction AS label")
 
 

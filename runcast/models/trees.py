@@ -1,4 +1,4 @@
-"""Two things that MLlib's trees can do in the JVM, but that its Python classes do not offer."""
+"""What MLlib's trees can do in the JVM, but its Python classes do not offer."""
 
 from __future__ import annotations
 
@@ -6,19 +6,20 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.sql import DataFrame
 
 
 def weighted_sum(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
     """One model that predicts the weighted sum of some trees, so that they take one column and one folder."""
-    gateway = SparkContext._gateway
-    classes = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(classes.DecisionTreeRegressionModel, len(trees))
-    shares = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, (tree, weight) in enumerate(zip(trees, weights)):
-        members[place], shares[place] = tree._java_obj, float(weight)
-    return GBTRegressionModel(classes.GBTRegressionModel(f"trees_{uuid4().hex[:12]}", members, shares))
+    return GBTRegressionModel(_jvm_sum(trees, weights))
+
+
+def predict_sum(rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> DataFrame:
+    """Add the ``prediction`` of `weighted_sum`, without the cost of wrapping that model for Python."""
+    return DataFrame(_jvm_sum(trees, weights).transform(rows._jdf), rows.sparkSession)
 
 
 def split_gains(tree: DecisionTreeRegressionModel, n_inputs: int) -> np.ndarray:
@@ -38,3 +39,12 @@ def split_gains(tree: DecisionTreeRegressionModel, n_inputs: int) -> np.ndarray:
         to_left = np.clip((mean - right_mean) / (left_mean - right_mean), 0, 1) if left_mean != right_mean else 0.5
         pending += [(left, share * to_left), (right, share * (1 - to_left))]
     return gains
+
+
+def _jvm_sum(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> JavaObject:
+    gateway, package = SparkContext._gateway, "org.apache.spark.ml.regression"
+    members = gateway.new_array(getattr(gateway.jvm, f"{package}.DecisionTreeRegressionModel"), len(trees))
+    shares = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights)):
+        members[place], shares[place] = tree._java_obj, float(weight)
+    return getattr(gateway.jvm, f"{package}.GBTRegressionModel")(f"trees_{uuid4().hex[:12]}", members, shares)

@@ -89,19 +89,18 @@ class VectorLayout:
             spread = cut.transform(spread)
         assembler = VectorAssembler(inputCols=[buckets.get(name, name) for name in values], outputCol="features")
         vectors = assembler.transform(spread).drop(*values, *buckets.values())
-        if self.encoder.gives_binary_inputs:
-            return vectors.withMetadata("features", self._binary_attributes())
-        return vectors
+        return vectors.withMetadata("features", self._attributes())
 
     @property
     def _continuous(self) -> dict[str, str]:
         binary = self.features.categorical if self.encoder.gives_binary_inputs else ()
         return {name: sql for name, sql in self.inputs if name not in binary}
 
-    def _binary_attributes(self) -> dict:
-        """Metadata that marks the digits as binary, which spares MLlib the search for their thresholds."""
-        digits = [{"idx": place} for place, (name, _) in enumerate(self.inputs) if name in self.features.categorical]
-        return {"ml_attr": {"attrs": {"binary": digits}, "num_attrs": len(self.inputs)}}
+    def _attributes(self) -> dict:
+        """Metadata that marks digits as binary and buckets as numbers; MLlib would take them for unordered classes."""
+        continuous = self._continuous
+        digits = [{"idx": place} for place, (name, _) in enumerate(self.inputs) if name not in continuous]
+        return {"ml_attr": {"attrs": {"binary": digits}, "num_attrs": len(self.inputs)}} if digits else {}
 
 
 def training_set(vectors: DataFrame, tasks: int = 0) -> TrainingSet:
@@ -119,4 +118,4 @@ def training_set(vectors: DataFrame, tasks: int = 0) -> TrainingSet:
 
 def _task_count(rows: int) -> int:
     """Every task adds a histogram to each tree level, so tasks grow as the root of the rows until they are full."""
-    return max(1, math.isqrt(rows // 4000), math.ceil(rows / MAX_ROWS_PER_TASK))
+    return max(1, math.isqrt(rows // 2000), math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -158,6 +158,14 @@ def test_bucket_edges_lie_at_exact_quantiles_and_around_common_values(spark):
     assert edges["flat"] == []
 
 
+def test_a_stump_splits_buckets_at_a_threshold_and_not_into_any_two_sets(spark):
+    rows = jobs(spark, [("a", 0.0, 0.0), ("a", 1.0, 90.0), ("a", 2.0, 10.0)])
+    stump = TreeSettings(max_depth=1, min_leaf_rows=1)
+    spec = ModelSpec(None, OrderedTargetEncoder, stump, Target.SECONDS, Features(("kind",), ("size",)))
+    constant = rows.withColumn("log_target", rows.size * 0)
+    assert predictions(RuntimeModel.fit(spec, constant), rows) == pytest.approx([0, 50, 50])
+
+
 def test_a_tenth_of_the_trees_is_dropped():
     assert np.concatenate(learners.dropout_plan(DropoutSettings())).mean() == pytest.approx(0.1, abs=0.015)
 

@@ -15,7 +15,7 @@ LEARNED = [
     *("r2", "rmse", "mae", "log_rmse", "train_log_rmse", "test_log_rmse"),
 ]
 
-# The number of rows when the log has one job in each segment, all on one day, and one unfinished run after it.
+# The number of rows when the log has one job in each segment, all on one day.
 ROWS_WITHOUT_TRAINING = {
     "model_report": 4,
     "pooled_model_comparison": 8,
@@ -24,8 +24,7 @@ ROWS_WITHOUT_TRAINING = {
     "feature_group_ablation": 6,
     "tree_tuning": 9,
     "rolling_backtest": 1,
-    "new_run_scoring": 1,
-    "stream_runtime_estimates": 4,
+    "new_run_scoring": 0,
     "batch_queue_model": 1,
     "medium_queue_model": 1,
     "short_queue_model": 1,
@@ -38,12 +37,11 @@ pytestmark = pytest.mark.slow
 def results(request, spark, sample_data, odd_data, tmp_path_factory):
     """The results of the selected cases. They are computed several at a time, which saves minutes."""
     one_day = [run(queue_name=queue) for queue in ("shortq", "mediumq", "batchq")]
-    later = run(5, job_exit_status=None)
     inputs = {
         test_held_out_accuracy.__name__: (sample_data, Settings()),
         test_dropout_is_accurate_on_odd_tables.__name__: (odd_data, Settings()),
         test_nothing_is_predicted_without_training_jobs.__name__: (
-            write_tables(tmp_path_factory.mktemp("one-day"), job_runs=[*one_day, later]),
+            write_tables(tmp_path_factory.mktemp("one-day"), job_runs=one_day),
             FEW_TREES,
         ),
     }

@@ -9,8 +9,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from runcast.models.inputs import Features, Target
 from runcast.models.runtime_model import unified_spec
 from runcast.models.stages import BinaryCoding, RuntimeRegressor, ToolTagging
+from runcast.plans.models import new_run_scoring
 from runcast.settings import KeywordRules, Settings
-from tests.building import frame, tuples
+from tests.building import frame, run, tuples, write_tables
 
 FEATURES = Features(("tool_extracted",), ())
 STOCK_TREE = {"labelCol": "target_runtime", "predictionCol": "predicted_runtime"}
@@ -31,3 +32,8 @@ def test_stages_combine_and_are_saved_as_one_model(spark, tmp_path, learner):
     new = frame(spark, [("a", "my deck"), ("b", "rules 2")], "row_sha2 string, job_cmd string")
     scored = PipelineModel.load(str(tmp_path / "model")).transform(new)
     assert tuples(scored, "row_sha2", "tool_extracted", "predicted_runtime") == [("a", "sim", 10), ("b", "lint", 500)]
+
+
+def test_a_new_run_gets_features_but_no_prediction_without_training_jobs(spark, tmp_path):
+    data = write_tables(tmp_path, job_runs=[run(1, 30), run(5, job_exit_status=None)])
+    assert tuples(new_run_scoring(spark, data), "moving_average", "predicted_runtime") == [(30, None)]
