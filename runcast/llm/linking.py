@@ -17,12 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runcast.llm.corpus import Sieve, staged
-from runcast.llm.prefix_filter import possible_links
-from runcast.llm.union_find import compress, find, union
+from runcast.llm.corpus import staged
+from runcast.llm.prefix_filter import plausible_pairs, possible_links
+from runcast.llm.union_find import compress, union
 from runcast.operators.lookup import lookup
+from runcast.operators.sieve import Sieve
 from runcast.sources.scratch import stage
 
+_SLICE_MEMBERS = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -37,7 +40,6 @@ class Similarity:
     small_bucket: int
 
 
-@staged
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """Those rows ``(node, bucket)`` whose bucket has further members, with its ``size``. ``bands`` is read twice."""
     sizes = stage(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
@@ -55,32 +57,43 @@ def similarity_forest(members: DataFrame, texts: DataFrame, similarity: Similari
     forest = compress(tried.where("linked").selectExpr("a AS node", "b AS root"))
     unsettled = _in_mixed_buckets(members, forest)
 
-    crowd = unsettled.where(F.col("size") > similarity.small_bucket).select("node", "root").distinct()
-    crowd = stage(crowd.join(texts.hint("merge"), "node"), "crowd")
-    pairs = _small_bucket_pairs(unsettled, similarity.small_bucket)
-    if not crowd.isEmpty():
-        sets = crowd.select("node", "root", similarity.shingle_set(F.col("text")).alias("set"))
-        pairs = pairs.unionByName(possible_links(sets, similarity.percent))
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        own = nodes.distinct().join(texts.hint("merge"), "node")
+        return own.select(*nodes.columns, similarity.shingle_set(F.col("text")).alias("set"))
+
     refuted = tried.where("NOT linked").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    links = _verify(pairs.distinct().join(refuted, ["a", "b"], "anti"), texts, similarity).where("linked")
+    mates = _small_bucket_pairs(unsettled, similarity.small_bucket).distinct().join(refuted, ["a", "b"], "anti")
+    mates = stage(mates, "mates")
+    pairs = plausible_pairs(mates, sets_of(mates.selectExpr("explode(array(a, b)) AS node")), similarity.percent)
+    crowd = unsettled.where(F.col("size") > similarity.small_bucket).select("node", "root")
+    if not crowd.isEmpty():
+        pairs = pairs.unionByName(possible_links(sets_of(crowd), similarity.percent))
+    links = _verify(pairs, texts, similarity).where("linked")
     return union(forest, links.selectExpr("root_a AS a", "root_b AS b"))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """For each text ``a``, the pivot ``b`` of most of its buckets. Pivots are more central, so there is no circle."""
     centrality = F.sum("size").over(Window.partitionBy("node"))
-    ranked = members.select("bucket", F.struct(centrality, "node").alias("rank"))
-    pivots = stage(ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("b")), "pivots")
-    offers = lookup(members.selectExpr("bucket", "node AS a"), pivots, ["bucket"], spread_by="a").where("a != b")
+    ranked = members.select("bucket", "size", F.struct(centrality, "node").alias("rank"))
+    pivots = ranked.groupBy("bucket", "size").agg(F.max("rank")["node"].alias("b"))
+    offers = _join_by_slice(members, pivots).selectExpr("node AS a", "b").where("a != b").repartition("a")
     return offers.groupBy("a", "b").count().groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
 
 
 @staged
 def _in_mixed_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
     """The members, with their ``root``, of the buckets that hold more than one component."""
-    rooted = stage(find(members, forest, "node", "root", spread_by="bucket"), "rooted")
-    mixed = rooted.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    return lookup(rooted, stage(mixed.select("bucket"), "mixed"), ["bucket"], how="semi", spread_by="node")
+    rooted = members.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    buckets = rooted.groupBy("bucket", "size").agg((F.min("root") != F.max("root")).alias("mixed"))
+    return _join_by_slice(rooted, buckets.where("mixed").drop("mixed"))
+
+
+def _join_by_slice(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join one row per bucket to the members, with a large bucket's members spread over several tasks."""
+    sliced = members.withColumn("slice", F.expr(f"pmod(xxhash64(node), size div {_SLICE_MEMBERS} + 1)"))
+    copied = buckets.withColumn("slice", F.expr(f"explode(sequence(0, size div {_SLICE_MEMBERS}))"))
+    return sliced.join(copied.hint("merge"), ["bucket", "size", "slice"]).drop("slice")
 
 
 def _small_bucket_pairs(members: DataFrame, small_bucket: int) -> DataFrame:
@@ -98,7 +111,6 @@ def _small_bucket_pairs(members: DataFrame, small_bucket: int) -> DataFrame:
     )
 
 
-@staged
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add to pairs ``(a, b)`` whether their whole sets are ``linked``."""
     rows = pairs = stage(pairs, "pairs")
@@ -111,5 +123,5 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         "bigint(size(set_a)) + size(set_b) AS total",
         "bigint(size(array_union(set_a, set_b))) AS united",
     )
-    measured = stage(sizes, "sizes")
-    return measured.selectExpr(*pairs.columns, f"100 * (total - united) >= {similarity.percent} * united AS linked")
+    linked = f"100 * (total - united) >= {similarity.percent} * united AS linked"
+    return stage(sizes, "sizes").selectExpr(*pairs.columns, linked)

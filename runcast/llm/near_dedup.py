@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runcast.llm.arrays import GOLDEN, list_array, mix, offsets_of, text_ranges, text_slices
-from runcast.llm.corpus import DOC_KEY, Sieve, keyed, session_options, staged, with_findings, with_texts
+from runcast.llm.corpus import DOC_KEY, keyed, session_options, staged, with_findings, with_texts
 from runcast.llm.linking import Similarity, shared_buckets, similarity_forest
 from runcast.llm.shingles import hash_words, shingle_sets
 from runcast.llm.union_find import find
 from runcast.operators.lookup import lookup
+from runcast.operators.sieve import Sieve
 from runcast.sources.scratch import stage
 
 # Each permutation multiplies, folds the high half into the low one, and multiplies again. Odd factors are invertible.
@@ -106,7 +107,7 @@ def _components(docs: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     nodes = sketches.where("n_shingles > 0").groupBy("node").agg(first, F.first("buckets").alias("buckets"))
     nodes = stage(nodes, "nodes")
 
-    members = shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
+    members = staged(shared_buckets)(nodes.select("node", F.explode("buckets").alias("bucket")))
     wanted = nodes.select("node", "first.doc", "first.tag").join(members.select("node").distinct(), "node")
     member_texts = with_texts(stage(wanted, "wanted"), texts).dropDuplicates(list(DOC_KEY)).select("node", "text")
     similarity = Similarity(partial(_shingle_set, minhash=minhash), minhash.percent, minhash.small_bucket)

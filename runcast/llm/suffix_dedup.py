@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runcast.llm import arrays
-from runcast.llm.corpus import DOC_KEY, Sieve, keyed, staged, with_texts
+from runcast.llm.corpus import DOC_KEY, keyed, staged, with_texts
 from runcast.llm.spans import cut_ranges, ranges_per_document
 from runcast.llm.suffix_sort import PERIOD, SuffixSorter
 from runcast.operators.lookup import lookup
+from runcast.operators.sieve import Sieve
 from runcast.sources.scratch import stage
 
 _MAX_SEGMENT_SUFFIXES = 1024
@@ -100,7 +101,7 @@ def _places_in_shared_buckets(texts: DataFrame, plan: _Pass) -> DataFrame:
 
 @staged
 def _distinct_segments(places: DataFrame, texts: DataFrame, plan: _Pass) -> DataFrame:
-    """Each different segment once, with its bytes as ``text``, its ``copies``, and whether its bucket is ``crowded``."""
+    """Each different segment once: its bytes as ``text``, its ``copies``, and whether its bucket is ``crowded``."""
     distinct = places.groupBy("bucket", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*plan.keys, "offset", "size")).alias("first")
     )
