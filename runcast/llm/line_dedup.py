@@ -3,9 +3,10 @@
 Lines are sketched by MinHash over character shingles and banded. Candidates are verified by their exact Jaccard
 similarity and united into components, and the first line of each component stays.
 
-A signature is filled as in Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017: each shingle is thrown
-at one coordinate, which keeps the smallest hash, so the cost does not grow with the signature's length. A short
-line throws its shingles in several volleys, of which the later ones count only where the earlier ones left a gap.
+A signature is filled as in Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017. In each of a series of
+volleys every shingle is thrown at one coordinate, which keeps the smallest hash of the earliest volley that hit it.
+Only the first few throws per coordinate can matter, so the others are not made: a short line needs several volleys,
+and a long one only the smallest hashes of the first.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runcast.llm.corpus import DOC_KEY, Sieve, keyed, session_options, staged, with_findings
+from runcast.llm.corpus import DOC_KEY, keyed, session_options, staged, with_findings
 from runcast.llm.linking import Similarity, shared_buckets, similarity_forest
 from runcast.llm.union_find import find
 from runcast.operators.lookup import lookup
+from runcast.operators.sieve import Sieve
 from runcast.sources.scratch import stage
 
 # In UTF-32 a character has this many bytes, so a shingle is cut out without counting from the start of its line.
 _CHAR = 4
-# A line makes at least this many throws per coordinate, which leaves about one coordinate in 55 empty.
+# A line makes this many different throws per coordinate, which leaves about one coordinate in 55 empty.
 _THROWS_PER_COORDINATE = 4
+_VALUE_BITS = 48
+_BLANKS = " \t\r"
 _PLACE = (*DOC_KEY, "number")
 # A task fills the bands of many thousand lines, which is more than the aggregation's fast map holds by default.
 _LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
@@ -47,20 +51,18 @@ class FuzzyLines:
     def buckets(self, lines: DataFrame) -> DataFrame:
         """Rows ``(node, bucket)``, one for each band of each of the distinct lines ``(node, text)``."""
         coordinates, width = self.bands * self.band_rows, self.shingle_chars * _CHAR
-        wide = lines.selectExpr(
-            "node", "encode(text, 'UTF-32') AS wide", f"greatest(length(text) - {self.shingle_chars - 1}, 1) AS n"
-        )
-        last_volley = f"int({_THROWS_PER_COORDINATE * coordinates - 1} div n)"
+        volleys = f"{_THROWS_PER_COORDINATE * coordinates} * repeats / n"
+        value = f"shiftleft(bigint(volley), {_VALUE_BITS}) | shiftrightunsigned(hash, {64 - _VALUE_BITS})"
         throws = (
-            wide.selectExpr("*", f"explode(sequence(0, {last_volley})) AS volley")
-            .selectExpr("node", "wide", "volley", f"explode(sequence(1, n * {_CHAR}, {_CHAR})) AS at")
-            .selectExpr("node", "volley", f"xxhash64(volley, substring(wide, at, {width})) AS hash")
-            .selectExpr(
-                "node",
-                f"(hash & 65535) % {self.bands} AS band",
-                f"(shiftright(hash, 16) & 65535) % {self.band_rows} AS row",
-                "shiftleft(bigint(volley), 48) | shiftrightunsigned(hash, 16) AS value",
-            )
+            self._measured(lines)
+            .selectExpr("node", "n", "encode(text, 'UTF-32') AS wide", f"bigint({volleys} * {2**_VALUE_BITS}) AS bound")
+            .selectExpr("*", f"explode(sequence(0, int(shiftright(bound, {_VALUE_BITS})))) AS volley")
+            .selectExpr("node", "bound", "wide", "volley", f"explode(sequence(1, n * {_CHAR}, {_CHAR})) AS at")
+            .selectExpr("node", "bound", "volley", f"xxhash64(volley, substring(wide, at, {width})) AS hash")
+            .selectExpr("node", "bound", "hash", f"{value} AS value")
+            # A plain filter would be moved below the hashing, which would then be done twice.
+            .selectExpr("node", "hash", "explode(if(value < bound, array(value), NULL)) AS value")
+            .selectExpr("node", "value", f"(hash & 65535) % {self.bands} AS band", f"value % {self.band_rows} AS row")
         )
         minima = ", ".join(f"min(if(row = {row}, value, {2**63 - 1}))" for row in range(self.band_rows))
         return throws.groupBy("node", "band").agg(F.expr(f"xxhash64(band, {minima})").alias("bucket")).drop("band")
@@ -76,6 +78,13 @@ class FuzzyLines:
         # Bound to a variable, the line is encoded once and not once per shingle.
         return F.array_distinct(F.transform(F.array(F.encode(text, "UTF-32")), fingerprints)[0])
 
+    def _measured(self, lines: DataFrame) -> DataFrame:
+        """Add each line's number ``n`` of shingles, and how often they repeat, going by the commoner of two of them."""
+        probes = [f"substring(text, int(n * {third} div 3) + 1, {self.shingle_chars})" for third in (1, 2)]
+        counts = [f"(octet_length(text) - octet_length(replace(text, {own}))) / octet_length({own})" for own in probes]
+        counted = lines.withColumn("n", F.greatest(F.length("text") - (self.shingle_chars - 1), F.lit(1)))
+        return counted.withColumn("repeats", F.greatest(*map(F.expr, counts)))
+
 
 def remove_duplicate_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
     """Each document's ``doc_id``, ``n_lines``, ``n_removed``, the ``removed`` line numbers from 0, and new ``text``.
@@ -119,7 +128,10 @@ def _shortened(text: str) -> str:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank: its document, its ``number``, its trimmed ``text`` and its fingerprint ``node``."""
-    split = keyed(docs).selectExpr(*DOC_KEY, "transform(split(text, '\n'), line -> btrim(line, ' \t\r')) AS lines")
+    # Trimming other characters than spaces decodes the whole line, so only the lines that need it go through it.
+    padded = " OR ".join(f"{end}swith(line, '{blank}')" for end in ("start", "end") for blank in _BLANKS)
+    trimmed = f"line -> if({padded}, btrim(line, '{_BLANKS}'), line)"
+    split = keyed(docs).selectExpr(*DOC_KEY, f"transform(split(text, '\n'), {trimmed}) AS lines")
     counted = split.selectExpr("*", "size(array_remove(lines, '')) AS n_filled")
     lines = counted.selectExpr(*DOC_KEY, "n_filled", "posexplode_outer(lines) AS (number, text)")
     return lines.where("text != ''").withColumn("node", F.xxhash64("text"))
@@ -134,10 +146,11 @@ def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, fuzzy.small_bucket)
     forest = similarity_forest(members, stage(texts, "texts"), similarity)
 
-    places = stage(lines.drop("text"), "places").withColumn("place", F.hash(*_PLACE))
+    places = stage(lines.drop("text"), "places")
+    copied = places.groupBy("node").count().where("count > 1").select("node")
+    repeated = stage(copied.union(forest.selectExpr("explode(array(node, root))")), "repeated")
+    places = stage(Sieve(repeated, ["node"]).passed(places), "places").withColumn("place", F.hash(*_PLACE))
     rooted = stage(find(places, forest, "node", "root", spread_by="place").drop("node"), "rooted")
-    repeated = stage(rooted.groupBy("root").count().where("count > 1"), "repeated")
-    rooted = Sieve(repeated, ["root"]).passed(rooted)
     firsts = stage(rooted.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")), "firsts")
     later = lookup(rooted, firsts, ["root"], spread_by="place").where(F.struct(*_PLACE) != F.col("first"))
     removed = later.groupBy(*DOC_KEY, "n_filled").agg(F.sort_array(F.collect_set("number")).alias("removed"))
@@ -148,4 +161,4 @@ def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 def _members(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     with session_options(lines.sparkSession, _LARGE_FAST_MAP):
         bands = stage(fuzzy.buckets(lines.select("node", "text").dropDuplicates(["node"])), "bands")
-    return shared_buckets(bands)
+        return shared_buckets(bands)
