@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,11 @@ def fit_toxicity(
     if any of its labels says so.
     """
     with scratch_scope(docs.sparkSession):
-        sample = _sample(docs, labels, sample_texts, sample_bytes).toArrow().sort_by("tag")
-    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
-    original = _first_of_their_kind(texts, toxic)
-    return SentenceSvm.fit(texts.filter(original), toxic[original], settings)
+        sample = _sample(docs, labels, sample_texts, sample_bytes).repartition(1).sortWithinPartitions("tag")
+        fitted = sample.mapInArrow(partial(_fit_sample, settings=settings), "model string").collect()
+    if not fitted:
+        return SentenceSvm.fit(pa.array([], pa.string()), np.zeros(0, bool), settings)
+    return SentenceSvm.from_json(fitted[0].model)
 
 
 def toxicity(model: SentenceSvm) -> Column:
@@ -70,6 +72,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     return keyed(docs).join(F.broadcast(chosen), list(DOC_KEY)).select("tag", "label", "text").distinct()
 
 
+def _fit_sample(batches: Iterable[pa.RecordBatch], settings: SvmSettings) -> Iterator[pa.RecordBatch]:
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    texts = pa.array([row.pop("text") for row in rows], pa.string())
+    toxic = np.array([row["label"] for row in rows], bool)
+    original = _first_of_their_kind(texts, toxic)
+    yield pa.record_batch({"model": [SentenceSvm.fit(texts.filter(original), toxic[original], settings).to_json()]})
+
+
 def _first_of_their_kind(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Which texts are no variant of earlier ones of their class. Many variants would taint all their words."""
     seen: tuple[set[int], set[int]] = (set(), set())
