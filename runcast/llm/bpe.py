@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -56,15 +56,23 @@ class Tokenizer:
             raise ValueError(f"{path} lacks a token for some single byte")
         return cls(spark.sparkContext.broadcast(ranks), **chunking)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """Each document's ``doc_id`` and token ``ids``, without special tokens.
 
+        With ``round_trip``, ``decoded`` holds what `decode` gives for the ids, without a second Python worker.
+
         A null or empty text has no ids. Every input row gives one row, even if ids are null or rows repeat. The
         sizes of chunks and overlaps do not change the result. Only texts longer than a chunk are shuffled.
         """
         texts = texts_of(docs)
         is_long = F.length("text") > self.chunk_chars
-        short = texts.where(~is_long).mapInArrow(partial(_encode_whole, ranks=self.ranks), _ENCODED)
+
+        def encoded(rows: DataFrame, step: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+            ranks = self.ranks
+            if not round_trip:
+                return rows.mapInArrow(partial(step, ranks=ranks), _ENCODED)
+            schema = f"{_ENCODED}, decoded binary"
+            return rows.mapInArrow(lambda batches: _with_decoded(step(batches, ranks), ranks), schema)
 
         columns = "doc_id long, digest string, start long, text string"
         cut = partial(_cut_chunks, size=self.chunk_chars, overlap=self.overlap_chars)
@@ -73,16 +81,15 @@ class Tokenizer:
         split = counted.mapInArrow(_find_boundaries, f"{columns}, copies long, boundaries array<int>")
         in_order = F.array_sort(F.collect_list(F.struct("start", "text", "boundaries")))
         gathered = split.groupBy("doc_id", "digest", "copies").agg(in_order.alias("chunks"))
-        stitch = partial(_encode_chunked, ranks=self.ranks, size=self.chunk_chars)
-        return short.unionByName(gathered.mapInArrow(stitch, _ENCODED))
+        long = encoded(gathered, partial(_encode_chunked, size=self.chunk_chars))
+        return encoded(texts.where(~is_long), _encode_whole).unionByName(long)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for; null if the list or one of its ids is null or unknown."""
         ranks = self.ranks
 
         def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+            tokens = _tokens_by_id(ranks.value)
             for lists in batches:
                 parts = (_decode(lists[start : start + 256], tokens) for start in range(0, len(lists), 256))
                 yield pa.concat_arrays([tokens[:0], *parts])
@@ -150,6 +157,16 @@ class _PieceEncoder(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _with_decoded(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    tokens = _tokens_by_id(ranks.value)
+    return (batch.append_column("decoded", _decode(batch["ids"], tokens)) for batch in batches)
+
+
 def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)

@@ -110,11 +110,11 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> SentenceSvm:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ``ids`` of each document with the columns of `token_counts`. The folder defaults to TOKENIZER_DIR."""
     tokenizer = Tokenizer.load(docs.sparkSession, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
-    return tokenizer.encode(docs).select(
+    return tokenizer.encode(docs, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -45,11 +45,12 @@ def test_stitched_chunks_give_the_pieces_of_the_whole_text(text, size, overlap):
     assert [piece for part in stitch_pieces(text, chunks) for piece in part] == regex.findall(SPLIT_PATTERN, text)
 
 
+@pytest.mark.parametrize("round_trip", [False, True])
 @pytest.mark.parametrize("chunking", [(), (50, 8)])
-def test_odd_rows_are_encoded_and_come_back_unchanged(spark, tokenizer, library, chunking):
+def test_odd_rows_are_encoded_and_come_back_unchanged(spark, tokenizer, library, chunking, round_trip):
     rows = [(1, "ab" * 20_000 + " they'll"), (2, " " * 300 + "x\n\n"), *odd_rows()]
-    encoded = Tokenizer(tokenizer.ranks, *chunking).encode(documents(spark, rows))
-    found = encoded.select("doc_id", "ids", tokenizer.decode("ids")).collect()
+    encoded = Tokenizer(tokenizer.ranks, *chunking).encode(documents(spark, rows), round_trip)
+    found = encoded.select("doc_id", "ids", "decoded" if round_trip else tokenizer.decode("ids")).collect()
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert in_order((doc_id, ids, bytes(decoded)) for doc_id, ids, decoded in found) == in_order(expected)
 
