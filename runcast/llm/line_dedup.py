@@ -38,8 +38,8 @@ _LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 class FuzzyLines:
     """Lines are linked if their sets of ``shingle_chars`` characters are at least ``percent`` similar.
 
-    A shorter line is its own only shingle. With the default ``bands`` of ``band_rows`` coordinates, 99.5% of the
-    pairs just at the threshold share a bucket, and 99.998% of those at 90%.
+    A shorter line is its own only shingle. With the default ``bands`` of ``band_rows`` coordinates, over 99% of the
+    pairs just at the threshold share a bucket, and nearly all at 90%. The bucket sizes are those of `Similarity`.
     """
 
     shingle_chars: int = 8
@@ -47,6 +47,7 @@ class FuzzyLines:
     bands: int = 10
     band_rows: int = 4
     small_bucket: int = 32
+    large_bucket: int = 4096
 
     def buckets(self, lines: DataFrame) -> DataFrame:
         """Rows ``(node, bucket)``, one for each band of each of the distinct lines ``(node, text)``."""
@@ -142,8 +143,9 @@ def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """For each document that loses lines: `DOC_KEY`, their numbers as ``removed``, and whether it is ``emptied``."""
     lines = _lines(docs)
     members = _members(lines, fuzzy)
-    texts = Sieve(members, ["node"]).passed(lines.select("node", "text")).dropDuplicates(["node"])
-    similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, fuzzy.small_bucket)
+    copies = Sieve(members, ["node"]).passed(lines.select("node", "text"))
+    texts = copies.groupBy("node").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, fuzzy.small_bucket, fuzzy.large_bucket)
     forest = similarity_forest(members, stage(texts, "texts"), similarity)
 
     places = stage(lines.drop("text"), "places")

@@ -2,8 +2,9 @@
 
 1. Each text is compared with one *pivot*, the most central text of its buckets. That settles most of a group
    of near copies in linear time, however large the group.
-2. Buckets whose members now share a component are done. In the other small ones, members of different
-   components are compared. Members of the other large ones go through `runcast.llm.prefix_filter`, which is exact.
+2. Buckets whose members now share a component are done. In the others, up to a bounded size, members of different
+   components are compared by `runcast.llm.bitmaps`. Beyond it they go through `runcast.llm.prefix_filter`. Neither
+   loses a link, and the pairs that pass are verified.
 
 So two texts that share a bucket and reach the threshold always end in one component. Everything here is a
 DataFrame operation.
@@ -17,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runcast.llm.bitmaps import bitmap_is_sharp, bitmaps_allow, outline_sets
 from runcast.llm.corpus import staged
-from runcast.llm.prefix_filter import plausible_pairs, possible_links
+from runcast.llm.prefix_filter import possible_links
 from runcast.llm.union_find import compress, union
 from runcast.operators.lookup import lookup
 from runcast.operators.sieve import Sieve
@@ -31,13 +33,14 @@ _SLICE_MEMBERS = 1024
 class Similarity:
     """Texts are linked if the Jaccard similarity of their sets is at least ``percent`` / 100.
 
-    ``shingle_set`` turns a text into an array of distinct 64-bit fingerprints. Up to ``small_bucket`` members of a
-    bucket are paired directly.
+    ``shingle_set`` turns a text into an array of distinct 64-bit fingerprints. Bitmaps are compared directly in
+    buckets of up to ``small_bucket`` members, and of up to ``large_bucket`` where they are sharp.
     """
 
     shingle_set: Callable[[Column], Column]
     percent: int
     small_bucket: int
+    large_bucket: int
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
@@ -51,31 +54,40 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
 def similarity_forest(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The union-find forest of the links among the members of `shared_buckets`.
 
-    ``texts`` is a stored table with one row ``(node, text)`` for each member.
+    ``texts`` is a stored table with one row ``(node, text, copies)`` for each member.
     """
-    tried = _verify(_pivot_pairs(members), texts, similarity)
+    tried = _verify(_pivot_pairs(members, texts), texts, similarity)
     forest = compress(tried.where("linked").selectExpr("a AS node", "b AS root"))
     unsettled = _in_mixed_buckets(members, forest)
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        own = nodes.distinct().join(texts.hint("merge"), "node")
+        own = nodes.join(texts.hint("merge"), "node")
         return own.select(*nodes.columns, similarity.shingle_set(F.col("text")).alias("set"))
 
-    refuted = tried.where("NOT linked").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    mates = _small_bucket_pairs(unsettled, similarity.small_bucket).distinct().join(refuted, ["a", "b"], "anti")
-    mates = stage(mates, "mates")
-    pairs = plausible_pairs(mates, sets_of(mates.selectExpr("explode(array(a, b)) AS node")), similarity.percent)
-    crowd = unsettled.where(F.col("size") > similarity.small_bucket).select("node", "root")
+    nodes = unsettled.repartition("node").groupBy("node", "root").agg(
+        F.max("size").alias("largest"),
+        F.collect_list(F.when(F.col("size") <= similarity.large_bucket, F.col("bucket"))).alias("buckets"),
+    )
+    outlines = outline_sets(sets_of(nodes.select("node")).selectExpr("node", "explode_outer(set) AS element"), "node")
+    limit = f"if({bitmap_is_sharp(similarity.percent)}, {similarity.large_bucket}, {similarity.small_bucket})"
+    nodes = stage(nodes.join(outlines, "node").withColumn("crowded", F.expr(f"largest > {limit}")), "unsettled")
+
+    pairs, crowd = _bucket_mates(nodes, similarity.percent), nodes.where("crowded").select("node", "root")
     if not crowd.isEmpty():
         pairs = pairs.unionByName(possible_links(sets_of(crowd), similarity.percent))
-    links = _verify(pairs, texts, similarity).where("linked")
+    refuted = tried.where("NOT linked").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    links = _verify(pairs.join(refuted, ["a", "b"], "anti"), texts, similarity).where("linked")
     return union(forest, links.selectExpr("root_a AS a", "root_b AS b"))
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """For each text ``a``, the pivot ``b`` of most of its buckets. Pivots are more central, so there is no circle."""
+def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each text ``a``, the pivot ``b`` of most of its buckets. Pivots rank higher, so there is no circle.
+
+    Of equally central texts the most copied one ranks highest, because the others are likely its variants.
+    """
     centrality = F.sum("size").over(Window.partitionBy("node"))
-    ranked = members.select("bucket", "size", F.struct(centrality, "node").alias("rank"))
+    counted = members.join(texts.select("node", "copies").hint("merge"), "node")
+    ranked = counted.select("bucket", "size", F.struct(centrality, "copies", "node").alias("rank"))
     pivots = ranked.groupBy("bucket", "size").agg(F.max("rank")["node"].alias("b"))
     offers = _join_by_slice(members, pivots).selectExpr("node AS a", "b").where("a != b").repartition("a")
     return offers.groupBy("a", "b").count().groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
@@ -96,19 +108,13 @@ def _join_by_slice(members: DataFrame, buckets: DataFrame) -> DataFrame:
     return sliced.join(copied.hint("merge"), ["bucket", "size", "slice"]).drop("slice")
 
 
-def _small_bucket_pairs(members: DataFrame, small_bucket: int) -> DataFrame:
-    """Pairs from different components that share a small bucket, unless both are also in large ones."""
-    crowded = F.max("size").over(Window.partitionBy("node")) > small_bucket
-    small = members.withColumn("crowded", crowded).where(F.col("size") <= small_bucket)
-    mates = F.sort_array(F.collect_list(F.struct("node", "root", "crowded"))).alias("mates")
-    partners = "filter(mates, y -> x.node < y.node AND x.root != y.root AND NOT (x.crowded AND y.crowded))"
-    return (
-        small.groupBy("bucket")
-        .agg(mates)
-        .selectExpr("mates", "explode(mates) AS x")
-        .selectExpr("x", f"explode({partners}) AS y")
-        .selectExpr("x.node AS a", "y.node AS b", "x.root AS root_a", "y.root AS root_b")
-    )
+def _bucket_mates(nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs from different components that share one of their ``buckets`` and that bitmaps allow, each once."""
+    entries = nodes.withColumn("bucket", F.explode("buckets"))
+    possible = f"""x.bucket = y.bucket AND x.node < y.node AND x.root != y.root AND NOT (x.crowded AND y.crowded)
+        AND if({bitmaps_allow(percent)}, x.bucket = array_min(array_intersect(x.buckets, y.buckets)), NULL)"""
+    pairs = entries.alias("x").join(entries.alias("y").hint("merge"), F.expr(possible))
+    return pairs.selectExpr("x.node AS a", "y.node AS b", "x.root AS root_a", "y.root AS root_b")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

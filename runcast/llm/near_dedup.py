@@ -104,13 +104,15 @@ def _components(docs: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     sketches = stage(texts.mapInArrow(partial(_sketch, minhash=minhash), schema), "sketches")
     # Documents with the same set are one node from here on.
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *DOC_KEY)).alias("first")
-    nodes = sketches.where("n_shingles > 0").groupBy("node").agg(first, F.first("buckets").alias("buckets"))
-    nodes = stage(nodes, "nodes")
+    nodes = sketches.where("n_shingles > 0").groupBy("node")
+    nodes = stage(nodes.agg(first, F.count("*").alias("copies"), F.first("buckets").alias("buckets")), "nodes")
 
     members = staged(shared_buckets)(nodes.select("node", F.explode("buckets").alias("bucket")))
-    wanted = nodes.select("node", "first.doc", "first.tag").join(members.select("node").distinct(), "node")
-    member_texts = with_texts(stage(wanted, "wanted"), texts).dropDuplicates(list(DOC_KEY)).select("node", "text")
-    similarity = Similarity(partial(_shingle_set, minhash=minhash), minhash.percent, minhash.small_bucket)
+    wanted = nodes.select("node", "copies", "first.doc", "first.tag").join(members.select("node").distinct(), "node")
+    member_texts = with_texts(stage(wanted, "wanted"), texts).dropDuplicates(list(DOC_KEY)).drop(*DOC_KEY)
+    # Verifying a pair moves two whole documents, so even sharp bitmaps are relied on in small buckets only.
+    shingle_set = partial(_shingle_set, minhash=minhash)
+    similarity = Similarity(shingle_set, minhash.percent, minhash.small_bucket, large_bucket=minhash.small_bucket)
     with session_options(docs.sparkSession, _SMALL_BATCHES):
         forest = similarity_forest(members, stage(member_texts, "texts"), similarity)
 

@@ -3,8 +3,7 @@
 The elements of each set are ordered from rare to common. Two sets can share only what is left of either from
 their first common element on, which bounds the size of a partner that is first met there (Xiao et al.,
 "Efficient similarity joins for near duplicate detection", 2008). A copy with too many edits of its own thus drops
-out before any pair is formed. Pairs that remain must also pass a bound on their difference from two bitmaps
-(Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+out before any pair is formed. Pairs that remain must also pass `runcast.llm.bitmaps`.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runcast.llm.bitmaps import bitmaps_allow, outline_sets
 from runcast.llm.corpus import staged
 from runcast.operators.lookup import lookup
 from runcast.sources.scratch import stage
 
-_BITMAP_WORDS = 16
 # The sets that have one element are dealt into slices of about this many, which are joined in different tasks.
 _SLICE_SETS = 256
 
@@ -33,40 +32,19 @@ def possible_links(sets: DataFrame, percent: int) -> DataFrame:
     partners = entries.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
     possible = f"""x.element = y.element AND x.slice = y.slice
         AND x.size <= y.reach AND y.size <= x.reach
-        AND x.root != y.root AND (y.in_majority OR x.node < y.node) AND {_bitmaps_allow(percent)}"""
+        AND x.root != y.root AND (y.in_majority OR x.node < y.node) AND {bitmaps_allow(percent)}"""
     pairs = seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(possible))
     ends = "struct(x.node, x.root), struct(y.node, y.root)"
     ordered = pairs.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
     return ordered.selectExpr("low.node AS a", "high.node AS b", "low.root AS root_a", "high.root AS root_b").distinct()
 
 
-def plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` of nodes ``(a, b)`` that the bitmaps of their ``sets`` do not rule out."""
-    outlines = stage(_outlines(sets.selectExpr("node", "explode_outer(set) AS element"), "node"), "outlines")
-    first, second = outlines.alias("x"), outlines.alias("y")
-    both = pairs.join(first, F.expr("a = x.node")).join(second, F.expr("b = y.node"))
-    return both.where(_bitmaps_allow(percent)).select(*pairs.columns)
-
-
-def _outlines(elements: DataFrame, *keys: str) -> DataFrame:
-    """Each set's ``size``, and a ``bitmap`` in which each of its elements has flipped one bit."""
-    word, bit = f"shiftrightunsigned(element, 6) % {_BITMAP_WORDS}", "shiftleft(1L, int(element & 63))"
-    bitmap = F.array(*(F.expr(f"bit_xor(if({word} = {number}, {bit}, 0L))") for number in range(_BITMAP_WORDS)))
-    return elements.groupBy(*keys).agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
-
-
-def _bitmaps_allow(percent: int) -> str:
-    """SQL on the outlines ``x`` and ``y``. Two sets differ in at least as many elements as their bitmaps in bits."""
-    differing = " + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_BITMAP_WORDS))
-    return f"({differing}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"
-
-
 @staged
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The elements at which a set may first meet a partner, each with the largest size, ``reach``, of that partner."""
     elements = stage(sets.selectExpr("node", "root", "explode_outer(set) AS element"), "elements")
     shared = stage(elements.groupBy("element").agg(F.count("*").alias("sets")).where("sets > 1"), "shared")
-    outlines = _outlines(elements, "node", "root")
+    outlines = outline_sets(elements, "node", "root")
 
     counted = lookup(elements.drop("root"), shared, ["element"], how="inner", spread_by="node")
     rarest_first = F.sort_array(F.collect_list(F.struct("sets", "element")))["element"]
