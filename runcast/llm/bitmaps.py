@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A power of two. The words are fields of a struct, which a join reads without an array's bounds checks.
 _WORDS = 16
 # Up to this many differing elements, six in seven of them show in the bitmaps.
 _VISIBLE_DIFFERENCES = 160
@@ -16,14 +17,14 @@ _VISIBLE_DIFFERENCES = 160
 
 def outline_sets(elements: DataFrame, *keys: str) -> DataFrame:
     """Each set's ``size`` and ``bitmap``, from one row per ``element``."""
-    word, bit = f"shiftrightunsigned(element, 6) % {_WORDS}", "shiftleft(1L, int(element & 63))"
-    bitmap = F.array(*(F.expr(f"bit_xor(if({word} = {number}, {bit}, 0L))") for number in range(_WORDS)))
-    return elements.groupBy(*keys).agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
+    word, bit = f"(shiftright(element, 6) & {_WORDS - 1})", "shiftleft(1L, int(element & 63))"
+    words = (F.expr(f"bit_xor(if({word} = {at}, {bit}, 0L))").alias(f"word{at}") for at in range(_WORDS))
+    return elements.groupBy(*keys).agg(F.count("*").alias("size"), F.struct(*words).alias("bitmap"))
 
 
 def bitmaps_allow(percent: int) -> str:
     """SQL for whether the sets with the outlines ``x`` and ``y`` may be ``percent`` similar."""
-    differing = " + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_WORDS))
+    differing = " + ".join(f"bit_count(x.bitmap.word{at} ^ y.bitmap.word{at})" for at in range(_WORDS))
     return f"({differing}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"
 
 

@@ -50,23 +50,24 @@ class FuzzyLines:
     large_bucket: int = 4096
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """Rows ``(node, bucket)``, one for each band of each of the distinct lines ``(node, text)``."""
+        """A row for each band of each of the distinct lines, with its ``bucket`` in place of the line's ``text``."""
+        keys = lines.drop("text").columns
         coordinates, width = self.bands * self.band_rows, self.shingle_chars * _CHAR
         volleys = f"{_THROWS_PER_COORDINATE * coordinates} * repeats / n"
         value = f"shiftleft(bigint(volley), {_VALUE_BITS}) | shiftrightunsigned(hash, {64 - _VALUE_BITS})"
         throws = (
             self._measured(lines)
-            .selectExpr("node", "n", "encode(text, 'UTF-32') AS wide", f"bigint({volleys} * {2**_VALUE_BITS}) AS bound")
+            .selectExpr(*keys, "n", "encode(text, 'UTF-32') AS wide", f"bigint({volleys} * {2**_VALUE_BITS}) AS bound")
             .selectExpr("*", f"explode(sequence(0, int(shiftright(bound, {_VALUE_BITS})))) AS volley")
-            .selectExpr("node", "bound", "wide", "volley", f"explode(sequence(1, n * {_CHAR}, {_CHAR})) AS at")
-            .selectExpr("node", "bound", "volley", f"xxhash64(volley, substring(wide, at, {width})) AS hash")
-            .selectExpr("node", "bound", "hash", f"{value} AS value")
+            .selectExpr(*keys, "bound", "wide", "volley", f"explode(sequence(1, n * {_CHAR}, {_CHAR})) AS at")
+            .selectExpr(*keys, "bound", "volley", f"xxhash64(volley, substring(wide, at, {width})) AS hash")
+            .selectExpr(*keys, "bound", "hash", f"{value} AS value")
             # A plain filter would be moved below the hashing, which would then be done twice.
-            .selectExpr("node", "hash", "explode(if(value < bound, array(value), NULL)) AS value")
-            .selectExpr("node", "value", f"(hash & 65535) % {self.bands} AS band", f"value % {self.band_rows} AS row")
+            .selectExpr(*keys, "hash", "explode(if(value < bound, array(value), NULL)) AS value")
+            .selectExpr(*keys, "value", f"(hash & 65535) % {self.bands} AS band", f"value % {self.band_rows} AS row")
         )
         minima = ", ".join(f"min(if(row = {row}, value, {2**63 - 1}))" for row in range(self.band_rows))
-        return throws.groupBy("node", "band").agg(F.expr(f"xxhash64(band, {minima})").alias("bucket")).drop("band")
+        return throws.groupBy(*keys, "band").agg(F.expr(f"xxhash64(band, {minima})").alias("bucket")).drop("band")
 
     def shingle_set(self, text: Column) -> Column:
         """The distinct shingles of a line, as 64-bit fingerprints."""
@@ -142,16 +143,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """For each document that loses lines: `DOC_KEY`, their numbers as ``removed``, and whether it is ``emptied``."""
     lines = _lines(docs)
-    members = _members(lines, fuzzy)
-    copies = Sieve(members, ["node"]).passed(lines.select("node", "text"))
+    suspects = _suspects(lines, fuzzy)
+    found = stage(Sieve(suspects, ["node"]).passed(lines), "found")
+    members = suspects.where("bucket IS NOT NULL")
+    copies = Sieve(members, ["node"]).passed(found)
     texts = copies.groupBy("node").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, fuzzy.small_bucket, fuzzy.large_bucket)
     forest = similarity_forest(members, stage(texts, "texts"), similarity)
 
-    places = stage(lines.drop("text"), "places")
-    copied = places.groupBy("node").count().where("count > 1").select("node")
-    repeated = stage(copied.union(forest.selectExpr("explode(array(node, root))")), "repeated")
-    places = stage(Sieve(repeated, ["node"]).passed(places), "places").withColumn("place", F.hash(*_PLACE))
+    places = found.drop("text").withColumn("place", F.hash(*_PLACE))
     rooted = stage(find(places, forest, "node", "root", spread_by="place").drop("node"), "rooted")
     firsts = stage(rooted.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")), "firsts")
     later = lookup(rooted, firsts, ["root"], spread_by="place").where(F.struct(*_PLACE) != F.col("first"))
@@ -160,7 +160,10 @@ def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
 
 @staged
-def _members(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+def _suspects(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """The members of `shared_buckets`, and a row without a bucket for each ``node`` that has exact copies."""
+    distinct = lines.groupBy("node").agg((F.count("*") > 1).alias("copied"), F.first("text").alias("text"))
     with session_options(lines.sparkSession, _LARGE_FAST_MAP):
-        bands = stage(fuzzy.buckets(lines.select("node", "text").dropDuplicates(["node"])), "bands")
-        return shared_buckets(bands)
+        bands = stage(fuzzy.buckets(distinct), "bands")
+        members = shared_buckets(bands.drop("copied"))
+    return members.unionByName(bands.where("copied").select("node").distinct(), allowMissingColumns=True)
