@@ -148,7 +148,8 @@ def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     members = suspects.where("bucket IS NOT NULL")
     copies = Sieve(members, ["node"]).passed(found)
     texts = copies.groupBy("node").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, fuzzy.small_bucket, fuzzy.large_bucket)
+    limits = fuzzy.small_bucket, fuzzy.large_bucket
+    similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, *limits, count_strays_only=True)
     forest = similarity_forest(members, stage(texts, "texts"), similarity)
 
     places = found.drop("text").withColumn("place", F.hash(*_PLACE))

@@ -2,9 +2,9 @@
 
 1. Each text is compared with one *pivot*, the most central text of its buckets. That settles most of a group
    of near copies in linear time, however large the group.
-2. Buckets whose members now share a component are done. In the others, up to a bounded size, members of different
-   components are compared by `runcast.llm.bitmaps`. Beyond it they go through `runcast.llm.prefix_filter`. Neither
-   loses a link, and the pairs that pass are verified.
+2. A bucket's members outside its largest component are its *strays*, and a bucket without strays is done. Up to
+   a bounded number, strays are compared with their bucket mates by `runcast.llm.bitmaps`. Beyond it the members go
+   through `runcast.llm.prefix_filter`. Neither loses a link, and the pairs that pass are verified.
 
 So two texts that share a bucket and reach the threshold always end in one component. Everything here is a
 DataFrame operation.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from runcast.llm.bitmaps import bitmap_is_sharp, bitmaps_allow, outline_sets
 from runcast.llm.corpus import staged
-from runcast.llm.prefix_filter import possible_links
+from runcast.llm.prefix_filter import ordered_ends, possible_links
 from runcast.llm.union_find import compress, union
 from runcast.operators.lookup import lookup
 from runcast.operators.sieve import Sieve
@@ -34,13 +34,16 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their sets is at least ``percent`` / 100.
 
     ``shingle_set`` turns a text into an array of distinct 64-bit fingerprints. Bitmaps are compared directly in
-    buckets of up to ``small_bucket`` members, and of up to ``large_bucket`` where they are sharp.
+    buckets of up to ``small_bucket`` members, and of up to ``large_bucket`` where they are sharp. With
+    ``count_strays_only``, the members of a bucket's largest component do not count towards these limits. That
+    spares them the prefix filter at the price of more pairs to verify, which suits short texts.
     """
 
     shingle_set: Callable[[Column], Column]
     percent: int
     small_bucket: int
     large_bucket: int
+    count_strays_only: bool = False
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
@@ -64,9 +67,11 @@ def similarity_forest(members: DataFrame, texts: DataFrame, similarity: Similari
         own = nodes.join(texts.hint("merge"), "node")
         return own.select(*nodes.columns, similarity.shingle_set(F.col("text")).alias("set"))
 
+    load = F.col("strays" if similarity.count_strays_only else "size")
+    seat = F.expr(f"struct(bucket, size div {_SLICE_MEMBERS} + 1 AS slices, root != majority AS stray)")
     nodes = unsettled.repartition("node").groupBy("node", "root").agg(
-        F.max("size").alias("largest"),
-        F.collect_list(F.when(F.col("size") <= similarity.large_bucket, F.col("bucket"))).alias("buckets"),
+        F.max(load).alias("largest"),
+        F.collect_list(F.when(load <= similarity.large_bucket, seat)).alias("seats"),
     )
     outlines = outline_sets(sets_of(nodes.select("node")).selectExpr("node", "explode_outer(set) AS element"), "node")
     limit = f"if({bitmap_is_sharp(similarity.percent)}, {similarity.large_bucket}, {similarity.small_bucket})"
@@ -95,10 +100,12 @@ def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 @staged
 def _in_mixed_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members, with their ``root``, of the buckets that hold more than one component."""
+    """The members, with their ``root``, of the buckets that hold ``strays`` besides a ``majority`` component."""
     rooted = members.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    buckets = rooted.groupBy("bucket", "size").agg((F.min("root") != F.max("root")).alias("mixed"))
-    return _join_by_slice(rooted, buckets.where("mixed").drop("mixed"))
+    components = rooted.groupBy("bucket", "size", "root").count()
+    largest = components.groupBy("bucket", "size").agg(F.max(F.struct("count", "root")).alias("largest"))
+    buckets = largest.selectExpr("bucket", "size", "largest.root AS majority", "size - largest.count AS strays")
+    return _join_by_slice(rooted, buckets.where("strays > 0"))
 
 
 def _join_by_slice(members: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -109,12 +116,17 @@ def _join_by_slice(members: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _bucket_mates(nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs from different components that share one of their ``buckets`` and that bitmaps allow, each once."""
-    entries = nodes.withColumn("bucket", F.explode("buckets"))
-    possible = f"""x.bucket = y.bucket AND x.node < y.node AND x.root != y.root AND NOT (x.crowded AND y.crowded)
+    """The pairs from different components that have ``seats`` in one bucket and that bitmaps allow, each once.
+
+    Only strays look for partners, so the members of a bucket's largest component are never paired up.
+    """
+    entries = nodes.selectExpr("*", "seats.bucket AS buckets", "inline(seats)").drop("seats")
+    seekers = entries.where("stray").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    partners = entries.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
+    possible = f"""x.bucket = y.bucket AND x.slice = y.slice AND (NOT y.stray OR x.node < y.node)
+        AND x.root != y.root AND NOT (x.crowded AND y.crowded)
         AND if({bitmaps_allow(percent)}, x.bucket = array_min(array_intersect(x.buckets, y.buckets)), NULL)"""
-    pairs = entries.alias("x").join(entries.alias("y").hint("merge"), F.expr(possible))
-    return pairs.selectExpr("x.node AS a", "y.node AS b", "x.root AS root_a", "y.root AS root_b")
+    return ordered_ends(seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(possible)))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -33,10 +33,14 @@ def possible_links(sets: DataFrame, percent: int) -> DataFrame:
     possible = f"""x.element = y.element AND x.slice = y.slice
         AND x.size <= y.reach AND y.size <= x.reach
         AND x.root != y.root AND (y.in_majority OR x.node < y.node) AND {bitmaps_allow(percent)}"""
-    pairs = seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(possible))
+    return ordered_ends(seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(possible))).distinct()
+
+
+def ordered_ends(pairs: DataFrame) -> DataFrame:
+    """Rows ``(a, b, root_a, root_b)`` with ``a < b``, from a join of nodes ``x`` and ``y``."""
     ends = "struct(x.node, x.root), struct(y.node, y.root)"
     ordered = pairs.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
-    return ordered.selectExpr("low.node AS a", "high.node AS b", "low.root AS root_a", "high.root AS root_b").distinct()
+    return ordered.selectExpr("low.node AS a", "high.node AS b", "low.root AS root_a", "high.root AS root_b")
 
 
 @staged

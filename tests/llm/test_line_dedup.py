@@ -51,6 +51,12 @@ def test_the_first_line_of_each_component_stays_and_no_python_runs(spark, monkey
     assert len(plans) > 10 and not re.findall("Python|Pandas|Arrow", "".join(plans))
 
 
+def test_no_link_is_lost_where_buckets_are_sliced_or_crowded(spark, monkeypatch):
+    monkeypatch.setattr("runcast.llm.linking._SLICE_MEMBERS", 8)
+    result = remove_duplicate_lines(documents(spark, ROWS), FuzzyLines(small_bucket=2, large_bucket=3))
+    assert tuples(result, "doc_id", "n_lines", "n_removed", "text") == by_brute_force(ROWS)
+
+
 def share_that_meets(spark, pairs):
     lines = [(2 * number + side, line) for number, pair in enumerate(pairs) for side, line in enumerate(pair)]
     buckets = FuzzyLines().buckets(frame(spark, lines, "node long, text string"))
