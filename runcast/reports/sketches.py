@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 from runcast.features.jobs import JOB_KEY
 from runcast.features.runs import distinct_runs, is_done
 from runcast.functions.times import log_date
+from runcast.operators.frequent import merge_slice
 from runcast.sources.scratch import stage
 
 # 2¹⁴ registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-MERGE_SLICES = 256
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 2000
+# With this size of a KLL sketch, 99 ranks in 100 are off by less than 0.07% of the group.
+KLL_SIZE = 4096
 RUNTIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def sketch_runtime_quantiles(runs: DataFrame) -> DataFrame:
-    """The number of finished runs and their approximate runtime quantiles, per cluster and queue."""
-    quantiles = F.percentile_approx("job_run_time", list(RUNTIME_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        distinct_runs(runs.where(is_done() & F.col("job_run_time").isNotNull()))
-        .groupBy("cluster_name", "queue_name")
-        .agg(
-            F.count("*").alias("n_runs"),
-            *(quantiles[place].alias(name) for place, name in enumerate(RUNTIME_QUANTILES)),
-        )
+    """The number of finished runs and their approximate runtime quantiles, per cluster and queue.
+
+    The tasks' sketches are merged in two steps, so those of a busy queue do not all meet in one task.
+    """
+    finished = distinct_runs(runs.where(is_done() & F.col("job_run_time").isNotNull()))
+    slices = finished.groupBy("cluster_name", "queue_name", merge_slice()).agg(
+        F.count("*").alias("n_runs"), F.kll_sketch_agg_bigint("job_run_time", KLL_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(RUNTIME_QUANTILES.values())))
+    return slices.groupBy("cluster_name", "queue_name").agg(
+        F.sum("n_runs").alias("n_runs"),
+        *(quantiles[place].alias(name) for place, name in enumerate(RUNTIME_QUANTILES)),
     )
 
 
@@ -41,7 +45,7 @@ def sketch_distinct_counts(runs: DataFrame) -> DataFrame:
     hashes = {name: F.when(F.isnotnull(column), F.xxhash64(column)) for name, column in counted.items()}
     hashes["n_jobs"] = F.xxhash64(*JOB_KEY, *(F.isnull(column) for column in JOB_KEY))
     # Each task makes its own sketches. Merging them in two steps keeps a huge day's from meeting in one task.
-    slices = runs.groupBy(log_date(), F.spark_partition_id() % MERGE_SLICES).agg(
+    slices = runs.groupBy(log_date(), merge_slice()).agg(
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in hashes.items()),
     )
