@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a table of documents with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+Most take a table of documents with an integer ``doc_id`` and a ``text``; three take embeddings or conversations.
+Unless an operator says otherwise:
 
 - its result has one row for each input row, so an empty table gives an empty result;
 - a null text counts as empty, and a text of any length is read in full;

@@ -1,8 +1,10 @@
-"""Each operator applied to the tables of a data folder: ``documents``, ``labels`` and ``benchmark``."""
+"""Each operator applied to the tables of a data folder: ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +13,23 @@ from runcast.llm.bpe import Tokenizer
 from runcast.llm.chunk_dedup import remove_repeated_chunks
 from runcast.llm.corpus import texts_of
 from runcast.llm.decontamination import find_contamination
+from runcast.llm.embedding_dedup import embedding_components
+from runcast.llm.embeddings import is_finite
 from runcast.llm.exact_dedup import deduplicate_stream
 from runcast.llm.line_dedup import remove_duplicate_lines
 from runcast.llm.near_dedup import near_duplicate_components
 from runcast.llm.pii import BASE_KINDS, find_personal_data
+from runcast.llm.prefix_trie import PrefixTrie
 from runcast.llm.quality import score_quality
 from runcast.llm.sentence_svm import SentenceSvm
 from runcast.llm.suffix_dedup import remove_repeated_strings
 from runcast.llm.toxicity import fit_toxicity, toxicity
+from runcast.llm.whitening import Whitening, identity_error
+from runcast.sources.scratch import stage
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+WHITENED_COMPONENTS = 8
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -101,6 +109,45 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_decode(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each finite embedding and each of its leading whitened components.
+
+    An entry c is first put on the integer grid ``floor(1024 c) + 100000``. ``deviation`` is n² times the row's squared
+    distance from the mean of all ``n`` rows, exactly, or null if that is too large for 64 bits. ``explained`` is the
+    component's share of the variance, and ``identity_error`` how far the result's covariance is from the identity.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    grid = finite.selectExpr("vec_id", "transform(embedding, c -> try_add(floor(1024 * double(c)), 100000)) AS x")
+    whitening = Whitening.fit(grid, WHITENED_COMPONENTS, "x")
+    n = F.lit(whitening.scatter.count).cast("long")
+    totals = _doubles(whitening.scatter.totals).try_cast("array<long>")
+    offsets = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(x)), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+    rows = stage(whitening.transform(grid, "x").select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    return rows.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        _doubles(whitening.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, its number of links by a cosine of 0.9 or more, its component, and whether it stays."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """One row per node of the conversations' `PrefixTrie`, with a digest of the ids that end there."""
+    trie = PrefixTrie.build(turns, conversations)
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    digested = trie.nodes.join(trie.end_digests().hint("merge"), "node", "left")
+    return digested.selectExpr(*figures, "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256")
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> SentenceSvm:
     """The machine fitted on ``docs`` and those of the folder's labels that are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~_toxicity_holdout())
@@ -119,6 +166,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
+def _doubles(values: Iterable[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(map(float, values)))), "array<double>")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

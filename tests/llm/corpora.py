@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tests.building import frame
 Rows = list[tuple[int | None, str | None]]
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("doc", "tag", "row", "node", "removed", "shortened", "stays", "n_items", "file", "_metadata", "a.b")
+UNUSABLE_VECTORS = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -49,8 +51,19 @@ def odd_rows() -> Rows:
 
 def documents(spark: SparkSession, rows: Rows) -> DataFrame:
     """The rows over several partitions, with extra columns whose names clash and whose values may be null."""
-    extras = [F.expr("if(doc_id % 2 = 0, 'extra', NULL)").alias(name) for name in CLASHING_NAMES]
-    return frame(spark, rows, "doc_id long, text string").coalesce(3).select("*", *extras)
+    return _with_extras(frame(spark, rows, "doc_id long, text string"), CLASHING_NAMES)
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple], entry_type: str = "float") -> DataFrame:
+    """Like `documents`, for ids and vectors."""
+    table = frame(spark, rows, f"vec_id long, embedding array<{entry_type}>")
+    return _with_extras(table, ("vector", "node", "digest", "x", "pos", "col", "n_links", "a.b"))
+
+
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Like `documents`, for the turns of conversations."""
+    table = frame(spark, rows, "conv_id long, turn long, role string, text string")
+    return _with_extras(table, ("depth", "node", "high", "n_chars", "_stretch", "a.b"))
 
 
 def components(items: Sequence[Hashable], linked: Callable[[Hashable, Hashable], bool]) -> dict:
@@ -66,3 +79,8 @@ def components(items: Sequence[Hashable], linked: Callable[[Hashable, Hashable],
 def similar(a: set, b: set, percent: int) -> bool:
     """Whether two non-empty sets reach a Jaccard similarity."""
     return bool(a and b) and 100 * len(a & b) >= percent * len(a | b)
+
+
+def _with_extras(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    extras = [F.expr(f"if({table.columns[0]} % 2 = 0, 'extra', NULL)").alias(name) for name in names]
+    return table.coalesce(3).select("*", *extras)
