@@ -11,14 +11,16 @@ Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learn
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import random
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
 from runcast.llm.arrays import count_up, offsets_of, run_starts, sorted_set, text_ranges
-from runcast.llm.sentences import Sentences, split_sentences
+from runcast.llm.sentences import GapBridge, Sentences, split_sentences
 from runcast.llm.string_kernel import LandmarkIndex, SubsequenceKernel
 
 _SCORED_BYTES_AT_ONCE = 4 << 20
@@ -39,13 +41,15 @@ class SvmSettings:
     """How the machine is fitted.
 
     ``landmarks`` is the dimension of the approximation and ``cost`` the price of a margin violation. Each of
-    the ``passes`` chooses the toxic sentences anew and adds the worst-looking sentence of every clean text.
+    the ``passes`` chooses the toxic sentences anew and adds the worst-looking sentence of every clean text. Every
+    plainly toxic word is also shown in this many ``disguises``, with one or two random letters put in.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
-    cost: float = 3.0
-    passes: int = 2
+    cost: float = 10.0
+    passes: int = 3
+    disguises: int = 24
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,7 @@ class SentenceSvm:
     """A fitted machine. A sentence's margin is ``bias`` plus the ``weights`` times its kernel with the ``landmarks``.
 
     A text's log-odds of being toxic are ``intercept`` plus ``slope`` times the ``tanh`` of its largest margin.
+    The words in ``bridged`` are looked for across gaps too.
     """
 
     kernel: SubsequenceKernel
@@ -61,17 +66,25 @@ class SentenceSvm:
     bias: float
     slope: float
     intercept: float
+    bridged: Sequence[str]
 
     @classmethod
     def fit(cls, texts: pa.Array, toxic: np.ndarray, settings: SvmSettings = SvmSettings()) -> SentenceSvm:
         """Fit on sentences or longer texts. Without both classes, every text gets the smoothed share of toxic ones."""
         if toxic.all() or not toxic.any():
-            return cls(settings.kernel, [], [], 0.0, 0.0, float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))))
+            odds = (toxic.sum() + 1) / ((~toxic).sum() + 1)
+            return cls(settings.kernel, [], [], 0.0, 0.0, float(np.log(odds)), [])
         sentences = split_sentences(texts)
-        vocabulary, rng = sentences.vocabulary, np.random.default_rng(0)
         suspicion, in_clean = _suspicion(sentences, toxic)
+        landmarks = _choose_landmarks(sentences.vocabulary, suspicion, in_clean, settings)
+        plain = {sentences.vocabulary[word] for word in np.flatnonzero(suspicion > _PLAINLY_TOXIC)}
+        bridged = [word for word in dict.fromkeys(landmarks) if word in plain and len(word) > 1]
+        disguised = list(_disguises(bridged, sorted({*"".join(landmarks)}), settings.disguises))
+
+        sentences = split_sentences(texts, GapBridge(bridged))
+        vocabulary = sentences.vocabulary
+        suspicion = np.pad(suspicion, (0, len(vocabulary) - len(suspicion)))
         word_scores = suspicion**_SUSPICION_POWER
-        landmarks = _choose_landmarks(vocabulary, suspicion, in_clean, settings)
         index = LandmarkIndex(settings.kernel, landmarks)
         projection = _inverse_root(index.matrix(landmarks))
 
@@ -82,14 +95,17 @@ class SentenceSvm:
             clean = np.union1d(clean, worst[~toxic])
             insults = sentences.words_of(np.union1d(telling, worst[toxic]))
             examples = [[vocabulary[word] for word in own] for own in (*sentences.words_of(clean), *insults)]
-            culprits = (own[suspicion[own].argmax()] for own in insults)
-            examples += [[_disguise(vocabulary[word], rng)] for word in culprits if suspicion[word] > _PLAINLY_TOXIC]
+            examples += [[word] for word in disguised]
             signs = np.where(np.arange(len(examples)) < len(clean), -1, 1)
             solution = _solve_svm(_embed(examples, index, projection), signs, settings.cost)
             weights, bias = projection @ solution[:-1], float(solution[-1])
             word_scores = index.weighted_sums(vocabulary, weights)
-        margins = _squashed_margins(sentences, word_scores, bias)
-        return cls(settings.kernel, landmarks, weights.tolist(), bias, *_calibrate(margins, toxic))
+
+        # If only blatant texts set the odds, they would put the bar above every disguised insult.
+        hidden = np.tanh(index.weighted_sums(disguised[: toxic.sum()], weights) + bias)
+        margins = np.append(_squashed_margins(sentences, word_scores, bias), hidden)
+        line = _calibrate(margins, np.append(toxic, np.ones(len(hidden), bool)))
+        return cls(settings.kernel, landmarks, weights.tolist(), bias, *line, bridged)
 
     def to_json(self) -> str:
         """The model as text."""
@@ -107,7 +123,7 @@ class TextScorer:
 
     def __init__(self, model: SentenceSvm) -> None:
         self._model = model
-        self._index = LandmarkIndex(model.kernel, model.landmarks)
+        self._index, self._bridge = LandmarkIndex(model.kernel, model.landmarks), GapBridge(model.bridged)
         self._known: dict[str, float] = {}
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -116,7 +132,7 @@ class TextScorer:
         return _sigmoid(self._model.slope * np.concatenate([[], *parts]) + self._model.intercept)
 
     def _margins(self, texts: pa.Array) -> np.ndarray:
-        sentences, known = split_sentences(texts), self._known
+        sentences, known = split_sentences(texts, self._bridge), self._known
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
         new = [word for word in sentences.vocabulary if word not in known]
@@ -186,10 +202,14 @@ def _worst_sentences(sentences: Sentences, word_scores: np.ndarray) -> np.ndarra
     return highest[run_starts(sentences.text[highest])]
 
 
-def _disguise(word: str, rng: np.random.Generator) -> str:
-    """The word with a stray symbol inside, from which the machine learns how far to reach."""
-    at = rng.integers(1, max(len(word), 2))
-    return f"{word[:at]}*{word[at:]}"
+def _disguises(words: Sequence[str], alphabet: Sequence[str], count: int) -> Iterator[str]:
+    """Each word several times with letters put in, from which the machine learns how far to reach."""
+    chance = random.Random(0)
+    for number, word in product(range(count), words):
+        letters = list(word)
+        for _ in range(2 if number % 4 == 3 else 1):
+            letters.insert(chance.randrange(1, len(letters)), chance.choice(alphabet))
+        yield "".join(letters)
 
 
 def _embed(examples: Sequence[Sequence[str]], index: LandmarkIndex, projection: np.ndarray) -> np.ndarray:

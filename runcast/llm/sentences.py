@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -42,24 +44,55 @@ class Sentences(NamedTuple):
         return [self.word[start:stop] for start, stop in zip(starts, stops)]
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+class GapBridge:
+    """Reads two neighbouring words also as one where they may be one of some ``words`` with a gap in it.
+
+    That is so if one of them is the longer half of such a word, and together they begin and end like it and have up to
+    two letters more. Whether they are alike enough is for the kernel to say, which would be too slow for all pairs.
+    """
+
+    def __init__(self, words: Iterable[str] = ()) -> None:
+        self._heads: dict[str, set[tuple[str, str, int]]] = defaultdict(set)
+        self._tails: dict[str, set[tuple[str, str, int]]] = defaultdict(set)
+        for word in words:
+            outlines = {(word[0], word[-1], len(word) + added) for added in range(3)}
+            for size in range((len(word) + 1) // 2, len(word)):
+                self._heads[word[:size]] |= outlines
+                self._tails[word[-size:]] |= outlines
+
+    def join(self, vocabulary: list[str], word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``word`` at which such a pair begins, and its joined word, which is added to the vocabulary."""
+        is_head, is_tail = (np.fromiter(map(own.__contains__, vocabulary), bool) for own in (self._heads, self._tails))
+        places = np.flatnonzero(is_head[word[:-1]] | is_tail[word[1:]])
+        pairs, pair_at = np.unique(word[places].astype(np.int64) << 32 | word[places + 1], return_inverse=True)
+        joined = np.zeros(len(pairs), np.int64)
+        for number, pair in enumerate(pairs.tolist()):
+            first, second = (vocabulary[half] for half in divmod(pair, 1 << 32))
+            outline = first[:1], second[-1:], len(first) + len(second)
+            if outline in self._heads.get(first, ()) or outline in self._tails.get(second, ()):
+                joined[number] = len(vocabulary)
+                vocabulary.append(first + second)
+        return places[joined[pair_at] > 0], joined[pair_at][joined[pair_at] > 0]
+
+
+def split_sentences(texts: pa.Array, bridge: GapBridge = GapBridge()) -> Sentences:
     """Split non-null texts at line breaks and after tokens that end in ``.``, ``!`` or ``?``.
 
     A word is a token's letters in lower case, so ``I.d.i.o.t!`` is ``idiot``. Single letters in a row are
-    also read as the word that they spell.
+    also read as the word that they spell. The words that ``bridge`` joins come last in the vocabulary.
     """
     coded, text_offsets = _tokens(texts)
-    if pc.max(pc.utf8_length(coded.dictionary)).as_py() > TOKEN_CHARS:
-        coded, text_offsets = _tokens(pc.replace_substring_regex(texts, rf"(\S{{{TOKEN_CHARS}}})", r"\1 "))
     token = coded.indices.to_numpy()
 
     bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM]+", "").dictionary_encode()
     vocabulary, word = bare.dictionary.to_numpy(zero_copy_only=False).tolist(), bare.indices.to_numpy()[token]
     _join_spelled_words(vocabulary, word, (pc.utf8_length(bare.dictionary).to_numpy() == 1)[word])
+    places, joined = bridge.join(vocabulary, word)
 
     closes = np.any([pc.ends_with(coded.dictionary, mark).to_numpy(zero_copy_only=False) for mark in ".!?"], axis=0)
     bounds = subdivide(np.append(0, np.flatnonzero(closes[token]) + 1), SENTENCE_TOKENS)
-    members = sorted_set(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32 | word)
+    sentence = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32
+    members = sorted_set(np.append(sentence | word, sentence[places] | joined))
     text = np.searchsorted(text_offsets, bounds[:-1], "right") - 1
     return Sentences(vocabulary, (members >> 32).astype(np.int32), members.astype(np.int32), text)
 
@@ -67,8 +100,14 @@ def split_sentences(texts: pa.Array) -> Sentences:
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All tokens and the texts' offsets. A full stop is added at the end of each line."""
     closed = pc.binary_join_element_wise(pc.replace_substring(texts.cast(pa.string()), "\n", " . "), ".", " ")
-    tokens = pc.utf8_split_whitespace(closed)
-    return tokens.flatten().dictionary_encode(), offsets_of(tokens.value_lengths().to_numpy())
+    by_text = pc.utf8_split_whitespace(closed)
+    coded, offsets = by_text.flatten().dictionary_encode(), offsets_of(by_text.value_lengths().to_numpy())
+    is_long = pc.greater(pc.utf8_length(coded.dictionary), TOKEN_CHARS)
+    if not pc.any(is_long).as_py():
+        return coded, offsets
+    spaced = pc.replace_substring_regex(coded.dictionary.filter(is_long), f"(.{{{TOKEN_CHARS}}})", r"\1 ")
+    pieces = pc.split_pattern(pc.replace_with_mask(coded.dictionary, is_long, spaced), " ").take(coded.indices)
+    return pieces.flatten().dictionary_encode(), offsets_of(pieces.value_lengths().to_numpy())[offsets]
 
 
 def _join_spelled_words(vocabulary: list[str], word: np.ndarray, is_letter: np.ndarray) -> None:

@@ -1,8 +1,7 @@
 """The gap-weighted subsequence kernel between words.
 
 Lodhi et al., "Text classification using string kernels", 2002. Two words are similar if they share subsequences,
-which count for less the more letters they skip. So a word stays close to itself when letters are inserted, doubled
-or left out.
+which may skip a few letters. So a word stays close to itself when letters are inserted, doubled or left out.
 """
 
 from __future__ import annotations
@@ -29,9 +28,9 @@ class SubsequenceKernel:
     raised to ``degree``, which silences faint likenesses.
     """
 
-    length: int = 4
-    max_gaps: int = 3
-    decay: float = 0.8
+    length: int = 5
+    max_gaps: int = 2
+    decay: float = 1.0
     degree: int = 2
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

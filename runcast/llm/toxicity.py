@@ -27,16 +27,18 @@ def fit_toxicity(
     settings: SvmSettings = SvmSettings(),
     sample_texts: int = 3000,
     sample_bytes: int = 6 << 20,
+    skip_variants: bool = True,
 ) -> SentenceSvm:
     """Fit a machine on the documents, or single sentences, that have one of ``labels`` (``doc_id``, ``label``).
 
     The fit uses a sample of whole, distinct texts, taken in the order of their hashes: for each class at most
     ``sample_texts``, and no more once they reach ``sample_bytes``. Null labels are skipped, and a text is toxic
-    if any of its labels says so.
+    if any of its labels says so. With ``skip_variants``, a sampled text is left out if it is a near copy of earlier
+    ones of its class, because many copies of one toxic text would make all of its words look toxic.
     """
     with scratch_scope(docs.sparkSession):
         sample = _sample(docs, labels, sample_texts, sample_bytes).repartition(1).sortWithinPartitions("tag")
-        fitted = sample.mapInArrow(partial(_fit_sample, settings=settings), "model string").collect()
+        fitted = sample.mapInArrow(partial(_fit_sample, settings, skip_variants), "model string").collect()
     if not fitted:
         return SentenceSvm.fit(pa.array([], pa.string()), np.zeros(0, bool), settings)
     return SentenceSvm.from_json(fitted[0].model)
@@ -72,16 +74,18 @@ def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     return keyed(docs).join(F.broadcast(chosen), list(DOC_KEY)).select("tag", "label", "text").distinct()
 
 
-def _fit_sample(batches: Iterable[pa.RecordBatch], settings: SvmSettings) -> Iterator[pa.RecordBatch]:
+def _fit_sample(
+    settings: SvmSettings, skip_variants: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = [row for batch in batches for row in batch.to_pylist()]
     texts = pa.array([row.pop("text") for row in rows], pa.string())
     toxic = np.array([row["label"] for row in rows], bool)
-    original = _first_of_their_kind(texts, toxic)
+    original = _first_of_their_kind(texts, toxic) if skip_variants else np.ones(len(toxic), bool)
     yield pa.record_batch({"model": [SentenceSvm.fit(texts.filter(original), toxic[original], settings).to_json()]})
 
 
 def _first_of_their_kind(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Which texts are no variant of earlier ones of their class. Many variants would taint all their words."""
+    """Which texts are no variant of earlier ones of their class."""
     seen: tuple[set[int], set[int]] = (set(), set())
     original = np.zeros(len(texts), bool)
     for rows in text_ranges(texts):

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from runcast.llm.sentence_svm import SentenceSvm, TextScorer
+from runcast.llm.sentence_svm import SentenceSvm, TextScorer, _embed, _inverse_root, _solve_svm
 from runcast.llm.string_kernel import LandmarkIndex, SubsequenceKernel
 from runcast.llm.toxicity import drop_toxic, fit_toxicity, toxicity
 from tests.building import frame, in_order, tuples
@@ -37,8 +37,9 @@ def scores(model, texts):
     return TextScorer(model).probabilities(pa.array(texts))
 
 
-def test_the_kernel_sums_over_all_shared_subsequences():
-    kernel, words = SubsequenceKernel(), ["dimwit", "dimxwit", "banana", "ananas", "né", "a", ""]
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(length=4, max_gaps=3, decay=0.8)])
+def test_the_kernel_sums_over_all_shared_subsequences(kernel):
+    words = ["dimwit", "dimxwit", "banana", "ananas", "né", "a", ""]
 
     def weights(word):
         marked, found = f"^{word}$", Counter()
@@ -59,6 +60,30 @@ def test_gapped_and_padded_insults_are_caught(model, insult):
     assert scores(model, [sentence(1000, insult)])[0] > 0.7
 
 
+@pytest.mark.parametrize("insult", ["nincom poop", "blockh ead", "d imwit", "nincomp oxop"])
+def test_insults_with_a_space_put_in_are_caught(model, insult):
+    assert scores(model, [sentence(1000, insult)])[0] > 0.7
+
+
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [sentence(7, "dimwit").replace(" ", "\xa0"), "x" * 70, "blockh", "ead", "y" * 64, "d i m", "w i t", "é" * 128]
+    assert scores(model, texts) == pytest.approx([scores(model, [text])[0] for text in texts])
+
+
+def test_with_every_word_a_landmark_the_machine_is_that_of_the_exact_kernel():
+    examples = [sentence(n, *[INSULTS[n % 3]] * (n < 20)).strip(".").split() for n in range(60)]
+    signs, cost, words = np.where(np.arange(60) < 20, 1, -1), 3.0, sorted({word for own in examples for word in own})
+    index = LandmarkIndex(SubsequenceKernel(), words)
+    points = _embed(examples, index, _inverse_root(index.matrix(words)))
+
+    counts = np.array([[own.count(word) for word in words] for own in examples])
+    gram, duals = counts @ index.matrix(words) @ counts.T + 1, np.zeros(60)
+    for at in list(range(60)) * 300:
+        slope = signs[at] * (gram[at] @ (duals * signs)) + duals[at] / cost - 1
+        duals[at] = max(0, duals[at] - slope / (gram[at, at] + 1 / cost))
+    assert points @ _solve_svm(points, signs, cost) == pytest.approx(gram @ (duals * signs), abs=1e-3)
+
+
 def test_one_sentence_decides_however_long_the_text(model):
     clean = " ".join(sentence(seed) for seed in range(1000, 3000))
     low, high, blank, solid = scores(model, [clean, f"{clean} {sentence(5, 'dimwit')}", "", "x" * 100_000])
