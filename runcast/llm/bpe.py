@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,21 @@ from runcast.llm.corpus import texts_of
 
 # The pre-tokeniser of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that were added after Unicode 16.0. To tiktoken they are unassigned, and so neither.
+_NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+_PINNED_PATTERN = re.sub(r"\\p\{[LN]\}", lambda match: f"[{match[0]}--[{_NEWER_CHARACTERS}]]", f"(?V1){SPLIT_PATTERN}")
+_PLAIN_SPLITTER, _PINNED_SPLITTER = regex.compile(SPLIT_PATTERN), regex.compile(_PINNED_PATTERN)
+_NEWER = re.compile(rf"[\u0558-\U0003FFFF](?<=[{_NEWER_CHARACTERS}])")
 MAX_VOCABULARY_BYTES = 64 << 20
 # The pattern reads no further than this beyond a match, so a boundary this far from a chunk's end is final.
 _LOOKAHEAD = 4
@@ -97,6 +113,11 @@ class Tokenizer:
         return F.arrow_udf(concatenate, "binary")(ids)
 
 
+def splitter_for(text: str) -> regex.Pattern:
+    """The pre-tokeniser under Unicode 16.0. The plain pattern is faster, and the same for a text of older characters."""
+    return _PINNED_SPLITTER if not text.isascii() and _NEWER.search(text) else _PLAIN_SPLITTER
+
+
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one pre-token: adjacent parts are merged, lowest rank and leftmost first, while any can be."""
     if piece in ranks:
@@ -125,7 +146,7 @@ def stitch_pieces(text: str, chunks: Sequence[tuple[int, int, np.ndarray]]) -> I
     Where the overlap holds no shared boundary, as inside a very long word, the text itself is split until
     one is met.
     """
-    splitter, reached = regex.compile(SPLIT_PATTERN), 0
+    splitter, reached = splitter_for(text), 0
     for start, end, own in chunks:
         boundaries = start + own.astype(np.int64)
         final = boundaries if end == len(text) else boundaries[boundaries <= end - _LOOKAHEAD]
@@ -180,10 +201,10 @@ def _encoded_rows(doc_ids: pa.Array, packed: Sequence[bytes]) -> pa.RecordBatch:
 
 
 def _encode_whole(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    splitter, encoder = regex.compile(SPLIT_PATTERN), _PieceEncoder(ranks.value)
+    encoder = _PieceEncoder(ranks.value)
     for batch in text_slices(batches):
-        packed = [encoder.pack(splitter.findall(text, concurrent=False)) for text in batch["text"].to_pylist()]
-        yield _encoded_rows(batch["doc_id"], packed)
+        pieces = (splitter_for(text).findall(text, concurrent=False) for text in batch["text"].to_pylist())
+        yield _encoded_rows(batch["doc_id"], list(map(encoder.pack, pieces)))
 
 
 def _cut_chunks(batches: Iterable[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
@@ -196,9 +217,9 @@ def _cut_chunks(batches: Iterable[pa.RecordBatch], size: int, overlap: int) -> I
 
 
 def _find_boundaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    splitter = regex.compile(SPLIT_PATTERN)
     for batch in text_slices(batches):
-        boundaries = [offsets_of(list(map(len, splitter.findall(text)))) for text in batch["text"].to_pylist()]
+        pieces = (splitter_for(text).findall(text) for text in batch["text"].to_pylist())
+        boundaries = [offsets_of(list(map(len, own))) for own in pieces]
         yield batch.append_column("boundaries", pa.array(boundaries).cast(pa.list_(pa.int32())))
 
 

@@ -55,6 +55,14 @@ def test_odd_rows_are_encoded_and_come_back_unchanged(spark, tokenizer, library,
     assert in_order((doc_id, ids, bytes(decoded)) for doc_id, ids, decoded in found) == in_order(expected)
 
 
+def test_every_code_point_is_classed_as_in_the_library(spark, tokenizer, library):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    rows = [(at, "".join(f"{own}'s" for own in characters[at : at + 500])) for at in range(0, len(characters), 500)]
+    rows.append((-1, "x" * tokenizer.chunk_chars + " \u088f's \U00011de01 \U000323b0's"))
+    found = tokenizer.encode(documents(spark, rows)).orderBy("doc_id").toArrow()["ids"]
+    assert all(ids.as_py() == library.encode_ordinary(text) for ids, (_, text) in zip(found, sorted(rows), strict=True))
+
+
 def test_unknown_ids_decode_to_null_and_no_rows_to_none(spark, tokenizer):
     lists = frame(spark, [(None,), ([-1],), ([5, 10**6],), ([None],)], "ids array<int>")
     assert [decoded for decoded, in lists.select(tokenizer.decode("ids")).collect()] == [None] * 4
