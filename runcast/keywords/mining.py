@@ -28,12 +28,21 @@ def with_labels(jobs: DataFrame) -> DataFrame:
 
 
 class KeywordMiner:
-    """The steps from labelled texts to a dictionary. The texts are read twice, however many tools there are."""
+    """The steps from labelled texts to a dictionary.
+
+    Jobs with the same text and tools are counted first. Each such pair is then split into words once and searched
+    once, however many jobs and tools there are.
+    """
 
     def __init__(self, labelled: DataFrame, rules: KeywordRules) -> None:
         self.labelled = labelled.select("text", "tools")
         self.rules = rules
 
+    @cached_property
+    def commands(self) -> DataFrame:
+        """``(text, tools, n_jobs)`` for each distinct text and label set."""
+        return stage(self.labelled.groupBy("text", "tools").agg(F.count("*").alias("n_jobs")), "commands")
+
     @cached_property
     def frequent_tools(self) -> DataFrame:
         """``(tool, n_jobs)`` for the tools with enough jobs to learn from."""
@@ -46,10 +55,11 @@ class KeywordMiner:
 
         Words are counted per label set first, and only those counts are copied to the matching tools.
         """
-        by_label_set = self.labelled.select("tools", F.explode(words("text")).alias("word")).groupBy("tools", "word")
+        used = self.commands.select("tools", "n_jobs", F.explode(words("text")).alias("word"))
+        by_label_set = used.groupBy("tools", "word").agg(F.sum("n_jobs").alias("count"))
         matches = stage(self._matching_tools(), "label-set-tools")
         by_tool = (
-            lookup(by_label_set.count(), matches, ["tools"], spread_by="word", count_keys_in=self.labelled)
+            lookup(by_label_set, matches, ["tools"], spread_by="word", count_keys_in=self.commands)
             .where("tool IS NOT NULL")
             .groupBy("tool", "word")
             .agg(F.sum("count").alias("n_occurrences"))
@@ -60,8 +70,8 @@ class KeywordMiner:
     @cached_property
     def precision(self) -> DataFrame:
         """For each candidate: the jobs whose text contains the word anywhere, and the share that used the tool."""
-        hits = substring_join(self.labelled, "text", self.candidates.select("word").distinct(), "word")
-        by_label_set = stage(hits.groupBy("word", "tools").count(), "word-hits")
+        hits = substring_join(self.commands, "text", self.candidates.select("word").distinct(), "word")
+        by_label_set = stage(hits.groupBy("word", "tools").agg(F.sum("n_jobs").alias("count")), "word-hits")
         used_tool = F.array_contains("tools", F.col("tool"))
         counts = (
             lookup(by_label_set, self.candidates.select("word", "tool"), ["word"], spread_by="tools")
@@ -88,7 +98,7 @@ class KeywordMiner:
 
     @cached_property
     def _label_sets(self) -> DataFrame:
-        return stage(self.labelled.groupBy("tools").agg(F.count("*").alias("n_jobs")), "label-sets")
+        return stage(self.commands.groupBy("tools").agg(F.sum("n_jobs").alias("n_jobs")), "label-sets")
 
     def _matching_tools(self) -> DataFrame:
         """``(tools, tool)`` for each label set and the frequent tools that its words count for."""

@@ -28,6 +28,11 @@ def labelled_jobs(spark: SparkSession, data: Inputs, settings: Settings = DEFAUL
     return labelled.select("row_sha2", "job_cmd", "tools", as_category("tools").alias("tool_list"))
 
 
+def labelled_commands(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each distinct command and label set of the training jobs with its number of jobs: all that mining looks at."""
+    return _holdout(spark, data, settings).miner.commands.withColumnRenamed("text", "job_cmd")
+
+
 def frequent_tools(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The tools that enough training jobs used for keywords to be mined."""
     return _holdout(spark, data, settings).miner.frequent_tools

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runcast.functions.text import words
+from runcast.keywords import mining
 from runcast.keywords import tagger as tagging
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, with_labels
 from runcast.keywords.tagger import KeywordTagger
@@ -27,6 +28,17 @@ def test_a_huge_word_is_read_to_its_end(spark):
     assert tuples(precision, "word", "n_jobs") == [(huge, 1), ("sim", 2)]
 
 
+def test_a_command_is_searched_once_per_label_set_but_counts_for_every_job(spark, monkeypatch):
+    searched, search = [], mining.substring_join
+    monkeypatch.setattr(mining, "substring_join", lambda texts, *rest: searched.append(texts) or search(texts, *rest))
+    rows = [*[("deck deck", ["sim"])] * 90, *[("deck deck", ["lint"])] * 9, ("decks", ["sim"])]
+    own = miner(spark, rows, match="member")
+    assert tuples(own.candidates, "tool", "word", "n_occurrences")[:2] == [("lint", "deck", 18), ("sim", "deck", 180)]
+    precision = own.precision.where("word = 'deck'")
+    assert tuples(precision, "tool", "n_jobs", "n_with_tool") == [("lint", 100, 9), ("sim", 100, 91)]
+    assert [texts.count() for texts in searched] == [3]
+
+
 def test_labels_lose_spaces_repeats_and_order(spark):
     jobs = frame(spark, [(["b", " a", "a"],), (None,)], "tool array<string>")
     assert tuples(with_labels(jobs), "tools") == [(["a", "b"],)]
