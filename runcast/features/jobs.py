@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runcast.features.runs import distinct_runs
 from runcast.functions.aggregates import integer_stddev
 
 JOB_KEY = ("job_description", "user_name")
@@ -48,3 +49,17 @@ def collapse_runs(resolved: DataFrame, details: Sequence[str]) -> DataFrame:
     kept = [name for name in resolved.columns if name in (*always, *details)]
     carried = [name if name in JOB_KEY else f"longest.{name}" for name in kept]
     return jobs.select(*carried, "n_runs", "target_runtime", "STDEV_runtime")
+
+
+def with_run_details(jobs: DataFrame, eligible: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Add the ``details`` that the jobs lack, from the log rows of their longest runs.
+
+    Fetched this late, a column passes one shuffle. Carried along, it passes those that remove copies, resolve aliases
+    and collapse the runs. The price is a second scan of the log, and a further shuffle of the narrow jobs.
+    """
+    missing = [name for name in details if name not in jobs.columns]
+    if not missing:
+        return jobs
+    joined = jobs.join(distinct_runs(eligible.select("row_sha2", *missing)).hint("merge"), "row_sha2")
+    of_the_run = [name for name in eligible.columns if name in joined.columns]
+    return joined.select(*of_the_run, *jobs.drop(*of_the_run).columns)

@@ -72,13 +72,13 @@ def describe_user_days(averages: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(days, profiles.withColumn("has_profile", F.lit(True)), ["user_name"], spread_by="project_name")
 
 
-def with_day_features(jobs: DataFrame, user_days: DataFrame) -> DataFrame:
+def with_day_features(jobs: DataFrame, user_days: DataFrame, count_keys_in: DataFrame | None = None) -> DataFrame:
     """Add all that is known about each job's project, user and start date.
 
     Jobs that share these three share the features, so they are put together on the much smaller daily
     table and the jobs are joined only once.
     """
-    return lookup(jobs, user_days, USER_DAY, match_nulls=True)
+    return lookup(jobs, user_days, USER_DAY, match_nulls=True, count_keys_in=count_keys_in)
 
 
 def drop_outliers(jobs: DataFrame, max_seconds: int) -> DataFrame:

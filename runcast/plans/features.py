@@ -106,8 +106,7 @@ def job_tool_sets(spark: SparkSession, data: Inputs, settings: Settings = DEFAUL
 
 def tool_features(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job with the tools and vendors that were logged for it."""
-    study = Study(spark, data, settings, details=["job_cmd"])
-    return tools.with_tools(study.jobs, study.tool_sets).select(*table.TOOL_FEATURES)
+    return Study(spark, data, settings, details=["job_cmd"]).jobs_with_tools.select(*table.TOOL_FEATURES)
 
 
 def feature_table(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runcast.concurrency import computed_once, run_concurrently
 from runcast.features import aliases, history, new_runs, projects, table, tools, users
-from runcast.features.jobs import collapse_runs
+from runcast.features.jobs import collapse_runs, with_run_details
 from runcast.features.runs import RUN_DETAILS, select_eligible
 from runcast.features.split import held_out_rows, latest_start_date, latest_start_dates, split_at, train_rows
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, with_labels
@@ -104,10 +104,19 @@ class Study:
         return aliases.resolve_projects(self.eligible_runs, self.routes)
 
     @computed_once
-    @_in_own_folder
     def jobs(self) -> DataFrame:
         """One row per job, with the chosen details of its longest run."""
-        return collapse_runs(self.resolved_runs, self.details)
+        return with_run_details(self._collapsed, self.eligible_runs, self.details)
+
+    @computed_once
+    def jobs_with_tools(self) -> DataFrame:
+        """`jobs` with their logged tools."""
+        return with_run_details(tools.with_tools(self._collapsed, self.tool_sets), self.eligible_runs, self.details)
+
+    @computed_once
+    def _collapsed(self) -> DataFrame:
+        """A command can be of any length, so where one is asked for, the details are left to be fetched afterwards."""
+        return collapse_runs(self.resolved_runs, () if "job_cmd" in self.details else self.details)
 
     @computed_once
     def mapped_milestones(self) -> DataFrame:
@@ -154,19 +163,23 @@ class Study:
     @computed_once
     @_in_own_folder
     def tooled_jobs(self) -> DataFrame:
-        """`jobs` with their logged tools. Staged."""
-        return stage(tools.with_tools(self.jobs, self.tool_sets), "jobs")
+        """`jobs_with_tools`, staged."""
+        return stage(self.jobs_with_tools, "jobs")
 
     @computed_once
     @_in_own_folder
-    def featured_jobs(self) -> DataFrame:
-        """Every job with all its features, before outliers are dropped and defaults filled."""
+    def day_features(self) -> DataFrame:
+        """All that is known about each project, user and start date among the jobs. Staged."""
         jobs = self.tooled_jobs
         by_user, by_project = run_concurrently(
             self.spark, lambda: self.user_days(jobs), lambda: self.project_days(jobs)
         )
-        days = table.with_project_features(by_user, by_project, spread_by="user_name")
-        return table.with_day_features(jobs, stage(days, "day-features"))
+        return stage(table.with_project_features(by_user, by_project, spread_by="user_name"), "day-features")
+
+    @computed_once
+    def featured_jobs(self) -> DataFrame:
+        """Every job with all its features, before outliers are dropped and defaults filled."""
+        return table.with_day_features(self.tooled_jobs, self.day_features)
 
     @computed_once
     def feature_table(self) -> DataFrame:
@@ -241,9 +254,14 @@ class Holdout:
     @computed_once
     @_in_own_folder
     def prepared(self) -> DataFrame:
-        """`untagged` with the inferred tools. Features and dictionary are built side by side."""
-        untagged, _ = run_concurrently(self.study.spark, lambda: self.untagged, lambda: self.tagger)
-        return self.tag(untagged)
+        """`untagged` with the inferred tools. Features and dictionary are built side by side.
+
+        Jobs are tagged before they are joined to their features, so that their commands need not go through that join.
+        """
+        study = self.study
+        days, _ = run_concurrently(study.spark, lambda: study.day_features, lambda: self.tagger)
+        featured = table.with_day_features(self.tag(study.tooled_jobs), days, count_keys_in=study.tooled_jobs)
+        return prepare_features(split_at(study.clean(featured), self.split_date))
 
     @computed_once
     @_in_own_folder
