@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runcast.operators.frames import long_form
+from runcast.models.groups import GROUP, as_one_group, by_group
+from runcast.models.inputs import RUN_CATEGORIES
+from runcast.operators.frames import long_form, union_all
 from runcast.operators.lookup import lookup
 from runcast.operators.running import BLOCK, in_sorted_blocks, one_task_per_block, total, with_running
 from runcast.operators.sizes import fits_broadcast
 from runcast.sources.filesystem import read_json, write_json
-from runcast.sources.scratch import stage
+from runcast.sources.scratch import stage, stage_observed
 
 
 def code_column(feature: str) -> str:
@@ -39,8 +40,20 @@ class CategoryEncoder(ABC):
 
     @classmethod
     @abstractmethod
+    def fit_groups(
+        cls, train: DataFrame, features: Sequence[str], groups: Sequence[int]
+    ) -> tuple[dict[int, Self], DataFrame]:
+        """An encoder for each group, fitted on its rows alone, and all rows as a model should be fitted on them."""
+
+    @classmethod
     def fit_transform(cls, train: DataFrame, features: Sequence[str]) -> tuple[Self, DataFrame]:
-        """The encoder fitted on ``train``, and those rows as a model should be fitted on them."""
+        """`fit_groups` for rows without groups."""
+        encoders, encoded = cls.fit_groups(as_one_group(train), features, [0])
+        return encoders[0], encoded.drop(GROUP)
+
+    def n_digits(self, feature: str) -> int:
+        """The number of binary digits that stand for a feature; none if its code is taken as a number."""
+        return 0
 
     @abstractmethod
     def inputs(self, feature: str) -> list[str]:
@@ -52,18 +65,12 @@ class CategoryEncoder(ABC):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each feature's `code_column`."""
-        encoded = rows
-        for feature, codes in self._codes_by_feature.items():
-            category = _category(F.lit(feature), F.col(feature)).alias("category")
-            encoded = lookup(
-                encoded.select("*", category),
-                codes.toDF("category", code_column(feature)),
-                ["category"],
-                count_keys_in=rows.select(category),
-            ).drop("category")
-        if self.unseen is None:
-            return encoded
-        return encoded.fillna(self.unseen, [code_column(feature) for feature in self.features])
+        return encode_groups(as_one_group(rows), {0: self}).drop(GROUP)
+
+    def listing(self) -> DataFrame:
+        """The table as ``(feature, category, code)``, where the category is the bare value."""
+        halves = self.codes.select(F.split("category", "=", 2).alias("halves"), "code")
+        return halves.selectExpr("halves[0] AS feature", "halves[1] AS category", "double(code) AS code")
 
     def save(self, path: str) -> None:
         """Write the encoder to a new folder."""
@@ -75,16 +82,6 @@ class CategoryEncoder(ABC):
         """The encoder that `save` wrote."""
         return cls(spark.read.parquet(f"{path}/codes"), **read_json(spark, f"{path}/encoder.json"))
 
-    @cached_property
-    def _codes_by_feature(self) -> dict[str, DataFrame]:
-        """One shared broadcast if the table is small; else a table per feature, so that only large ones shuffle."""
-        if fits_broadcast(self.codes):
-            return dict.fromkeys(self.features, self.codes)
-        return {
-            feature: stage(self.codes.where(F.col("category").startswith(f"{feature}=")), "codes")
-            for feature in self.features
-        }
-
 
 class BinaryEncoder(CategoryEncoder):
     """Numbers each feature's values from 1 in code-point order; each binary digit is one model input.
@@ -101,16 +98,30 @@ class BinaryEncoder(CategoryEncoder):
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Self:
         """Number the values that ``train`` has."""
-        values = long_form(train, [], features).distinct()
-        numbered = with_running(values, ["feature"], ["value"], {"code": total(F.lit(1))})
-        table = stage(numbered.select("feature", _category("feature", "value").alias("category"), "code"), "codes")
-        sizes = dict(table.groupBy("feature").max("code").collect())
-        return cls(table.drop("feature"), {feature: sizes.get(feature, 1).bit_length() for feature in features})
+        return cls._number_values(as_one_group(train), features, [0])[0]
 
     @classmethod
-    def fit_transform(cls, train: DataFrame, features: Sequence[str]) -> tuple[Self, DataFrame]:
-        encoder = cls.fit(train, features)
-        return encoder, encoder.transform(train)
+    def fit_groups(
+        cls, train: DataFrame, features: Sequence[str], groups: Sequence[int]
+    ) -> tuple[dict[int, Self], DataFrame]:
+        encoders = cls._number_values(train, features, groups)
+        return encoders, encode_groups(train, encoders)
+
+    @classmethod
+    def _number_values(cls, train: DataFrame, features: Sequence[str], groups: Sequence[int]) -> dict[int, Self]:
+        values = long_form(train, [GROUP], features).distinct()
+        numbered = with_running(values, [GROUP, "feature"], ["value"], {"code": total(F.lit(1))})
+        codes = numbered.select(GROUP, "feature", _category("feature", "value").alias("category"), "code")
+        largest = "max(if({} = {} AND feature = '{}', code, 1))"
+        sizes = [", ".join(largest.format(GROUP, group, feature) for feature in features) for group in groups]
+        table, observed = stage_observed(codes, "codes", [F.expr(f"struct({own})") for own in sizes])
+        return {
+            group: cls(_codes_of(table, group), {name: (size or 1).bit_length() for name, size in zip(features, own)})
+            for group, own in zip(groups, observed)
+        }
+
+    def n_digits(self, feature: str) -> int:
+        return self.widths[feature]
 
     def inputs(self, feature: str) -> list[str]:
         return [f"bit_get({code_column(feature)}, {bit})" for bit in reversed(range(self.widths[feature]))]
@@ -133,15 +144,21 @@ class OrderedTargetEncoder(CategoryEncoder):
     gives_binary_inputs = False
 
     @classmethod
-    def fit_transform(cls, train: DataFrame, features: Sequence[str]) -> tuple[Self, DataFrame]:
-        prior = train.agg(F.avg("log_target")).first()[0]
-        blocks = stage(in_sorted_blocks(train, ["row_sha2"]), "training-blocks")
-        by_block = long_form(blocks, [BLOCK, "log_target"], features).groupBy("feature", "value", BLOCK)
+    def fit_groups(
+        cls, train: DataFrame, features: Sequence[str], groups: Sequence[int]
+    ) -> tuple[dict[int, Self], DataFrame]:
+        means = [F.avg(F.when(F.col(GROUP) == group, F.col("log_target"))) for group in groups]
+        blocks, observed = stage_observed(in_sorted_blocks(train, ["row_sha2"]), "training-blocks", means)
+        priors = dict(zip(groups, observed))
+        prior = by_group(priors).cast("double")
+        by_block = long_form(blocks, [GROUP, BLOCK, "log_target"], features).groupBy(GROUP, "feature", "value", BLOCK)
         subtotals = stage(by_block.agg(F.sum("log_target").alias("_sum"), F.count("*").alias("_count")), "subtotals")
-        codes = subtotals.groupBy(_category("feature", "value").alias("category")).agg(
+        codes = subtotals.groupBy(GROUP, _category("feature", "value").alias("category")).agg(
             _smoothed_mean(F.sum("_sum"), F.sum("_count"), prior).alias("code")
         )
-        return cls(stage(codes, "codes"), features, prior), _encode_in_order(blocks, subtotals, features, prior)
+        table = stage(codes, "codes")
+        encoders = {group: cls(_codes_of(table, group), features, priors[group]) for group in groups}
+        return encoders, _encode_in_order(blocks, subtotals, features, prior)
 
     def inputs(self, feature: str) -> list[str]:
         return [code_column(feature)]
@@ -150,16 +167,70 @@ class OrderedTargetEncoder(CategoryEncoder):
         return {"features": self.features, "unseen": self.unseen}
 
 
-def _encode_in_order(
-    blocks: DataFrame, subtotals: DataFrame, features: Sequence[str], prior: float | None
-) -> DataFrame:
+ENCODERS = {kind.__name__: kind for kind in (BinaryEncoder, OrderedTargetEncoder)}
+
+
+def encode_groups(rows: DataFrame, encoders: Mapping[int, CategoryEncoder]) -> DataFrame:
+    """Add each feature's `code_column`, by the encoder of the row's group.
+
+    Small code tables are broadcast once, for all features. Large ones are not joined to the rows feature by feature.
+    Instead the distinct combinations of the run's own categories are coded, and those of all others, which are about
+    as many as there are project, user and day triples. So the rows are shuffled twice at most.
+    """
+    (features,) = {tuple(encoder.features) for encoder in encoders.values()}
+    codes = union_all(encoder.codes.withColumn(GROUP, F.lit(group)) for group, encoder in encoders.items())
+    if fits_broadcast(codes):
+        encoded = _join_broadcast_codes(rows, codes, features)
+    else:
+        encoded = rows
+        for of_run in (False, True):
+            if family := [name for name in features if (name in RUN_CATEGORIES) == of_run]:
+                key = _combination(family)
+                coded = _coded_combinations(rows, codes, family)
+                encoded = lookup(encoded.select("*", key), coded, ["_combination"], count_keys_in=rows.select(key))
+                encoded = encoded.drop("_combination")
+    unseen = by_group({group: encoder.unseen for group, encoder in encoders.items()})
+    return encoded.withColumns({name: F.coalesce(name, unseen) for name in map(code_column, features)})
+
+
+def _join_broadcast_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One statement, because a chain of DataFrames is analysed again at every link."""
+    found = ", ".join(f"of_{name}.code AS {code_column(name)}" for name in features)
+    match = "of_{0}.{1} = own.{1} AND of_{0}.category = '{0}=' || own.{0}"
+    joins = " ".join(f"LEFT JOIN {{codes}} of_{name} ON {match.format(name, GROUP)}" for name in features)
+    statement = f"SELECT own.*, {found} FROM {{rows}} own {joins}"
+    return rows.sparkSession.sql(statement, rows=rows, codes=F.broadcast(codes))
+
+
+def _combination(features: Sequence[str]) -> Column:
+    """A 128-bit hash of a row's group and values."""
+    halves = (F.xxhash64(F.lit(half), GROUP, *features).alias(half) for half in ("high", "low"))
+    return F.struct(*halves).alias("_combination")
+
+
+def _coded_combinations(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each distinct `_combination` with the codes of its values, which all go through one join."""
+    distinct = rows.select(GROUP, *features).distinct().select("*", _combination(features))
+    values = long_form(distinct, [GROUP, "_combination"], features)
+    categories = stage(values.withColumn("category", _category("feature", "value")).drop("value"), "categories")
+    coded = lookup(categories, codes, [GROUP, "category"], spread_by="_combination")
+    columns = (F.max(F.when(F.col("feature") == name, F.col("code"))).alias(code_column(name)) for name in features)
+    return stage(coded.groupBy("_combination").agg(*columns), "combinations")
+
+
+def _codes_of(table: DataFrame, group: int) -> DataFrame:
+    return table.where(F.col(GROUP) == group).select("category", "code")
+
+
+def _encode_in_order(blocks: DataFrame, subtotals: DataFrame, features: Sequence[str], prior: Column) -> DataFrame:
     """The running statistics of all features, in one shuffle and without a task per category.
 
     What a value has gathered in earlier blocks enters a block as an opening row. That row has no hash,
     so it sorts first, and no other feature, so it counts for nothing else.
     """
-    across_blocks = Window.partitionBy("feature", "value").orderBy(BLOCK)
+    across_blocks = Window.partitionBy(GROUP, "feature", "value").orderBy(BLOCK)
     openings = subtotals.select(
+        GROUP,
         BLOCK,
         *(F.when(F.col("feature") == feature, F.col("value")).alias(feature) for feature in features),
         *(_before(across_blocks, name).alias(name) for name in ("_sum", "_count")),
@@ -167,7 +238,7 @@ def _encode_in_order(
     rows = blocks.withColumns({"_sum": F.col("log_target"), "_count": F.lit(1)})
     codes = {}
     for feature in features:
-        window = Window.partitionBy(feature, BLOCK).orderBy("row_sha2")
+        window = Window.partitionBy(GROUP, feature, BLOCK).orderBy("row_sha2")
         codes[code_column(feature)] = _smoothed_mean(_before(window, "_sum"), _before(window, "_count"), prior)
     encoded = one_task_per_block(rows.unionByName(openings, allowMissingColumns=True)).withColumns(codes)
     return encoded.where("row_sha2 IS NOT NULL").drop(BLOCK, "_sum", "_count")

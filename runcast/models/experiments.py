@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
@@ -11,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcast.concurrency import map_concurrently
+from runcast.models.groups import GROUP
 from runcast.models.inputs import Features
-from runcast.models.learners import LearnerSettings, fit_ensemble
+from runcast.models.learners import LearnerSettings, fit_variant
 from runcast.models.metrics import metric_columns, root_mean_square
-from runcast.models.runtime_model import ModelSpec, RuntimeModel, rows_of
-from runcast.models.vectors import VectorLayout
-from runcast.operators.frames import literal_rows
-from runcast.sources.scratch import stage
+from runcast.models.preparation import prepare
+from runcast.models.runtime_model import RuntimeModel, with_scores
+from runcast.models.specs import ModelSpec, rows_of
+from runcast.operators.frames import literal_rows, with_every_value
+from runcast.trees.ensemble import Scorer
 
 FEATURE_GROUPS = {
     "none": (),
@@ -91,23 +92,16 @@ def tune_tree(
 
 def trace_learning_curve(spec: ModelSpec, train: DataFrame, test: DataFrame) -> DataFrame:
     """The train and test error of a gradient-boosted model of log runtimes after each of its trees."""
-    train, test = rows_of(train, spec.segment), rows_of(test, spec.segment)
-    encoder, encoded = spec.encoder.fit_transform(train, spec.features.categorical)
-    layout, training = VectorLayout.fit(encoder, spec.features, encoded, "log_target", spec.learner.max_bins)
-    ensemble = fit_ensemble(training, spec.learner)
-    n_test, baseline = test.agg(F.count("*"), root_mean_square(F.col("log_target") - F.lit(training.mean))).first()
-
-    def errors(examples: DataFrame, size: int) -> list[float | None]:
-        if ensemble.model is None or not size:
-            return [None] * spec.learner.trees
-        return [math.sqrt(loss) for loss in ensemble.model.evaluateEachIteration(examples, "squared")]
-
-    held_out = layout.assemble(encoder.transform(test)).selectExpr("features", "log_target AS label")
-    curves = zip(errors(training.rows, training.size), errors(held_out, n_test))
-    fixed = {"n_train": training.size, "n_test": n_test, "baseline_log_rmse": baseline}
+    model = RuntimeModel.fit(spec, train)
+    from_mean = root_mean_square(F.col("log_target") - F.lit(model.ensemble.base))
+    n_test, baseline = rows_of(test, spec.segment).agg(F.count("*"), from_mean).first()
+    by_round = with_scores([model], test, Scorer.value_by_round).select("log_target", F.posexplode("_scores"))
+    on_test = dict(by_round.groupBy("pos").agg(root_mean_square(F.col("log_target") - F.col("col"))).collect())
+    on_train = dict(enumerate(model.ensemble.training_errors()))
+    fixed = {"n_train": model.n_train, "n_test": n_test, "baseline_log_rmse": baseline}
     records = [
-        {"rounds": trees, **fixed, "train_log_rmse": on_train, "test_log_rmse": on_test}
-        for trees, (on_train, on_test) in enumerate(curves, start=1)
+        {"rounds": at + 1, **fixed, "train_log_rmse": on_train.get(at), "test_log_rmse": on_test.get(at)}
+        for at in range(spec.learner.trees)
     ]
     return literal_rows(
         train.sparkSession,
@@ -131,27 +125,19 @@ def rank_features(spark: SparkSession, models: Sequence[RuntimeModel]) -> DataFr
 def _score_variants(
     spec: ModelSpec, variants: Sequence[tuple[Features, LearnerSettings]], train: DataFrame, test: DataFrame
 ) -> list[dict]:
-    """Fit and score variants of a model side by side. They share one encoding, and equal features one training set."""
-    spark = train.sparkSession
-    encoder, encoded = spec.encoder.fit_transform(train, spec.features.categorical)
-    encoded_train, encoded_test = map_concurrently(
-        spark, lambda rows: stage(rows, "encoded"), [encoded, encoder.transform(test)]
-    )
-    shapes = list(dict.fromkeys((features, learner.max_bins) for features, learner in variants))
-    prepared = map_concurrently(
-        spark, lambda shape: VectorLayout.fit(encoder, shape[0], encoded_train, "log_target", shape[1]), shapes
-    )
-
-    def score(variant: tuple[Features, LearnerSettings]) -> dict:
-        features, learner = variant
-        layout, training = prepared[shapes.index((features, learner.max_bins))]
-        scored = fit_ensemble(training, learner).transform(layout.assemble(encoded_test))
-        errors = scored.agg(
-            F.count("*").alias("n_test"),
-            root_mean_square(F.col("log_target") - F.lit(training.mean)).alias("baseline_log_rmse"),
-            root_mean_square(F.col("log_target") - F.col("value")).alias("log_rmse"),
-            F.avg(F.abs(spec.target.to_seconds(F.col("value")) - F.col("target_runtime"))).alias("mae"),
+    """Fit variants of a model side by side on one set of binned rows, and score them all in one pass."""
+    ((encoder, training),) = prepare([spec], train)
+    with training.binned() as blocks:
+        ensembles = map_concurrently(
+            train.sparkSession, lambda variant: fit_variant(training, blocks, variant[1], variant[0].names), variants
         )
-        return {"n_train": training.size, **errors.first().asDict()}
-
-    return map_concurrently(spark, score, variants)
+    models = [RuntimeModel(spec.segment, spec.features, spec.target, encoder, own, training.size) for own in ensembles]
+    value, label = F.col("_scores")[0], F.col("log_target")
+    errors = with_scores(models, test, Scorer.value).groupBy(GROUP).agg(
+        F.count("*").alias("n_test"),
+        root_mean_square(label - F.lit(training.mean)).alias("baseline_log_rmse"),
+        root_mean_square(label - value).alias("log_rmse"),
+        F.avg(F.abs(spec.target.to_seconds(value) - F.col("target_runtime"))).alias("mae"),
+    )
+    scores = with_every_value(errors, GROUP, range(len(models)), ["n_test"]).collect()
+    return [{"n_train": training.size, **score.asDict()} for score in sorted(scores)]

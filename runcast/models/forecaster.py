@@ -7,13 +7,11 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runcast.concurrency import map_concurrently
 from runcast.features.split import segment
 from runcast.keywords.mining import job_text
 from runcast.keywords.tagger import KeywordTagger
 from runcast.models.inputs import prepare_features
-from runcast.models.runtime_model import RuntimeModel
-from runcast.operators.frames import union_all
+from runcast.models.runtime_model import RuntimeModel, explain, load_models, predict, save_models
 from runcast.settings import KeywordRules
 from runcast.sources.filesystem import read_json, write_json
 
@@ -28,20 +26,23 @@ class Forecaster:
 
     def predict(self, feature_table: DataFrame) -> DataFrame:
         """Tag each job and add the ``predicted_runtime`` of its segment's model."""
-        tagged = self.tagger.tag(feature_table.withColumn("segment", segment()), job_text(self.rules))
-        prepared = prepare_features(tagged)
-        return union_all(model.predict(prepared) for model in self.models)
+        return predict(self.models, self._prepared(feature_table), name_column=None)
+
+    def explain(self, feature_table: DataFrame) -> DataFrame:
+        """Like `predict`, and with the ``base_value`` and the ``contributions`` that make up the prediction."""
+        return explain(self.models, self._prepared(feature_table))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write all parts to a new folder."""
         self.tagger.save(f"{path}/keywords")
-        map_concurrently(spark, lambda model: model.save(spark, f"{path}/{model.name}"), self.models)
-        contents = {"rules": asdict(self.rules), "models": [model.name for model in self.models]}
-        write_json(spark, f"{path}/forecaster.json", contents)
+        write_json(spark, f"{path}/rules.json", asdict(self.rules))
+        save_models(spark, self.models, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forecaster:
         """The forecaster that `save` wrote."""
-        contents = read_json(spark, f"{path}/forecaster.json")
-        models = map_concurrently(spark, lambda name: RuntimeModel.load(spark, f"{path}/{name}"), contents["models"])
-        return cls(KeywordTagger.load(spark, f"{path}/keywords"), KeywordRules(**contents["rules"]), models)
+        models, rules = load_models(spark, path), KeywordRules(**read_json(spark, f"{path}/rules.json"))
+        return cls(KeywordTagger.load(spark, f"{path}/keywords"), rules, models)
+
+    def _prepared(self, feature_table: DataFrame) -> DataFrame:
+        return prepare_features(self.tagger.tag(feature_table.withColumn("segment", segment()), job_text(self.rules)))

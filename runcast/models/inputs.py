@@ -52,6 +52,9 @@ FEATURES = Features(
     numeric=("mem_req", "num_slots", "STDEV_runtime", "moving_average"),
 )
 
+# These categories vary from run to run. The others follow from a job's project, user and day.
+RUN_CATEGORIES = ("queue_name", "tool_extracted", "cluster_name")
+
 # The deviation and the moving average are computed from a job's own runs; these features are not.
 LEAK_FREE_FEATURES = Features(FEATURES.categorical, ("mem_req", "num_slots", "prior_average"))
 

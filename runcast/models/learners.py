@@ -1,154 +1,128 @@
-"""The three ways of fitting regression trees, all on MLlib's distributed learners."""
+"""The three ways of fitting regression trees: one tree, gradient boosting, and boosting with dropout.
+
+All three start from the mean label and fit each tree to the residuals. They differ in the weight that a tree gets, and
+in which earlier trees are left out meanwhile. For dropout see Rashmi and Gilad-Bachrach, "DART: Dropouts meet Multiple
+Additive Regression Trees", 2015.
+"""
 
 from __future__ import annotations
 
+import json
 import random
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
+from contextlib import closing
+from dataclasses import asdict
+from hashlib import sha256
 
 import numpy as np
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from runcast.models.trees import predict_sum, split_gains, weighted_sum
+from pyspark import RDD
+
+from runcast.reporting import LOGGER
 from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
-from runcast.sources.filesystem import read_json, write_json
-from runcast.sources.scratch import cached, checkpoint
+from runcast.trees.blocks import Block
+from runcast.trees.ensemble import Ensemble, Tree
+from runcast.trees.growing import Grower
+from runcast.trees.journal import Journal
+from runcast.trees.splits import Splits
+from runcast.trees.staggering import grow_staggered
+from runcast.trees.training import Residuals, TrainingSet
 
 LearnerSettings = TreeSettings | BoostingSettings | DropoutSettings
 
-MODEL_TYPES = {kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel)}
-TREES_PER_CHECKPOINT = 13
+TREES_PER_CHECKPOINT = 10
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Checkpointed rows of ``(features, label)``, with their number and mean label."""
+def fit_ensemble(training: TrainingSet, settings: LearnerSettings, store: str | None = None) -> Ensemble:
+    """Fit the learner that ``settings`` belong to.
 
-    rows: DataFrame
-    size: int
-    mean: float | None
+    With a ``store``, the trees are also written there at each checkpoint, in a folder that is named after the rows and
+    the settings. The same fit, or one with more trees, later goes on from them and ends as if it had never stopped.
+    """
+    if not training.size:
+        return Ensemble(None)
+    journal = store and Journal(training.rows.sparkSession, f"{store}/{_fit_name(training, settings)}")
+    trees, weights = journal.read() if journal else [], _weights_by_round(settings)[-1]
+    if trees:
+        LOGGER.info("found %d trees in %s", len(trees), journal.folder)
+    if len(trees) < len(weights):
+        # Staggered trees depend on the others of their batch, so a batch that was cut short is grown again.
+        del trees[len(trees) - len(trees) % TREES_PER_CHECKPOINT :]
+        with training.binned() as blocks:
+            _add_trees(trees, training, blocks, settings, training.binning.features, journal)
+    return Ensemble(training.mean, tuple(trees[: len(weights)]), weights)
+
+
+def fit_variant(
+    training: TrainingSet, blocks: RDD[Block], settings: LearnerSettings, features: Collection[str]
+) -> Ensemble:
+    """Like `fit_ensemble`, but on some of the features only, and on ``blocks`` that other variants share."""
+    if not training.size:
+        return Ensemble(None)
+    _add_trees(trees := [], training, blocks, settings, features, None)
+    return Ensemble(training.mean, tuple(trees), _weights_by_round(settings)[-1])
 
 
-@dataclass(frozen=True)
-class Ensemble:
-    """A constant plus a fitted MLlib model. Without training rows the constant is None and there is no model.
+def dropout_plan(settings: DropoutSettings) -> list[np.ndarray]:
+    """For each tree, which of the earlier ones are dropped while it is fitted. More trees only make the plan longer."""
+    chance, plan = random.Random(settings.seed), []
+    for earlier in range(settings.trees):
+        rate = 0.0 if chance.random() < settings.skip_rate else settings.drop_rate
+        plan.append(np.array([chance.random() < rate for _ in range(earlier)], bool))
+    return plan
 
-    The trees after the first were fitted to ``gradient_scale`` times the residuals.
-    """
 
-    intercept: float | None
-    model: DecisionTreeRegressionModel | GBTRegressionModel | None = None
-    gradient_scale: float = 1.0
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ensemble's ``value`` for the vector in ``features``."""
-        intercept = F.lit(self.intercept).cast("double")
-        if self.model is None:
-            return rows.withColumn("value", intercept)
-        return self.model.transform(rows).select(*rows.columns, (intercept + F.col("prediction")).alias("value"))
-
-    def importances(self, n_inputs: int) -> np.ndarray:
-        """Each input's share of the squared error that the trees remove; all zero if nothing was split.
-
-        A tree that could remove an error ``e`` removes ``(2s - s²) e`` if a share ``s`` of it is added.
-        """
-        removed = np.zeros(n_inputs)
-        if isinstance(self.model, DecisionTreeRegressionModel):
-            removed = split_gains(self.model, n_inputs)
-        elif self.model is not None:
-            for place, (tree, weight) in enumerate(zip(self.model.trees, self.model.treeWeights)):
-                scale = self.gradient_scale if place else 1.0
-                removed += weight * (2 / scale - weight) * split_gains(tree, n_inputs)
-        return removed / removed.sum() if removed.any() else removed
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the ensemble to a new folder."""
-        manifest = {"intercept": self.intercept, "gradient_scale": self.gradient_scale}
-        if self.model is not None:
-            self.model.save(f"{path}/trees")
-            manifest["model"] = type(self.model).__name__
-        write_json(spark, f"{path}/ensemble.json", manifest)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Ensemble:
-        """The ensemble that `save` wrote."""
-        manifest = read_json(spark, f"{path}/ensemble.json")
-        if "model" in manifest:
-            manifest["model"] = MODEL_TYPES[manifest["model"]].load(f"{path}/trees")
-        return cls(**manifest)
-
-
-def fit_ensemble(training: TrainingSet, settings: LearnerSettings) -> Ensemble:
-    """Fit the learner that ``settings`` belong to."""
-    if training.size == 0:
-        return Ensemble(None)
+def _weights_by_round(settings: LearnerSettings) -> list[tuple[float, ...]]:
+    """For each tree, the weights of the earlier ones while it is fitted; and last the final weights of all."""
     match settings:
         case TreeSettings():
-            return Ensemble(0.0, DecisionTreeRegressor(**_tree_options(settings)).fit(training.rows))
+            return [(), (1.0,)]
         case BoostingSettings():
-            return _fit_boosting(training, settings)
+            first = settings.learning_rate if settings.shrink_first_tree else 1.0
+            weights = (first, *[settings.learning_rate] * settings.trees)
+            return [weights[:earlier] for earlier in range(settings.trees + 1)]
         case DropoutSettings():
-            return _fit_with_dropout(training, settings)
+            # The k dropped trees and the one that stood in for them share the weight that the k had.
+            rounds, current = [], np.zeros(0)
+            for dropped in dropout_plan(settings):
+                rounds.append(current * ~dropped)
+                k = dropped.sum()
+                current = np.append(np.where(dropped, current * k / (k + 1), current), settings.learning_rate / (k + 1))
+            return [tuple(weights.tolist()) for weights in (*rounds, current)]
     raise TypeError(f"no learner takes {type(settings).__name__}")
 
 
-def dropout_plan(settings: DropoutSettings) -> list[np.ndarray]:
-    """For each tree, which of the earlier ones are dropped while it is fitted."""
-    chance = random.Random(settings.seed)
-    rates = [0.0 if chance.random() < settings.skip_rate else settings.drop_rate for _ in range(settings.trees)]
-    return [np.array([chance.random() < rate for _ in range(earlier)], bool) for earlier, rate in enumerate(rates)]
-
-
-def _fit_boosting(training: TrainingSet, settings: BoostingSettings) -> Ensemble:
-    # MLlib starts from one whole tree and fits the others to twice the residual, hence half the rate.
-    booster = GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **_tree_options(settings))
-    return Ensemble(0.0, booster.fit(training.rows), gradient_scale=2.0)
-
-
-def _fit_with_dropout(training: TrainingSet, settings: DropoutSettings) -> Ensemble:
-    """Boosting from the mean: drop k trees at random, fit one to what is then missing, and let the k + 1 share weight.
-
-    See Rashmi and Gilad-Bachrach, "DART: Dropouts meet Multiple Additive Regression Trees", 2015. The rows hold one
-    running residual as their label. Only trees whose weights have changed since it was written are scored again.
-    """
-    learner, plan = DecisionTreeRegressor(**_tree_options(settings)), dropout_plan(settings)
-    rows = training.rows.withColumn("label", F.col("label") - training.mean)
-    trees: list[DecisionTreeRegressionModel] = []
-    weights, subtracted = np.zeros(settings.trees), np.zeros(settings.trees)
-    for done in range(0, settings.trees, TREES_PER_CHECKPOINT):
-        if done:
-            rows, subtracted = checkpoint(_subtract(rows, trees, weights - subtracted)), weights.copy()
-        with cached(rows):
-            for dropped in map(np.flatnonzero, plan[done : done + TREES_PER_CHECKPOINT]):
-                thinned, k = weights.copy(), len(dropped)
-                thinned[dropped] = 0
-                tree = learner.fit(_subtract(rows, trees, thinned - subtracted))
-                weights[dropped] *= k / (k + 1)
-                weights[len(trees)] = settings.learning_rate / (k + 1)
+def _add_trees(
+    trees: list[Tree],
+    training: TrainingSet,
+    blocks: RDD[Block],
+    settings: LearnerSettings,
+    features: Collection[str],
+    journal: Journal | None,
+) -> None:
+    """Append the trees that are still missing."""
+    rounds, splits = _weights_by_round(settings), Splits(training.binning, features, settings.min_leaf_rows)
+    with closing(Residuals(training, blocks, keep_leaves=isinstance(settings, DropoutSettings))) as residuals:
+        grower = Grower(residuals, splits, settings.max_depth, settings.max_leaves)
+        for tree in trees:
+            residuals.add(tree)
+        residuals.weigh(rounds[len(trees)])
+        for done in range(len(trees), len(rounds) - 1, TREES_PER_CHECKPOINT):
+            if done:
+                residuals.checkpoint()
+            weights = rounds[-1][done : done + TREES_PER_CHECKPOINT]
+            if isinstance(settings, BoostingSettings) and settings.staggered:
+                grown = grow_staggered(residuals, splits, settings.max_depth, weights)
+            else:
+                grown = (grower.grow() for _ in weights)
+            for tree in grown:
                 trees.append(tree)
-    return Ensemble(training.mean, weighted_sum(trees, weights) if trees else None)
-
-
-def _subtract(rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], weights: np.ndarray) -> DataFrame:
-    """The rows with a weighted sum of the trees taken off their label."""
-    used = np.flatnonzero(weights)
-    if not len(used):
-        return rows
-    scored = predict_sum(rows, [trees[place] for place in used], weights[used])
-    return scored.selectExpr("features", "label - prediction AS label")
+                residuals.add(tree)
+                residuals.weigh(rounds[len(trees)])
+            if journal:
+                journal.append(trees[done:], done)
 
 
-def _tree_options(settings: LearnerSettings) -> dict[str, int]:
-    return {
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": settings.max_bins,
-        "seed": settings.seed,
-    }
+def _fit_name(training: TrainingSet, settings: LearnerSettings) -> str:
+    """A digest of all that a tree depends on. The number of trees that follow it is not part of that."""
+    recipe = [type(settings).__name__, asdict(settings) | {"trees": None}, training.digest, [*training.binning.tests]]
+    return sha256(json.dumps(recipe).encode()).hexdigest()[:24]

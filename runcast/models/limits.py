@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runcast.models.runtime_model import ModelSpec, RuntimeModel
+from runcast.models.runtime_model import RuntimeModel
+from runcast.models.specs import ModelSpec
 from runcast.operators.lookup import lookup
 from runcast.sources.scratch import stage
 

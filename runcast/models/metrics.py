@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from runcast.features.split import ALL_SEGMENTS, SEGMENTS, in_segment_and_all
 from runcast.models.inputs import NO_HISTORY
-from runcast.models.runtime_model import RuntimeModel
-from runcast.operators.frames import literal_rows, union_all
+from runcast.models.runtime_model import UNIFIED, RuntimeModel
+from runcast.operators.frames import literal_rows
 
 
 def root_mean_square(error: Column) -> Column:
@@ -37,11 +37,11 @@ def metric_columns() -> list[Column]:
     ]
 
 
-def score_model(model: RuntimeModel, predicted: DataFrame) -> DataFrame:
-    """One row for a model and its predictions: its name, training size, test size and metrics."""
-    return predicted.agg(*metric_columns()).select(
-        F.lit(model.name).alias("model"), F.lit(model.n_train).cast("long").alias("n_train"), "*"
-    )
+def score_models(models: Sequence[RuntimeModel], predicted: DataFrame) -> DataFrame:
+    """One row per ``model``, even if it predicted nothing: its training size, test size and metrics."""
+    sizes = ({"model": model.name, "n_train": model.n_train} for model in models)
+    expected = literal_rows(predicted.sparkSession, sizes, "model string, n_train long")
+    return expected.join(predicted.groupBy("model").agg(*metric_columns()), "model", "left").fillna({"n_test": 0})
 
 
 def score_by_segment(predicted: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -79,11 +79,9 @@ def score_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     return score_by_segment(predicted, "predictor", predictors)
 
 
-def compare_approaches(predictions: Sequence[tuple[RuntimeModel, DataFrame]]) -> DataFrame:
+def compare_approaches(models: Sequence[RuntimeModel], predicted: DataFrame) -> DataFrame:
     """The unified and the per-queue models on the same rows: those of the segments that had training rows."""
-    trained = [model.segment for model, _ in predictions if model.segment and model.n_train]
-    predicted = union_all(
-        rows.withColumn("approach", F.lit("per_queue" if model.segment else "unified")) for model, rows in predictions
-    )
-    comparable = predicted.where(F.col("segment").isin(trained))
+    trained = [model.segment for model in models if model.segment and model.n_train]
+    approach = F.when(F.col("model") == UNIFIED, "unified").otherwise("per_queue")
+    comparable = predicted.where(F.col("segment").isin(trained)).withColumn("approach", approach)
     return score_by_segment(in_segment_and_all(comparable), "approach", ["unified", "per_queue"])

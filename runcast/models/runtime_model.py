@@ -1,64 +1,29 @@
-"""The runtime models: what each is made of, and fitting, applying, saving and loading one."""
+"""Fitting, applying, explaining, saving and loading the runtime models."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from runcast.concurrency import map_concurrently
-from runcast.features.split import BATCH, MEDIUM, SHORT
-from runcast.models.encoders import BinaryEncoder, CategoryEncoder, OrderedTargetEncoder
-from runcast.models.inputs import FEATURES, LEAK_FREE_FEATURES, Features, Target
-from runcast.models.learners import Ensemble, LearnerSettings, fit_ensemble
-from runcast.models.vectors import VectorLayout
-from runcast.settings import Settings
+from runcast.models.encoders import ENCODERS, CategoryEncoder, encode_groups
+from runcast.models.groups import GROUP, by_group, in_groups
+from runcast.models.inputs import Features, Target
+from runcast.models.learners import fit_ensemble
+from runcast.models.preparation import prepare, tree_inputs
+from runcast.models.specs import ModelSpec
 from runcast.sources.filesystem import read_json, write_json
+from runcast.trees.ensemble import NODE_COLUMNS, Ensemble, Scorer, score_groups
 
 UNIFIED = "unified"
-
-
-@dataclass(frozen=True)
-class ModelSpec:
-    """The recipe of a model. Without a ``segment`` it serves all queues."""
-
-    segment: str | None
-    encoder: type[CategoryEncoder]
-    learner: LearnerSettings
-    target: Target
-    features: Features = FEATURES
-
-
-def unified_spec(settings: Settings) -> ModelSpec:
-    """One tree for all queues."""
-    return ModelSpec(None, BinaryEncoder, settings.tree, Target.LOG)
-
-
-def leak_free_spec(settings: Settings) -> ModelSpec:
-    """The unified tree on features that hold nothing of a job's own runtime."""
-    return replace(unified_spec(settings), target=Target.LOG_EXACT, features=LEAK_FREE_FEATURES)
-
-
-def queue_specs(settings: Settings) -> dict[str, ModelSpec]:
-    """A boosted model per segment. Short jobs span a narrow range, so theirs is fitted on plain seconds."""
-    return {
-        BATCH: ModelSpec(BATCH, OrderedTargetEncoder, settings.boosting, Target.LOG),
-        MEDIUM: ModelSpec(MEDIUM, BinaryEncoder, settings.dropout, Target.LOG),
-        SHORT: ModelSpec(SHORT, BinaryEncoder, settings.dropout, Target.SECONDS),
-    }
-
-
-def all_specs(settings: Settings) -> list[ModelSpec]:
-    """The unified model, followed by the per-queue ones."""
-    return [unified_spec(settings), *queue_specs(settings).values()]
-
-
-def rows_of(rows: DataFrame, segment: str | None) -> DataFrame:
-    """The rows of one segment, or all of them."""
-    return rows if segment is None else rows.where(F.col("segment") == segment)
+_NODE_TABLE = f"segment string, {NODE_COLUMNS}"
 
 
 @dataclass(frozen=True)
@@ -66,21 +31,16 @@ class RuntimeModel:
     """A fitted encoder and ensemble that turn prepared rows into runtimes."""
 
     segment: str | None
-    layout: VectorLayout
-    ensemble: Ensemble
+    features: Features
     target: Target
+    encoder: CategoryEncoder
+    ensemble: Ensemble
     n_train: int
 
     @classmethod
-    def fit(cls, spec: ModelSpec, train: DataFrame, tasks: int = 0) -> RuntimeModel:
-        """Fit the encoder and the trees on the training rows of the spec's segment.
-
-        ``tasks`` overrides the number of tasks that share the fit. It changes the speed, not the model.
-        """
-        encoder, encoded = spec.encoder.fit_transform(rows_of(train, spec.segment), spec.features.categorical)
-        bins = spec.learner.max_bins
-        layout, training = VectorLayout.fit(encoder, spec.features, encoded, spec.target.label, bins, tasks)
-        return cls(spec.segment, layout, fit_ensemble(training, spec.learner), spec.target, training.size)
+    def fit(cls, spec: ModelSpec, train: DataFrame, tasks: int = 0, store: str | None = None) -> RuntimeModel:
+        """`fit_models` for a single model."""
+        return fit_models([spec], train, tasks, store)[0]
 
     @property
     def name(self) -> str:
@@ -89,33 +49,126 @@ class RuntimeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows of the model's segment with ``predicted_runtime`` in seconds; null if it had nothing to learn."""
-        vectors = self.layout.assemble(self.layout.encoder.transform(rows_of(rows, self.segment)))
-        seconds = self.target.to_seconds(F.col("value")).alias("predicted_runtime")
-        return self.ensemble.transform(vectors).select(*rows.columns, seconds)
+        return predict([self], rows, name_column=None)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the error that the model removes; the digits of a code count together."""
-        inputs = self.layout.inputs
-        shares: dict[str, float] = defaultdict(float)
-        for (feature, _), share in zip(inputs, self.ensemble.importances(len(inputs))):
-            shares[feature] += float(share)
-        return dict(shares)
+        """Each feature's share of the error that the model removes; all zero if nothing was split."""
+        removed = self.ensemble.removed_errors()
+        return {name: removed.get(name, 0.0) / (sum(removed.values()) or 1) for name in self.features.names}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder. Its description goes last, so only a complete one can be loaded."""
-        self.layout.save(spark, path)
-        self.ensemble.save(spark, path)
-        description = {"segment": self.segment, "target": self.target.value, "n_train": self.n_train}
-        write_json(spark, f"{path}/model.json", description)
+        """`save_models` for a single model."""
+        save_models(spark, [self], path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RuntimeModel:
         """The model that `save` wrote."""
-        description = read_json(spark, f"{path}/model.json")
-        layout, ensemble = VectorLayout.load(spark, path), Ensemble.load(spark, path)
-        return cls(description["segment"], layout, ensemble, Target(description["target"]), description["n_train"])
+        (model,) = load_models(spark, path)
+        return model
+
+
+def fit_models(
+    specs: Sequence[ModelSpec], train: DataFrame, tasks: int = 0, store: str | None = None
+) -> list[RuntimeModel]:
+    """Prepare the training rows of models with the same features together, and fit their trees side by side.
+
+    ``tasks`` overrides the number of tasks that share a fit. It changes the speed, not the model. In a ``store``, the
+    trees are kept as they grow, and a fit that was stopped goes on from them when it is called again.
+    """
+    prepared = prepare(specs, train, tasks)
+    ensembles = map_concurrently(
+        train.sparkSession, lambda at: fit_ensemble(prepared[at].training, specs[at].learner, store), range(len(specs))
+    )
+    return [
+        RuntimeModel(spec.segment, spec.features, spec.target, encoder, ensemble, training.size)
+        for spec, (encoder, training), ensemble in zip(specs, prepared, ensembles)
+    ]
+
+
+def predict(models: Sequence[RuntimeModel], rows: DataFrame, name_column: str | None = "model") -> DataFrame:
+    """Each row once for each model that serves it, with the model's name and its ``predicted_runtime``."""
+    scored = with_scores(models, rows, Scorer.value)
+    added = {name_column: by_group({at: model.name for at, model in enumerate(models)})} if name_column else {}
+    added["predicted_runtime"] = _seconds(models, F.col("_scores")[0])
+    return scored.withColumns(added).drop(GROUP, "_scores")
+
+
+def explain(models: Sequence[RuntimeModel], rows: DataFrame) -> DataFrame:
+    """Like `predict`, and with the model's ``base_value`` and a struct of ``contributions``, one for each feature.
+
+    They are on the scale that the model was fitted on, where they add up to its value.
+    """
+    base = by_group({at: model.ensemble.base for at, model in enumerate(models)}).cast("double")
+    shares = {name: F.col("_scores")[place] for place, name in enumerate(models[0].features.names)}
+    added = {
+        "predicted_runtime": _seconds(models, F.aggregate("_scores", base, lambda so_far, share: so_far + share)),
+        "base_value": base,
+        "contributions": F.struct(*(share.alias(name) for name, share in shares.items())),
+    }
+    return with_scores(models, rows, Scorer.contributions).withColumns(added).drop(GROUP, "_scores")
+
+
+def with_scores(
+    models: Sequence[RuntimeModel], rows: DataFrame, method: Callable[[Scorer, pa.Array], np.ndarray]
+) -> DataFrame:
+    """The rows by group, with what a `Scorer` method gives as ``_scores``. One pass serves all models."""
+    (features,) = {model.features for model in models}
+    encoders = {group: model.encoder for group, model in enumerate(models)}
+    scorers = {at: Scorer(model.ensemble, features.names) for at, model in enumerate(models) if model.n_train}
+    score = F.arrow_udf(score_groups(scorers, method), "array<double>")
+    grouped = in_groups(rows, [model.segment for model in models])
+    encoded = encode_groups(grouped, encoders)
+    codes = set(encoded.columns) - set(grouped.columns)
+    return encoded.withColumn("_scores", score(GROUP, tree_inputs(features, encoders))).drop(*codes)
+
+
+def save_models(spark: SparkSession, models: Sequence[RuntimeModel], path: str) -> None:
+    """Write models to a new folder: one table of all their nodes, each one's codes, and their descriptions.
+
+    The descriptions go last, so only a complete folder can be loaded.
+    """
+    records = [{"segment": model.name, **record} for model in models for record in model.ensemble.records()]
+    nodes = pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(_NODE_TABLE)))
+    spark.createDataFrame(nodes, _NODE_TABLE).coalesce(1).write.parquet(f"{path}/nodes.parquet")
+    map_concurrently(spark, lambda model: model.encoder.save(f"{path}/{model.name}"), models)
+    descriptions = {
+        model.name: {
+            "segment": model.segment,
+            "features": vars(model.features),
+            "target": model.target.value,
+            "encoder": type(model.encoder).__name__,
+            "mean_label": model.ensemble.base,
+            "n_train": model.n_train,
+        }
+        for model in models
+    }
+    write_json(spark, f"{path}/models.json", descriptions)
+
+
+def read_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The node table that `save_models` wrote.
+
+    A row goes from a node to its even-numbered child if the ``feature``'s code has a 1 as its binary ``digit``, or if
+    its value or target statistic reaches the ``threshold``. Otherwise it goes to the odd-numbered one.
+    """
+    return spark.read.schema(_NODE_TABLE).parquet(f"{path}/nodes.parquet")
+
+
+def load_models(spark: SparkSession, path: str) -> list[RuntimeModel]:
+    """The models that `save_models` wrote. Their trees, whose size the settings bound, are read into memory."""
+    descriptions, records = read_json(spark, f"{path}/models.json"), read_nodes(spark, path).toArrow().to_pylist()
+    return [
+        RuntimeModel(
+            own["segment"],
+            Features(**{kind: tuple(names) for kind, names in own["features"].items()}),
+            Target(own["target"]),
+            ENCODERS[own["encoder"]].load(spark, f"{path}/{name}"),
+            Ensemble.from_records(own["mean_label"], (record for record in records if record["segment"] == name)),
+            own["n_train"],
+        )
+        for name, own in descriptions.items()
+    ]
 
 
-def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[RuntimeModel]:
-    """Fit several models side by side."""
-    return map_concurrently(train.sparkSession, lambda spec: RuntimeModel.fit(spec, train), specs)
+def _seconds(models: Sequence[RuntimeModel], value: Column) -> Column:
+    return by_group({group: model.target.to_seconds(value) for group, model in enumerate(models)})

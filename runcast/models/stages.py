@@ -10,20 +10,21 @@ from abc import abstractmethod
 
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, with_labels
 from runcast.keywords.tagger import KeywordTagger
 from runcast.models.encoders import BinaryEncoder
 from runcast.models.inputs import FEATURES, Features
-from runcast.models.learners import fit_ensemble
-from runcast.models.runtime_model import ModelSpec, RuntimeModel
-from runcast.models.vectors import VectorLayout, training_set
+from runcast.models.runtime_model import RuntimeModel
+from runcast.models.specs import ModelSpec
+from runcast.models.vectors import VectorLayout, in_fixed_order
 from runcast.settings import KeywordRules, Settings, TreeSettings
 from runcast.sources.filesystem import read_json, write_json
-from runcast.sources.scratch import stage
+from runcast.sources.scratch import stage, stage_observed
 
 
 def unified_pipeline(settings: Settings) -> Pipeline:
@@ -117,9 +118,9 @@ class BinaryCoding(Estimator):
         self.features, self.bins = features, bins
 
     def _fit(self, dataset: DataFrame) -> BinaryCodingModel:
-        rows = stage(dataset.select(*self.features.names), "features")
+        rows, (size,) = stage_observed(dataset.select(*self.features.names), "features", [F.count("*")])
         encoder = BinaryEncoder.fit(rows, self.features.categorical)
-        return BinaryCodingModel(VectorLayout.measure(encoder, self.features, rows, rows.count(), self.bins))
+        return BinaryCodingModel(VectorLayout.measure(encoder, self.features, rows, size, self.bins))
 
 
 class BinaryCodingModel(_StoredModel):
@@ -148,11 +149,12 @@ class RegressionTree(Estimator):
         self.settings, self.label = settings, label
 
     def _fit(self, dataset: DataFrame) -> DecisionTreeRegressionModel:
-        rows = stage(dataset.selectExpr("row_sha2", "features", f"{self.label} AS label"), "vectors")
-        tree = fit_ensemble(training_set(rows), self.settings).model
-        if tree is None:
+        rows, size = in_fixed_order(dataset.selectExpr("row_sha2", "features", f"{self.label} AS label"))
+        if not size:
             raise ValueError("a tree needs at least one training row")
-        return tree
+        own = self.settings
+        limits = {"maxDepth": own.max_depth, "minInstancesPerNode": own.min_leaf_rows, "maxBins": own.max_bins}
+        return DecisionTreeRegressor(**limits, seed=own.seed).fit(rows)
 
 
 class RuntimeRegressor(Estimator):

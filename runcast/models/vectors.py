@@ -13,22 +13,18 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcast.models.encoders import BinaryEncoder, CategoryEncoder, OrderedTargetEncoder, code_column
+from runcast.models.encoders import ENCODERS, CategoryEncoder
 from runcast.models.inputs import Features
-from runcast.models.learners import TrainingSet
+from runcast.models.preparation import bounded
 from runcast.operators.quantiles import bucket_edges
 from runcast.sources.filesystem import read_json, write_json
-from runcast.sources.scratch import checkpoint, stage
+from runcast.sources.scratch import checkpoint, stage_observed
 
-ENCODERS = {kind.__name__: kind for kind in (BinaryEncoder, OrderedTargetEncoder)}
 MAX_ROWS_PER_TASK = 500_000
 
-# MLlib rejects infinities. To a tree this bound is the same thing.
-_LARGEST = "1e100D"
-
 
 @dataclass(frozen=True)
 class VectorLayout:
@@ -45,16 +41,6 @@ class VectorLayout:
         continuous = rows.selectExpr(*(f"double({sql}) AS {name}" for name, sql in unbucketed._continuous.items()))
         return replace(unbucketed, edges=bucket_edges(continuous, size, bins))
 
-    @classmethod
-    def fit(
-        cls, encoder: CategoryEncoder, features: Features, encoded: DataFrame, label: str, bins: int, tasks: int = 0
-    ) -> tuple[Self, TrainingSet]:
-        """The layout for the ``encoded`` training rows, and their `training_set`."""
-        codes = map(code_column, features.categorical)
-        rows = stage(encoded.select("row_sha2", *codes, *features.numeric, F.col(label).alias("label")), "encoded")
-        layout = cls.measure(encoder, features, rows, rows.count(), bins)
-        return layout, training_set(layout.assemble(rows), tasks)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the layout and its encoder to a new folder."""
         self.encoder.save(path)
@@ -72,7 +58,7 @@ class VectorLayout:
     def inputs(self) -> list[tuple[str, str]]:
         """For each place: the feature that it comes from, and its SQL expression."""
         coded = [(name, sql) for name in self.features.categorical for sql in self.encoder.inputs(name)]
-        return coded + [(name, f"greatest(least({name}, {_LARGEST}), -{_LARGEST})") for name in self.features.numeric]
+        return coded + [(name, bounded(name)) for name in self.features.numeric]
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
@@ -103,17 +89,14 @@ class VectorLayout:
         return {"ml_attr": {"attrs": {"binary": digits}, "num_attrs": len(self.inputs)}} if digits else {}
 
 
-def training_set(vectors: DataFrame, tasks: int = 0) -> TrainingSet:
-    """Rows of ``features`` and ``label``, dealt out and ordered by their hash for the many passes of a fit.
-
-    By default the number of ``tasks`` follows from the number of rows alone.
-    """
-    size, mean = vectors.agg(F.count("*"), F.avg("label")).first()
-    ordered = vectors.repartition(tasks or _task_count(size), "row_sha2").sortWithinPartitions("row_sha2")
+def in_fixed_order(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of ``features`` and ``label``, dealt out and ordered by their hash for MLlib's passes, and their number."""
+    stored, (size,) = stage_observed(vectors, "vectors", [F.count("*")])
+    ordered = stored.repartition(_task_count(size), "row_sha2").sortWithinPartitions("row_sha2")
     if size < 2:
         # MLlib refuses binary inputs if there are fewer rows than values.
         ordered = ordered.withMetadata("features", {})
-    return TrainingSet(checkpoint(ordered.select("features", "label")), size, mean)
+    return checkpoint(ordered.select("features", "label")), size
 
 
 def _task_count(rows: int) -> int:

@@ -36,20 +36,32 @@ def bucket_edges(rows: DataFrame, size: int, buckets: int) -> dict[str, list[flo
     A value that fills two buckets by itself gets one of its own. No bucket has under a quarter of its share of the
     rows, so a sample of ten thousand rows misses none.
     """
-    edges: dict[str, list[float]] = {name: [] for name in rows.columns}
-    if not (edges and size):
+    return bucket_edges_by_group(rows.withColumn("_group", F.lit(0)), "_group", [size], [buckets])[0]
+
+
+def bucket_edges_by_group(
+    rows: DataFrame, group: str, sizes: Sequence[int], buckets: Sequence[int]
+) -> list[dict[str, list[float]]]:
+    """`bucket_edges` for several groups in one pass. They are numbered from 0, and skip the columns they leave null."""
+    columns = rows.drop(group).columns
+    edges: list[dict[str, list[float]]] = [{name: [] for name in columns} for _ in sizes]
+    if not (columns and any(sizes)):
         return edges
-    counts = long_form(rows, [], rows.columns).groupBy("feature", "value").agg(F.count("*").alias("own"))
-    ranked = with_running(counts, ["feature"], ["value"], {"reached": total(F.col("own"))})
-    at_quantile = ranked.where(f"reached * {buckets} div {size} > (reached - own) * {buckets} div {size}")
+    values = long_form(rows, [group], columns).where("value IS NOT NULL")
+    counts = values.groupBy(group, "feature", "value").agg(F.count("*").alias("own"))
+    ranked = with_running(counts, [group, "feature"], ["value"], {"reached": total(F.col("own"))})
+    own_buckets, own_size = (f"array({', '.join(map(str, each))})[{group}]" for each in (buckets, sizes))
+    in_buckets = f"* {own_buckets} div {own_size}"
+    at_quantile = ranked.where(f"reached {in_buckets} > (reached - own) {in_buckets}")
 
-    fewest, below_last = max(1, size / (4 * buckets)), dict.fromkeys(edges, 0)
-    for name, value, own, reached in sorted(at_quantile.select("feature", "value", "own", "reached").collect()):
-        before = [(value, reached - own)] if own * buckets >= 2 * size else []
+    below_last: dict[tuple[int, str], int] = {}
+    for number, name, value, own, reached in sorted(at_quantile.select(*counts.columns, "reached").collect()):
+        size, share = sizes[number], sizes[number] / buckets[number]
+        before = [(value, reached - own)] if own >= 2 * share else []
         for edge, below in [*before, (math.nextafter(value, math.inf), reached)]:
-            if min(below - below_last[name], size - below) >= fewest:
-                edges[name].append(edge)
-                below_last[name] = below
+            if min(below - below_last.get((number, name), 0), size - below) >= max(1, share / 4):
+                edges[number][name].append(edge)
+                below_last[number, name] = below
     return edges
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runcast.concurrency import map_concurrently
 from runcast.features.split import BATCH, held_out_rows, split_at, train_rows
 from runcast.models import experiments
-from runcast.models.runtime_model import all_specs, fit_models, queue_specs, unified_spec
+from runcast.models.runtime_model import fit_models
+from runcast.models.specs import all_specs, queue_specs, unified_spec
 from runcast.operators.frames import literal_rows
 from runcast.plans.study import Holdout, Study
 from runcast.settings import DEFAULTS, Settings

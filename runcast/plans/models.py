@@ -1,7 +1,12 @@
-"""Queries that encode the features, fit the runtime models and score them on the held-out day."""
+"""Queries that encode the features, fit the runtime models and score them on the held-out day.
+
+Given a ``store``, a fit keeps its trees under ``fits`` there as they grow. If it is stopped and then called again on
+the same jobs, it goes on from them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
@@ -9,22 +14,17 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcast.concurrency import map_concurrently
-from runcast.features.split import BATCH, MEDIUM, SHORT, count_splits, train_rows
+from runcast.concurrency import run_concurrently
+from runcast.features.split import BATCH, MEDIUM, SHORT, count_splits, held_out_rows, split_at, train_rows
 from runcast.models import metrics
+from runcast.models.effects import summarise_effects
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder, code_column
 from runcast.models.forecaster import Forecaster
 from runcast.models.inputs import FEATURES
 from runcast.models.limits import predict_limits
-from runcast.models.runtime_model import (
-    ModelSpec,
-    RuntimeModel,
-    all_specs,
-    fit_models,
-    leak_free_spec,
-    queue_specs,
-    unified_spec,
-)
+from runcast.models.preparation import fit_encoders
+from runcast.models.runtime_model import RuntimeModel, fit_models, predict, read_nodes
+from runcast.models.specs import ModelSpec, all_specs, leak_free_spec, queue_specs, unified_spec
 from runcast.models.stages import ToolTagging, unified_pipeline
 from runcast.operators.frames import union_all
 from runcast.plans.study import MODEL_INPUT, Study
@@ -38,12 +38,17 @@ from runcast.sources.tables import Inputs
 _SCORED_JOB = ("row_sha2", "segment", "target_runtime")
 
 
-def model_report(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def model_report(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The whole job, from raw tables to the held-out R², RMSE and MAE of the unified and the per-queue models."""
     study = Study(spark, data, settings)
-    report("split", count_splits(study.clean(study.tooled_jobs), study.holdout.split_date))
-    predictions = map_concurrently(spark, lambda spec: _fit_and_predict(study, spec), all_specs(settings))
-    return report("scores", union_all(metrics.score_model(model, rows) for model, rows in predictions))
+    (models, predictions), _ = run_concurrently(
+        spark,
+        lambda: _fit_and_predict(study, all_specs(settings), store),
+        lambda: report("split", count_splits(study.clean(study.tooled_jobs), study.holdout.split_date)),
+    )
+    return report("scores", metrics.score_models(models, predictions))
 
 
 def model_input(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,6 +73,17 @@ def target_encoded_features(spark: SparkSession, data: Inputs, settings: Setting
     return encoded.select("split", "row_sha2", *codes, *FEATURES.numeric, "log_target")
 
 
+def queue_category_codes(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The number that each per-queue model gives each category it knows, which is the key to reading its splits.
+
+    It is a target statistic for the batch queue. For the others it is an ordinal, whose binary digits are split by.
+    """
+    specs = list(queue_specs(settings).values())
+    encoders, _ = fit_encoders(specs, Study(spark, data, settings).holdout.train)
+    segments = (F.lit(spec.segment).alias("segment") for spec in specs)
+    return union_all(encoder.listing().select(segment, "*") for segment, encoder in zip(segments, encoders.values()))
+
+
 def baseline_metrics(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The R², RMSE and MAE of three simple predictors, as the yardstick for the models."""
     holdout = Study(spark, data, settings).holdout
@@ -79,19 +95,25 @@ def unified_tree_model(spark: SparkSession, data: Inputs, settings: Settings = D
     return _reported_predictions(Study(spark, data, settings), unified_spec(settings))
 
 
-def batch_queue_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_queue_model(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The held-out batch jobs with the runtimes that boosted trees on target statistics predict."""
-    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[BATCH])
+    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[BATCH], store=store)
 
 
-def medium_queue_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def medium_queue_model(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The held-out medium-queue jobs with the runtimes that dropout-boosted trees on log runtimes predict."""
-    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[MEDIUM])
+    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[MEDIUM], store=store)
 
 
-def short_queue_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def short_queue_model(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The held-out short-queue jobs with the runtimes that dropout-boosted trees on plain seconds predict."""
-    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[SHORT])
+    return _reported_predictions(Study(spark, data, settings), queue_specs(settings)[SHORT], store=store)
 
 
 def prior_history_model(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,15 +129,47 @@ def runtime_limit_model(spark: SparkSession, data: Inputs, settings: Settings =
 
 def model_errors_by_tool(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified tree's held-out errors per inferred tool set and segment, to show where it cannot be trusted."""
-    _, predictions = _fit_and_predict(Study(spark, data, settings), unified_spec(settings), "tool_extracted")
+    _, predictions = _fit_and_predict(Study(spark, data, settings), [unified_spec(settings)])
     return metrics.break_down_errors(predictions, ["tool_extracted", "segment"])
 
 
-def pooled_model_comparison(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_model_comparison(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
     """The unified model against the routed per-queue models on the same held-out jobs, per segment and pooled."""
-    study = Study(spark, data, settings)
-    predictions = map_concurrently(spark, lambda spec: _fit_and_predict(study, spec), all_specs(settings))
-    return metrics.compare_approaches(predictions)
+    return metrics.compare_approaches(*_fit_and_predict(Study(spark, data, settings), all_specs(settings), store))
+
+
+def queue_model_trees(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """Every node of the three per-queue models, read back from the table in which they were published.
+
+    A node has the number of its training jobs, their mean residual when its tree was grown, and their squared error
+    around that. A leaf adds its tree's ``weight`` times that mean to the segment's mean label. Each call publishes a
+    ``forecaster`` in a new, time-stamped folder of ``store``. Its node table also holds the conditions of the splits.
+    """
+    folder = _publish_forecaster(Study(spark, data, settings), store)
+    return read_nodes(spark, f"{folder}/forecaster").drop("digit", "threshold")
+
+
+def prediction_explanations(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """Each held-out job's predicted runtime, and by how much each feature raised or lowered it.
+
+    The models are published as by `queue_model_trees`, and only what was published is used. The contributions add to
+    the ``base_value``, in seconds for the short queue and in log seconds for the others.
+    """
+    explained = _explain_held_out(Study(spark, data, settings), store)
+    return explained.select(*_SCORED_JOB, "predicted_runtime", "base_value", "contributions.*")
+
+
+def feature_effects(
+    spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
+) -> DataFrame:
+    """How far each feature moves the predictions for the held-out jobs of each segment, and for how many it leads."""
+    return summarise_effects(_explain_held_out(Study(spark, data, settings), store), ["segment"])
 
 
 def saved_model_scoring(
@@ -126,11 +180,7 @@ def saved_model_scoring(
     Each call puts ``forecaster`` and ``predictions.parquet`` into a new, time-stamped folder of ``store``.
     """
     study = Study(spark, data, settings)
-    folder = _new_version(spark, store)
-    models = fit_models(list(queue_specs(settings).values()), study.holdout.train)
-    Forecaster(study.holdout.tagger, settings.keywords, models).save(spark, f"{folder}/forecaster")
-    LOGGER.info("saved the forecaster in %s", folder)
-
+    folder = _publish_forecaster(study, store)
     scored = Forecaster.load(spark, f"{folder}/forecaster").predict(study.clean(study.featured_jobs))
     predictions = scored.select("row_sha2", "segment", "tool_extracted", "target_runtime", "predicted_runtime")
     predictions.write.parquet(f"{folder}/predictions.parquet")
@@ -161,21 +211,46 @@ def new_run_scoring(
 def schedule_replay(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """How long held-out jobs would wait if served in order of submission, of predicted runtime or of true runtime."""
     study = Study(spark, data, settings)
-    _, predictions = _fit_and_predict(study, unified_spec(settings), "cluster_name", "submit_time_gmt")
-    return replay_schedules(predictions)
+    _, predictions = _fit_and_predict(study, [unified_spec(settings)])
+    return replay_schedules(_stored(predictions, "cluster_name", "submit_time_gmt"))
 
 
 def _new_version(spark: SparkSession, store: str | None) -> str:
     return f"{store or new_folder(spark, 'models')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
 
-def _fit_and_predict(study: Study, spec: ModelSpec, *shown: str) -> tuple[RuntimeModel, DataFrame]:
-    model = RuntimeModel.fit(spec, study.holdout.train)
-    predicted = model.predict(study.holdout.test).select(*_SCORED_JOB, *shown, "predicted_runtime")
-    return model, stage(predicted, "predictions")
+def _fit(study: Study, specs: Sequence[ModelSpec], store: str | None) -> list[RuntimeModel]:
+    return fit_models(specs, study.holdout.train, store=store and f"{store}/fits")
+
+
+def _publish_forecaster(study: Study, store: str | None) -> str:
+    """Fit the per-queue models, and save them with the dictionary in a new version of the store."""
+    store = store or new_folder(study.spark, "models")
+    models = _fit(study, list(queue_specs(study.settings).values()), store)
+    folder = _new_version(study.spark, store)
+    Forecaster(study.holdout.tagger, study.settings.keywords, models).save(study.spark, f"{folder}/forecaster")
+    LOGGER.info("saved the forecaster in %s", folder)
+    return folder
+
+
+def _explain_held_out(study: Study, store: str | None) -> DataFrame:
+    forecaster = Forecaster.load(study.spark, f"{_publish_forecaster(study, store)}/forecaster")
+    return forecaster.explain(held_out_rows(split_at(study.clean(study.featured_jobs), study.holdout.split_date)))
+
+
+def _fit_and_predict(
+    study: Study, specs: Sequence[ModelSpec], store: str | None = None
+) -> tuple[list[RuntimeModel], DataFrame]:
+    models = _fit(study, specs, store)
+    return models, predict(models, study.holdout.test)
+
+
+def _stored(predictions: DataFrame, *shown: str) -> DataFrame:
+    return stage(predictions.select(*_SCORED_JOB, *shown, "predicted_runtime"), "predictions")
 
 
-def _reported_predictions(study: Study, spec: ModelSpec, *shown: str) -> DataFrame:
-    model, predictions = _fit_and_predict(study, spec, *shown)
-    report("scores", metrics.score_model(model, predictions))
-    return predictions
+def _reported_predictions(study: Study, spec: ModelSpec, *shown: str, store: str | None = None) -> DataFrame:
+    models, predictions = _fit_and_predict(study, [spec], store)
+    stored = _stored(predictions, *shown, "model")
+    report("scores", metrics.score_models(models, stored))
+    return stored.drop("model")

@@ -41,9 +41,13 @@ class KeywordRules:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A single regression tree."""
+    """A single regression tree. The leaf that gains most is split next, within the limits; None is no limit.
+
+    A numeric feature is cut into up to ``max_bins`` buckets, at most 256. Only MLlib's own tree takes the ``seed``.
+    """
 
     max_depth: int = 10
+    max_leaves: int | None = None
     min_leaf_rows: int = 50
     max_bins: int = 128
     seed: int = 7
@@ -51,14 +55,24 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees."""
+    """Gradient-boosted trees, added to the mean label. Without ``shrink_first_tree``, the first one counts in full.
+
+    ``staggered`` trees share their passes over the rows, as `runcast.trees.staggering` describes. Otherwise each tree
+    is finished before the next is begun, which takes about four times as many passes at depth 6.
+    """
 
     trees: int = 100
     learning_rate: float = 0.05
-    max_depth: int = 6
+    shrink_first_tree: bool = True
+    max_depth: int | None = 6
+    max_leaves: int | None = None
     min_leaf_rows: int = 40
     max_bins: int = 64
-    seed: int = 7
+    staggered: bool = True
+
+    def __post_init__(self) -> None:
+        if self.staggered and (self.max_depth not in range(1, 9) or self.max_leaves is not None):
+            raise ValueError("staggered trees need a max_depth from 1 to 8, and no max_leaves")
 
 
 @dataclass(frozen=True)
@@ -69,7 +83,8 @@ class DropoutSettings:
     learning_rate: float = 0.1
     drop_rate: float = 0.1
     skip_rate: float = 0.0
-    max_depth: int = 5
+    max_depth: int | None = None
+    max_leaves: int | None = 31
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = 7
@@ -106,6 +121,8 @@ class Settings:
     max_runtime_seconds: int = 28 * 24 * 3600
     now: datetime = datetime(2024, 1, 5)
     recent_days: int = 7
+    # The folders per batch of a stored table that is updated by key. An update reads only those of its own keys.
+    table_buckets: int = 16
     keywords: KeywordRules = KeywordRules()
     tree: TreeSettings = TreeSettings()
     boosting: BoostingSettings = BoostingSettings()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from contextlib import closing
 from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -61,6 +62,15 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value))
 
 
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file that is never seen half written, not even after a crash."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_json(spark, draft, value)
+    (filesystem, source), (_, target) = hadoop_path(spark, draft), hadoop_path(spark, path)
+    if not filesystem.rename(source, target) and not filesystem.exists(target):
+        raise OSError(f"could not create {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     return json.loads(read_text(spark, path))

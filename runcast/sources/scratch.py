@@ -5,18 +5,22 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from runcast.sources.filesystem import hadoop_path
 
 _PROCESS_FOLDER = f"runcast-{uuid4().hex}"
 _folder_in_use: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_checkpoint_folder_lock = Lock()
 
 
 class Scratch:
@@ -59,14 +63,28 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_observed(rows: DataFrame, name: str, aggregates: Sequence[Column]) -> tuple[DataFrame, list[Any]]:
+    """`stage` the rows, and give the values of some aggregates over them, which are taken while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates))
+    table = stage(rows.observe(observation, F.count("*"), *named), name)
+    values = observation.get
+    return table, [values[str(place)] for place in range(len(aggregates))]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Unlike `stage`, this keeps partitions and row order."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    ensure_checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Send Spark's checkpoints to the shared folder, unless they have a place already."""
+    with _checkpoint_folder_lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors for the time of a block. Their lineage stays, so lost parts are recomputed."""

@@ -137,6 +137,58 @@ def saved_model_scoring(result, data):
         assert_segment_is_learned(scored.loc[test.index].reset_index(), data, segment)
 
 
+def queue_model_trees(result, data):
+    assert list(result) == "segment tree node parent feature n_rows mean_residual squared_error weight".split()
+    assert sorted(set(result.segment)) == SEGMENTS and set(result.feature.dropna()) <= set(FEATURES.names)
+    for segment, nodes in result.sort_values(["tree", "node"]).groupby("segment"):
+        labels = splits(data, segment)[0]["target_runtime" if segment == "shortq" else "log_target"]
+        roots = nodes[nodes.parent.isna()]
+        assert list(roots.tree) == list(range(1, 101 if segment == "batchq" else 51))
+        assert (roots.n_rows == len(labels)).all() and np.allclose(roots.mean_residual, 0, atol=1e-9 * labels.std())
+        assert roots.squared_error.iloc[0] == pytest.approx(np.var(labels) * len(labels))
+        assert roots.squared_error.iloc[-1] <= 0.85 * roots.squared_error.iloc[0]
+        assert (nodes.weight == 0.05).all() if segment == "batchq" else nodes.weight.between(0, 0.1).all()
+        for _, tree in nodes.groupby("tree"):
+            assert_grown_best_first(tree.set_index("node"), 64 if segment == "batchq" else 31)
+
+
+def assert_grown_best_first(tree: pd.DataFrame, most_leaves: int) -> None:
+    assert list(tree.index) == list(range(len(tree))) and tree.feature.isna().sum() <= most_leaves
+    first, second = tree[1::2].reset_index(), tree[2::2].reset_index()
+    parents = tree.loc[first.parent].reset_index()
+    assert first.parent.equals(second.parent) and set(first.parent) == set(tree.feature.dropna().index)
+    assert (first.n_rows + second.n_rows).equals(parents.n_rows) and tree.n_rows.min() >= 20
+    gains = parents.squared_error - first.squared_error - second.squared_error
+    contrasts = (first.mean_residual - second.mean_residual) ** 2
+    assert np.allclose(gains, contrasts * first.n_rows * second.n_rows / parents.n_rows)
+    for turn, gain in gains.items():
+        assert (gains[turn:][first.parent[turn:] <= 2 * turn] <= gain * (1 + 1e-6)).all()
+
+
+def prediction_explanations(result, data):
+    assert list(result) == ["row_sha2", "segment", "target_runtime", "predicted_runtime", "base_value", *FEATURES.names]
+    for segment in SEGMENTS:
+        train, test = splits(data, segment)
+        rows = aligned(result[result.segment == segment], test)
+        value = rows.base_value + rows[list(FEATURES.names)].sum(axis=1, skipna=False)
+        assert np.allclose(rows.base_value, train["target_runtime" if segment == "shortq" else "log_target"].mean())
+        assert np.allclose(rows.predicted_runtime, value if segment == "shortq" else np.exp(value))
+        assert segment == "batchq" or (rows.queue_name == 0).all()
+        assert rows.mem_req.corr(test.mem_req) > 0 and rows.num_slots.corr(test.num_slots) > 0
+        assert_segment_is_learned(rows.reset_index(), data, segment)
+
+
+def feature_effects(result, data):
+    assert sorted(set(result.segment)) == SEGMENTS
+    for segment, rows in result.set_index("feature").groupby("segment"):
+        assert sorted(rows.index) == sorted(FEATURES.names)
+        assert (rows.n_jobs == len(splits(data, segment)[1])).all() and rows.n_led.sum() == rows.n_jobs.iloc[0]
+        assert rows.mean_effect.between(rows.min_effect, rows.max_effect).all()
+        assert (rows.mean_effect.abs() <= rows.mean_abs_effect + 1e-12).all()
+        assert "mem_req" in rows.mean_abs_effect.nlargest(4)
+        assert segment == "batchq" or rows.mean_abs_effect.queue_name == 0
+
+
 def rolling_backtest(result, data):
     jobs = stated("feature_table", data)
     started = jobs.start_time_gmt.dt.floor("D")
@@ -236,6 +288,9 @@ CHECKS = {
     check.__name__: check
     for check in (
         saved_model_scoring,
+        queue_model_trees,
+        prediction_explanations,
+        feature_effects,
         model_report,
         pooled_model_comparison,
         model_feature_importance,

@@ -7,13 +7,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from runcast.models import learners
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder, code_column
 from runcast.models.inputs import Features, Target
 from runcast.models.metrics import metric_columns
-from runcast.models.runtime_model import ModelSpec, RuntimeModel
+from runcast.models.runtime_model import RuntimeModel
+from runcast.models.specs import ModelSpec
 from runcast.models.submission import SubmissionModel
 from runcast.operators.quantiles import bucket_edges
 from runcast.settings import BoostingSettings, DropoutSettings, SubmissionSettings, TreeSettings
@@ -99,11 +101,16 @@ def test_the_way_back_from_each_scale(spark, target, expected):
     assert predictions(RuntimeModel.fit(replace(TREE, target=target), rows), rows) == pytest.approx([expected] * 2)
 
 
-def test_a_boosted_tree_adds_the_learning_rate_times_the_residual(spark):
+@pytest.mark.parametrize(
+    ("shrink_first_tree", "expected"),
+    # Shrunk, both stumps go to the kinds, and move the mean of 60 by a twentieth of 50 and then of 47.5.
+    [(False, [9.5, 10.5, 109.5, 110.5]), (True, [55.125, 55.125, 64.875, 64.875])],
+)
+def test_a_boosted_tree_adds_the_learning_rate_times_the_residual(spark, shrink_first_tree, expected):
     rows = jobs(spark, [("a", 0.0, 0.0), ("a", 1.0, 20.0), ("b", 0.0, 100.0), ("b", 1.0, 120.0)])
-    stumps = BoostingSettings(trees=2, max_depth=1, min_leaf_rows=1, learning_rate=0.05)
+    stumps = BoostingSettings(2, 0.05, shrink_first_tree, max_depth=1, min_leaf_rows=1)
     model = RuntimeModel.fit(replace(TREE, learner=stumps, target=Target.SECONDS), rows)
-    assert predictions(model, rows) == pytest.approx([9.5, 10.5, 109.5, 110.5])
+    assert predictions(model, rows) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -170,21 +177,22 @@ def test_a_tenth_of_the_trees_is_dropped():
     assert np.concatenate(learners.dropout_plan(DropoutSettings())).mean() == pytest.approx(0.1, abs=0.015)
 
 
-def test_dropout_keeps_two_columns_and_its_checkpoints_change_nothing(spark, monkeypatch):
-    rows, written = jobs(spark, noisy_rows(300)), []
+def test_dropout_cuts_its_lineage_and_that_changes_nothing(spark, monkeypatch):
+    rows, written, checkpoint = jobs(spark, noisy_rows(300)), [], RDD.checkpoint
     spec = replace(SPECS["dropout"], learner=DropoutSettings(trees=7, drop_rate=0.4, max_depth=2))
     at_once = predictions(RuntimeModel.fit(spec, rows), rows)
     monkeypatch.setattr(learners, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(learners, "checkpoint", lambda rows: written.append(rows.columns) or rows.checkpoint())
-    assert predictions(RuntimeModel.fit(spec, rows), rows) == pytest.approx(at_once)
-    assert written == [["features", "label"]] * 3
+    monkeypatch.setattr(RDD, "checkpoint", lambda blocks: written.append(blocks) or checkpoint(blocks))
+    assert predictions(RuntimeModel.fit(spec, rows), rows) == at_once
+    assert [(blocks.isCheckpointed(), blocks.is_cached) for blocks in written] == [(True, False)] * 4
 
 
 @pytest.mark.parametrize(
     ("learner", "removed"),
     [
         # The kinds account for a squared error of 2,500 and the sizes for 100. Half a tree removes three quarters.
-        (BoostingSettings(trees=2, learning_rate=0.5, max_depth=1, min_leaf_rows=1), (2500, 75)),
+        (BoostingSettings(2, 0.5, shrink_first_tree=False, max_depth=1, min_leaf_rows=1), (2500, 75)),
+        (BoostingSettings(trees=2, learning_rate=0.9, max_depth=1, min_leaf_rows=1), (2475, 99)),
         (DropoutSettings(trees=2, learning_rate=0.9, drop_rate=0, max_depth=1, min_leaf_rows=1), (2475, 99)),
     ],
 )

@@ -11,7 +11,7 @@ from tests.model_checks import CHECKS
 
 FEW_TREES = Settings().changed(boosting={"trees": 2}, dropout={"trees": 2})
 LEARNED = [
-    *("predicted_runtime", "predicted_wait", "runtime_limit"),
+    *("predicted_runtime", "predicted_wait", "runtime_limit", "base_value", "mean_effect"),
     *("r2", "rmse", "mae", "log_rmse", "train_log_rmse", "test_log_rmse"),
 ]
 
@@ -25,6 +25,8 @@ ROWS_WITHOUT_TRAINING = {
     "tree_tuning": 9,
     "rolling_backtest": 1,
     "new_run_scoring": 0,
+    "queue_model_trees": 0,
+    "feature_effects": 3 * 17,
     "batch_queue_model": 1,
     "medium_queue_model": 1,
     "short_queue_model": 1,
@@ -59,7 +61,7 @@ def test_held_out_accuracy(request, results, sample_data, name):
     CHECKS[name](results[request.node.name].result(), sample_data)
 
 
-@pytest.mark.parametrize("name", ["medium_queue_model", "short_queue_model"])
+@pytest.mark.parametrize("name", ["medium_queue_model", "short_queue_model", "prediction_explanations"])
 def test_dropout_is_accurate_on_odd_tables(request, results, odd_data, name):
     if odd_data is None:
         pytest.skip("the odd tables are not supplied")

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from runcast import Study
+from runcast.models.encoders import BinaryEncoder
+from runcast.models.inputs import FEATURES, Features, Target
+from runcast.models.preparation import prepare
+from runcast.models.specs import ModelSpec
 from runcast.plans import features, jobs, keywords, models, reports
+from runcast.plans.study import MODEL_INPUT
+from runcast.settings import TreeSettings
+from tests.building import tuples
 from tests.comparing import explained
 
 
@@ -23,6 +30,11 @@ def staged_plans(monkeypatch):
     return plans
 
 
+def shuffles_of(column, plan):
+    """How many of a plan's shuffles carry a column."""
+    return sum(f"{column}#" in carried for carried in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+
+
 def test_the_run_filters_reach_the_scan(spark, small_data):
     pushed = re.search("PushedFilters: (.*)", explained(jobs.eligible_runs(spark, small_data))).group(1)
     for test in ("year,2024", "StringContains(job_description,~)", "In(cluster_name", "EqualTo(job_exit_status,DONE)"):
@@ -35,16 +47,52 @@ def test_a_narrow_query_does_not_read_the_commands(spark, small_data):
 
 
 def test_copies_and_hot_jobs_are_reduced_before_their_shuffles(spark, small_data):
-    plan = explained(jobs.canonical_jobs(spark, small_data))
+    plan = explained(Study(spark, small_data, details=["start_time"]).jobs)
     assert plan.count("job_runs.parquet") == 1
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["row_sha2", "job_description"]
     assert "row_number(), 1, Partial" in plan
     assert "partial_min(run" in plan
 
 
+@pytest.mark.parametrize("query", [jobs.canonical_jobs, features.tool_features])
+def test_commands_pass_one_shuffle_and_their_copies_none(either_spark, small_data, query):
+    plan = explained(query(either_spark, small_data))
+    assert shuffles_of("job_cmd", plan) == 1 and not re.search(r"struct\(untimed.*job_cmd", plan)
+    assert plan.count("row_number(), 1, Partial") == 2 and "partial_min(run" in plan
+
+
 def test_tools_join_jobs_without_another_shuffle(spark, small_data):
-    plan = explained(features.tool_features(spark, small_data))
-    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["row_sha2", "job_description", "job_description"]
+    plans = (explained(query(spark, small_data)) for query in (jobs.canonical_jobs, features.tool_features))
+    without_tools, with_tools = (sorted(re.findall(r"hashpartitioning\((\w+)", plan)) for plan in plans)
+    assert with_tools == ["job_description", *without_tools] == [*["job_description"] * 2, *["row_sha2"] * 3]
+
+
+def test_commands_do_not_go_through_the_join_with_the_features(spread_spark, small_data):
+    holdout = Study(spread_spark, small_data).holdout
+    assert shuffles_of("job_cmd", explained(holdout.prepared.select(*MODEL_INPUT))) == 0
+
+
+def test_all_categories_are_coded_in_two_shuffles_of_the_jobs_or_none(spark, spread_spark):
+    def coded(session):
+        values = [f"string(id % {place + 2}) AS {name}" for place, name in enumerate(FEATURES.categorical)]
+        rows = session.range(60).selectExpr("string(id) AS row_sha2", *values)
+        return BinaryEncoder.fit(rows.where("id < 9"), FEATURES.categorical).transform(rows)
+
+    broadcast, shuffled = coded(spark), coded(spread_spark)
+    assert [shuffles_of("row_sha2", explained(rows)) for rows in (broadcast, shuffled)] == [0, 2]
+    assert tuples(shuffled, *broadcast.columns) == tuples(broadcast)
+
+
+def test_further_segments_add_no_tables_and_no_rows_are_read_for_their_number(spark, staged_plans, monkeypatch):
+    columns = "string(id) AS row_sha2", "string(id % 3) AS segment", "string(id % 7) AS kind", "id / 9 AS size"
+    rows, features = spark.range(90).selectExpr(*columns, "id / 2 AS target_runtime"), Features(("kind",), ("size",))
+    specs = [ModelSpec(segment, BinaryEncoder, TreeSettings(), Target.SECONDS, features) for segment in "012"]
+    for action in ("count", "agg"):
+        monkeypatch.setattr(type(rows), action, None)
+    prepare(specs[:1], rows)
+    for_one = len(staged_plans)
+    assert [(own.size, own.mean) for _, own in prepare(specs, rows)] == [(30, 21.75), (30, 22.25), (30, 22.75)]
+    assert len(staged_plans) == 2 * for_one
 
 
 def test_jobs_are_shuffled_once_for_all_features_when_nothing_fits_a_broadcast(spread_spark, small_data):

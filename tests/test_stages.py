@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from runcast.models.inputs import Features, Target
-from runcast.models.runtime_model import unified_spec
+from runcast.models.specs import unified_spec
 from runcast.models.stages import BinaryCoding, RuntimeRegressor, ToolTagging
 from runcast.plans.models import new_run_scoring
 from runcast.settings import KeywordRules, Settings
