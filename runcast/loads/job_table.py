@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from runcast.features.jobs import JOB_KEY
 from runcast.features.runs import distinct_runs, is_batch_work
-from runcast.functions.times import filed_between, log_date
+from runcast.functions.times import filed_between
+from runcast.loads.log_days import day_states, remembered_day_states
 from runcast.reporting import LOGGER
-from runcast.settings import RunRules
+from runcast.settings import RunRules, Settings
 from runcast.sources.batch_table import KeyedTable
 from runcast.sources.scratch import scratch_scope
 
@@ -33,25 +35,24 @@ class JobTable:
     still filling, or was corrected later, is therefore merged again. Days that have left the log stay as they are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RunRules) -> None:
-        self.rules = rules
-        self._table = KeyedTable(spark, f"{folder}/job_days", StructType.fromDDL(_STORED_COLUMNS), JOB_KEY)
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: RunRules, buckets: int = Settings.table_buckets
+    ) -> None:
+        self.folder, self.rules = folder, rules
+        schema = StructType.fromDDL(_STORED_COLUMNS)
+        self._table = KeyedTable(spark, f"{folder}/job_days", schema, JOB_KEY, buckets=buckets)
 
     def applied_days(self) -> list[date]:
         """The days that are in the table, in the order in which they were first merged."""
         return list(self._applied_states())
 
     def catch_up(self, runs: DataFrame) -> None:
-        """Merge, in date order, every day of the log that the table lacks or has in another state."""
-        applied = self._applied_states()
-        for day, state in _states(runs):
-            if applied.get(day) != state:
-                with scratch_scope(runs.sparkSession):
-                    self._merge(runs, day, state, replace=day in applied)
+        """Merge, in date order, every day of the whole log that the table lacks or has in another state."""
+        self._merge_changed(runs, remembered_day_states(runs, f"{self.folder}/log_files"))
 
     def apply_day(self, runs: DataFrame, day: date) -> None:
         """Insert the day's new jobs and update its known ones. If the day is unchanged, so is the table."""
-        self.catch_up(runs.where(filed_between(day, day)))
+        self._merge_changed(runs, day_states(runs.where(filed_between(day, day))))
 
     def read(self) -> DataFrame:
         """Each job with its run count, mean and deviation of runtime, longest run, and first and last day."""
@@ -78,6 +79,13 @@ class JobTable:
         marks = (name.split("_") for name in self._table.applied())
         return {date.fromisoformat(day): state for _, day, state in marks}
 
+    def _merge_changed(self, runs: DataFrame, states: Sequence[tuple[date, str]]) -> None:
+        applied = self._applied_states()
+        for day, state in states:
+            if applied.get(day) != state:
+                with scratch_scope(runs.sparkSession):
+                    self._merge(runs, day, state, replace=day in applied)
+
     def _merge(self, runs: DataFrame, day: date, state: str, replace: bool) -> None:
         seconds = F.col("job_run_time")
         todays = distinct_runs(runs.where(filed_between(day, day) & is_batch_work(self.rules))).select(
@@ -102,9 +110,3 @@ class JobTable:
         days = f"filter(array_append({other_days}, new), day -> day.n_runs > 0) AS days"
         merged = self._table.summarise_beside_stored(todays, summary).selectExpr(*JOB_KEY, days)
         self._table.write(f"{len(self._table.applied())}_{day}_{state}", merged)
-
-
-def _states(runs: DataFrame) -> list[tuple[date, str]]:
-    """Each log day in order, with the number and a checksum of its rows."""
-    state = F.concat_ws("x", F.count("*"), F.sum(F.hash("row_sha2")))
-    return sorted(map(tuple, runs.groupBy(log_date()).agg(state).collect()))

@@ -33,6 +33,6 @@ def job_table_upsert(
     spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """The stored table of job runtime labels, after merging in each log day that it does not have yet."""
-    jobs = JobTable(spark, store or new_folder(spark, "job-table"), settings.runs)
+    jobs = JobTable(spark, store or new_folder(spark, "job-table"), settings.runs, settings.table_buckets)
     jobs.catch_up(Tables(spark, data).read("job_runs"))
     return jobs.read()

@@ -64,7 +64,7 @@ def stream_moving_average(
     eligible = select_eligible(study.tables.stream("job_runs"), settings.runs)
     runs = eligible.select(*RUN_IDENTITY, *JOB_KEY, "project_prefix", "start_time")
     routes = _pinned_routes(study, folder)
-    averages = MovingAverageTable(spark, folder, settings.history_days)
+    averages = MovingAverageTable(spark, folder, settings.history_days, settings.table_buckets)
     sinks.process_batches(runs, folder, lambda batch, name: averages.update(resolve_projects(batch, routes), name))
     return averages.read()
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -20,7 +20,7 @@ from runcast.operators.sieve import Sieve
 from runcast.sources.filesystem import list_names, write_text
 from runcast.sources.scratch import stage
 
-_POSITION = "_position"
+_POSITION, _BUCKET = "_position", "_bucket"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -62,12 +62,19 @@ class BatchTable:
     def _commit(self, name: str, kind: str, rows: DataFrame) -> None:
         position = len(self._batches())
         batch = _Batch(f"{position:09d}", kind, uuid4().hex[:8], name)
-        rows.select(*self.schema.names, F.lit(position).alias(_POSITION)).write.parquet(f"{self.path}/{batch.folder}")
+        numbered = rows.select(*self.schema.names, F.lit(position).alias(_POSITION))
+        self._writer(numbered).parquet(f"{self.path}/{batch.folder}")
         write_text(self.spark, f"{self.path}/applied/{batch.folder}")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_POSITION, IntegerType())])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        return self._scan_folders([batch.folder for batch in batches])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(_POSITION, IntegerType())]))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders), recursiveFileLookup=True)
 
 
 class KeyedTable(BatchTable):
@@ -75,14 +82,25 @@ class KeyedTable(BatchTable):
 
     A batch stores only its own rows. Every ``snapshot_every`` batches the whole table is stored instead,
     which bounds what a reader has to merge; the folders before the latest snapshot are no longer read.
+
+    With several ``buckets``, each batch is divided into that many folders by a hash of ``bucket_by``, which defaults
+    to the keys. Looking up a few keys then opens only their folders. The number may change from one batch to the next.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        buckets: int = 1,
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.buckets, self.bucket_by = buckets, list(bucket_by or keys)
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Merge ``rows``, one per key, as batch ``name``, unless the table has that batch already."""
@@ -104,7 +122,7 @@ class KeyedTable(BatchTable):
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The latest rows whose ``keys``, some of the table's, occur in the stored table ``wanted``."""
-        latest = self._latest(Sieve(wanted, keys).passed(self.versions())).drop(_POSITION)
+        latest = self._latest(self._versions_near(wanted, keys)).drop(_POSITION)
         return join_on(latest, wanted.select(*keys), keys, "semi", match_nulls=True)
 
     def versions(self) -> DataFrame:
@@ -114,12 +132,12 @@ class KeyedTable(BatchTable):
     def summarise_beside_stored(self, rows: DataFrame, summary: Column) -> DataFrame:
         """Per key among ``rows``: the aggregate ``summary`` as ``new``, and the table's row as struct ``stored``.
 
-        ``stored`` is null for an unknown key, and null keys match each other. The table is scanned, but is cut
-        down to about the keys of ``rows`` before it is shuffled.
+        ``stored`` is null for an unknown key, and null keys match each other. Only the buckets of ``rows`` are
+        read, and they are cut down to about its keys before they are shuffled.
         """
         new = stage(rows.groupBy(*self.keys).agg(summary.alias("new")), "batch")
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        stored = self._latest(Sieve(new, self.keys).passed(self.versions())).select(*self.keys, values.alias("stored"))
+        stored = self._latest(self._versions_near(new, self.keys)).select(*self.keys, values.alias("stored"))
         return join_on(new, stored, self.keys, match_nulls=True)
 
     def superseded_folders(self) -> list[str]:
@@ -128,6 +146,29 @@ class KeyedTable(BatchTable):
         superseded = sorted(set(self._batches()) - set(self._current_batches()))
         return [f"{self.path}/{batch.folder}" for batch in superseded if batch.folder in present]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.buckets == 1:
+            return rows.write
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.concat(F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)), F.lit(f"of{self.buckets}"))
+
+    def _versions_near(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The `versions` with the ``keys`` of the stored table ``wanted``, and a few others."""
+        folders = [batch.folder for batch in self._current_batches()]
+        if folders and self.buckets > 1 and set(self.bucket_by) <= set(keys):
+            touched = {f"{_BUCKET}={bucket}" for (bucket,) in wanted.select(self._bucket()).distinct().collect()}
+            folders = [part for folder in folders for part in self._parts(folder, touched)]
+        return Sieve(wanted, keys).passed(self._scan_folders(folders))
+
+    def _parts(self, folder: str, touched: set[str]) -> list[str]:
+        """A batch's ``touched`` buckets, or all of it if it was not divided as batches are now."""
+        names = list_names(self.spark, f"{self.path}/{folder}")
+        if any(name.endswith(f"of{self.buckets}") for name in names):
+            return [f"{folder}/{name}" for name in names if name in touched]
+        return [folder]
+
     def _current_batches(self) -> list[_Batch]:
         batches = self._batches()
         start = max((index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT), default=0)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from runcast.features.history import SERIES, USER_DAY, with_moving_average
 from runcast.features.jobs import JOB_KEY, ranked_run
+from runcast.settings import Settings
 from runcast.sources.batch_table import KeyedTable
 from runcast.sources.scratch import stage
 
@@ -32,10 +33,11 @@ class MovingAverageTable:
     not be remembered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, days: int, buckets: int = Settings.table_buckets) -> None:
         self.days = days
-        self._jobs = KeyedTable(spark, f"{folder}/longest_runs", StructType.fromDDL(_JOB_COLUMNS), JOB_KEY)
-        self._daily = KeyedTable(spark, f"{folder}/averages", StructType.fromDDL(_DAY_COLUMNS), USER_DAY)
+        jobs, daily = map(StructType.fromDDL, (_JOB_COLUMNS, _DAY_COLUMNS))
+        self._jobs = KeyedTable(spark, f"{folder}/longest_runs", jobs, JOB_KEY, buckets=buckets)
+        self._daily = KeyedTable(spark, f"{folder}/averages", daily, USER_DAY, buckets=buckets, bucket_by=SERIES)
 
     def update(self, resolved: DataFrame, batch: str) -> None:
         """Take in a batch of resolved runs, and rewrite the series that it changes.

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from runcast import Study
 from runcast.loads.feature_store import publish_features
 from runcast.loads.job_table import JobTable
+from runcast.loads.log_days import day_states, remembered_day_states
 from runcast.loads.run_log import RunLog
 from runcast.plans import loads
 from runcast.settings import RunRules
@@ -56,6 +57,40 @@ def test_a_small_batch_does_not_shuffle_the_whole_table(spark, tmp_path):
     assert 100 <= sum(map(float, shuffled)) < 2500
 
 
+def test_a_small_batch_reads_only_its_own_buckets_even_after_their_number_changed(spark, tmp_path):
+    def table(buckets):
+        return KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIR), ["key"], buckets=buckets)
+
+    def found_with(buckets):
+        return table(buckets).summarise_beside_stored(frame(spark, [("7", 1), (None, 1)], PAIR), F.sum("value"))
+
+    table(16).write("all", spark.range(1000).selectExpr("nullif(string(id), '5') AS key", "int(id) AS value"))
+    assert tuples(found_with(16), "key", "stored.value") == [("7", 7), (None, 5)]
+    assert len({path.rsplit("/", 1)[0] for path in found_with(16).inputFiles() if str(tmp_path) in path}) == 2
+    table(3).write("more", frame(spark, [("7", -7)], PAIR))
+    for buckets in (1, 3, 16):
+        assert tuples(found_with(buckets), "key", "stored.value") == [("7", -7), (None, 5)]
+    assert table(3).read().count() == 1000
+
+
+def test_only_new_and_changed_files_of_the_log_are_read_again(spark, tmp_path):
+    def assert_current(files_read):
+        runs = Tables(spark, data).read("job_runs")
+        assert remembered_day_states(runs, str(tmp_path / "files")) == day_states(runs)
+        subtotals = spark.read.parquet(str(tmp_path / "files/0*"))
+        assert subtotals.select("file_path", "_position").distinct().count() == files_read
+
+    data = write_tables(tmp_path / "in", job_runs=[run(1), run(2)])
+    assert_current(files_read=1)
+    assert_current(files_read=1)
+    add_file(data, "job_runs", [run(2), run(3)])
+    assert_current(files_read=2)
+    (tmp_path / "in/job_runs.parquet/part-1.parquet").unlink()
+    assert_current(files_read=2)
+    add_file(data, "job_runs", [run(4)])
+    assert_current(files_read=3)
+
+
 def test_a_day_that_grew_or_was_corrected_is_merged_again(spark, tmp_path):
     def own(day, seconds, job="a~"):
         return run(day, seconds, job_description=job)
