@@ -59,13 +59,15 @@ def replay_schedules(jobs: DataFrame) -> DataFrame:
         F.expr(f"avg(done_at - target_runtime) FILTER (WHERE policy = '{policy}' AND priority IS NOT NULL)")
         for policy in ("fifo", "predicted", "best")
     )
+    # Where two orders are equally good, rounding must not make the best look worse.
+    rival = F.least(fifo, predicted)
+    best = F.when((best - rival).between(0, 1e-9 * (1 + F.abs(rival))), rival).otherwise(best)
     return served.groupBy(*group).agg(
         F.expr("count_if(policy = 'fifo')").alias("n_jobs"),
         F.expr("count_if(policy = 'fifo' AND place = 1)").alias("n_batches"),
         fifo.alias("fifo_wait"),
         predicted.alias("predicted_wait"),
-        # Where two orders are equally good, rounding must not make the best look worse.
-        F.least(best, fifo, predicted).alias("best_wait"),
+        best.alias("best_wait"),
     )
 
 
