@@ -1,19 +1,24 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
 An item that lies within a long document has a tiny Jaccard similarity to it. So, as in Zhu et al., "LSH
-Ensemble", 2016, items and documents are partitioned by the size of their shingle sets. For each pair of
-partitions the containment threshold implies a least similarity, and that sets how long the signatures must be.
+Ensemble", 2016, items and documents are partitioned by size: a document by its number of shingles, and an item by the
+number that a document must share with it. For each pair of partitions that sets how long the signatures must be.
 They are one-permutation MinHashes (Li, Owen and Zhang, 2012), whose cost does not grow with their length.
 A document is compared exactly with the items with which it agrees on a coordinate.
+
+A document that contains an item has most of its shingles. So those that the item shares with other items, such as a
+template's, can be left out of its signature, as long as one is sure to remain.
+
+The corpus is sketched once, whatever the benchmark's size. Only the coordinates that pass a bitmap of bounded size are
+joined to the items', and only the texts of candidates are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,86 +26,44 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runcast.llm.arrays import count_up, run_starts, text_slices
-from runcast.llm.corpus import DOC_KEY, keyed, staged, whole_text, with_findings
-from runcast.llm.shingles import SPLIT_AT_PUNCTUATION, hash_words, shingle_sets, spelled_shingles
-from runcast.operators.frames import union_all
+from runcast.llm.arrays import text_slices
+from runcast.llm.corpus import DOC_KEY, keyed, staged, whole_text, with_findings, with_texts
+from runcast.llm.shingles import SPLIT_AT_PUNCTUATION, hash_words, shingle_sets
+from runcast.operators.lookup import lookup
 from runcast.sources.scratch import stage
 
-_MATCH = pa.schema(dict.fromkeys([*DOC_KEY, "item", "item_id"], pa.int64()) | {"containment": pa.float64()})
-# Set sizes within one partition differ by less than 2 to this power.
-_PARTITION_BITS = 2
-_SCREEN_MASK = (1 << 20) - 1
+# Sizes within one partition differ by less than 2 to this power.
+_PARTITION_BITS = 1
+_MAX_SCREEN_WORDS = 1 << 22
+_ITEMS_PER_ROW = 1024
+_DISTINCTIVE = """slice(sort_array(collect_list(struct(n_items, value))).value, 1,
+    int(greatest(count_if(n_items = 1), size - needed + 1)))"""
 
 
 @dataclass(frozen=True)
 class Containment:
     """When a document contains an item: it has ``threshold`` of the item's shingles of ``shingle_words`` words.
 
-    Words end at ASCII spaces and punctuation, and A-Z is lower-cased. An item just at the threshold is
-    overlooked with a probability of about ``miss_rate`` at most.
+    An item with fewer words is its own only shingle, and one with fewer than ``min_words`` is ignored. Words end at
+    ASCII spaces and punctuation, and A-Z is lower-cased. An item just at the threshold is overlooked with a
+    probability of about ``miss_rate`` at most.
     """
 
     shingle_words: int = 5
     threshold: float = 0.75
     miss_rate: float = 1e-6
+    min_words: int = 1
 
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted shingle hashes of each text."""
-        return shingle_sets(hash_words(texts, SPLIT_AT_PUNCTUATION), self.shingle_words)
-
-    def spelled(self, text: str) -> set[tuple[bytes, ...]]:
-        """The shingles of one text."""
-        return spelled_shingles(text, self.shingle_words, SPLIT_AT_PUNCTUATION)
+    def signature_bits(self, item_partition: int, doc_sizes: np.ndarray) -> np.ndarray:
+        """The binary logarithm of the signature length for a partition of items and documents of some sizes.
 
-    def signature_bits(self, item_partition: int, doc_partition: int) -> int:
-        """The binary logarithm of the signature length for a pair of size partitions.
-
-        A pair is overlooked if each shared shingle loses its coordinate to a smaller hash, which happens with
-        a probability below half the number of shingles per coordinate.
+        A pair is overlooked if each shared shingle loses its coordinate to a smaller hash of the document, which
+        happens with a probability below half the number of shingles per coordinate.
         """
-        fewest_shared = math.ceil(self.threshold * (1 << item_partition * _PARTITION_BITS))
-        largest_union = sum(1 << (partition + 1) * _PARTITION_BITS for partition in (item_partition, doc_partition))
-        return max(1, math.ceil(math.log2(largest_union / (2 * self.miss_rate ** (1 / fewest_shared)))))
-
-
-class ItemIndex:
-    """The signatures of some items, at each length that the documents met so far have called for."""
-
-    def __init__(self, sets: Sequence[np.ndarray], rule: Containment) -> None:
-        self._sets, self._rule = sets, rule
-        self._partitions: dict[int, list[int]] = defaultdict(list)
-        for item, shingles in enumerate(sets):
-            if len(shingles):
-                self._partitions[_partition(shingles)].append(item)
-        self._tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-
-    def candidates(self, shingles: np.ndarray) -> set[int]:
-        """The numbers of the items that agree on a coordinate with a document's non-empty set."""
-        found: set[int] = set()
-        for partition in self._partitions:
-            bits = self._rule.signature_bits(partition, _partition(shingles))
-            screen, minima, items = self._table(partition, bits)
-            signature = _signature(shingles, bits)
-            signature = signature[screen[signature & _SCREEN_MASK]]
-            if len(signature):
-                first = np.searchsorted(minima, signature)
-                counts = np.searchsorted(minima, signature, "right") - first
-                if counts.any():
-                    found.update(items[np.repeat(first, counts) + count_up(counts)].tolist())
-        return found
-
-    def _table(self, partition: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A bitmap that rules out most absent coordinate values, the values in order, and the item of each."""
-        if (partition, bits) not in self._tables:
-            signatures = [_signature(self._sets[item], bits) for item in self._partitions[partition]]
-            minima = np.concatenate(signatures)
-            items = np.repeat(self._partitions[partition], list(map(len, signatures)))
-            screen = np.zeros(_SCREEN_MASK + 1, bool)
-            screen[minima & _SCREEN_MASK] = True
-            order = np.argsort(minima)
-            self._tables[partition, bits] = screen, minima[order], items[order]
-        return self._tables[partition, bits]
+        fewest_shared = 1 << item_partition * _PARTITION_BITS
+        doc_partitions = (np.frexp(np.maximum(doc_sizes, 1))[1] - 1) // _PARTITION_BITS
+        spare_bits = math.ceil(-math.log2(self.miss_rate) / fewest_shared - 1)
+        return np.clip((doc_partitions + 1) * _PARTITION_BITS + spare_bits, 1, 64)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -109,8 +72,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: Containment = Co
     The columns are ``doc_id``, ``contaminated``, ``n_items``, and the highest ``containment`` with the
     ``item_id`` that has it, the smallest on a tie; both are null for a clean document.
 
-    Items and documents without words match nothing. An item with fewer words than a shingle is too short to be
-    evidence, and matches only a document of just those words. Items with the same text count once, under their
+    Items and documents without words match nothing. Items with the same text count once, under their
     smallest id. Repeated documents each get the same result.
     """
     report = keyed(docs).join(contaminated_documents(docs, items, rule).hint("merge"), list(DOC_KEY), "left")
@@ -126,56 +88,114 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Con
 
 
 @staged
-def contaminated_documents(
-    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), block_bytes: int = 8 << 20
-) -> DataFrame:
-    """`DOC_KEY`, ``n_items``, ``containment`` and ``item_id`` of the documents that contain an item.
-
-    Documents are never shuffled. The items are dealt into blocks of about ``block_bytes``, and each block in
-    turn is broadcast and searched for in all documents.
-    """
-    distinct = items.groupBy(whole_text().alias("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-    distinct = stage(distinct, "items")
-    n_blocks = (distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    matches = []
-    for number in range(n_blocks):
-        own = distinct.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == number).collect()
-        block = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in own])
-        schema = "doc long, tag long, item long, item_id long, containment double"
-        found = keyed(docs).select(*DOC_KEY, "text").mapInArrow(partial(_search, block=block, rule=rule), schema)
-        matches.append(stage(found.withColumn("block", F.lit(number)), "matches"))
-        block.destroy()
+def contaminated_documents(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
+    """`DOC_KEY`, ``n_items``, ``containment`` and ``item_id`` of the documents that contain an item."""
+    texts, sets = keyed(docs).select(*DOC_KEY, "text"), item_sets(items, rule)
+    pairs = candidate_pairs(texts, sets, rule)
+    counts = stage(pairs.groupBy(*DOC_KEY).count(), "candidate-counts")
+    sliced = lookup(pairs, counts, DOC_KEY, spread_by="item")
+    sliced = sliced.withColumn("slice", F.expr(f"pmod(xxhash64(item), count div {_ITEMS_PER_ROW} + 1)"))
+    sought = lookup(sliced, sets, ["item"], spread_by="tag", count_keys_in=pairs).groupBy(*DOC_KEY, "slice")
+    requests = stage(sought.agg(F.collect_list(F.struct("item_id", "width", "set")).alias("items")), "requests")
+
+    fetched = with_texts(requests, texts).dropDuplicates([*DOC_KEY, "slice"])
+    shares = fetched.mapInArrow(_containments, "doc long, tag long, item_id long, containment double")
     best = F.min(F.struct(-F.col("containment"), "item_id"))["item_id"]
     return (
-        union_all(matches)
-        .distinct()
+        shares.where(F.col("containment") >= rule.threshold)
         .groupBy(*DOC_KEY)
         .agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"), best.alias("item_id"))
     )
 
 
-def _partition(shingles: np.ndarray) -> int:
-    return (len(shingles).bit_length() - 1) // _PARTITION_BITS
+@staged
+def item_sets(items: DataFrame, rule: Containment) -> DataFrame:
+    """Each distinct text with enough words: a number ``item``, its ``item_id``, and its ``set`` of some ``width``."""
+    distinct = items.groupBy(whole_text().alias("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+    sets = distinct.mapInArrow(partial(_shingle_items, rule=rule), "item_id long, width int, set array<long>")
+    return sets.withColumn("item", F.monotonically_increasing_id())
+
 
+@staged
+def candidate_pairs(texts: DataFrame, sets: DataFrame, rule: Containment) -> DataFrame:
+    """`DOC_KEY` and ``item`` of the pairs that agree on a coordinate."""
+    values = _item_values(sets, rule)
+    partitions = dict(values.groupBy("width").agg(F.collect_set("partition")).collect())
+    screen = texts.sparkSession.sparkContext.broadcast(_screen(values))
+    sketch = partial(_sketch, partitions=partitions, screen=screen, rule=rule)
+    coordinates = stage(texts.mapInArrow(sketch, "doc long, tag long, partition int, value long"), "coordinates")
+    screen.destroy()
+    agreeing = lookup(coordinates, values.drop("width"), ["partition", "value"], how="inner", spread_by="tag")
+    return agreeing.select(*DOC_KEY, "item").distinct()
 
-def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """The smallest hash in each occupied one of ``2 ** bits`` bins. A value's leading bits name its coordinate."""
-    return shingles[run_starts(shingles >> (64 - bits))].view(np.int64)
 
+@staged
+def _item_values(sets: DataFrame, rule: Containment) -> DataFrame:
+    """The hashes by which each item may be found, with its ``width`` and ``partition``."""
+    needed = f"greatest(ceil(size(set) * {rule.threshold}D - 1e-9), 1) AS needed"
+    hashes = sets.selectExpr("item", "width", "size(set) AS size", needed, "explode(set) AS value")
+    counts = stage(hashes.groupBy("value").agg(F.count("*").alias("n_items")).where("n_items > 1"), "shared")
+    by_item = lookup(hashes, counts, ["value"], spread_by="item").fillna(1).groupBy("item", "width", "size", "needed")
+    partition = f"int((length(bin(needed - size + size(kept))) - 1) div {_PARTITION_BITS}) AS partition"
+    kept = by_item.agg(F.expr(_DISTINCTIVE).alias("kept"))
+    return kept.selectExpr("item", "width", partition, "explode(kept) AS value")
 
-def _search(batches: Iterable[pa.RecordBatch], block: Broadcast, rule: Containment) -> Iterator[pa.RecordBatch]:
-    items = block.value
-    index = ItemIndex(rule.sets(pa.array([text for text, _ in items], pa.string())), rule)
+
+def _screen(values: DataFrame) -> np.ndarray:
+    """A Bloom filter of the values, with three bits of one word for each. When it is full, more values pass."""
+    size = min(1 << (4 * values.count()).bit_length(), _MAX_SCREEN_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(value, {at}) & 63))" for at in (0, 6, 12))
+    used = values.groupBy(F.expr(f"shiftright(value, 18) & {size - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[used[0].to_numpy()] = used[1].to_numpy()
+    return words
+
+
+def _passes(screen: np.ndarray, values: np.ndarray) -> np.ndarray:
+    words = screen[(values >> 18) & (len(screen) - 1)]
+    return np.flatnonzero(words >> (values & 63) & words >> (values >> 6 & 63) & words >> (values >> 12 & 63) & 1)
+
+
+def _shingle_items(batches: Iterable[pa.RecordBatch], rule: Containment) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        words = hash_words(batch["text"], SPLIT_AT_PUNCTUATION)
+        n_words = np.diff(words.offsets)
+        widths = np.minimum(n_words, rule.shingle_words) * (n_words >= rule.min_words)
+        for width in set(widths.tolist()) - {0}:
+            sets = pa.array([own.view(np.int64) for own in shingle_sets(words, width)], pa.list_(pa.int64()))
+            shingled = pa.record_batch({"item_id": batch["item_id"], "width": widths.astype(np.int32), "set": sets})
+            yield shingled.filter(widths == width)
+
+
+def _sketch(
+    batches: Iterable[pa.RecordBatch], partitions: Mapping[int, Sequence[int]], screen: Broadcast, rule: Containment
+) -> Iterator[pa.RecordBatch]:
+    """For each partition of items, the values of the documents' signatures that pass the screen.
+
+    A hash's leading bits name its coordinate, and a signature has the smallest hash of each.
+    """
+    for batch in text_slices(batches):
+        words = hash_words(batch["text"], SPLIT_AT_PUNCTUATION)
+        for width, own_partitions in partitions.items():
+            sets = shingle_sets(words, width)
+            sizes, hashes = np.array([len(own) for own in sets]), np.concatenate(sets)
+            at = _passes(screen.value, hashes.view(np.int64))
+            row, row_before = (np.searchsorted(sizes.cumsum(), places, "right") for places in (at, at - 1))
+            for partition in own_partitions:
+                shift = (64 - rule.signature_bits(partition, sizes[row])).astype(np.uint64)
+                is_least = (at == 0) | (row != row_before) | (hashes[at] >> shift != hashes[at - 1] >> shift)
+                found = {"partition": np.full(len(at), partition, np.int32), "value": hashes[at].view(np.int64)}
+                yield pa.record_batch({name: batch[name].take(row) for name in DOC_KEY} | found).filter(is_least)
+
+
+def _containments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        matches = []
-        for row, shingles in enumerate(rule.sets(batch["text"])):
-            if not len(shingles) or not (candidates := index.candidates(shingles)):
-                continue
-            document = batch[row : row + 1].to_pylist()[0]
-            present = rule.spelled(document["text"])
-            for item in candidates:
-                text, item_id = items[item]
-                sought = rule.spelled(text)
-                if (containment := len(sought & present) / len(sought)) >= rule.threshold:
-                    matches.append({**document, "item_id": item_id, "containment": containment, "item": item})
-        yield pa.RecordBatch.from_pylist(matches, _MATCH)
+        sets_of_width = cache(partial(shingle_sets, hash_words(batch["text"], SPLIT_AT_PUNCTUATION)))
+        rows = np.repeat(np.arange(len(batch)), batch["items"].value_lengths())
+        item_ids, widths, sets = batch["items"].flatten().flatten()
+        shares = []
+        for row, width, own in zip(rows.tolist(), widths.to_pylist(), sets):
+            present, sought = sets_of_width(width)[row], own.values.to_numpy().view(np.uint64)
+            shares.append(np.mean(np.searchsorted(present, sought, "right") - np.searchsorted(present, sought)))
+        found = {"item_id": item_ids, "containment": shares}
+        yield pa.record_batch({name: batch[name].take(rows) for name in DOC_KEY} | found)

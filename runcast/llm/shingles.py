@@ -66,11 +66,5 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     ]
 
 
-def spelled_shingles(text: str, width: int, folding: bytes) -> set[tuple[bytes, ...]]:
-    """The shingles of one text as the words themselves."""
-    words = text.encode().translate(folding).split()
-    return {tuple(words[start : start + width]) for start in range(_shingle_count(len(words), width))}
-
-
 def _shingle_count(n_words: int, width: int) -> int:
     return max(n_words - width + 1, min(n_words, 1))

@@ -2,7 +2,8 @@
 
 import re
 
-from runcast.llm.decontamination import contaminated_documents, drop_contaminated, find_contamination
+from runcast.llm.corpus import keyed
+from runcast.llm.decontamination import Containment, candidate_pairs, drop_contaminated, find_contamination, item_sets
 from tests.building import frame, in_order, tuples
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
@@ -11,25 +12,33 @@ LENGTHS = (5, 6, 8, 12, 20, 40, 60, 300)
 ITEMS = [
     *((length, prose(length, length)) for length in LENGTHS),
     *[(400, prose(40, 40)), (None, prose(7, 30)), (500, None), (501, ""), (502, "two words")],
+    (503, "Who wrote this novel?"),
 ]
 ROWS = [
     *((length, f"{prose(1, 5000)}\n{prose(length, length)}. {prose(2, 50)}") for length in LENGTHS),
     *((1000 + edits, f"{prose(3, 80)} {edited(prose(60, 60), edits, edits)}") for edits in range(1, 9)),
     (2000, f"{prose(7, 30)} and {prose(12, 12).replace(' ', ' | ')}"),
-    (2001, "these two words are harmless here"),
+    (2001, "these two words are quoted here"),
+    (2002, f"{prose(4, 3000)} who wrote this novel, {prose(9, 3000)}"),
+    (2003, "who wrote this long novel in two more words?"),
     *[(None, prose(20, 20))] * 2,
     *odd_rows(),
 ]
 
 
-def shingles(text):
-    words = re.findall(rb"[^\s!-/:-@\[-`{-~]+", (text or "").encode().lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+def words_of(text):
+    return re.findall(rb"[^\s!-/:-@\[-`{-~]+", (text or "").encode().lower())
+
+
+def shingles(words, width):
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
 def containments(text):
-    present = shingles(text)
-    shares = (len(sought & present) / len(sought) for sought in map(shingles, set(dict(ITEMS).values())) if sought)
+    words, shares = words_of(text), []
+    for item in filter(None, map(words_of, set(dict(ITEMS).values()))):
+        sought, present = (shingles(own, min(len(item), 5)) for own in (item, words))
+        shares.append(len(sought & present) / len(sought))
     return [share for share in shares if share >= 0.75]
 
 
@@ -41,12 +50,29 @@ def test_short_items_are_found_in_long_documents_as_by_brute_force(spark):
     assert in_order(row[:4] for row in found) == in_order(expected)
     assert {(length, True, 1, 1.0, length) for length in LENGTHS} <= set(found)
     assert {row[1] for row in found if row[0] in range(1001, 1009)} == {True, False}
+    assert {(2002, True, 1, 1.0, 503), (2003, False, 0, None, None)} <= set(found)
+
+
+def test_a_benchmark_too_large_for_screen_and_broadcast_gives_the_same_matches(spread_spark, monkeypatch):
+    monkeypatch.setattr("runcast.llm.decontamination._MAX_SCREEN_WORDS", 1)
+    monkeypatch.setattr("runcast.llm.decontamination._ITEMS_PER_ROW", 1)
+    report = find_contamination(documents(spread_spark, ROWS), frame(spread_spark, ITEMS, ITEM))
+    assert tuples(report, "doc_id", "n_items") == in_order((doc_id, len(containments(text))) for doc_id, text in ROWS)
+
+
+def test_a_template_makes_no_candidates_and_hides_no_item(spark):
+    template = f"Which of the following is true of {prose(0, 8)}"
+    items = frame(spark, [(n, f"{template} {prose(n, 12)}") for n in range(1, 10_001)], ITEM)
+    three_quarters = f"{template} {' '.join(prose(77, 12).split()[:7])}"
+    docs = documents(spark, [*((n, f"{prose(-n - 20_000, 50)} {template}") for n in range(100)), (100, three_quarters)])
+    texts = keyed(docs).select("doc", "tag", "text")
+    assert candidate_pairs(texts, item_sets(items, Containment()), Containment()).count() == 1
+    assert tuples(find_contamination(docs, items).where("contaminated")) == [(100, True, 1, 18 / 23, 77)]
 
 
-def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark):
-    matches = contaminated_documents(documents(spark, ROWS), frame(spark, ITEMS, ITEM), block_bytes=1500)
-    counts = [len(containments(text)) for _, text in set(ROWS)]
-    assert tuples(matches, "n_items") == in_order((count,) for count in counts if count)
+def test_the_caller_may_ignore_very_short_items(spark):
+    sets = item_sets(frame(spark, ITEMS[-4:], ITEM), Containment(min_words=3))
+    assert tuples(sets, "item_id", "width") == [(503, 4)]
 
 
 def test_dropping_keeps_the_clean_rows_with_all_their_columns(spark):
