@@ -5,8 +5,10 @@ similarity and united into components, and the first line of each component stay
 
 A signature is filled as in Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017. In each of a series of
 volleys every shingle is thrown at one coordinate, which keeps the smallest hash of the earliest volley that hit it.
-Only the first few throws per coordinate can matter, so the others are not made: a short line needs several volleys,
-and a long one only the smallest hashes of the first.
+A band has a few coordinates more than it needs, and is known by its smallest ones. So it is settled long before all
+throws are made, and the later ones are not: a short line needs several volleys, and a long one only the smallest
+hashes of the first. The few lines that this leaves with an unsettled band, repetitive ones above all, are sketched
+again from their distinct shingles. A line's buckets therefore depend on nothing but its set.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from runcast.sources.scratch import stage
 
 # In UTF-32 a character has this many bytes, so a shingle is cut out without counting from the start of its line.
 _CHAR = 4
-# A line makes this many different throws per coordinate, which leaves about one coordinate in 55 empty.
-_THROWS_PER_COORDINATE = 4
+_SPARE_COORDINATES = 2
+# The throws per coordinate at the first try, which settles about 19 lines in 20, and at the second.
+_FIRST_THROWS, _SECOND_THROWS = 2.75, 9
 _VALUE_BITS = 48
 _BLANKS = " \t\r"
 _PLACE = (*DOC_KEY, "number")
@@ -39,7 +42,7 @@ class FuzzyLines:
     """Lines are linked if their sets of ``shingle_chars`` characters are at least ``percent`` similar.
 
     A shorter line is its own only shingle. With the default ``bands`` of ``band_rows`` coordinates, over 99% of the
-    pairs just at the threshold share a bucket, and nearly all at 90%. The bucket sizes are those of `Similarity`.
+    pairs just at the threshold share a bucket, and nearly all at 90%. ``small_bucket`` is that of `Similarity`.
     """
 
     shingle_chars: int = 8
@@ -50,24 +53,19 @@ class FuzzyLines:
     large_bucket: int = 4096
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """A row for each band of each of the distinct lines, with its ``bucket`` in place of the line's ``text``."""
-        keys = lines.drop("text").columns
-        coordinates, width = self.bands * self.band_rows, self.shingle_chars * _CHAR
-        volleys = f"{_THROWS_PER_COORDINATE * coordinates} * repeats / n"
-        value = f"shiftleft(bigint(volley), {_VALUE_BITS}) | shiftrightunsigned(hash, {64 - _VALUE_BITS})"
-        throws = (
-            self._measured(lines)
-            .selectExpr(*keys, "n", "encode(text, 'UTF-32') AS wide", f"bigint({volleys} * {2**_VALUE_BITS}) AS bound")
-            .selectExpr("*", f"explode(sequence(0, int(shiftright(bound, {_VALUE_BITS})))) AS volley")
-            .selectExpr(*keys, "bound", "wide", "volley", f"explode(sequence(1, n * {_CHAR}, {_CHAR})) AS at")
-            .selectExpr(*keys, "bound", "volley", f"xxhash64(volley, substring(wide, at, {width})) AS hash")
-            .selectExpr(*keys, "bound", "hash", f"{value} AS value")
-            # A plain filter would be moved below the hashing, which would then be done twice.
-            .selectExpr(*keys, "hash", "explode(if(value < bound, array(value), NULL)) AS value")
-            .selectExpr(*keys, "value", f"(hash & 65535) % {self.bands} AS band", f"value % {self.band_rows} AS row")
-        )
-        minima = ", ".join(f"min(if(row = {row}, value, {2**63 - 1}))" for row in range(self.band_rows))
-        return throws.groupBy(*keys, "band").agg(F.expr(f"xxhash64(band, {minima})").alias("bucket")).drop("band")
+        """For lines ``(node, text)``, each node's ``bucket`` in each band, and whether the node is ``copied``."""
+        width = self.shingle_chars * _CHAR
+        count = f"greatest(length(text) - {self.shingle_chars - 1}, 1) AS n"
+        whole = _distinct(lines).selectExpr("node", "copied", count, "encode(text, 'UTF-32') AS wide")
+        starts = f"sequence(1, n * {_CHAR}, {_CHAR})"
+        first = stage(self._bands(whole, starts, f"xxhash64(substring(wide, item, {width}))", _FIRST_THROWS), "bands")
+
+        unsettled = stage(first.where("buckets IS NULL").select("node"), "unsettled")
+        again = _distinct(Sieve(unsettled, ["node"]).passed(lines)).join(unsettled.hint("merge"), "node")
+        sets = again.select("node", "copied", self.shingle_set(F.col("text")).alias("set"))
+        sets = sets.withColumn("n", F.size("set"))
+        second = stage(self._bands(sets, "set", "item", _SECOND_THROWS, final=True), "bands")
+        return first.union(second).selectExpr("node", "copied", "explode(buckets) AS bucket")
 
     def shingle_set(self, text: Column) -> Column:
         """The distinct shingles of a line, as 64-bit fingerprints."""
@@ -80,12 +78,30 @@ class FuzzyLines:
         # Bound to a variable, the line is encoded once and not once per shingle.
         return F.array_distinct(F.transform(F.array(F.encode(text, "UTF-32")), fingerprints)[0])
 
-    def _measured(self, lines: DataFrame) -> DataFrame:
-        """Add each line's number ``n`` of shingles, and how often they repeat, going by the commoner of two of them."""
-        probes = [f"substring(text, int(n * {third} div 3) + 1, {self.shingle_chars})" for third in (1, 2)]
-        counts = [f"(octet_length(text) - octet_length(replace(text, {own}))) / octet_length({own})" for own in probes]
-        counted = lines.withColumn("n", F.greatest(F.length("text") - (self.shingle_chars - 1), F.lit(1)))
-        return counted.withColumn("repeats", F.greatest(*map(F.expr, counts)))
+    def _bands(self, lines: DataFrame, items: str, fingerprint: str, throws: float, final: bool = False) -> DataFrame:
+        """The ``buckets`` of lines with ``n`` ``items``; null if a band is unsettled and this try is not final."""
+        per_band, empty = self.band_rows + _SPARE_COORDINATES, 2**63 - 1
+        value = f"shiftleft(bigint(volley), {_VALUE_BITS}) | shiftrightunsigned(hash, {64 - _VALUE_BITS})"
+        band, row = (f"shiftright(({of} & 65535) * {n}, 16)" for of, n in [("hash", self.bands), ("value", per_band)])
+        # A line without any throw below its bound must still show up, as unsettled.
+        blank = f"if(item = 1, array({empty}), NULL)"
+        made = (
+            lines.selectExpr("*", f"bigint({throws * self.bands * per_band * 2**_VALUE_BITS}D / n) AS bound")
+            .selectExpr("*", f"explode(sequence(0, int(shiftright(bound, {_VALUE_BITS})))) AS volley")
+            .selectExpr("*", f"explode_outer({items}) AS item")
+            .selectExpr("node", "copied", "bound", "item", "volley", f"xxhash64({fingerprint} ^ volley) AS hash")
+            .selectExpr("node", "copied", "bound", "item", "hash", f"{value} AS value")
+            # A plain filter would be moved below the hashing, which would then be done twice.
+            .selectExpr("node", "copied", "hash", f"explode(if(value < bound, array(value), {blank})) AS value")
+            .selectExpr("node", "copied", "value", f"{band} AS band", f"{row} AS row")
+        )
+        minima = ", ".join(f"min(if(row = {row}, value, {empty}))" for row in range(per_band))
+        bands = made.groupBy("node", "copied", "band").agg(F.expr(f"sort_array(array({minima}))").alias("minima"))
+        known_by = [f"minima[{row}]" for row in range(self.band_rows)]
+        bucket = f"if({final} OR {known_by[-1]} < {empty}, xxhash64({', '.join(known_by)}), NULL) AS bucket"
+        by_band = ", ".join(f"max(if(band = {band}, bucket, {-empty}))" for band in range(self.bands))
+        buckets = F.expr(f"if({final} OR count(bucket) = {self.bands}, array({by_band}), NULL)").alias("buckets")
+        return bands.selectExpr("node", "copied", "band", bucket).groupBy("node", "copied").agg(buckets)
 
 
 def remove_duplicate_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -139,6 +155,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("text != ''").withColumn("node", F.xxhash64("text"))
 
 
+def _distinct(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("node").agg((F.count("*") > 1).alias("copied"), F.first("text").alias("text"))
+
+
 @staged
 def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """For each document that loses lines: `DOC_KEY`, their numbers as ``removed``, and whether it is ``emptied``."""
@@ -163,8 +183,7 @@ def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 @staged
 def _suspects(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The members of `shared_buckets`, and a row without a bucket for each ``node`` that has exact copies."""
-    distinct = lines.groupBy("node").agg((F.count("*") > 1).alias("copied"), F.first("text").alias("text"))
     with session_options(lines.sparkSession, _LARGE_FAST_MAP):
-        bands = stage(fuzzy.buckets(distinct), "bands")
+        bands = fuzzy.buckets(lines)
         members = shared_buckets(bands.drop("copied"))
     return members.unionByName(bands.where("copied").select("node").distinct(), allowMissingColumns=True)

@@ -15,6 +15,8 @@ ROWS = [
     (100, "ok\n  ok\r\nOK\n\tok"),
     (101, f"{'語彙 🙂 ' * 3}{prose(2, 20)}\n{'語彙 🙂 ' * 3}{prose(2, 20)}!"),
     (102, "ok"),
+    *((n, "," + ("0" * 1000 + ",") * 3) for n in range(110, 115)),
+    *((n, ";" + (str(n % 3) * (900 + n) + ";") * 3) for n in range(120, 132)),
     *odd_rows(),
 ]
 
@@ -73,6 +75,25 @@ def test_banding_finds_repetitive_lines_whatever_their_length(spark):
     assert share_that_meets(spark, [(prose(n, 1 + n % 5) * 9, prose(n, 1 + n % 5) * 400) for n in range(100)]) == 1
 
 
+def test_banding_finds_nearly_all_edited_lines_at_the_threshold(spark):
+    pairs = [(line := prose(n, 15 * (1 + n % 6)), edited(line, n, 1 + n % 6)) for n in range(6000)]
+    close = [pair for pair in pairs if similar(*map(shingles, pair), 80) and not similar(*map(shingles, pair), 83)]
+    assert len(close) > 500 and share_that_meets(spark, close) >= 0.99
+
+
+def test_equal_sets_get_equal_buckets_in_every_band(spark):
+    variants = [
+        (3 * n + place, f"{prose(n, n % 40)} " + ("0" * (20 + 30 * copies) + ",") * copies)
+        for n in range(120)
+        for place, copies in enumerate((2, 3, 12))
+    ]
+    bands = FuzzyLines().buckets(frame(spark, [*variants, (900, "x"), (901, "y" * 5000)], "node long, text string"))
+    assert {count for _, count in bands.groupBy("node").agg(F.count_distinct("bucket")).collect()} == {10}
+    assert bands.count() == 10 * (len(variants) + 2)
+    shared = bands.where("node < 900").groupBy("bucket", F.expr("node div 3")).count()
+    assert set(tuples(shared, "count")) == {(3,)}
+
+
 def test_shortened_documents_keep_their_columns_and_emptied_ones_go(spark):
     def with_lengths(rows):
         return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
