@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 # A power of two. The words are fields of a struct, which a join reads without an array's bounds checks.
 _WORDS = 16
-# Up to this many differing elements, six in seven of them show in the bitmaps.
-_VISIBLE_DIFFERENCES = 160
 
 
 def outline_sets(elements: DataFrame, *keys: str) -> DataFrame:
@@ -26,8 +24,3 @@ def bitmaps_allow(percent: int) -> str:
     """SQL for whether the sets with the outlines ``x`` and ``y`` may be ``percent`` similar."""
     differing = " + ".join(f"bit_count(x.bitmap.word{at} ^ y.bitmap.word{at})" for at in range(_WORDS))
     return f"({differing}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"
-
-
-def bitmap_is_sharp(percent: int) -> str:
-    """SQL for whether a set is small enough that its bitmap lets few partners below the threshold pass."""
-    return f"size * {2 * (100 - percent)} <= {_VISIBLE_DIFFERENCES * (100 + percent)}"

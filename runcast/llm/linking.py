@@ -2,8 +2,8 @@
 
 1. Each text is compared with one *pivot*, the most central text of its buckets. That settles most of a group
    of near copies in linear time, however large the group.
-2. A bucket's members outside its largest component are its *strays*, and a bucket without strays is done. Up to
-   a bounded number, strays are compared with their bucket mates by `runcast.llm.bitmaps`. Beyond it the members go
+2. A bucket's members outside its largest component are its *strays*, and a bucket without strays is done. In a bucket
+   of a few members, strays are compared with the others by `runcast.llm.bitmaps`. The members of all other buckets go
    through `runcast.llm.prefix_filter`. Neither loses a link, and the pairs that pass are verified.
 
 So two texts that share a bucket and reach the threshold always end in one component. Everything here is a
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runcast.llm.bitmaps import bitmap_is_sharp, bitmaps_allow, outline_sets
+from runcast.llm.bitmaps import bitmaps_allow, outline_sets
 from runcast.llm.corpus import staged
 from runcast.llm.prefix_filter import ordered_ends, possible_links
 from runcast.llm.union_find import compress, union
@@ -34,16 +34,12 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their sets is at least ``percent`` / 100.
 
     ``shingle_set`` turns a text into an array of distinct 64-bit fingerprints. Bitmaps are compared directly in
-    buckets of up to ``small_bucket`` members, and of up to ``large_bucket`` where they are sharp. With
-    ``count_strays_only``, the members of a bucket's largest component do not count towards these limits. That
-    spares them the prefix filter at the price of more pairs to verify, which suits short texts.
+    buckets of up to ``small_bucket`` members.
     """
 
     shingle_set: Callable[[Column], Column]
     percent: int
     small_bucket: int
-    large_bucket: int
-    count_strays_only: bool = False
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
@@ -67,17 +63,15 @@ def similarity_forest(members: DataFrame, texts: DataFrame, similarity: Similari
         own = nodes.join(texts.hint("merge"), "node")
         return own.select(*nodes.columns, similarity.shingle_set(F.col("text")).alias("set"))
 
-    load = F.col("strays" if similarity.count_strays_only else "size")
-    seat = F.expr(f"struct(bucket, size div {_SLICE_MEMBERS} + 1 AS slices, root != majority AS stray)")
+    seat = F.when(F.col("size") <= similarity.small_bucket, F.expr("struct(bucket, root != majority AS stray)"))
     nodes = unsettled.repartition("node").groupBy("node", "root").agg(
-        F.max(load).alias("largest"),
-        F.collect_list(F.when(load <= similarity.large_bucket, seat)).alias("seats"),
+        (F.max("size") > similarity.small_bucket).alias("crowded"), F.collect_list(seat).alias("seats")
     )
-    outlines = outline_sets(sets_of(nodes.select("node")).selectExpr("node", "explode_outer(set) AS element"), "node")
-    limit = f"if({bitmap_is_sharp(similarity.percent)}, {similarity.large_bucket}, {similarity.small_bucket})"
-    nodes = stage(nodes.join(outlines, "node").withColumn("crowded", F.expr(f"largest > {limit}")), "unsettled")
-
-    pairs, crowd = _bucket_mates(nodes, similarity.percent), nodes.where("crowded").select("node", "root")
+    nodes = stage(nodes, "unsettled")
+    seated = nodes.where("size(seats) > 0")
+    outlines = outline_sets(sets_of(seated.select("node")).selectExpr("node", "explode_outer(set) AS element"), "node")
+    pairs = _bucket_mates(stage(seated.join(outlines, "node"), "seated"), similarity.percent)
+    crowd = nodes.where("crowded").select("node", "root")
     if not crowd.isEmpty():
         pairs = pairs.unionByName(possible_links(sets_of(crowd), similarity.percent))
     refuted = tried.where("NOT linked").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -121,12 +115,10 @@ def _bucket_mates(nodes: DataFrame, percent: int) -> DataFrame:
     Only strays look for partners, so the members of a bucket's largest component are never paired up.
     """
     entries = nodes.selectExpr("*", "seats.bucket AS buckets", "inline(seats)").drop("seats")
-    seekers = entries.where("stray").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-    partners = entries.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
-    possible = f"""x.bucket = y.bucket AND x.slice = y.slice AND (NOT y.stray OR x.node < y.node)
+    possible = f"""x.bucket = y.bucket AND (NOT y.stray OR x.node < y.node)
         AND x.root != y.root AND NOT (x.crowded AND y.crowded)
         AND if({bitmaps_allow(percent)}, x.bucket = array_min(array_intersect(x.buckets, y.buckets)), NULL)"""
-    return ordered_ends(seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(possible)))
+    return ordered_ends(entries.where("stray").alias("x").join(entries.alias("y").hint("merge"), F.expr(possible)))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

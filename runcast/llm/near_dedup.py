@@ -110,9 +110,8 @@ def _components(docs: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     members = staged(shared_buckets)(nodes.select("node", F.explode("buckets").alias("bucket")))
     wanted = nodes.select("node", "copies", "first.doc", "first.tag").join(members.select("node").distinct(), "node")
     member_texts = with_texts(stage(wanted, "wanted"), texts).dropDuplicates(list(DOC_KEY)).drop(*DOC_KEY)
-    # Verifying a pair moves two whole documents, so even sharp bitmaps are relied on in small buckets only.
     shingle_set = partial(_shingle_set, minhash=minhash)
-    similarity = Similarity(shingle_set, minhash.percent, minhash.small_bucket, large_bucket=minhash.small_bucket)
+    similarity = Similarity(shingle_set, minhash.percent, minhash.small_bucket)
     with session_options(docs.sparkSession, _SMALL_BATCHES):
         forest = similarity_forest(members, stage(member_texts, "texts"), similarity)
 

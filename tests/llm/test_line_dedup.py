@@ -55,7 +55,7 @@ def test_the_first_line_of_each_component_stays_and_no_python_runs(spark, monkey
 
 def test_no_link_is_lost_where_buckets_are_sliced_or_crowded(spark, monkeypatch):
     monkeypatch.setattr("runcast.llm.linking._SLICE_MEMBERS", 8)
-    result = remove_duplicate_lines(documents(spark, ROWS), FuzzyLines(small_bucket=2, large_bucket=3))
+    result = remove_duplicate_lines(documents(spark, ROWS), FuzzyLines(small_bucket=2))
     assert tuples(result, "doc_id", "n_lines", "n_removed", "text") == by_brute_force(ROWS)
 
 
