@@ -114,7 +114,7 @@ class Tokenizer:
 
 
 def splitter_for(text: str) -> regex.Pattern:
-    """The pre-tokeniser under Unicode 16.0. The plain pattern is faster, and the same for a text of older characters."""
+    """The pre-tokeniser under Unicode 16.0. For a text of older characters, the faster plain pattern is the same."""
     return _PINNED_SPLITTER if not text.isascii() and _NEWER.search(text) else _PLAIN_SPLITTER
 
 

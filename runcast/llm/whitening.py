@@ -110,7 +110,7 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 
 
 def _reduce(vectors: DataFrame, mean: np.ndarray, n_tasks: int) -> np.ndarray:
-    """The rows of the triangle of all centred vectors. A triangle's rows are vectors again, with nothing to subtract."""
+    """The triangle of all centred vectors. A triangle's rows are vectors again, with nothing to subtract."""
     schema = "vector array<double>"
     triangles = vectors.mapInArrow(partial(_triangulate, centre=mean), schema)
     while True:

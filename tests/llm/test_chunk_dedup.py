@@ -9,9 +9,26 @@ from runcast.llm.spans import merge_ranges
 from tests.building import in_order, tuples
 from tests.llm.corpora import documents, odd_rows, prose
 
+GEAR = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
+
 
 def chunk_bounds(data):
-    return list(pairwise(GearChunker().cuts(np.frombuffer(data, np.uint8), np.array([0, len(data)])).tolist()))
+    """The chunks under the default rules, found one byte at a time."""
+
+    def inside_character(at):
+        return at < len(data) and data[at] & 0xC0 == 0x80
+
+    rolling, last_hit, by_content = 0, 0, [0]
+    for at, byte in enumerate(data, 1):
+        rolling = (2 * rolling + GEAR[byte]) % 2**16
+        if rolling < 2**12 and at >= 16 and not inside_character(at):
+            by_content += [at] * (at - last_hit >= 16)
+            last_hit = at
+    cuts = {len(data)}
+    for start, stop in pairwise([*by_content, len(data)]):
+        for at in range(start, stop, 256):
+            cuts.add(next(earlier for earlier in range(at, -1, -1) if not inside_character(earlier)))
+    return list(pairwise(sorted(cuts)))
 
 
 def chunks(text):
@@ -27,6 +44,12 @@ def test_the_hash_rolls_byte_by_byte():
     assert gear_hashes(data).tolist() == expected
 
 
+def test_cuts_are_those_of_reading_byte_by_byte():
+    data = f"{prose(2, 2000)}{'語' * 900}{'a' * 900}{'🙂' * 900}".encode()
+    cuts = GearChunker().cuts(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    assert list(pairwise(cuts.tolist())) == chunk_bounds(data)
+
+
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(2, 2000)
     assert len(set(chunks(text)) - set(chunks(f"{text[:5000]}+{text[5000:]}"))) <= 3

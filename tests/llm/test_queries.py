@@ -47,10 +47,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     with_known_line = (80, f"{prose(80, 30)}\n{prose(3, 15)}!")
     rewrapped_copy = (81, edited(clean[5][1], 1, 1).replace("\n", " ").replace(" ", "\n", 40))
     leak = (82, f"{prose(82, 50)} {prose(300, 20)} {prose(83, 50)}")
-    rows = [*clean, *toxic, with_known_line, rewrapped_copy, leak, *odd_rows()]
+    lines = [prose(400 + n, 20) for n in range(12)]
+    original, copy_with_one_new_line = (84, "\n".join(lines[:-1])), (85, "\n".join(lines))
+    rows = [*clean, *toxic, with_known_line, rewrapped_copy, leak, original, copy_with_one_new_line, *odd_rows()]
     data = write_folder(spark, tmp_path, rows, [(n, int(n >= 40)) for n in range(65)], [(1, prose(300, 20))])
 
-    expected = [*clean, (80, prose(80, 30)), *set(odd_rows())]
+    expected = [*clean, (80, prose(80, 30)), original, (85, lines[-1]), *set(odd_rows())]
     digests = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in expected]
     assert tuples(corpus_pipeline.run(spark, data), "doc_id", "decoded_sha256") == in_order(digests)
 

@@ -66,7 +66,8 @@ def test_insults_with_a_space_put_in_are_caught(model, insult):
 
 
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
-    texts = [sentence(7, "dimwit").replace(" ", "\xa0"), "x" * 70, "blockh", "ead", "y" * 64, "d i m", "w i t", "é" * 128]
+    unbroken = sentence(7, "dimwit").replace(" ", "\xa0")
+    texts = [unbroken, "x" * 70, "blockh", "ead", "y" * 64, "d i m", "w i t", "é" * 128]
     assert scores(model, texts) == pytest.approx([scores(model, [text])[0] for text in texts])
 
 
