@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
 documents with the columns they came with. Null and empty texts are copies of nothing and encode to no tokens, null
 ids are carried along, one of several repeated rows with words survives the third stage, and no rows give no rows.
+Ties go to the smallest id, and a text of any length is read in full.
+
+Lines are deduplicated before documents. So a near copy that keeps the line breaks loses its known lines in the second
+stage, and only the lines that are its own go on. The third stage catches the copies that were wrapped differently.
 """
 
 from __future__ import annotations
