@@ -78,7 +78,7 @@ def tally(
             slots, own = slot_of[reached[rows]], residuals[rows]
             statistics = None, own, on_grid(own * own, square_step)
             for column, width in widths.items():
-                places = slots * width + bins[column].take(rows)
+                places = slots * width + (bins[column].take(rows) & (width - 1))
                 for totals, weights in zip(histograms[column][first:stop].swapaxes(0, 1), statistics):
                     totals += np.bincount(places, weights, totals.size).reshape(totals.shape)
             residuals -= taken_off[reached]

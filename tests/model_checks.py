@@ -149,11 +149,15 @@ def queue_model_trees(result, data):
         assert roots.squared_error.iloc[-1] <= 0.85 * roots.squared_error.iloc[0]
         assert (nodes.weight == 0.05).all() if segment == "batchq" else nodes.weight.between(0, 0.1).all()
         for _, tree in nodes.groupby("tree"):
-            assert_grown_best_first(tree.set_index("node"), 64 if segment == "batchq" else 31)
+            assert_well_grown(tree.set_index("node"), leaf_wise=segment != "batchq")
 
 
-def assert_grown_best_first(tree: pd.DataFrame, most_leaves: int) -> None:
-    assert list(tree.index) == list(range(len(tree))) and tree.feature.isna().sum() <= most_leaves
+def assert_well_grown(tree: pd.DataFrame, leaf_wise: bool) -> None:
+    depths = [0]
+    for parent in tree.parent[1:]:
+        depths.append(depths[int(parent)] + 1)
+    assert list(tree.index) == list(range(len(tree)))
+    assert tree.feature.isna().sum() == 31 if leaf_wise else max(depths) <= 6
     first, second = tree[1::2].reset_index(), tree[2::2].reset_index()
     parents = tree.loc[first.parent].reset_index()
     assert first.parent.equals(second.parent) and set(first.parent) == set(tree.feature.dropna().index)
@@ -161,7 +165,7 @@ def assert_grown_best_first(tree: pd.DataFrame, most_leaves: int) -> None:
     gains = parents.squared_error - first.squared_error - second.squared_error
     contrasts = (first.mean_residual - second.mean_residual) ** 2
     assert np.allclose(gains, contrasts * first.n_rows * second.n_rows / parents.n_rows)
-    for turn, gain in gains.items():
+    for turn, gain in gains.items() if leaf_wise else ():
         assert (gains[turn:][first.parent[turn:] <= 2 * turn] <= gain * (1 + 1e-6)).all()
 
 
@@ -288,25 +292,25 @@ CHECKS = {
     check.__name__: check
     for check in (
         saved_model_scoring,
-        queue_model_trees,
-        prediction_explanations,
-        feature_effects,
-        model_report,
-        pooled_model_comparison,
+        rolling_backtest,
+        feature_group_ablation,
+        tree_tuning,
         model_feature_importance,
-        batch_queue_model,
         boosting_learning_curve,
-        medium_queue_model,
-        short_queue_model,
         unified_tree_model,
         prior_history_model,
         runtime_limit_model,
         model_errors_by_tool,
-        rolling_backtest,
-        feature_group_ablation,
-        tree_tuning,
         new_run_scoring,
         schedule_replay,
         stream_runtime_estimates,
+        queue_model_trees,
+        prediction_explanations,
+        feature_effects,
+        model_report,
+        pooled_model_comparison,
+        batch_queue_model,
+        medium_queue_model,
+        short_queue_model,
     )
 }

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from runcast import Settings
-from runcast.plans.catalog import QUERIES
+from runcast.plans.catalog import QUERIES, accepts
 from tests.building import run, write_tables
 from tests.model_checks import CHECKS
 
@@ -37,7 +37,8 @@ pytestmark = pytest.mark.slow
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_data, odd_data, tmp_path_factory):
-    """The results of the selected cases. They are computed several at a time, which saves minutes."""
+    """The results of the selected cases. They are computed several at a time, and share their stored trees."""
+    store = str(tmp_path_factory.mktemp("store"))
     one_day = [run(queue_name=queue) for queue in ("shortq", "mediumq", "batchq")]
     inputs = {
         test_held_out_accuracy.__name__: (sample_data, Settings()),
@@ -49,7 +50,9 @@ def results(request, spark, sample_data, odd_data, tmp_path_factory):
     }
 
     def compute(item):
-        return QUERIES[item.callspec.params["name"]](spark, *inputs[item.originalname]).toArrow().to_pandas()
+        name = item.callspec.params["name"]
+        options = {"store": store} if accepts(name, "store") and not name.startswith("stream") else {}
+        return QUERIES[name](spark, *inputs[item.originalname], **options).toArrow().to_pandas()
 
     pool = ThreadPoolExecutor(4)
     yield {item.name: pool.submit(compute, item) for item in request.session.items if item.module is request.module}

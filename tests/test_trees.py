@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runcast.models import learners
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder
 from runcast.models.inputs import Features, Target
-from runcast.models.learners import dropout_plan, fit_ensemble
+from runcast.models.learners import dropout_plan, fit_ensemble, fit_variant
 from runcast.models.preparation import prepare
 from runcast.models.runtime_model import (
     RuntimeModel,
@@ -146,6 +146,12 @@ def test_a_tree_with_few_leaves_goes_as_deep_as_its_gains_lead(spark):
     assert [node.n_rows for node in model.ensemble.trees[0]] == [10, 9, 1, 8, 1, 7, 1, 6, 1, 5, 1]
 
 
+def test_variants_share_the_binned_rows_and_use_only_their_own_features(training):
+    with training.binned() as blocks:
+        for features in ({"size", "load"}, {"kind"}, set()):
+            assert set(fit_variant(training, blocks, TreeSettings(max_depth=2), features).removed_errors()) == features
+
+
 def test_guessing_saves_most_passes_of_a_slowly_changing_fit(training, passes):
     trees = fit_ensemble(training, DropoutSettings(trees=20, learning_rate=0.01)).trees
     assert all(len(tree) == 61 for tree in trees)
