@@ -103,6 +103,7 @@ class SentenceSvm:
 
         # If only blatant texts set the odds, they would put the bar above every disguised insult.
         hidden = np.tanh(index.weighted_sums(disguised[: toxic.sum()], weights) + bias)
+        hidden = hidden[hidden > 0]
         margins = np.append(_squashed_margins(sentences, word_scores, bias), hidden)
         line = _calibrate(margins, np.append(toxic, np.ones(len(hidden), bool)))
         return cls(settings.kernel, landmarks, weights.tolist(), bias, *line, bridged)
