@@ -83,7 +83,8 @@ def embedding_components(rows: DataFrame, search: CosineSearch = CosineSearch())
     vectors = rows.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
     distinct = vectors.where("vector IS NOT NULL").groupBy("vector")
     nodes = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    nodes = stage(nodes.selectExpr("*", _DIGEST, "size(vector) AS size", "monotonically_increasing_id() AS node"), "nodes")
+    numbered = nodes.selectExpr("*", _DIGEST, "size(vector) AS size", "monotonically_increasing_id() AS node")
+    nodes = stage(numbered, "nodes")
     dimension = nodes.agg(F.max("size")).first()[0] or 1
 
     while True:
@@ -110,7 +111,7 @@ def embedding_components(rows: DataFrame, search: CosineSearch = CosineSearch())
 def _build_index(nodes: DataFrame, dimension: int, search: CosineSearch) -> DataFrame:
     """Each node with its ``seats`` and the union of its ``neighbours``. A seat in a core is its only one."""
     points = nodes.select("node", "vector").mapInArrow(partial(_directions, dimension), "node long, direction binary")
-    members = assign_shards(stage(points, "directions"), search.angle, search.sharding)
+    members = assign_shards(points, search.angle, search.sharding)
     parts = members.selectExpr("*", "seat.shard", "seat.part").groupBy("shard", "part")
     schema = f"{members.drop('direction').schema.toDDL()}, neighbours array<long>"
     lists = parts.applyInArrow(lambda part: _build_graph(part, search.graph), schema).repartition("node")

@@ -24,7 +24,6 @@ from runcast.operators.frames import union_all
 from runcast.operators.lookup import lookup
 from runcast.sources.scratch import stage
 
-_SLICE_ROWS = 1 << 13
 _LLOYD_STEPS = 4
 _FEWEST_SAMPLED_COPIES = 4
 # A clump's shard reaches this many times the angle from its centre, which takes in all partners of its core.
@@ -66,13 +65,13 @@ def unpack_directions(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def assign_shards(points: DataFrame, angle: float, sharding: Sharding) -> DataFrame:
-    """For stored ``points`` (``node``, ``direction``), one row per shard that each is in, with its ``seat`` there.
+    """For ``points`` (``node``, ``direction``), one row per shard that each is in, with its ``seat`` there.
 
     A seat has the fields ``core``, ``shard``, ``part``, and the shard's ``n_parts``, of which the first ``n_open``
     are those outside its core.
     """
     members = points.selectExpr("node", "direction", "0L AS shard", "false AS core", f"{2**63 - 1} AS split_below")
-    seated = []
+    members, seated = stage(members, "members"), []
     while True:
         sizes = members.groupBy("shard", "split_below").agg(F.count("*").alias("size"), F.count_if("core").alias("own"))
         n_open = f"ceil((size - own) / {sharding.capacity})"
@@ -101,8 +100,9 @@ def _split(members: DataFrame, angle: float, sharding: Sharding) -> DataFrame:
         lambda rows: _fit_centres(rows, angle, sharding),
         "shard long, size long, centres array<float>, clumps array<double>",
     )
-    copies = stage(fitted, "centres").selectExpr("*", f"explode(sequence(0, size div {_SLICE_ROWS})) AS slice")
-    slices = members.withColumn("slice", F.expr(f"lot div {_SLICE_ROWS}"))
+    last_slice = f"size div {sharding.rows}"
+    copies = stage(fitted, "centres").selectExpr("*", f"explode(sequence(0, {last_slice})) AS slice")
+    slices = members.withColumn("slice", F.expr(f"lot % ({last_slice} + 1)"))
     paired = slices.groupBy("shard", "slice").cogroup(copies.groupBy("shard", "slice"))
     return paired.applyInArrow(
         lambda rows, centres: _send_on(rows, centres, angle, sharding.overlap),
@@ -154,7 +154,8 @@ def _send_on(members: pa.Table, fitted: pa.Table, angle: float, overlap: int) ->
     if not len(members):
         return pa.table({})
     vectors = unpack_directions(members["direction"])
-    centres, clumps = (fitted[name][0].values.to_numpy().reshape(-1, vectors.shape[1]) for name in ("centres", "clumps"))
+    flat = (fitted[name][0].values.to_numpy() for name in ("centres", "clumps"))
+    centres, clumps = (entries.reshape(-1, vectors.shape[1]) for entries in flat)
     to_clumps = np.arccos(np.clip(unit_rows(vectors.astype(float)) @ unit_rows(clumps).T, -1, 1))
     near, clump = np.nonzero(to_clumps <= _CLUMP_REACH * angle + _ROUNDING_ANGLE)
 
