@@ -54,8 +54,11 @@ class KeywordTagger:
 
     def _match_inline(self, rows: DataFrame, text: Column) -> DataFrame:
         owners = F.from_json(F.lit(json.dumps(self._inline)), "map<string, string>")
-        keywords = F.array_distinct(F.filter(words(text), lambda word: word.isin(list(self._inline))))
-        return rows.withColumn("inferred_tools", sorted_distinct(F.transform(keywords, lambda word: owners[word])))
+        # Written as SQL, because `Column.isin` makes several calls to the JVM for every value.
+        listed = ", ".join(f"string(X'{keyword.encode().hex()}')" for keyword in self._inline) or "NULL"
+        keywords = F.expr(f"array_distinct(filter(inferred_tools, word -> word IN ({listed})))")
+        tools = sorted_distinct(F.transform(keywords, lambda word: owners[word]))
+        return rows.withColumn("inferred_tools", words(text)).withColumn("inferred_tools", tools)
 
     def _join_keywords(self, rows: DataFrame, text: Column) -> DataFrame:
         used = rows.select("row_sha2", F.explode(F.array_distinct(words(text))).alias("keyword"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from runcast.concurrency import map_concurrently
+from runcast.concurrency import map_concurrently, run_concurrently
 from runcast.models.encoders import CategoryEncoder, code_column
 from runcast.models.groups import GROUP, by_group, in_groups
 from runcast.models.inputs import Features
@@ -52,16 +52,17 @@ def prepare(specs: Sequence[ModelSpec], train: DataFrame, tasks: int = 0) -> lis
     The models' rows are told apart by a group number, so further models add rows to the passes but no passes.
     """
     (features,) = {spec.features for spec in specs}
-    encoders, encoded = fit_encoders(specs, train)
-    label = by_group({group: F.col(spec.target.label) for group, spec in enumerate(specs)}).cast("double")
-    lot = F.xxhash64("row_sha2", *features.names, label).alias("lot")
-    examples = encoded.select(GROUP, lot, tree_inputs(features, encoders).alias("inputs"), label.alias("label"))
-    stored, summaries = stage_observed(examples, "encoded", [_summary(group) for group in encoders])
-    edges = _edges(stored, specs, features, [summary.size for summary in summaries])
+    numbers = in_groups(train, [spec.segment for spec in specs]).selectExpr(
+        GROUP, *(f"{bounded(name)} AS {name}" for name in features.numeric)
+    )
+    (encoders, stored, summaries), on_numbers = run_concurrently(
+        train.sparkSession, lambda: _encode(specs, train, features), lambda: _thresholds(numbers, specs)
+    )
+    on_statistics = _thresholds(_statistics(stored, specs, features), specs)
 
     prepared = []
     for (group, encoder), (size, mean, deviation, checksum) in zip(encoders.items(), summaries):
-        thresholds = [Condition(name, threshold=edge) for name, own in edges[group].items() for edge in own]
+        thresholds = on_numbers[group] + on_statistics[group]
         digits = [Condition(name, digit) for name in features.categorical for digit in range(encoder.n_digits(name))]
         binning, digest = Binning(features.names, thresholds + digits), f"{type(encoder).__name__} {size} {checksum}"
         own_rows = stored.where(F.col(GROUP) == group).drop(GROUP)
@@ -81,6 +82,16 @@ def fit_encoders(specs: Sequence[ModelSpec], train: DataFrame) -> tuple[dict[int
     return dict(sorted(item for own in fitted for item in own.items())), union_all(encoded)
 
 
+def _encode(
+    specs: Sequence[ModelSpec], train: DataFrame, features: Features
+) -> tuple[dict[int, CategoryEncoder], DataFrame, list[Row]]:
+    encoders, encoded = fit_encoders(specs, train)
+    label = by_group({group: F.col(spec.target.label) for group, spec in enumerate(specs)}).cast("double")
+    lot = F.xxhash64("row_sha2", *features.names, label).alias("lot")
+    examples = encoded.select(GROUP, lot, tree_inputs(features, encoders).alias("inputs"), label.alias("label"))
+    return encoders, *stage_observed(examples, "encoded", [_summary(group) for group in encoders])
+
+
 def _summary(group: int) -> Column:
     """A group's size, labels and checksum. Decimals make the sums independent of the order of the rows."""
     label, lot = (f"if({GROUP} = {group}, {name}, NULL)" for name in ("label", "lot"))
@@ -90,14 +101,14 @@ def _summary(group: int) -> Column:
     )
 
 
-def _edges(
-    examples: DataFrame, specs: Sequence[ModelSpec], features: Features, sizes: Sequence[int]
-) -> list[dict[str, list[float]]]:
-    """For each group, the bucket edges of the inputs that are no binary codes."""
-    has_statistics = ~by_group({group: spec.encoder.gives_binary_inputs for group, spec in enumerate(specs)})
-    continuous = [
-        F.when(F.lit(name in features.numeric) | has_statistics, F.col("inputs")[place]).alias(name)
-        for place, name in enumerate(features.names)
-    ]
-    buckets = [spec.learner.max_bins for spec in specs]
-    return bucket_edges_by_group(examples.select(GROUP, *continuous), GROUP, sizes, buckets)
+def _statistics(examples: DataFrame, specs: Sequence[ModelSpec], features: Features) -> DataFrame:
+    """The codes that are taken as numbers and not as digits, a column for each feature."""
+    groups = [group for group, spec in enumerate(specs) if not spec.encoder.gives_binary_inputs]
+    codes = [f"inputs[{place}] AS {name}" for place, name in enumerate(features.categorical) if groups]
+    return examples.where(F.col(GROUP).isin(groups)).selectExpr(GROUP, *codes)
+
+
+def _thresholds(numbers: DataFrame, specs: Sequence[ModelSpec]) -> list[list[Condition]]:
+    """For each group, a condition at each bucket edge of each column."""
+    by_model = bucket_edges_by_group(numbers, GROUP, [spec.learner.max_bins for spec in specs])
+    return [[Condition(name, threshold=edge) for name, edges in own.items() for edge in edges] for own in by_model]

@@ -13,7 +13,6 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, with_labels
 from runcast.keywords.tagger import KeywordTagger
@@ -24,7 +23,7 @@ from runcast.models.specs import ModelSpec
 from runcast.models.vectors import VectorLayout, in_fixed_order
 from runcast.settings import KeywordRules, Settings, TreeSettings
 from runcast.sources.filesystem import read_json, write_json
-from runcast.sources.scratch import stage, stage_observed
+from runcast.sources.scratch import stage
 
 
 def unified_pipeline(settings: Settings) -> Pipeline:
@@ -118,9 +117,9 @@ class BinaryCoding(Estimator):
         self.features, self.bins = features, bins
 
     def _fit(self, dataset: DataFrame) -> BinaryCodingModel:
-        rows, (size,) = stage_observed(dataset.select(*self.features.names), "features", [F.count("*")])
+        rows = stage(dataset.select(*self.features.names), "features")
         encoder = BinaryEncoder.fit(rows, self.features.categorical)
-        return BinaryCodingModel(VectorLayout.measure(encoder, self.features, rows, size, self.bins))
+        return BinaryCodingModel(VectorLayout.measure(encoder, self.features, rows, self.bins))
 
 
 class BinaryCodingModel(_StoredModel):

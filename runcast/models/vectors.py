@@ -35,11 +35,11 @@ class VectorLayout:
     edges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def measure(cls, encoder: CategoryEncoder, features: Features, rows: DataFrame, size: int, bins: int) -> Self:
-        """The layout with up to ``bins`` buckets for each continuous input of ``size`` encoded rows."""
+    def measure(cls, encoder: CategoryEncoder, features: Features, rows: DataFrame, bins: int) -> Self:
+        """The layout with up to ``bins`` buckets for each continuous input of the encoded rows."""
         unbucketed = cls(encoder, features, {})
         continuous = rows.selectExpr(*(f"double({sql}) AS {name}" for name, sql in unbucketed._continuous.items()))
-        return replace(unbucketed, edges=bucket_edges(continuous, size, bins))
+        return replace(unbucketed, edges=bucket_edges(continuous, bins))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the layout and its encoder to a new folder."""

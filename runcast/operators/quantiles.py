@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runcast.operators.frames import long_form
 from runcast.operators.lookup import lookup, measured
 from runcast.operators.running import total, with_running
+from runcast.sources.scratch import stage_observed
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -30,25 +31,26 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     )
 
 
-def bucket_edges(rows: DataFrame, size: int, buckets: int) -> dict[str, list[float]]:
-    """For each column of ``size`` rows without nulls, the values at which up to ``buckets`` even buckets begin.
+def bucket_edges(rows: DataFrame, buckets: int) -> dict[str, list[float]]:
+    """For each column of rows without nulls, the values at which up to ``buckets`` even buckets begin.
 
     A value that fills two buckets by itself gets one of its own. No bucket has under a quarter of its share of the
     rows, so a sample of ten thousand rows misses none.
     """
-    return bucket_edges_by_group(rows.withColumn("_group", F.lit(0)), "_group", [size], [buckets])[0]
+    return bucket_edges_by_group(rows.withColumn("_group", F.lit(0)), "_group", [buckets])[0]
 
 
-def bucket_edges_by_group(
-    rows: DataFrame, group: str, sizes: Sequence[int], buckets: Sequence[int]
-) -> list[dict[str, list[float]]]:
-    """`bucket_edges` for several groups in one pass. They are numbered from 0, and skip the columns they leave null."""
+def bucket_edges_by_group(rows: DataFrame, group: str, buckets: Sequence[int]) -> list[dict[str, list[float]]]:
+    """`bucket_edges` for several groups, which are numbered from 0, in one pass over the rows."""
     columns = rows.drop(group).columns
-    edges: list[dict[str, list[float]]] = [{name: [] for name in columns} for _ in sizes]
-    if not (columns and any(sizes)):
+    edges: list[dict[str, list[float]]] = [{name: [] for name in columns} for _ in buckets]
+    if not columns:
+        return edges
+    counts = long_form(rows, [group], columns).groupBy(group, "feature", "value").agg(F.count("*").alias("own"))
+    n_rows = [F.expr(f"sum(if({group} = {number}, own, 0)) div {len(columns)}") for number in range(len(buckets))]
+    counts, sizes = stage_observed(counts, "value-counts", n_rows)
+    if not any(sizes):
         return edges
-    values = long_form(rows, [group], columns).where("value IS NOT NULL")
-    counts = values.groupBy(group, "feature", "value").agg(F.count("*").alias("own"))
     ranked = with_running(counts, [group, "feature"], ["value"], {"reached": total(F.col("own"))})
     own_buckets, own_size = (f"array({', '.join(map(str, each))})[{group}]" for each in (buckets, sizes))
     in_buckets = f"* {own_buckets} div {own_size}"

@@ -34,6 +34,7 @@ from runcast.settings import DEFAULTS, Settings
 from runcast.sources.databases import named_tables
 from runcast.sources.scratch import new_folder, stage
 from runcast.sources.tables import Inputs
+from runcast.trees.training import start_workers
 
 _SCORED_JOB = ("row_sha2", "segment", "target_runtime")
 
@@ -220,7 +221,8 @@ def _new_version(spark: SparkSession, store: str | None) -> str:
 
 
 def _fit(study: Study, specs: Sequence[ModelSpec], store: str | None) -> list[RuntimeModel]:
-    return fit_models(specs, study.holdout.train, store=store and f"{store}/fits")
+    train, _ = run_concurrently(study.spark, lambda: study.holdout.train, lambda: start_workers(study.spark))
+    return fit_models(specs, train, store=store and f"{store}/fits")
 
 
 def _publish_forecaster(study: Study, store: str | None) -> str:

@@ -18,7 +18,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from runcast.sources.scratch import ensure_checkpoint_folder
 from runcast.trees.binning import Binning
@@ -153,12 +153,22 @@ class Residuals:
             self._cached.pop(0).unpersist()
 
 
+def start_workers(spark: SparkSession) -> None:
+    """Have the executors start Python for a fit. That takes seconds, so it leaves most cores to other work."""
+    tasks = math.ceil(spark.sparkContext.defaultParallelism / 4)
+    spark.range(tasks, numPartitions=tasks).mapInArrow(_unchanged, "id long").rdd.map(np.asarray).count()
+
+
 def _keep(blocks: RDD[Block]) -> RDD[Block]:
     """Cache the blocks, and write them out when they are first computed, so that a lost executor's are read back."""
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     return blocks
 
 
+def _unchanged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return batches
+
+
 def _pack(batches: Iterable[pa.RecordBatch], binning: Binning, mean: float, step: float) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         residuals = on_grid(batch["label"].to_numpy() - mean, step)

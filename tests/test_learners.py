@@ -159,7 +159,7 @@ def test_a_fit_does_not_depend_on_the_number_of_tasks(spark, kind):
 def test_bucket_edges_lie_at_exact_quantiles_and_around_common_values(spark):
     lumpy = "double(if(id < 10, id, greatest(id, 79))) AS lumpy"
     rows = spark.range(100).selectExpr("double(id) AS even", lumpy, "1D AS flat")
-    edges = bucket_edges(rows, 100, buckets=4)
+    edges = bucket_edges(rows, buckets=4)
     assert np.searchsorted(edges["even"], np.arange(100), "right").tolist() == [n // 25 for n in range(100)]
     assert np.searchsorted(edges["lumpy"], [9, 79, 80], "right").tolist() == [0, 1, 2]
     assert edges["flat"] == []
