@@ -35,7 +35,7 @@ def test_changing_held_out_jobs_changes_no_dictionary_code_or_tree(spark, small_
     def learned(holdout):
         model = RuntimeModel.fit(unified_spec(settings), holdout.train)
         fitted = tuples(model.predict(holdout.train), "row_sha2", "predicted_runtime")
-        return tuples(holdout.tagger.owners), tuples(model.layout.encoder.codes), fitted
+        return tuples(holdout.tagger.owners), tuples(model.encoder.codes), fitted
 
     original = Study(spark, small_data, settings).holdout
     only_held_out = set(tuples(original.test, "row_sha2")) - set(tuples(original.train, "row_sha2"))
