@@ -90,6 +90,17 @@ def tune_tree(
     )
 
 
+def compare_tree_shapes(spec: ModelSpec, train: DataFrame, test: DataFrame) -> DataFrame:
+    """The errors of a gradient-boosted model of log runtimes with a split per node, and with a split per level."""
+    learners = {shape: replace(spec.learner, symmetric=shape == "symmetric") for shape in ("free", "symmetric")}
+    scores = _score_variants(spec, [(spec.features, learner) for learner in learners.values()], train, test)
+    return literal_rows(
+        train.sparkSession,
+        ({"tree_shape": shape, **score} for shape, score in zip(learners, scores)),
+        "tree_shape string, n_train long, n_test long, baseline_log_rmse double, log_rmse double, mae double",
+    )
+
+
 def trace_learning_curve(spec: ModelSpec, train: DataFrame, test: DataFrame) -> DataFrame:
     """The train and test error of a gradient-boosted model of log runtimes after each of its trees."""
     model = RuntimeModel.fit(spec, train)

@@ -111,7 +111,7 @@ def _add_trees(
                 residuals.checkpoint()
             weights = rounds[-1][done : done + TREES_PER_CHECKPOINT]
             if isinstance(settings, BoostingSettings) and settings.staggered:
-                grown = grow_staggered(residuals, splits, settings.max_depth, weights)
+                grown = grow_staggered(residuals, splits, settings.max_depth, weights, settings.symmetric)
             else:
                 grown = (grower.grow() for _ in weights)
             for tree in grown:

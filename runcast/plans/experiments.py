@@ -53,6 +53,12 @@ def boosting_learning_curve(spark: SparkSession, data: Inputs, settings: Setting
     return experiments.trace_learning_curve(queue_specs(settings)[BATCH], holdout.train, holdout.test)
 
 
+def tree_shape_comparison(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The batch-queue model's held-out error with free and with symmetric trees, to choose between the two."""
+    holdout = Study(spark, data, settings).holdout
+    return experiments.compare_tree_shapes(queue_specs(settings)[BATCH], holdout.train, holdout.test)
+
+
 def model_feature_importance(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The features ranked by how much each of the four models relies on them."""
     models = fit_models(all_specs(settings), Study(spark, data, settings).holdout.train)

@@ -59,6 +59,9 @@ class BoostingSettings:
 
     ``staggered`` trees share their passes over the rows, as `runcast.trees.staggering` describes. Otherwise each tree
     is finished before the next is begun, which takes about four times as many passes at depth 6.
+
+    A ``symmetric`` tree tests one condition on a whole level: the one that gains most over all its nodes. Each split
+    then rests on all rows, so it overfits less. A node that the condition would give too small a child is left whole.
     """
 
     trees: int = 100
@@ -69,10 +72,13 @@ class BoostingSettings:
     min_leaf_rows: int = 40
     max_bins: int = 64
     staggered: bool = True
+    symmetric: bool = False
 
     def __post_init__(self) -> None:
         if self.staggered and (self.max_depth not in range(1, 9) or self.max_leaves is not None):
             raise ValueError("staggered trees need a max_depth from 1 to 8, and no max_leaves")
+        if self.symmetric and not self.staggered:
+            raise ValueError("symmetric trees grow level by level, so they must be staggered")
 
 
 @dataclass(frozen=True)

@@ -19,15 +19,20 @@ from runcast.trees.splits import Splits
 from runcast.trees.training import Residuals
 
 
-def grow_staggered(residuals: Residuals, splits: Splits, depth: int, weights: Sequence[float]) -> Iterator[Tree]:
-    """A tree for each of the ``weights``. The caller takes each off the ``residuals`` before it asks for the next."""
+def grow_staggered(
+    residuals: Residuals, splits: Splits, depth: int, weights: Sequence[float], symmetric: bool = False
+) -> Iterator[Tree]:
+    """A tree for each of the ``weights``. The caller takes each off the ``residuals`` before it asks for the next.
+
+    The nodes of one level of a ``symmetric`` tree share their split.
+    """
     growing: deque[_Sapling] = deque()
     for step in range(len(weights) + depth - 1):
         growing.extend(_Sapling(splits, weight) for weight in weights[step : step + 1])
         probes = [sapling.probe(residuals.training.step) for sapling in growing]
         sums = iter(residuals.tally(probes, splits.tests))
         for sapling in growing:
-            sapling.deepen(sums)
+            sapling.deepen(sums, symmetric)
         if step + 1 >= depth:
             yield growing.popleft().tree()
 
@@ -43,11 +48,14 @@ class _Sapling:
         values = on_grid(self._weight * totals / np.maximum(counts, 1), step)
         return self._splits.router(self._parents, self._chosen), self._leaves(), values
 
-    def deepen(self, sums: Iterator[np.ndarray]) -> None:
+    def deepen(self, sums: Iterator[np.ndarray], symmetric: bool) -> None:
         """Split each leaf that gains from it, taking one item of ``sums`` for each."""
-        for leaf, own in zip(self._leaves(), sums):
+        measured = [(leaf, own, self._splits.gains(own)) for leaf, own in zip(self._leaves(), sums)]
+        level_gains = sum(gains for _, _, gains in measured)
+        for leaf, own, gains in measured:
             self._totals[leaf] = own[:, 0]
-            if best := int(self._splits.gains(own).argmax()):
+            best = int((level_gains if symmetric else gains).argmax())
+            if gains[best] > 0:
                 self._chosen[leaf] = best
                 self._chosen += [0, 0]
                 self._parents += [leaf, leaf]

@@ -238,6 +238,14 @@ def boosting_learning_curve(result, data):
     assert curve.test_log_rmse[100] <= 0.8 * curve.baseline_log_rmse[100]
 
 
+def tree_shape_comparison(result, data):
+    train, test = splits(data, "batchq")
+    assert sorted(result.tree_shape) == ["free", "symmetric"]
+    assert set(zip(result.n_train, result.n_test)) == {(len(train), len(test))}
+    assert np.allclose(result.baseline_log_rmse, rms(test.log_target - train.log_target.mean()))
+    assert result.log_rmse.is_unique and (result.log_rmse <= 0.8 * result.baseline_log_rmse).all()
+
+
 def model_feature_importance(result, data):
     assert sorted(set(result.model)) == [*SEGMENTS, "unified"]
     for model, rows in result.sort_values("importance_rank").groupby("model"):
@@ -297,6 +305,7 @@ CHECKS = {
         tree_tuning,
         model_feature_importance,
         boosting_learning_curve,
+        tree_shape_comparison,
         unified_tree_model,
         prior_history_model,
         runtime_limit_model,

@@ -23,6 +23,7 @@ ROWS_WITHOUT_TRAINING = {
     "boosting_learning_curve": FEW_TREES.boosting.trees,
     "feature_group_ablation": 6,
     "tree_tuning": 9,
+    "tree_shape_comparison": 2,
     "rolling_backtest": 1,
     "new_run_scoring": 0,
     "queue_model_trees": 0,

@@ -140,6 +140,37 @@ def test_staggered_trees_share_passes_have_exact_nodes_and_fit_as_well(training,
     assert ensemble.training_errors() == pytest.approx(one_by_one.training_errors(), rel=0.01)
 
 
+def test_each_level_of_a_symmetric_tree_has_the_split_that_gains_most_over_all_its_nodes(training):
+    settings = BoostingSettings(trees=1, max_depth=5, min_leaf_rows=25, symmetric=True)
+    (tree,), labels = fit_ensemble(training, settings).trees, np.array([row[3] for row in ROWS])
+
+    def gain(rows, mask):
+        whole, *parts = labels[rows], labels[rows & ~mask], labels[rows & mask]
+        if min(map(len, parts)) < settings.min_leaf_rows:
+            return 0
+        return whole.var() * len(whole) - sum(part.var() * len(part) for part in parts)
+
+    nodes, masks = [(None, np.ones(len(ROWS), bool))], list(map(meets, training.binning.tests))
+    for _ in range(settings.max_depth):
+        inner = {parent for parent, _ in nodes}
+        leaves = [(number, rows) for number, (_, rows) in enumerate(nodes) if number not in inner]
+        best = max(masks, key=lambda mask: sum(gain(rows, mask) for _, rows in leaves))
+        nodes += [(leaf, rows & side) for leaf, rows in leaves if gain(rows, best) > 0 for side in (~best, best)]
+    assert 15 < len(nodes) < 63
+    assert [(node.parent, node.n_rows) for node in tree] == [(parent, rows.sum()) for parent, rows in nodes]
+    means = [labels[rows].mean() - labels.mean() for _, rows in nodes]
+    assert [node.mean_residual for node in tree] == pytest.approx(means, abs=1e-8)
+
+
+def test_boosted_symmetric_trees_test_one_condition_per_level(training):
+    settings = BoostingSettings(trees=4, max_depth=3, symmetric=True)
+    ensemble = fit_ensemble(training, settings)
+    assert {len({node.condition for node in tree} - {None}) for tree in ensemble.trees} == {3}
+    assert (np.diff(ensemble.training_errors()) < 0).all()
+    with pytest.raises(ValueError, match="staggered"):
+        replace(settings, staggered=False)
+
+
 def test_a_tree_with_few_leaves_goes_as_deep_as_its_gains_lead(spark):
     rows = jobs(spark, [("a", float(n), 0.0, 4.0**n) for n in range(10)])
     model = RuntimeModel.fit(replace(SPEC, learner=TreeSettings(None, max_leaves=6, min_leaf_rows=1)), rows)
