@@ -64,10 +64,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is removed."""
+    """What each document loses when every 400-byte string that occurs twice is removed, and what it keeps.
+
+    The digest is of the remaining bytes. In their ``text``, what a span has left of a character is shown as U+FFFD.
+    """
     cut = remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return cut.selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+        "spans",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from runcast.llm.queries import repeated_strings
 from runcast.llm.suffix_dedup import remove_repeated_strings
 from runcast.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.building import in_order
@@ -65,3 +66,13 @@ def test_an_empty_table_and_a_length_that_is_too_short(spark):
     assert remove_repeated_strings(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least 32"):
         remove_repeated_strings(documents(spark, []), length=31)
+
+
+def test_the_query_shows_the_spans_and_a_readable_rest_even_where_a_character_is_cut(spark, tmp_path):
+    # The two accented letters share their first byte, which goes with the passage.
+    passage = prose(7, 200)
+    rows = [(1, f"a{passage}é!"), (2, f"bc{passage}è?"), (3, None), (4, "short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: (row.spans, row.text) for row in repeated_strings(spark, str(tmp_path)).collect()}
+    size = len(passage.encode()) + 1
+    assert found == {1: ([(1, 1 + size)], "a\ufffd!"), 2: ([(2, 2 + size)], "bc\ufffd?"), 3: ([], ""), 4: ([], "short")}

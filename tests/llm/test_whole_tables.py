@@ -25,7 +25,7 @@ TYPES = {
     queries.benchmark_contamination: "bigint boolean bigint double bigint",
     queries.toxicity_scores: "bigint boolean double int",
     queries.quality_scores: "bigint boolean double int",
-    queries.repeated_strings: "bigint bigint bigint bigint string",
+    queries.repeated_strings: "bigint bigint bigint bigint string array<struct<start:bigint,stop:bigint>> string",
     queries.near_duplicates: "bigint bigint bigint boolean",
     queries.repeated_chunks: "bigint bigint bigint bigint string",
     queries.personal_data: "bigint bigint bigint bigint bigint string string",
@@ -131,7 +131,8 @@ def test_held_out_labels_change_no_score(result, texts, query, threshold):
 
 def test_repeated_strings(result, texts):
     expected = test_suffix_dedup.by_brute_force(list(texts.items()), 400)
-    assert result(queries.repeated_strings) == [(*counts, digest(kept)) for *counts, kept in expected]
+    found = [row[:5] for row in result(queries.repeated_strings)]
+    assert found == [(*counts, digest(kept)) for *counts, kept in expected]
 
 
 def test_near_duplicates(result, texts):
