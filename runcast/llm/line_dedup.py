@@ -3,12 +3,12 @@
 Lines are sketched by MinHash over character shingles and banded. Candidates are verified by their exact Jaccard
 similarity and united into components, and the first line of each component stays.
 
-A signature is filled as in Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017. In each of a series of
-volleys every shingle is thrown at one coordinate, which keeps the smallest hash of the earliest volley that hit it.
-A band has a few coordinates more than it needs, and is known by its smallest ones. So it is settled long before all
-throws are made, and the later ones are not: a short line needs several volleys, and a long one only the smallest
-hashes of the first. The few lines that this leaves with an unsettled band, repetitive ones above all, are sketched
-again from their distinct shingles. A line's buckets therefore depend on nothing but its set.
+A shingle is hashed once, and each coordinate orders the hashes from another of their bits on. A signed minimum starts
+with a one and then zeros, a pattern that cannot overlap itself, so neighbouring coordinates tend to choose different
+shingles. Every shingle takes part in every coordinate, and a line's buckets depend on nothing but its set.
+
+A row carries a block of shingles as plain columns, so their minima are arithmetic in generated code and the aggregation
+is entered once per block. Lines are sketched where they are read, and only their signatures are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runcast.llm.corpus import DOC_KEY, keyed, session_options, staged, with_findings
+from runcast.llm.corpus import DOC_KEY, keyed, staged, with_findings
 from runcast.llm.linking import Similarity, shared_buckets, similarity_forest
 from runcast.llm.union_find import find
 from runcast.operators.lookup import lookup
@@ -27,14 +27,12 @@ from runcast.sources.scratch import stage
 
 # In UTF-32 a character has this many bytes, so a shingle is cut out without counting from the start of its line.
 _CHAR = 4
-_SPARE_COORDINATES = 2
-# The throws per coordinate at the first try, which settles about 19 lines in 20, and at the second.
-_FIRST_THROWS, _SECOND_THROWS = 2.75, 9
-_VALUE_BITS = 48
+# Larger blocks waste more on filling up, and lead to generated methods that the JVM no longer optimises.
+_BLOCK_SHINGLES = 28
+# The last of these coordinates still has 25 bits of the hash to order by.
+_COORDINATES_PER_HASH = 40
 _BLANKS = " \t\r"
 _PLACE = (*DOC_KEY, "number")
-# A task fills the bands of many thousand lines, which is more than the aggregation's fast map holds by default.
-_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -53,21 +51,14 @@ class FuzzyLines:
 
     def buckets(self, lines: DataFrame) -> DataFrame:
         """For lines ``(node, text)``, each node's ``bucket`` in each band, and whether the node is ``copied``."""
-        width = self.shingle_chars * _CHAR
-        count = f"greatest(length(text) - {self.shingle_chars - 1}, 1) AS n"
-        whole = _distinct(lines).selectExpr("node", "copied", count, "encode(text, 'UTF-32') AS wide")
-        starts = f"sequence(1, n * {_CHAR}, {_CHAR})"
-        first = stage(self._bands(whole, starts, f"xxhash64(substring(wide, item, {width}))", _FIRST_THROWS), "bands")
-
-        unsettled = stage(first.where("buckets IS NULL").select("node"), "unsettled")
-        again = _distinct(Sieve(unsettled, ["node"]).passed(lines)).join(unsettled.hint("merge"), "node")
-        sets = again.select("node", "copied", self.shingle_set(F.col("text")).alias("set"))
-        sets = sets.withColumn("n", F.size("set"))
-        second = stage(self._bands(sets, "set", "item", _SECOND_THROWS, final=True), "bands")
-        return first.union(second).selectExpr("node", "copied", "explode(buckets) AS bucket")
-
-    def shingle_set(self, text: Column) -> Column:
-        """The distinct shingles of a line, as 64-bit fingerprints."""
+        coordinates = [f"min{at}" for at in range(self.bands * self.band_rows)]
+        bands = (", ".join(coordinates[band :: self.bands]) for band in range(self.bands))
+        buckets = ", ".join(f"xxhash64({band}, {minima})" for band, minima in enumerate(bands))
+        banded = stage(self._signatures(lines).selectExpr("node", "copied", f"array({buckets}) AS buckets"), "bands")
+        return banded.selectExpr("node", "copied", "explode(buckets) AS bucket")
+
+    def shingles(self, text: Column) -> Column:
+        """The shingles of a line as 64-bit fingerprints, with their repeats."""
         width = self.shingle_chars * _CHAR
 
         def fingerprints(wide: Column) -> Column:
@@ -75,32 +66,28 @@ class FuzzyLines:
             return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
         # Bound to a variable, the line is encoded once and not once per shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(text, "UTF-32")), fingerprints)[0])
-
-    def _bands(self, lines: DataFrame, items: str, fingerprint: str, throws: float, final: bool = False) -> DataFrame:
-        """The ``buckets`` of lines with ``n`` ``items``; null if a band is unsettled and this try is not final."""
-        per_band, empty = self.band_rows + _SPARE_COORDINATES, 2**63 - 1
-        value = f"shiftleft(bigint(volley), {_VALUE_BITS}) | shiftrightunsigned(hash, {64 - _VALUE_BITS})"
-        band, row = (f"shiftright(({of} & 65535) * {n}, 16)" for of, n in [("hash", self.bands), ("value", per_band)])
-        # A line without any throw below its bound must still show up, as unsettled.
-        blank = f"if(item = 1, array({empty}), NULL)"
-        made = (
-            lines.selectExpr("*", f"bigint({throws * self.bands * per_band * 2**_VALUE_BITS}D / n) AS bound")
-            .selectExpr("*", f"explode(sequence(0, int(shiftright(bound, {_VALUE_BITS})))) AS volley")
-            .selectExpr("*", f"explode_outer({items}) AS item")
-            .selectExpr("node", "copied", "bound", "item", "volley", f"xxhash64({fingerprint} ^ volley) AS hash")
-            .selectExpr("node", "copied", "bound", "item", "hash", f"{value} AS value")
-            # A plain filter would be moved below the hashing, which would then be done twice.
-            .selectExpr("node", "copied", "hash", f"explode(if(value < bound, array(value), {blank})) AS value")
-            .selectExpr("node", "copied", "value", f"{band} AS band", f"{row} AS row")
+        return F.transform(F.array(F.encode(text, "UTF-32")), fingerprints)[0]
+
+    def _signatures(self, lines: DataFrame) -> DataFrame:
+        """One row per ``node``: whether it is ``copied``, and its coordinates ``min0``, ``min1`` and so on."""
+        width = self.shingle_chars * _CHAR
+        blocks = (
+            lines.selectExpr("node", "encode(text, 'UTF-32') AS wide")
+            .selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
+            .selectExpr("*", f"explode(sequence(1, last, {_BLOCK_SHINGLES * _CHAR})) AS start")
         )
-        minima = ", ".join(f"min(if(row = {row}, value, {empty}))" for row in range(per_band))
-        bands = made.groupBy("node", "copied", "band").agg(F.expr(f"sort_array(array({minima}))").alias("minima"))
-        known_by = [f"minima[{row}]" for row in range(self.band_rows)]
-        bucket = f"if({final} OR {known_by[-1]} < {empty}, xxhash64({', '.join(known_by)}), NULL) AS bucket"
-        by_band = ", ".join(f"max(if(band = {band}, bucket, {-empty}))" for band in range(self.bands))
-        buckets = F.expr(f"if({final} OR count(bucket) = {self.bands}, array({by_band}), NULL)").alias("buckets")
-        return bands.selectExpr("node", "copied", "band", bucket).groupBy("node", "copied").agg(buckets)
+        # A line's last block is filled up with its last shingle, which changes no minimum.
+        shingles = [f"substring(wide, least(start + {at * _CHAR}, last), {width})" for at in range(_BLOCK_SHINGLES)]
+        hashes, minima = {}, []
+        for coordinate in range(self.bands * self.band_rows):
+            number, shift = divmod(coordinate, _COORDINATES_PER_HASH)
+            salt = f", {number}" if number else ""
+            own = {f"hash{number}_{at}": f"xxhash64({shingle}{salt})" for at, shingle in enumerate(shingles)}
+            hashes |= own
+            shifted = ", ".join(f"shiftleft({name}, {shift})" for name in own)
+            minima.append(F.expr(f"min(int(shiftright(least({shifted}), 32)))").alias(f"min{coordinate}"))
+        hashed = blocks.selectExpr("node", "start", *(f"{value} AS {name}" for name, value in hashes.items()))
+        return hashed.groupBy("node").agg(F.expr("count_if(start = 1) > 1").alias("copied"), *minima)
 
 
 def remove_duplicate_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -128,13 +115,14 @@ def shorten_documents(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines(), length_
     A document that loses lines gets its new length in ``length_column``, if there is one. It goes altogether if only
     blank lines remain. All other rows are unchanged, null texts too.
     """
-    left = with_findings(keyed(docs), _surplus_lines(docs, fuzzy)).where("removed IS NULL OR NOT emptied")
+    marked = with_findings(keyed(docs), _surplus_lines(docs, fuzzy))
+    shortened = marked.selectExpr("row", f"{_shortened('row.text')} AS shortened")
+    left = shortened.where(f"NOT trim(LEADING '{_BLANKS}\n' FROM shortened) <=> ''")
     columns = {name: F.col("row")[name] for name in docs.columns}
     for name, value in {"text": F.col("shortened"), length_column: F.length("shortened")}.items():
         if name in columns:
             columns[name] = F.coalesce(value.cast(docs.schema[name].dataType), columns[name])
-    shortened = left.selectExpr("row", f"{_shortened('row.text')} AS shortened")
-    return shortened.select(*(value.alias(name) for name, value in columns.items()))
+    return left.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _shortened(text: str) -> str:
@@ -147,41 +135,33 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank: its document, its ``number``, its trimmed ``text`` and its fingerprint ``node``."""
     # Trimming other characters than spaces decodes the whole line, so only the lines that need it go through it.
     padded = " OR ".join(f"{end}swith(line, '{blank}')" for end in ("start", "end") for blank in _BLANKS)
-    trimmed = f"line -> if({padded}, btrim(line, '{_BLANKS}'), line)"
-    split = keyed(docs).selectExpr(*DOC_KEY, f"transform(split(text, '\n'), {trimmed}) AS lines")
-    counted = split.selectExpr("*", "size(array_remove(lines, '')) AS n_filled")
-    lines = counted.selectExpr(*DOC_KEY, "n_filled", "posexplode_outer(lines) AS (number, text)")
+    split = keyed(docs).selectExpr(*DOC_KEY, "posexplode_outer(split(text, '\n')) AS (number, line)")
+    lines = split.selectExpr(*_PLACE, f"if({padded}, btrim(line, '{_BLANKS}'), line) AS text")
     return lines.where("text != ''").withColumn("node", F.xxhash64("text"))
 
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("node").agg((F.count("*") > 1).alias("copied"), F.first("text").alias("text"))
-
-
 @staged
 def _surplus_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """For each document that loses lines: `DOC_KEY`, their numbers as ``removed``, and whether it is ``emptied``."""
+    """For each document that loses lines: `DOC_KEY`, and their numbers as ``removed``."""
     lines = _lines(docs)
     suspects = _suspects(lines, fuzzy)
     found = stage(Sieve(suspects, ["node"]).passed(lines), "found")
     members = suspects.where("bucket IS NOT NULL")
     copies = Sieve(members, ["node"]).passed(found)
     texts = copies.groupBy("node").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    similarity = Similarity(fuzzy.shingle_set, fuzzy.percent, fuzzy.small_bucket)
+    similarity = Similarity(fuzzy.shingles, fuzzy.percent, fuzzy.small_bucket)
     forest = similarity_forest(members, stage(texts, "texts"), similarity)
 
     places = found.drop("text").withColumn("place", F.hash(*_PLACE))
     rooted = stage(find(places, forest, "node", "root", spread_by="place").drop("node"), "rooted")
     firsts = stage(rooted.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")), "firsts")
     later = lookup(rooted, firsts, ["root"], spread_by="place").where(F.struct(*_PLACE) != F.col("first"))
-    removed = later.groupBy(*DOC_KEY, "n_filled").agg(F.sort_array(F.collect_set("number")).alias("removed"))
-    return removed.selectExpr(*DOC_KEY, "removed", "size(removed) = n_filled AS emptied")
+    return later.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 
 @staged
 def _suspects(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The members of `shared_buckets`, and a row without a bucket for each ``node`` that has exact copies."""
-    with session_options(lines.sparkSession, _LARGE_FAST_MAP):
-        bands = fuzzy.buckets(lines)
-        members = shared_buckets(bands.drop("copied"))
+    bands = fuzzy.buckets(lines)
+    members = shared_buckets(bands.drop("copied"))
     return members.unionByName(bands.where("copied").select("node").distinct(), allowMissingColumns=True)

@@ -27,17 +27,19 @@ from runcast.operators.sieve import Sieve
 from runcast.sources.scratch import stage
 
 _SLICE_MEMBERS = 1024
+# A fingerprint is as unlikely to have this value as any other.
+_DIVIDER = f"{2**63 - 1}L"
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if the Jaccard similarity of their sets is at least ``percent`` / 100.
 
-    ``shingle_set`` turns a text into an array of distinct 64-bit fingerprints. Bitmaps are compared directly in
+    ``shingles`` turns a text into an array of 64-bit fingerprints, which may repeat. Bitmaps are compared directly in
     buckets of up to ``small_bucket`` members.
     """
 
-    shingle_set: Callable[[Column], Column]
+    shingles: Callable[[Column], Column]
     percent: int
     small_bucket: int
 
@@ -57,11 +59,12 @@ def similarity_forest(members: DataFrame, texts: DataFrame, similarity: Similari
     """
     tried = _verify(_pivot_pairs(members, texts), texts, similarity)
     forest = compress(tried.where("linked").selectExpr("a AS node", "b AS root"))
-    unsettled = _in_mixed_buckets(members, forest)
+    refuted = tried.where("NOT linked").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    unsettled = _in_mixed_buckets(members, forest, refuted)
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         own = nodes.join(texts.hint("merge"), "node")
-        return own.select(*nodes.columns, similarity.shingle_set(F.col("text")).alias("set"))
+        return own.select(*nodes.columns, F.array_distinct(similarity.shingles(F.col("text"))).alias("set"))
 
     seat = F.when(F.col("size") <= similarity.small_bucket, F.expr("struct(bucket, root != majority AS stray)"))
     nodes = unsettled.repartition("node").groupBy("node", "root").agg(
@@ -74,7 +77,6 @@ def similarity_forest(members: DataFrame, texts: DataFrame, similarity: Similari
     crowd = nodes.where("crowded").select("node", "root")
     if not crowd.isEmpty():
         pairs = pairs.unionByName(possible_links(sets_of(crowd), similarity.percent))
-    refuted = tried.where("NOT linked").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     links = _verify(pairs.join(refuted, ["a", "b"], "anti"), texts, similarity).where("linked")
     return union(forest, links.selectExpr("root_a AS a", "root_b AS b"))
 
@@ -93,13 +95,20 @@ def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 @staged
-def _in_mixed_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members, with their ``root``, of the buckets that hold ``strays`` besides a ``majority`` component."""
+def _in_mixed_buckets(members: DataFrame, forest: DataFrame, refuted: DataFrame) -> DataFrame:
+    """The members, with their ``root``, of the buckets that hold strays besides a ``majority`` component.
+
+    A bucket that holds nothing but a ``refuted`` pair ``a < b`` has no link left to find, and is not among them.
+    """
     rooted = members.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    components = rooted.groupBy("bucket", "size", "root").count()
-    largest = components.groupBy("bucket", "size").agg(F.max(F.struct("count", "root")).alias("largest"))
-    buckets = largest.selectExpr("bucket", "size", "largest.root AS majority", "size - largest.count AS strays")
-    return _join_by_slice(rooted, buckets.where("strays > 0"))
+    components = rooted.groupBy("bucket", "size", "root").agg(
+        F.count("*").alias("count"), F.min("node").alias("a"), F.max("node").alias("b")
+    )
+    mixed = components.where("count < size").groupBy("bucket", "size").agg(
+        F.max(F.struct("count", "root"))["root"].alias("majority"), F.min("a").alias("a"), F.max("b").alias("b")
+    )
+    undecided = mixed.join(refuted.selectExpr("a", "b", "2L AS size"), ["a", "b", "size"], "anti")
+    return _join_by_slice(rooted, undecided.drop("a", "b"))
 
 
 def _join_by_slice(members: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -127,11 +136,13 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     for end, other in ("ab", "ba"):
         own = texts.selectExpr(f"node AS {end}", f"text AS text_{end}")
         rows = lookup(rows, own, [end], spread_by=other, count_keys_in=pairs)
-    sets = [similarity.shingle_set(F.col(f"text_{end}")).alias(f"set_{end}") for end in "ab"]
-    sizes = rows.select(*pairs.columns, *sets).selectExpr(
-        *pairs.columns,
-        "bigint(size(set_a)) + size(set_b) AS total",
-        "bigint(size(array_union(set_a, set_b))) AS united",
+    shingled = rows.withColumns({f"of_{end}": similarity.shingles(F.col(f"text_{end}")) for end in "ab"})
+    # Distinct elements keep their order, so the divider's place in the union gives the size of the first set.
+    united = shingled.selectExpr(*pairs.columns, "of_b", f"array_distinct(of_a || array({_DIVIDER}) || of_b) AS united")
+    sizes = united.selectExpr(
+        *pairs.columns, "of_b", f"array_position(united, {_DIVIDER}) - 1 AS n_a", "size(united) - 1L AS n_united"
     )
-    linked = f"100 * (total - united) >= {similarity.percent} * united AS linked"
-    return stage(sizes, "sizes").selectExpr(*pairs.columns, linked)
+    # The second set is built only if the pair would be linked with its repeats counted in.
+    reached = f"100 * (n_a + size({{}}) - n_united) >= {similarity.percent} * n_united"
+    linked = f"{reached.format('of_b')} AND {reached.format('array_distinct(of_b)')} AS linked"
+    return stage(sizes.selectExpr(*pairs.columns, linked), "verified")

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -71,6 +72,34 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     assert share_that_meets(spark, [(line, line[: 7 + (len(line) - 7) * 8 // 10]) for line in lines]) >= 0.99
 
 
+def test_banding_finds_nearly_all_of_the_shortest_pairs_at_the_threshold(spark):
+    lines = list({prose(n, 9)[: 7 + 5 * (1 + n % 3)] for n in range(3000)})
+    assert share_that_meets(spark, [(line, line[: 7 + (len(line) - 7) * 4 // 5]) for line in lines]) >= 0.99
+
+
+def test_signatures_are_the_minima_over_all_shingles_whatever_the_last_block_holds(spark):
+    fuzzy = FuzzyLines(bands=11)
+    texts = [(n, f"é🙂 {prose(n, 30)}"[:n]) for n in range(1, 100)]
+    lines = frame(spark, [*texts, texts[70]], "node long, text string")
+    pieces = frame(spark, [(n, piece) for n, text in texts for piece in shingles(text)], "node long, piece string")
+    wide = F.encode("piece", "UTF-32")
+    hashes = pieces.groupBy("node").agg(F.collect_list(F.xxhash64(wide)), F.collect_list(F.xxhash64(wide, F.lit(1))))
+    expected = [
+        (node, node == 71, *(int((np.array(own[at // 40]) << at % 40).min() >> 32) for at in range(44)))
+        for node, *own in hashes.collect()
+    ]
+    assert tuples(fuzzy._signatures(lines)) == in_order(expected)
+
+
+def test_links_are_decided_on_distinct_shingles_and_right_at_the_threshold(spark):
+    lines = [prose(n, 40)[:107] for n in range(12)]
+    variants = [(line[:87], line[:86], line + "=" * 300, line[:70] * 3)[n % 4] for n, line in enumerate(lines)]
+    rows = list(enumerate([*lines, *variants]))
+    expected = by_brute_force(rows)
+    assert [removed for _, _, removed, _ in expected[12:]] == [1, 0, 1, 0] * 3
+    assert tuples(remove_duplicate_lines(documents(spark, rows)), "doc_id", "n_lines", "n_removed", "text") == expected
+
+
 def test_banding_finds_repetitive_lines_whatever_their_length(spark):
     assert share_that_meets(spark, [(prose(n, 1 + n % 5) * 9, prose(n, 1 + n % 5) * 400) for n in range(100)]) == 1
 
@@ -98,7 +127,8 @@ def test_shortened_documents_keep_their_columns_and_emptied_ones_go(spark):
     def with_lengths(rows):
         return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
-    shortened = shorten_documents(with_lengths([(1, "menu\nfirst"), (2, "menu\nsécond"), (3, "menu\n"), *odd_rows()]))
+    rows = [(1, "menu\nfirst"), (2, "menu\nsécond"), (3, "menu\n"), (4, " \t\nmenu\n\r"), *odd_rows()]
+    shortened = shorten_documents(with_lengths(rows))
     expected = with_lengths([(1, "menu\nfirst"), (2, "sécond"), *odd_rows()])
     assert shortened.dtypes == expected.dtypes
     assert in_order(map(tuple, shortened.collect())) == in_order(map(tuple, expected.collect()))
