@@ -7,7 +7,6 @@ them. They are an RDD because such a pass takes less than half as long as it tak
 from __future__ import annotations
 
 import math
-import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,7 +26,9 @@ from runcast.trees.ensemble import Tree, node_values, tree_router
 
 MIN_ROWS_PER_TASK = 1 << 13
 MAX_ROWS_PER_TASK = 1 << 22
-# Sums are merged in a tree, so that no process receives more than about this many.
+# The sums of up to this many tasks are not worth a further stage, and are collected as they are.
+_SUMS_COLLECTED = 4
+# A task that adds up sums receives at most as many numbers as this many tasks give.
 _SUMS_MERGED_AT_ONCE = 16
 # Sums stay exact while the residuals' root mean square is below this many times the labels' deviation.
 _HEADROOM = 4
@@ -106,7 +107,6 @@ class Residuals:
     def __init__(self, training: TrainingSet, blocks: RDD[Block], keep_leaves: bool) -> None:
         self.training = training
         self._blocks, self._keep_leaves = blocks, keep_leaves
-        self._levels = math.ceil(math.log(blocks.getNumPartitions(), _SUMS_MERGED_AT_ONCE))
         self._cached: list[RDD[Block]] = []
         self._values: list[np.ndarray] = []
         self._subtracted: list[np.ndarray] = []
@@ -130,8 +130,7 @@ class Residuals:
     def tally(self, probes: Sequence[Probe], tests: np.ndarray) -> np.ndarray:
         """`runcast.trees.blocks.tally` over all rows, in one Spark job."""
         work = partial(_TALLY, self._corrections, probes, tests, self.training.square_step)
-        per_task = self._blocks.mapPartitions(work)
-        sums = per_task.treeReduce(operator.add, self._levels) if self._levels > 1 else sum(per_task.collect())
+        sums = _add_up(self._blocks.mapPartitions(work)).reshape(-1, 3, len(tests))
         self._release(keep=1)
         return sums
 
@@ -159,6 +158,20 @@ def start_workers(spark: SparkSession) -> None:
     spark.range(tasks, numPartitions=tasks).mapInArrow(_unchanged, "id long").rdd.map(np.asarray).count()
 
 
+def _add_up(per_task: RDD[np.ndarray]) -> np.ndarray:
+    """The flattened sum of one array per task.
+
+    The arrays are cut into pieces, and executors add up each piece. So one array is collected, however many tasks ran.
+    """
+    tasks = per_task.getNumPartitions()
+    if tasks <= _SUMS_COLLECTED:
+        return sum(per_task.collect()).ravel()
+    n_pieces = math.ceil(tasks / _SUMS_MERGED_AT_ONCE)
+    pieces = per_task.flatMap(lambda sums: enumerate(np.array_split(sums.ravel(), n_pieces)))
+    added = pieces.partitionBy(n_pieces, int).mapPartitions(lambda own: [sum(piece for _, piece in own)])
+    return np.concatenate(added.collect())
+
+
 def _keep(blocks: RDD[Block]) -> RDD[Block]:
     """Cache the blocks, and write them out when they are first computed, so that a lost executor's are read back."""
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()

@@ -6,6 +6,7 @@ from itertools import count
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from runcast.models import learners
@@ -320,3 +321,18 @@ def test_contributions_are_those_of_walking_the_published_nodes(spark, tmp_path)
 def test_too_many_bins_for_a_byte_are_refused():
     with pytest.raises(ValueError, match="at most 256"):
         Binning(["size"], [Condition("size", threshold=float(edge)) for edge in range(256)])
+
+
+@pytest.mark.parametrize("tasks", [6, 18])
+def test_one_copy_of_the_sums_is_collected_however_many_tasks_share_a_pass(training, monkeypatch, tasks):
+    stump, collected, collect = TreeSettings(max_depth=1), [], RDD.collect
+    usual = fit_ensemble(training, stump)
+
+    def record(rows):
+        results = collect(rows)
+        collected.extend(result.size for result in results if isinstance(result, np.ndarray))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", record)
+    assert fit_ensemble(replace(training, tasks=tasks), stump) == usual
+    assert sum(collected) == 3 * (len(training.binning.tests) + 1)
