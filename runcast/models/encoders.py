@@ -6,6 +6,7 @@ Categories must not be null.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar, Self
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 
 from runcast.models.groups import GROUP, as_one_group, by_group
 from runcast.models.inputs import RUN_CATEGORIES
-from runcast.operators.frames import long_form, union_all
+from runcast.operators.frames import long_form, shuffle_partitions, union_all
 from runcast.operators.lookup import lookup
 from runcast.operators.running import BLOCK, in_sorted_blocks, one_task_per_block, total, with_running
 from runcast.operators.sizes import fits_broadcast
 from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import stage, stage_observed
 
+# For target statistics a task sorts its block once per feature, so these blocks are far smaller than a usual partition.
+MAX_BLOCK_ROWS = 25_000
+
 
 def code_column(feature: str) -> str:
     """The name of the column in which an encoder puts a feature's number."""
@@ -148,7 +152,9 @@ class OrderedTargetEncoder(CategoryEncoder):
         cls, train: DataFrame, features: Sequence[str], groups: Sequence[int]
     ) -> tuple[dict[int, Self], DataFrame]:
         means = [F.avg(F.when(F.col(GROUP) == group, F.col("log_target"))) for group in groups]
-        blocks, observed = stage_observed(in_sorted_blocks(train, ["row_sha2"]), "training-blocks", means)
+        side_by_side = min(shuffle_partitions(train), train.sparkSession.sparkContext.defaultParallelism)
+        n_blocks = max(side_by_side, math.ceil(train.count() / MAX_BLOCK_ROWS))
+        blocks, observed = stage_observed(in_sorted_blocks(train, ["row_sha2"], n_blocks), "training-blocks", means)
         priors = dict(zip(groups, observed))
         prior = by_group(priors).cast("double")
         by_block = long_form(blocks, [GROUP, BLOCK, "log_target"], features).groupBy(GROUP, "feature", "value", BLOCK)
@@ -158,7 +164,7 @@ class OrderedTargetEncoder(CategoryEncoder):
         )
         table = stage(codes, "codes")
         encoders = {group: cls(_codes_of(table, group), features, priors[group]) for group in groups}
-        return encoders, _encode_in_order(blocks, subtotals, features, prior)
+        return encoders, _encode_in_order(blocks, n_blocks, subtotals, features, prior)
 
     def inputs(self, feature: str) -> list[str]:
         return [code_column(feature)]
@@ -222,7 +228,9 @@ def _codes_of(table: DataFrame, group: int) -> DataFrame:
     return table.where(F.col(GROUP) == group).select("category", "code")
 
 
-def _encode_in_order(blocks: DataFrame, subtotals: DataFrame, features: Sequence[str], prior: Column) -> DataFrame:
+def _encode_in_order(
+    blocks: DataFrame, n_blocks: int, subtotals: DataFrame, features: Sequence[str], prior: Column
+) -> DataFrame:
     """The running statistics of all features, in one shuffle and without a task per category.
 
     What a value has gathered in earlier blocks enters a block as an opening row. That row has no hash,
@@ -240,7 +248,7 @@ def _encode_in_order(blocks: DataFrame, subtotals: DataFrame, features: Sequence
     for feature in features:
         window = Window.partitionBy(GROUP, feature, BLOCK).orderBy("row_sha2")
         codes[code_column(feature)] = _smoothed_mean(_before(window, "_sum"), _before(window, "_count"), prior)
-    encoded = one_task_per_block(rows.unionByName(openings, allowMissingColumns=True)).withColumns(codes)
+    encoded = one_task_per_block(rows.unionByName(openings, allowMissingColumns=True), n_blocks).withColumns(codes)
     return encoded.where("row_sha2 IS NOT NULL").drop(BLOCK, "_sum", "_count")
 
 

@@ -65,17 +65,18 @@ def latest_two(value: Column) -> Running:
     return Running(F.when(value.isNotNull(), F.array(value)), accumulate, merge)
 
 
-def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a block number that never falls along ``order``.
+def in_sorted_blocks(rows: DataFrame, order: Sequence[str], n_blocks: int | None = None) -> DataFrame:
+    """Add a block number that never falls along ``order``. Without ``n_blocks``, Spark sizes the blocks.
 
     The block bounds come from a sample, so stage the result before reading it more than once.
     """
-    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+    ranges = rows.repartitionByRange(n_blocks, *order) if n_blocks else rows.repartitionByRange(*order)
+    return ranges.withColumn(BLOCK, F.spark_partition_id())
 
 
-def one_task_per_block(blocks: DataFrame) -> DataFrame:
+def one_task_per_block(blocks: DataFrame, n_blocks: int | None = None) -> DataFrame:
     """Partition by block number. Hashing the numbers would give some tasks several blocks and others none."""
-    return blocks.repartitionById(shuffle_partitions(blocks), BLOCK)
+    return blocks.repartitionById(n_blocks or shuffle_partitions(blocks), BLOCK)
 
 
 def with_running(

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.sql import functions as F
 
 from runcast.models import learners
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder, code_column
@@ -230,3 +231,15 @@ def test_the_submission_model_scores_any_run_after_a_reload(spark, tmp_path, siz
     before = predictions(model, runs)
     assert all(0 <= value <= 100.001 for value in before) if size else set(before) == {None}
     assert predictions(SubmissionModel.load(spark, str(tmp_path / "model")), runs) == before
+
+
+def test_more_rows_give_target_statistics_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("runcast.models.encoders.MAX_BLOCK_ROWS", 50)
+    rows = [(f"{n:03}", str(n % 7), float(n % 11)) for n in range(600)]
+    train = frame(spark, rows, "row_sha2 string, kind string, log_target double")
+    _, encoded = OrderedTargetEncoder.fit_transform(train, ["kind"])
+    _, codes, tasks = zip(*sorted(encoded.select("row_sha2", code_column("kind"), F.spark_partition_id()).collect()))
+    labels = [label for *_, label in rows]
+    earlier = (labels[n % 7 : n : 7] for n in range(600))
+    assert codes == pytest.approx([(sum(own) + np.mean(labels)) / (len(own) + 1) for own in earlier], rel=1e-12)
+    assert np.bincount(tasks).max() <= 60
