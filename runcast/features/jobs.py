@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from runcast.features.runs import distinct_runs
 from runcast.functions.aggregates import integer_stddev
+from runcast.operators.frequent import commonest_values
+from runcast.operators.ranking import first_per_group
 
 JOB_KEY = ("job_description", "user_name")
 RUN_IDENTITY = ("row_sha2", "project_name", "job_run_time")
 
+# A job is hot if it has more than one in this many of all log rows, and enough of them to hold up a task.
+MAX_HOT_JOBS = 1000
+MIN_HOT_RUNS = 1000
+
 
 def ranked_run(details: Sequence[str] = ()) -> Column:
     """A run as a struct whose minimum is a job's longest run.
@@ -51,6 +57,23 @@ def collapse_runs(resolved: DataFrame, details: Sequence[str]) -> DataFrame:
     return jobs.select(*carried, "n_runs", "target_runtime", "STDEV_runtime")
 
 
+def in_hot_job(runs: DataFrame) -> Column:
+    """Whether a row's job has too many of the ``runs`` for one task, by counts that a sketch estimates in one pass."""
+    job = F.xxhash64(*JOB_KEY)
+    sketches = commonest_values(runs, job, MAX_HOT_JOBS, counters=5 * MAX_HOT_JOBS).collect()
+    commonest, size = sketches[0] if sketches else ([], 0)
+    hot = [value for value, count in commonest if count > max(size / MAX_HOT_JOBS, MIN_HOT_RUNS)]
+    return job.isin(hot) if hot else F.lit(False)
+
+
+def gather_runs(routed: DataFrame) -> DataFrame:
+    """Each run once per project, partitioned by job, so that `collapse_runs` needs no further shuffle.
+
+    Copies of a run belong to the same job, and meet in its task. So do all its other runs: this is not for hot jobs.
+    """
+    return first_per_group(routed.repartition(*JOB_KEY), [*JOB_KEY, "row_sha2", "project_name"], ["row_sha2"])
+
+
 def with_run_details(jobs: DataFrame, eligible: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add the ``details`` that the jobs lack, from the log rows of their longest runs.
 

@@ -21,14 +21,18 @@ BACKTEST_DAYS = 3
 
 def rolling_backtest(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The unified tree scored on each of the last three days, with dictionary, codes and tree learned anew."""
+    study = Study(spark, data, settings)
+    holdouts = study.holdouts(BACKTEST_DAYS)
+    model_rows = dict(zip(holdouts, study.model_rows(holdouts)))
 
     def backtest(holdout: Holdout) -> dict:
-        scores = experiments.score_against_mean(unified_spec(settings), holdout.train, holdout.test)
+        rows = model_rows[holdout]
+        scores = experiments.score_against_mean(unified_spec(settings), train_rows(rows), held_out_rows(rows))
         return {"split_date": holdout.split_date, **scores}
 
     return literal_rows(
         spark,
-        map_concurrently(spark, backtest, Study(spark, data, settings).holdouts(BACKTEST_DAYS)),
+        map_concurrently(spark, backtest, holdouts),
         "split_date date, n_train long, n_test long, baseline_mae double, r2 double, rmse double, mae double",
     )
 

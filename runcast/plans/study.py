@@ -7,11 +7,11 @@ from datetime import date
 from functools import wraps
 from typing import Any, Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from runcast.concurrency import computed_once, run_concurrently
+from runcast.concurrency import computed_once, map_concurrently, run_concurrently
 from runcast.features import aliases, history, new_runs, projects, table, tools, users
-from runcast.features.jobs import collapse_runs, with_run_details
+from runcast.features.jobs import collapse_runs, gather_runs, in_hot_job, with_run_details
 from runcast.features.runs import RUN_DETAILS, select_eligible
 from runcast.features.split import held_out_rows, latest_start_date, latest_start_dates, split_at, train_rows
 from runcast.keywords.mining import KeywordMiner, invert_dictionary, job_text, with_labels
@@ -25,6 +25,7 @@ from runcast.sources.tables import Inputs, Tables
 SPLIT_DETAILS = ("queue_name", "start_time_gmt", "finish_time_gmt")
 KEYWORD_DETAILS = (*SPLIT_DETAILS, "job_cmd", "job_name")
 MODEL_INPUT = ("split", "row_sha2", "segment", *FEATURES.names, "target_runtime", "log_target")
+MODEL_ROW = (*MODEL_INPUT, "prior_average", "submit_time_gmt", "start_time_gmt", "finish_time_gmt")
 
 Result = TypeVar("Result")
 
@@ -163,8 +164,20 @@ class Study:
     @computed_once
     @_in_own_folder
     def tooled_jobs(self) -> DataFrame:
-        """`jobs_with_tools`, staged."""
-        return stage(self.jobs_with_tools, "jobs")
+        """The rows of `jobs_with_tools`, staged.
+
+        The hot jobs are picked out first, and only their runs are reduced step by step. All other runs pass a single
+        shuffle, which serves to remove their copies, to collapse them and to add their tools.
+        """
+        runs = self.eligible_runs
+        hot, routes = run_concurrently(self.spark, lambda: in_hot_job(runs), lambda: self.routes)
+
+        def with_tools(resolved: DataFrame, chosen: Column) -> DataFrame:
+            return tools.with_tools(collapse_runs(resolved, self.details), self.tool_sets.where(chosen))
+
+        usual_jobs = with_tools(gather_runs(aliases.route_runs(runs.where(~hot), routes)), ~hot)
+        hot_jobs = with_tools(aliases.resolve_projects(runs.where(hot), routes), hot)
+        return stage(usual_jobs.unionByName(hot_jobs), "jobs")
 
     @computed_once
     @_in_own_folder
@@ -209,6 +222,29 @@ class Study:
         """The jobs split at each of their ``count`` latest start dates, latest first."""
         return [Holdout(self, day) for day in latest_start_dates(self.clean(self.tooled_jobs), count)]
 
+    @_in_own_folder
+    def model_rows(self, holdouts: Sequence[Holdout]) -> list[DataFrame]:
+        """`Holdout.model_rows` for several holdouts, from one join and one staged table.
+
+        Of a job's features only the inferred tools depend on the split date, so each holdout has a column for those.
+        """
+        days, _ = run_concurrently(
+            self.spark,
+            lambda: self.day_features,
+            lambda: map_concurrently(self.spark, lambda holdout: holdout.tagger, holdouts),
+        )
+        by_column = {f"_tools_{number}": holdout for number, holdout in enumerate(holdouts)}
+        jobs = self.tooled_jobs
+        for name, holdout in by_column.items():
+            jobs = holdout.tag(jobs).drop("inferred_tools").withColumnRenamed("tool_extracted", name)
+        prepared = prepare_features(self.clean(table.with_day_features(jobs, days, count_keys_in=self.tooled_jobs)))
+        shared = [name for name in prepared.columns if name in MODEL_ROW]
+        stored = stage(prepared.select(*shared, *by_column), "model-rows")
+        return [
+            split_at(stored.withColumnRenamed(name, "tool_extracted"), holdout.split_date).select(*MODEL_ROW)
+            for name, holdout in by_column.items()
+        ]
+
 
 class Holdout:
     """A study's jobs split at one date, and what is learned from the training side."""
@@ -267,8 +303,7 @@ class Holdout:
     @_in_own_folder
     def model_rows(self) -> DataFrame:
         """`prepared`, cut down to what fitting and scoring need. Staged."""
-        extras = ("prior_average", "submit_time_gmt", "start_time_gmt", "finish_time_gmt")
-        return stage(self.prepared.select(*MODEL_INPUT, *extras), "model-rows")
+        return stage(self.prepared.select(*MODEL_ROW), "model-rows")
 
     @property
     def train(self) -> DataFrame:

@@ -13,7 +13,7 @@ from runcast.models.specs import ModelSpec
 from runcast.plans import features, jobs, keywords, models, reports
 from runcast.plans.study import MODEL_INPUT
 from runcast.settings import TreeSettings
-from tests.building import tuples
+from tests.building import run, tuples, use, write_tables
 from tests.comparing import explained
 
 
@@ -121,3 +121,17 @@ def test_commands_are_searched_once_and_never_shuffled_for_it(spread_spark, smal
 def test_the_log_is_collapsed_once_when_the_sites_are_not_broadcast(spread_spark, small_data, staged_plans, query):
     assert "job_runs.parquet" not in explained(query(spread_spark, small_data))
     assert sum("partial_min(run" in plan for plan in staged_plans) == 1
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_only_the_runs_of_hot_jobs_pass_more_than_one_shuffle(spark, tmp_path, staged_plans, monkeypatch, hot):
+    monkeypatch.setattr("runcast.features.jobs.MIN_HOT_RUNS", 20 if hot else 100)
+    runs = [run(seconds=n % 7 or None, job_description="flow~busy", user_name=None) for n in range(30)]
+    runs += [run(seconds=n % 3, job_description=f"flow~{n % 5}", project_name="owl") for n in range(15)]
+    aliases = [{"project_id": project, "alias": "owl"} for project in ("100001", "100002")]
+    usage = [use(runs[0], "acme-lint"), use(runs[-1], "acme-sim")]
+    study = Study(spark, write_tables(tmp_path, job_runs=runs + runs[::2], project_aliases=aliases, tool_usage=usage))
+    stored, expected = study.tooled_jobs, study.jobs_with_tools
+    assert shuffles_of("row_sha2", staged_plans[-1]) == 1 + hot
+    assert tuples(stored, "n_runs") == [(6,)] * 5 + [(30,)]
+    assert tuples(stored, *expected.columns) == tuples(expected)

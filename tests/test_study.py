@@ -7,7 +7,7 @@ from runcast.concurrency import computed_once, map_concurrently
 from runcast.models.runtime_model import RuntimeModel
 from runcast.models.specs import unified_spec
 from runcast.sources.schemas import SCHEMAS
-from tests.building import tuples, write_tables
+from tests.building import run, tuples, use, write_tables
 
 
 def test_threads_share_one_computation_and_inherit_the_job_group(spark):
@@ -49,3 +49,17 @@ def test_changing_held_out_jobs_changes_no_dictionary_code_or_tree(spark, small_
     before = learned(original)
     assert all(before)
     assert learned(changed) == before
+
+
+def test_several_holdouts_share_one_table_but_not_their_dictionaries(spark, tmp_path):
+    logged = [(1, "deck", "sim"), (2, "rules", "lint"), (3, "deck rules", "lint")]
+    runs = [run(day, job_cmd=command) for day, command, _ in logged]
+    usage = [use(own, f"acme-{tool}") for own, (*_, tool) in zip(runs, logged)]
+    settings = Settings().changed(keywords={"min_jobs": 0})
+    study = Study(spark, write_tables(tmp_path, job_runs=runs, tool_usage=usage), settings)
+    holdouts = study.holdouts(2)
+    latest, earlier = study.model_rows(holdouts)
+    assert set(latest.inputFiles()) == set(earlier.inputFiles())
+    assert tuples(latest, "split", "tool_extracted") == [("test", "lint@sim"), ("train", "lint"), ("train", "sim")]
+    assert tuples(earlier, "split", "tool_extracted") == [("test", "None"), ("train", "sim")]
+    assert tuples(earlier) == tuples(holdouts[1].model_rows)
