@@ -18,7 +18,7 @@ from runcast.models.groups import GROUP, by_group, in_groups
 from runcast.models.inputs import Features, Target
 from runcast.models.learners import fit_ensemble
 from runcast.models.preparation import prepare, tree_inputs
-from runcast.models.specs import ModelSpec
+from runcast.models.specs import ModelSpec, rows_of
 from runcast.sources.filesystem import read_json, write_json
 from runcast.trees.ensemble import NODE_COLUMNS, Ensemble, Scorer, score_groups
 
@@ -111,14 +111,20 @@ def explain(models: Sequence[RuntimeModel], rows: DataFrame) -> DataFrame:
 def with_scores(
     models: Sequence[RuntimeModel], rows: DataFrame, method: Callable[[Scorer, pa.Array], np.ndarray]
 ) -> DataFrame:
-    """The rows by group, with what a `Scorer` method gives as ``_scores``. One pass serves all models."""
+    """The rows by group, with what a `Scorer` method gives as ``_scores``. One pass serves all models.
+
+    For variants of one model, which share its segment and encoder, a row is encoded before it is copied to each.
+    """
     (features,) = {model.features for model in models}
     encoders = {group: model.encoder for group, model in enumerate(models)}
     scorers = {at: Scorer(model.ensemble, features.names) for at, model in enumerate(models) if model.n_train}
     score = F.arrow_udf(score_groups(scorers, method), "array<double>")
-    grouped = in_groups(rows, [model.segment for model in models])
-    encoded = encode_groups(grouped, encoders)
-    codes = set(encoded.columns) - set(grouped.columns)
+    segments = [model.segment for model in models]
+    if len({(model.segment, model.encoder) for model in models}) == 1:
+        encoded = in_groups(encoders[0].transform(rows_of(rows, segments[0])), segments)
+    else:
+        encoded = encode_groups(in_groups(rows, segments), encoders)
+    codes = set(encoded.columns) - {*rows.columns, GROUP}
     return encoded.withColumn("_scores", score(GROUP, tree_inputs(features, encoders))).drop(*codes)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from runcast.models import learners
+from runcast.models import encoders, learners
 from runcast.models.encoders import BinaryEncoder, OrderedTargetEncoder
 from runcast.models.inputs import Features, Target
 from runcast.models.learners import dropout_plan, fit_ensemble, fit_variant
@@ -336,3 +336,19 @@ def test_one_copy_of_the_sums_is_collected_however_many_tasks_share_a_pass(train
     monkeypatch.setattr(RDD, "collect", record)
     assert fit_ensemble(replace(training, tasks=tasks), stump) == usual
     assert sum(collected) == 3 * (len(training.binning.tests) + 1)
+
+
+def test_variants_of_a_model_encode_each_row_once(spark, monkeypatch):
+    rows = jobs(spark, ROWS[:90])
+    model = RuntimeModel.fit(replace(SPEC, segment="a", learner=TreeSettings(max_depth=1, min_leaf_rows=1)), rows)
+    variants = [model, replace(model, ensemble=replace(model.ensemble, weights=(0.5,)))]
+    expected = sorted(row for own in variants for row in tuples(predict([own], rows)))
+    sizes, join = [], encoders._join_broadcast_codes
+
+    def record(own, codes, features):
+        sizes.append((own.count(), codes.count()))
+        return join(own, codes, features)
+
+    monkeypatch.setattr(encoders, "_join_broadcast_codes", record)
+    assert tuples(predict(variants, rows)) == expected
+    assert sizes == [(30, model.encoder.codes.count())]
