@@ -11,7 +11,9 @@ from runcast.features.users import PROFILE_COLUMNS
 from runcast.functions.text import NOT_MENTIONED
 from runcast.operators.frames import shuffle_partitions
 from runcast.operators.lookup import lookup, measured
+from runcast.operators.sieve import Sieve
 from runcast.sources.schemas import PROJECT_ATTRIBUTES
+from runcast.sources.scratch import stage
 
 PROJECT_FEATURES = (
     "row_sha2",
@@ -99,13 +101,17 @@ def merge_by_description(featured_jobs: DataFrame, combinations_per_task: int =
 
     A description of k users gives k³ rows, so this is only for reproducing tables that were merged that
     way. Its jobs are dealt into shards, and the two narrow sets are copied to each shard, so that no task
-    has to write a large description alone.
+    has to write a large description alone. A job that shares its description with no other is its own only
+    combination, and is kept out of the joins.
     """
     sharded_key = ["job_description", "shard"]
     users = F.count("*")
     shards = F.least(users, F.ceil(F.pow(users, 3) / combinations_per_task)).alias("shards")
-    large = featured_jobs.groupBy("job_description").agg(shards).where("shards > 1")
-    jobs = lookup(featured_jobs, measured(large, "large-descriptions"), ["job_description"]).fillna({"shards": 1})
+    described = featured_jobs.where("job_description IS NOT NULL").select(*ALL_FEATURES)
+    counts = described.groupBy("job_description").agg(users.alias("users"), shards)
+    shared = stage(counts.where("users > 1").drop("users"), "shared-descriptions")
+    sieve, large = Sieve(shared, ["job_description"]), measured(shared.where("shards > 1"), "large-descriptions")
+    jobs = lookup(stage(sieve.passed(described), "sharing-jobs"), large, ["job_description"]).fillna({"shards": 1})
 
     own_shard = F.pmod(F.xxhash64("row_sha2"), "shards").alias("shard")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
@@ -113,4 +119,4 @@ def merge_by_description(featured_jobs: DataFrame, combinations_per_task: int =
     merged = jobs.select(*PROJECT_FEATURES, own_shard).repartition(shuffle_partitions(jobs), *sharded_key)
     for columns in (_USER_ONLY, _TOOL_ONLY):
         merged = merged.join(jobs.select("job_description", *columns, every_shard).hint("merge"), sharded_key)
-    return merged.select(*ALL_FEATURES)
+    return merged.select(*ALL_FEATURES).unionByName(sieve.held_back(described))

@@ -232,3 +232,14 @@ def test_an_estimate_uses_the_last_two_runs_that_had_finished_before_submission(
         ("d", 1, 10, 10.0),
         ("e", 4, 80, 60.0),
     ]
+
+
+def test_only_jobs_that_share_a_description_are_merged(spark, monkeypatch):
+    staged, stage = {}, table.stage
+    monkeypatch.setattr(table, "stage", lambda rows, name: staged.setdefault(name, stage(rows, name)))
+    others = (f"id AS {name}" for name in table.ALL_FEATURES if name != "job_description")
+    featured = spark.range(200).selectExpr("string(nullif(greatest(id, 1), 199)) AS job_description", *others)
+    combinations = [(first, second, third) for first in (0, 1) for second in (0, 1) for third in (0, 1)]
+    merged = table.merge_by_description(featured)
+    assert tuples(merged, "row_sha2", "city", "tool") == combinations + [(n, n, n) for n in range(2, 199)]
+    assert staged["sharing-jobs"].count() < 10
