@@ -25,6 +25,9 @@ from runcast.settings import KeywordRules, Settings, TreeSettings
 from runcast.sources.filesystem import read_json, write_json
 from runcast.sources.scratch import stage
 
+# The columns that fitting the `unified_pipeline` reads.
+PIPELINE_INPUT = ("row_sha2", "job_cmd", "job_name", "tool", *FEATURES.without("tool_extracted").names, "log_target")
+
 
 def unified_pipeline(settings: Settings) -> Pipeline:
     """From untagged jobs to ``predicted_runtime``: the keyword dictionary, binary codes and the unified tree."""

@@ -25,7 +25,7 @@ from runcast.models.limits import predict_limits
 from runcast.models.preparation import fit_encoders
 from runcast.models.runtime_model import RuntimeModel, fit_models, predict, read_nodes
 from runcast.models.specs import ModelSpec, all_specs, leak_free_spec, queue_specs, unified_spec
-from runcast.models.stages import ToolTagging, unified_pipeline
+from runcast.models.stages import PIPELINE_INPUT, ToolTagging, unified_pipeline
 from runcast.operators.frames import union_all
 from runcast.plans.study import MODEL_INPUT, Study
 from runcast.reporting import LOGGER, report
@@ -197,8 +197,8 @@ def new_run_scoring(
     """
     with named_tables(spark, data) as names:
         study = Study(spark, names, settings)
-        train, pipeline = stage(train_rows(study.holdout.untagged), "train"), unified_pipeline(settings)
-        new_runs = study.new_runs
+        train = stage(train_rows(study.holdout.untagged).select(*PIPELINE_INPUT), "train")
+        pipeline, new_runs = unified_pipeline(settings), study.new_runs
     if train.isEmpty():
         unknown = SQLTransformer(statement="SELECT *, double(NULL) AS predicted_runtime FROM __THIS__")
         pipeline.setStages([ToolTagging(settings.keywords), unknown])

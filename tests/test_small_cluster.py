@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from runcast import Settings
+from runcast.models.inputs import FEATURES
 from runcast.plans import keywords, models, reports
 from tests.building import run, tuples, use, write_tables
 
@@ -119,3 +120,14 @@ def test_a_model_reports_its_sizes_and_scores(ask, caplog):
     mae = sum(abs(truth - predicted) for truth, predicted in pairs) / 3
     expected = {"n_train": 5, "n_test": 3, "r2": 1 - squared / 5600, "rmse": math.sqrt(squared), "mae": mae}
     assert reported == pytest.approx(expected)
+
+
+def test_only_the_columns_that_the_pipeline_reads_are_stored_for_its_fit(ask, monkeypatch):
+    def stop(rows, _):
+        raise InterruptedError(rows.columns)
+
+    monkeypatch.setattr(models, "stage", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        ask(models.new_run_scoring)
+    (columns,) = stopped.value.args
+    assert set(columns) - set(FEATURES.names) == {"row_sha2", "job_cmd", "job_name", "tool", "log_target"}
