@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from runcast.functions.times import calendar_day
 
+# A day is large if it has at least one in this many of the rows. A task writes a file for each large day.
+MAX_LARGE_DAYS = 16
 
-def publish_features(feature_table: DataFrame, folder: str) -> DataFrame:
-    """Store the table in ``folder`` by GMT start date, in place of an earlier one, and read it back."""
+
+def publish_features(feature_table: DataFrame, folder: str, count_days_in: DataFrame | None = None) -> DataFrame:
+    """Store the table in ``folder`` by GMT start date, in place of an earlier one, and read it back.
+
+    The rows of large days are written where they are. Only those of the other days, which would make many small files,
+    are shuffled. The days are counted in the table, or in the jobs ``count_days_in`` where it is costly to compute.
+    """
     path = f"{folder}/feature_table.parquet"
     dated = feature_table.withColumn("start_date", calendar_day("start_time_gmt"))
-    # Rebalancing splits a large day over several files and keeps a small one in a single file.
-    writer = dated.hint("rebalance", "start_date").write.partitionBy("start_date")
+    large_days = _large_days(feature_table if count_days_in is None else count_days_in)
+    is_large = F.unix_date("start_date").isin(large_days).eqNullSafe(True)
+    gathered = dated.where(~is_large).hint("rebalance", "start_date")
+    writer = dated.where(is_large).unionByName(gathered).write.partitionBy("start_date")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
     return feature_table.sparkSession.read.schema(dated.schema).parquet(path)
 
@@ -26,3 +35,10 @@ def summarise_published(stored: DataFrame) -> DataFrame:
         F.count("tool").alias("n_with_tools"),
         F.avg("target_runtime").alias("mean_runtime"),
     )
+
+
+def _large_days(jobs: DataFrame) -> list[int]:
+    """The large days, counted from 1970."""
+    sizes = dict(jobs.groupBy(F.unix_date(calendar_day("start_time_gmt"))).count().collect())
+    least = sum(sizes.values()) / MAX_LARGE_DAYS
+    return [day for day, size in sizes.items() if day is not None and size >= least]

@@ -25,8 +25,8 @@ def feature_table_publish(
     spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS, store: str | None = None
 ) -> DataFrame:
     """Store the feature table by start date, and summarise each stored day."""
-    features = Study(spark, data, settings).feature_table
-    return summarise_published(publish_features(features, store or new_folder(spark, "features")))
+    study, folder = Study(spark, data, settings), store or new_folder(spark, "features")
+    return summarise_published(publish_features(study.feature_table, folder, count_days_in=study.tooled_jobs))
 
 
 def job_table_upsert(

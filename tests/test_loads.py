@@ -164,3 +164,12 @@ def test_the_job_table_survives_a_stop_a_repeat_and_a_late_day(spark, small_data
 
     assert_as_stated(loads.job_table_upsert(spark, small_data, store=str(tmp_path)), "job_table_upsert", small_data)
     assert [day.day for day in table.applied_days()] == [3, 31, 1, 2, 4, 5]
+
+
+def test_publishing_leaves_large_days_in_their_tasks_and_gathers_the_others(spark, tmp_path):
+    day = "CASE WHEN id % 50 > 1 THEN 0 WHEN id % 50 = 1 THEN 1 END"
+    start = f"timestampadd(DAY, {day}, TIMESTAMP_NTZ '2024-01-01') AS start_time_gmt"
+    stored = publish_features(spark.range(200, numPartitions=4).selectExpr("id", start), str(tmp_path))
+    days = stored.withColumn("file", F.input_file_name()).groupBy("start_date")
+    expected = [(date(2024, 1, 1), 192, 4), (date(2024, 1, 2), 4, 1), (None, 4, 1)]
+    assert tuples(days.agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))) == expected
