@@ -89,3 +89,31 @@ def tally(
         passes = (np.arange(width)[:, None] & mask[own]) >= least[own]
         sums[:, own] = histograms[column].reshape(-1, width) @ passes.astype(float)
     yield sums.reshape(-1, 3, len(tests))
+
+
+def split_gains(sums: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """By how much each test lowers a node's squared error; 0 if it leaves too few rows on one side.
+
+    All rows pass the first test.
+    """
+    n_passing, passing, _ = sums
+    n_others, others = n_passing[0] - n_passing, passing[0] - passing
+    contrast = passing / np.maximum(n_passing, 1) - others / np.maximum(n_others, 1)
+    allowed = np.minimum(n_passing, n_others) >= min_leaf_rows
+    return allowed * n_passing * n_others / n_passing[0] * contrast**2
+
+
+def best_splits(sums: np.ndarray, n_leaves: Sequence[int], min_leaf_rows: int, symmetric: bool) -> np.ndarray:
+    """A line per leaf: its best test, or 0 if none gains; the three sums of its rows; and those of the rows that pass.
+
+    ``sums`` are the `tally` of all rows, for trees with ``n_leaves`` each. The leaves of a ``symmetric`` tree share the
+    test that gains most over all of them.
+    """
+    lines = []
+    for leaves in np.split(sums, np.cumsum(n_leaves)[:-1]):
+        by_leaf = [split_gains(own, min_leaf_rows) for own in leaves]
+        level_gains = sum(by_leaf)
+        for own, gains in zip(leaves, by_leaf):
+            best = (level_gains if symmetric else gains).argmax()
+            lines.append([best if gains[best] > 0 else 0, *own[:, 0], *own[:, best]])
+    return np.array(lines)

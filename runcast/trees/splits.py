@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 import numpy as np
 
 from runcast.trees.binning import Binning
-from runcast.trees.blocks import ALL_PASS
+from runcast.trees.blocks import ALL_PASS, Probe, best_splits, split_gains
 from runcast.trees.ensemble import Node, Tree
 
 
@@ -29,12 +30,13 @@ class Splits:
         return totals[0] >= 2 * self._min_leaf_rows
 
     def gains(self, sums: np.ndarray) -> np.ndarray:
-        """By how much each split lowers a node's squared error; 0 if it leaves too few rows on one side."""
-        n_passing, passing, _ = sums
-        n_others, others = n_passing[0] - n_passing, passing[0] - passing
-        contrast = passing / np.maximum(n_passing, 1) - others / np.maximum(n_others, 1)
-        allowed = np.minimum(n_passing, n_others) >= self._min_leaf_rows
-        return allowed * n_passing * n_others / n_passing[0] * contrast**2
+        """The `split_gains` of a node with these sums."""
+        return split_gains(sums, self._min_leaf_rows)
+
+    def chooser(self, probes: Sequence[Probe], symmetric: bool) -> Callable[[np.ndarray], np.ndarray]:
+        """`best_splits` as a function of the sums of these probes, which is small enough to be sent with each pass."""
+        n_leaves = [len(leaves) for _, leaves, _ in probes]
+        return partial(best_splits, n_leaves=n_leaves, min_leaf_rows=self._min_leaf_rows, symmetric=symmetric)
 
     def router(self, parents: Sequence[int | None], splits: Sequence[int]) -> np.ndarray:
         """The router for nodes with the given parents and splits."""

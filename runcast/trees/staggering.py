@@ -30,9 +30,9 @@ def grow_staggered(
     for step in range(len(weights) + depth - 1):
         growing.extend(_Sapling(splits, weight) for weight in weights[step : step + 1])
         probes = [sapling.probe(residuals.training.step) for sapling in growing]
-        sums = iter(residuals.tally(probes, splits.tests))
+        choices = iter(residuals.tally(probes, splits.tests, splits.chooser(probes, symmetric)))
         for sapling in growing:
-            sapling.deepen(sums, symmetric)
+            sapling.deepen(choices)
         if step + 1 >= depth:
             yield growing.popleft().tree()
 
@@ -48,18 +48,16 @@ class _Sapling:
         values = on_grid(self._weight * totals / np.maximum(counts, 1), step)
         return self._splits.router(self._parents, self._chosen), self._leaves(), values
 
-    def deepen(self, sums: Iterator[np.ndarray], symmetric: bool) -> None:
-        """Split each leaf that gains from it, taking one item of ``sums`` for each."""
-        measured = [(leaf, own, self._splits.gains(own)) for leaf, own in zip(self._leaves(), sums)]
-        level_gains = sum(gains for _, _, gains in measured)
-        for leaf, own, gains in measured:
-            self._totals[leaf] = own[:, 0]
-            best = int((level_gains if symmetric else gains).argmax())
-            if gains[best] > 0:
+    def deepen(self, choices: Iterator[np.ndarray]) -> None:
+        """Split each leaf that gains from it, taking one line of `runcast.trees.blocks.best_splits` for each."""
+        for leaf, choice in zip(self._leaves(), choices):
+            best, totals, passing = int(choice[0]), choice[1:4], choice[4:]
+            self._totals[leaf] = totals
+            if best:
                 self._chosen[leaf] = best
                 self._chosen += [0, 0]
                 self._parents += [leaf, leaf]
-                self._totals += [own[:, 0] - own[:, best], own[:, best]]
+                self._totals += [totals - passing, passing]
 
     def tree(self) -> Tree:
         """The finished tree. Only its leaves' totals are from the last pass, so the others are summed from them."""

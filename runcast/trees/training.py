@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -33,6 +34,9 @@ _SUMS_MERGED_AT_ONCE = 16
 # Sums stay exact while the residuals' root mean square is below this many times the labels' deviation.
 _HEADROOM = 4
 
+# Turns the sums of a pass into the few numbers that are needed of them.
+Summary = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass
 class _PickledOnce:
@@ -127,12 +131,12 @@ class Residuals:
             if number in self._routers or change.any():
                 self._corrections.append((number, self._routers.get(number), change))
 
-    def tally(self, probes: Sequence[Probe], tests: np.ndarray) -> np.ndarray:
-        """`runcast.trees.blocks.tally` over all rows, in one Spark job."""
+    def tally(self, probes: Sequence[Probe], tests: np.ndarray, summarise: Summary | None = None) -> np.ndarray:
+        """`runcast.trees.blocks.tally` over all rows, in one Spark job; or only what ``summarise`` makes of that."""
         work = partial(_TALLY, self._corrections, probes, tests, self.training.square_step)
-        sums = _add_up(self._blocks.mapPartitions(work)).reshape(-1, 3, len(tests))
+        result = _add_up(self._blocks.mapPartitions(work), (-1, 3, len(tests)), summarise)
         self._release(keep=1)
-        return sums
+        return result
 
     def checkpoint(self) -> None:
         """Have the next pass write the present residuals to the shared folder, and go on from those."""
@@ -158,18 +162,28 @@ def start_workers(spark: SparkSession) -> None:
     spark.range(tasks, numPartitions=tasks).mapInArrow(_unchanged, "id long").rdd.map(np.asarray).count()
 
 
-def _add_up(per_task: RDD[np.ndarray]) -> np.ndarray:
-    """The flattened sum of one array per task.
+def _add_up(per_task: RDD[np.ndarray], shape: tuple[int, ...], summarise: Summary | None) -> np.ndarray:
+    """The sum of one array of this ``shape`` per task, or its summary.
 
     The arrays are cut into pieces, and executors add up each piece. So one array is collected, however many tasks ran.
+    A summary is made by an executor too, and then the array is not collected at all.
     """
     tasks = per_task.getNumPartitions()
     if tasks <= _SUMS_COLLECTED:
-        return sum(per_task.collect()).ravel()
+        total = sum(per_task.collect())
+        return total if summarise is None else summarise(total)
     n_pieces = math.ceil(tasks / _SUMS_MERGED_AT_ONCE)
     pieces = per_task.flatMap(lambda sums: enumerate(np.array_split(sums.ravel(), n_pieces)))
     added = pieces.partitionBy(n_pieces, int).mapPartitions(lambda own: [sum(piece for _, piece in own)])
-    return np.concatenate(added.collect())
+    if summarise is None:
+        return np.concatenate(added.collect()).reshape(shape)
+
+    def summary(own: Iterable[tuple[int, np.ndarray]]) -> list[np.ndarray]:
+        return [summarise(np.concatenate([piece for _, piece in sorted(own, key=itemgetter(0))]).reshape(shape))]
+
+    placed = added.mapPartitionsWithIndex(lambda place, own: [(place, piece) for piece in own])
+    together = placed if n_pieces == 1 else placed.partitionBy(1, int)
+    return together.mapPartitions(summary).collect()[0]
 
 
 def _keep(blocks: RDD[Block]) -> RDD[Block]:

@@ -352,3 +352,19 @@ def test_variants_of_a_model_encode_each_row_once(spark, monkeypatch):
     monkeypatch.setattr(encoders, "_join_broadcast_codes", record)
     assert tuples(predict(variants, rows)) == expected
     assert sizes == [(30, model.encoder.codes.count())]
+
+
+@pytest.mark.parametrize(("tasks", "symmetric"), [(6, False), (18, True)])
+def test_only_the_chosen_splits_of_staggered_trees_are_collected(training, monkeypatch, tasks, symmetric):
+    settings, collected, collect = BoostingSettings(trees=2, max_depth=2, symmetric=symmetric), [], RDD.collect
+    usual = fit_ensemble(training, settings)
+
+    def record(rows):
+        results = collect(rows)
+        collected.extend(result.size for result in results if isinstance(result, np.ndarray))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", record)
+    assert fit_ensemble(replace(training, tasks=tasks), settings) == usual
+    # Seven numbers for the root and the two children of either tree.
+    assert sum(collected) == 7 * 3 * 2
