@@ -38,10 +38,10 @@ def score_tags(tagged: DataFrame) -> DataFrame:
 
 def find_missed_words(tagged: DataFrame, per_tool: int = 10) -> DataFrame:
     """For each tool, the words that most often stand in the ``text`` of jobs that logged it but did not get its tag."""
-    missed = tagged.withColumn("missed", F.array_except("tools", "inferred_tools")).where(F.size("missed") > 0)
+    # Spark would copy the tagging into a filter on the missed tools, and so tag the jobs repeatedly.
+    missed = tagged.select(F.explode(F.array_except("tools", "inferred_tools")).alias("tool"), "text")
     counts = (
-        missed.select("missed", F.explode(F.array_distinct(words("text"))).alias("word"))
-        .select(F.explode("missed").alias("tool"), "word")
+        missed.select("tool", F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("tool", "word")
         .agg(F.count("*").alias("n_missed_jobs"))
     )

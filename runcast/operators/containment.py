@@ -1,9 +1,9 @@
 """Joins on one text containing another, as equi-joins rather than nested loops.
 
-A text can contain a pattern only if it contains the pattern's first characters. So each text is joined
-to just the patterns that begin with characters it has, and the full test decides.
+A text can contain a pattern only if it contains the pattern's beginning, its *anchor*. So each text is joined
+to just the patterns whose anchors it has, and the full test decides.
 
-Common characters would be hot keys, and a text is repeated for each of its own, so texts are never shuffled.
+Common anchors would be hot keys, and a text is repeated for each of its own, so texts are never shuffled.
 The patterns are measured and broadcast instead, in several slices if they are too many for one.
 """
 
@@ -18,28 +18,51 @@ from runcast.sources.scratch import stage
 
 SLICE_BYTES = 32 << 20
 _ANCHOR = "_anchor"
-_ADJACENT_CHARACTERS = r"(?s)(?=(..))."
+# Most words are their own anchor. A position of a text is looked up once for each length that anchors have.
+_ANCHOR_BYTES = 32
+# A repeat is first looked for this far ahead, which spares copying the rest of a long text for most of them.
+_NEARBY_BYTES = 1024
 
 
 def substring_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
-    """Each pair of rows whose ``text`` contains ``pattern``, once. Patterns have two characters or more."""
-    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_ADJACENT_CHARACTERS), 1))
-    return _join_by_anchor(texts, pairs, patterns, pattern, 2).where(F.contains(text, pattern))
+    """Each pair of rows whose ``text`` contains ``pattern``, once. Patterns have two characters or more.
+
+    Two bytes of a text tell the lengths of the anchors that may begin there, and the pieces of those lengths are
+    looked up. So the work for a text does not grow with the number of patterns. An anchor's last occurrence counts.
+    """
+    positions = texts.withColumn("_bytes", F.col(text).cast("binary")).withColumn(
+        "_at", F.expr("explode(sequence(1, greatest(length(_bytes) - 1, 1)))")
+    )
+    may_begin = F.expr("xxhash64(substring(_bytes, _at, 2)) = _start AND _at + _length - 1 <= length(_bytes)")
+    piece = F.expr("substring(_bytes, _at, _length)")
+    repeated = F.expr(
+        f"contains(substring(_bytes, _at + 1, {_NEARBY_BYTES}), {_ANCHOR})"
+        f" OR contains(substring(_bytes, _at + {_NEARBY_BYTES - _ANCHOR_BYTES}), {_ANCHOR})"
+    )
+
+    def candidates(part: DataFrame) -> DataFrame:
+        lengths = part.selectExpr(f"xxhash64(substring({_ANCHOR}, 1, 2)) AS _start", f"length({_ANCHOR}) AS _length")
+        pieces = positions.join(F.broadcast(lengths.distinct()), may_begin)
+        return pieces.join(F.broadcast(part), F.xxhash64(piece) == F.xxhash64(_ANCHOR))
+
+    slices = _anchored_slices(patterns, pattern, F.substring(F.col(pattern).cast("binary"), 1, _ANCHOR_BYTES))
+    decided = ~repeated & F.contains(text, pattern)
+    return union_all(map(candidates, slices)).where(decided).drop("_bytes", "_at", "_start", "_length", _ANCHOR)
 
 
 def character_subset_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Each pair of rows whose ``text`` has every character of ``pattern``, once. The empty pattern fits all."""
-    joined = _join_by_anchor(texts, F.array_append(_characters(text), ""), patterns, pattern, 1)
+    anchored = texts.withColumn(_ANCHOR, F.explode(F.array_append(_characters(text), "")))
+    slices = _anchored_slices(patterns, pattern, F.substring(pattern, 1, 1))
+    joined = union_all(anchored.join(F.broadcast(part), _ANCHOR) for part in slices).drop(_ANCHOR)
     return joined.where(F.forall(_characters(pattern), lambda character: F.contains(text, character)))
 
 
-def _join_by_anchor(texts: DataFrame, anchors: Column, patterns: DataFrame, pattern: str, length: int) -> DataFrame:
-    """Pair each text with the patterns whose first ``length`` characters are among its ``anchors``."""
-    stored = stage(patterns.withColumn(_ANCHOR, F.substring(pattern, 1, length)), "patterns")
+def _anchored_slices(patterns: DataFrame, pattern: str, anchor: Column) -> list[DataFrame]:
+    """The patterns with their ``anchor``, in slices that can each be broadcast."""
+    stored = stage(patterns.withColumn(_ANCHOR, anchor), "patterns")
     n_slices = unpacked_bytes(stored) // SLICE_BYTES + 1
-    slices = (stored.where(F.pmod(F.hash(pattern), F.lit(n_slices)) == number) for number in range(n_slices))
-    anchored = texts.withColumn(_ANCHOR, F.explode(anchors))
-    return union_all(anchored.join(F.broadcast(part), _ANCHOR) for part in slices).drop(_ANCHOR)
+    return [stored.where(F.pmod(F.hash(pattern), F.lit(n_slices)) == number) for number in range(n_slices)]
 
 
 def _characters(column: str) -> Column:

@@ -175,3 +175,26 @@ def test_patterns_that_are_too_many_for_one_broadcast_are_sliced(spark, monkeypa
     patterns = frame(spark, zip(["ab", "bc", "abc", "cd", "xy"]), "word string")
     found = substring_join(frame(spark, [("abcd",)], "text string"), "text", patterns, "word")
     assert tuples(found, "word") == [("ab",), ("abc",), ("bc",), ("cd",)]
+
+
+def test_a_text_is_not_searched_for_patterns_that_only_begin_like_its_words(spark, monkeypatch):
+    searches = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(text, word):
+        searches.add(1)
+        return word in text
+
+    monkeypatch.setattr(containment.F, "contains", counted)
+    patterns = frame(spark, [(f"sim{number:03}",) for number in range(300)], "word string")
+    found = substring_join(frame(spark, [("run sim007 sim007",)], "text string"), "text", patterns, "word")
+    assert [row.word for row in found.collect()] == ["sim007"] and searches.value == 1
+
+
+def test_long_patterns_and_distant_repeats_are_found_once(spark):
+    stem = "é" * 16
+    patterns = ["ab", "abc", stem[1:], stem, f"{stem}x", f"{stem}y", f"a{stem}"]
+    texts = [f"a{stem}xab{'.' * gap}a{stem}zab" for gap in range(940, 1030)]
+    left, right = frame(spark, zip(texts), "text string"), frame(spark, zip(patterns), "word string")
+    found = substring_join(left, "text", right, "word")
+    assert tuples(found, "text", "word") == in_order((t, word) for t in texts for word in patterns if word in t)
