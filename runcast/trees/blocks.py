@@ -21,6 +21,7 @@ Probe = tuple[np.ndarray, list[int], np.ndarray]
 
 # A test is a column, a mask and a least value: a row passes if its masked bin has at least that value.
 ALL_PASS, NONE_PASS = (0, 0, 0), (0, 0, 1)
+_NODES_IN_A_BYTE = 256
 
 
 def on_grid(values: np.ndarray, step: float) -> np.ndarray:
@@ -34,6 +35,20 @@ def route(router: np.ndarray, bins: np.ndarray) -> np.ndarray:
     A router has a line per node: its test, its first child, and its depth. A row that passes goes to the node after
     the first child. A leaf lets none pass, and is its own first child.
     """
+    return _route_by_split(router, bins) if len(router) <= _NODES_IN_A_BYTE else _route_by_level(router, bins)
+
+
+def _route_by_split(router: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Apply each split to a whole line of bytes. For a small tree that is cheaper than looking up each row's node."""
+    node = np.zeros(bins.shape[1], np.uint8)
+    for number, (column, mask, least, first_child, _) in enumerate(router.tolist()):
+        if first_child != number:
+            passes = (bins[column] & mask) >= least
+            node += (node == number).view(np.uint8) * (passes.view(np.uint8) + (first_child - number))
+    return node.astype(np.intp)
+
+
+def _route_by_level(router: np.ndarray, bins: np.ndarray) -> np.ndarray:
     column, mask, least, first_child, depth = router.T
     size, cells = bins.shape[1], bins.ravel()
     start, mask, least = column * size, mask.astype(np.uint8), least.astype(np.uint8)
@@ -77,8 +92,10 @@ def tally(
             rows = np.flatnonzero(slot_of[reached] >= 0)
             slots, own = slot_of[reached[rows]], residuals[rows]
             statistics = None, own, on_grid(own * own, square_step)
+            probed = bins if len(rows) == len(residuals) else bins.take(rows, axis=1)
+            starts = {width: slots * width for width in set(widths.values())}
             for column, width in widths.items():
-                places = slots * width + (bins[column].take(rows) & (width - 1))
+                places = starts[width] + (probed[column] & (width - 1))
                 for totals, weights in zip(histograms[column][first:stop].swapaxes(0, 1), statistics):
                     totals += np.bincount(places, weights, totals.size).reshape(totals.shape)
             residuals -= taken_off[reached]

@@ -27,6 +27,7 @@ from runcast.models.specs import ModelSpec
 from runcast.settings import BoostingSettings, DropoutSettings, TreeSettings
 from runcast.trees import growing
 from runcast.trees.binning import Binning, Condition
+from runcast.trees.blocks import route
 from runcast.trees.splits import Splits
 from runcast.trees.training import Residuals
 from tests.building import frame, tuples
@@ -368,3 +369,29 @@ def test_only_the_chosen_splits_of_staggered_trees_are_collected(training, monke
     assert fit_ensemble(replace(training, tasks=tasks), settings) == usual
     # Seven numbers for the root and the two children of either tree.
     assert sum(collected) == 7 * 3 * 2
+
+
+@pytest.mark.parametrize("n_splits", [0, 30, 127, 128])
+def test_rows_reach_their_leaves_and_small_trees_look_nothing_up_row_by_row(n_splits):
+    class Watched(np.ndarray):
+        def __getitem__(self, index):
+            lookups.append(isinstance(index, np.ndarray))
+            return np.asarray(self)[index]
+
+    chance, lookups = np.random.default_rng(n_splits), []
+    options = [Condition(name, threshold=float(edge)) for name in ("size", "load") for edge in range(255)]
+    binning, parents, conditions = Binning(["size", "load"], options), [None], [None]
+    for _ in range(n_splits):
+        leaf = int(chance.choice([node for node, condition in enumerate(conditions) if condition is None]))
+        conditions[leaf] = options[chance.integers(len(options))]
+        parents, conditions = [*parents, leaf, leaf], [*conditions, None, None]
+
+    def walk(size, load):
+        node = 0
+        while condition := conditions[node]:
+            node = parents.index(node) + ({"size": size, "load": load}[condition.feature] > condition.threshold)
+        return node
+
+    bins = chance.integers(256, size=(2, 500), dtype=np.uint8)
+    assert route(binning.router(parents, conditions), bins.view(Watched)).tolist() == list(map(walk, *bins.tolist()))
+    assert any(lookups) == (n_splits > 127)
