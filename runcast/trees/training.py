@@ -25,10 +25,9 @@ from runcast.trees.binning import Binning
 from runcast.trees.blocks import Block, Correction, Probe, corrected, on_grid, tally
 from runcast.trees.ensemble import Tree, node_values, tree_router
 
-MIN_ROWS_PER_TASK = 1 << 13
+# Tasks that share a pass need a further stage to add up their sums, which fewer rows than these do not repay.
+MIN_ROWS_PER_TASK = 1 << 15
 MAX_ROWS_PER_TASK = 1 << 22
-# The sums of up to this many tasks are not worth a further stage, and are collected as they are.
-_SUMS_COLLECTED = 4
 # A task that adds up sums receives at most as many numbers as this many tasks give.
 _SUMS_MERGED_AT_ONCE = 16
 # Sums stay exact while the residuals' root mean square is below this many times the labels' deviation.
@@ -169,9 +168,8 @@ def _add_up(per_task: RDD[np.ndarray], shape: tuple[int, ...], summarise: Summar
     A summary is made by an executor too, and then the array is not collected at all.
     """
     tasks = per_task.getNumPartitions()
-    if tasks <= _SUMS_COLLECTED:
-        total = sum(per_task.collect())
-        return total if summarise is None else summarise(total)
+    if tasks == 1:
+        return (per_task if summarise is None else per_task.map(summarise)).collect()[0]
     n_pieces = math.ceil(tasks / _SUMS_MERGED_AT_ONCE)
     pieces = per_task.flatMap(lambda sums: enumerate(np.array_split(sums.ravel(), n_pieces)))
     added = pieces.partitionBy(n_pieces, int).mapPartitions(lambda own: [sum(piece for _, piece in own)])

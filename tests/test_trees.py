@@ -324,7 +324,7 @@ def test_too_many_bins_for_a_byte_are_refused():
         Binning(["size"], [Condition("size", threshold=float(edge)) for edge in range(256)])
 
 
-@pytest.mark.parametrize("tasks", [6, 18])
+@pytest.mark.parametrize("tasks", [2, 4, 6, 18])
 def test_one_copy_of_the_sums_is_collected_however_many_tasks_share_a_pass(training, monkeypatch, tasks):
     stump, collected, collect = TreeSettings(max_depth=1), [], RDD.collect
     usual = fit_ensemble(training, stump)
@@ -355,7 +355,7 @@ def test_variants_of_a_model_encode_each_row_once(spark, monkeypatch):
     assert sizes == [(30, model.encoder.codes.count())]
 
 
-@pytest.mark.parametrize(("tasks", "symmetric"), [(6, False), (18, True)])
+@pytest.mark.parametrize(("tasks", "symmetric"), [(1, False), (2, True), (4, False), (6, False), (18, True)])
 def test_only_the_chosen_splits_of_staggered_trees_are_collected(training, monkeypatch, tasks, symmetric):
     settings, collected, collect = BoostingSettings(trees=2, max_depth=2, symmetric=symmetric), [], RDD.collect
     usual = fit_ensemble(training, settings)
