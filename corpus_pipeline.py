@@ -7,12 +7,15 @@ Ties go to the smallest id, and a text of any length is read in full.
 
 Lines are deduplicated before documents. So a near copy that keeps the line breaks loses its known lines in the second
 stage, and only the lines that are its own go on. The third stage catches the copies that were wrapped differently.
+
+The stages that run Python call `limit_text_batches`. Their results are computed later, so that limit stays set.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runcast.llm.corpus import limit_text_batches
 from runcast.llm.decontamination import drop_contaminated
 from runcast.llm.line_dedup import shorten_documents
 from runcast.llm.near_dedup import drop_near_duplicates
@@ -23,6 +26,7 @@ from runcast.sources.scratch import Scratch, stage
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the folder's labels finds toxic."""
+    limit_text_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
 
 
@@ -33,16 +37,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near copies."""
+    limit_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark."""
+    limit_text_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and decode it again for a digest to compare with the text's."""
+    limit_text_batches(spark)
     return encode_and_decode(docs)
 
 
