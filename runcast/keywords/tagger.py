@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from functools import cached_property
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from runcast.operators.sizes import fits_broadcast
 
 UNTAGGED = "None"
 
-# Spark searches a map from its start, so beyond this many keywords a join is the faster way.
+# An inlined dictionary is part of every plan and task, so beyond this many keywords it is joined instead.
 MAX_INLINE_KEYWORDS = 2000
 
 
@@ -53,11 +55,14 @@ class KeywordTagger:
         return dict(entries) if len(entries) <= MAX_INLINE_KEYWORDS else None
 
     def _match_inline(self, rows: DataFrame, text: Column) -> DataFrame:
-        owners = F.from_json(F.lit(json.dumps(self._inline)), "map<string, string>")
+        buckets = _hash_buckets(self._inline)
+        owners = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
         # Written as SQL, because `Column.isin` makes several calls to the JVM for every value.
         listed = ", ".join(f"string(X'{keyword.encode().hex()}')" for keyword in self._inline) or "NULL"
         keywords = F.expr(f"array_distinct(filter(inferred_tools, word -> word IN ({listed})))")
-        tools = sorted_distinct(F.transform(keywords, lambda word: owners[word]))
+        tools = sorted_distinct(
+            F.transform(keywords, lambda word: owners[(F.crc32(word) % len(buckets)).cast("int")][word])
+        )
         return rows.withColumn("inferred_tools", words(text)).withColumn("inferred_tools", tools)
 
     def _join_keywords(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -65,3 +70,11 @@ class KeywordTagger:
         matched = lookup(used, self.owners, ["keyword"]).where("tool IS NOT NULL")
         tools = matched.groupBy("row_sha2").agg(sorted_set("tool").alias("inferred_tools"))
         return rows.join(tools, "row_sha2", "left")
+
+
+def _hash_buckets(owners: Mapping[str, str]) -> list[dict[str, str]]:
+    """The entries in small maps, by their keywords' CRC-32. Spark would search one large map from its start."""
+    buckets: list[dict[str, str]] = [{} for _ in range(len(owners) // 2 + 1)]
+    for keyword, tool in owners.items():
+        buckets[crc32(keyword.encode()) % len(buckets)][keyword] = tool
+    return buckets

@@ -27,7 +27,7 @@ from runcast.models.runtime_model import RuntimeModel, fit_models, predict, read
 from runcast.models.specs import ModelSpec, all_specs, leak_free_spec, queue_specs, unified_spec
 from runcast.models.stages import PIPELINE_INPUT, ToolTagging, unified_pipeline
 from runcast.operators.frames import union_all
-from runcast.plans.study import MODEL_INPUT, Study
+from runcast.plans.study import MODEL_INPUT, Study, model_details
 from runcast.reporting import LOGGER, report
 from runcast.reports.queues import replay_schedules
 from runcast.settings import DEFAULTS, Settings
@@ -211,7 +211,7 @@ def new_run_scoring(
 
 def schedule_replay(spark: SparkSession, data: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """How long held-out jobs would wait if served in order of submission, of predicted runtime or of true runtime."""
-    study = Study(spark, data, settings)
+    study = Study(spark, data, settings, model_details(settings))
     _, predictions = _fit_and_predict(study, [unified_spec(settings)])
     return replay_schedules(_stored(predictions, "cluster_name", "submit_time_gmt"))
 

@@ -30,6 +30,12 @@ MODEL_ROW = (*MODEL_INPUT, "prior_average", "submit_time_gmt", "start_time_gmt",
 Result = TypeVar("Result")
 
 
+def model_details(settings: Settings) -> list[str]:
+    """The details of a run that `Holdout.model_rows` are made from."""
+    unread = {"sub_str", "job_mem_usage"} | (set() if settings.keywords.use_job_name else {"job_name"})
+    return [name for name in RUN_DETAILS if name not in unread]
+
+
 def _in_own_folder(method: Callable[..., Result]) -> Callable[..., Result]:
     """Send what a method stages to its object's scratch folder."""
 

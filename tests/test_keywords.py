@@ -92,3 +92,13 @@ def test_tags_come_from_whole_words_whether_inlined_or_joined(spark, tmp_path, m
     rows = frame(spark, cases, "row_sha2 string, text string, expected string")
     tagged = KeywordTagger.load(spark, str(tmp_path / "keywords")).tag(rows, F.col("text"))
     assert tuples(tagged, "row_sha2", "text", "tool_extracted") == cases
+
+
+def test_a_word_is_compared_with_few_keywords_of_a_large_inlined_dictionary(spark, tmp_path):
+    letters = "abcdefgé量子"
+    owners = {a + b + c: f"tool {c}{b}{a}" for a in letters for b in letters for c in letters}
+    assert max(map(len, tagging._hash_buckets(owners))) <= 10
+    KeywordTagger(frame(spark, list(owners.items()), "keyword string, tool string")).save(str(tmp_path / "keywords"))
+    tagger = KeywordTagger.load(spark, str(tmp_path / "keywords"))
+    tagged = tagger.tag(frame(spark, [(word,) for word in [*owners, "other"]], "text string"), F.col("text"))
+    assert dict(tuples(tagged, "text", "tool_extracted")) == owners | {"other": "None"}

@@ -135,3 +135,9 @@ def test_only_the_runs_of_hot_jobs_pass_more_than_one_shuffle(spark, tmp_path, s
     assert shuffles_of("row_sha2", staged_plans[-1]) == 1 + hot
     assert tuples(stored, "n_runs") == [(6,)] * 5 + [(30,)]
     assert tuples(stored, *expected.columns) == tuples(expected)
+
+
+def test_the_replay_does_not_read_details_that_no_model_uses(spark, tmp_path, staged_plans):
+    replayed = models.schedule_replay(spark, write_tables(tmp_path, job_runs=[run(1), run(2)]))
+    assert tuples(replayed, "n_jobs") == [(1,)]
+    assert not re.findall("job_mem_usage|sub_str", "".join(staged_plans))
