@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -132,3 +133,19 @@ def test_shortened_documents_keep_their_columns_and_emptied_ones_go(spark):
     expected = with_lengths([(1, "menu\nfirst"), (2, "sécond"), *odd_rows()])
     assert shortened.dtypes == expected.dtypes
     assert in_order(map(tuple, shortened.collect())) == in_order(map(tuple, expected.collect()))
+
+
+def test_fingerprints_are_stored_without_dictionaries_and_the_session_keeps_its_options(spark, monkeypatch):
+    encodings, write, options = set(), DataFrameWriter.parquet, spark.conf.getAll
+
+    def record(writer, path):
+        write(writer, path)
+        for file in ds.dataset(path).get_fragments():
+            for group in file.metadata.to_dict()["row_groups"]:
+                encodings.update(*(column["encodings"] for column in group["columns"]))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    result = remove_duplicate_lines(documents(spark, ROWS[:12]))
+    assert tuples(result, "doc_id", "n_lines", "n_removed", "text") == by_brute_force(ROWS[:12])
+    assert "PLAIN" in encodings and not any("DICTIONARY" in name for name in encodings)
+    assert spark.conf.getAll == options
